@@ -1,0 +1,44 @@
+"""A made-up meal log over real photos, for trying the batch job at any size."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mealspark.constants import IMAGE_FOLDER
+from mealspark.distributed.ordering import number_rows
+from mealspark.schemas import MEAL_LOG, TIME
+
+# Fifty users from USER_100, thirty days of meals, plates of 24.0 to 28.0 cm, ten placeholder photos.
+_FIRST_USER, _USERS = 100, 50
+_SPAN_MINUTES = 30 * 24 * 60
+_PLATE_TENTHS = range(240, 281)
+_PLACEHOLDERS = 10
+
+
+def _draw(seed: int, field: str, choices: int) -> Column:
+    """A number below ``choices`` that depends on seed, field and row only, so retries draw the same."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:{field}:"), F.col("id").cast("string")))
+    return F.conv(digest.substr(1, 8), 16, 10).cast("long") % choices
+
+
+def generate_meals(spark: SparkSession, count: int, end_time: str, seed: int = 0) -> DataFrame:
+    """``count`` meals without photos, numbered by ``meal_no`` from 1, in the thirty days up to ``end_time``."""
+    age = F.make_dt_interval(mins=_draw(seed, "time", _SPAN_MINUTES + 1))
+    return spark.range(1, count + 1).select(
+        F.col("id").alias("meal_no"),
+        F.format_string("IMG_%05d", "id").alias("image_id"),
+        F.format_string("USER_%d", F.col("id") % _USERS + _FIRST_USER).alias("user_id"),
+        (F.lit(end_time).cast(TIME) - age).alias("meal_time"),
+        ((_draw(seed, "plate", len(_PLATE_TENTHS)) + _PLATE_TENTHS.start) / 10).alias("plate_diameter_cm"),
+    )
+
+
+def assign_photos(meals: DataFrame, files: DataFrame) -> DataFrame:
+    """A meal log in which the numbered meals take the files in turn, by name; placeholders if there are none."""
+    photos = number_rows(files.select("image_path"), ["image_path"], "photo_no")
+    n_photos = photos.count()
+    if not n_photos:
+        n_photos = _PLACEHOLDERS
+        placeholder = F.format_string(f"{IMAGE_FOLDER}sample_food_%d.jpg", "id").alias("image_path")
+        photos = meals.sparkSession.range(1, n_photos + 1).select(placeholder, F.col("id").alias("photo_no"))
+    in_turn = meals.withColumn("photo_no", (F.col("meal_no") - 1) % n_photos + 1)
+    return in_turn.join(photos, "photo_no").select(*MEAL_LOG.names)

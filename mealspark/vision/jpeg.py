@@ -1,0 +1,181 @@
+"""Baseline and progressive 8-bit JPEG (ITU-T T.81) to NumPy arrays, for executors without Pillow."""
+
+import re
+import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
+
+import numpy as np
+
+SIGNATURE = b"\xff\xd8\xff"
+
+_BASELINE, _EXTENDED, _PROGRESSIVE, _HUFFMAN = 0xC0, 0xC1, 0xC2, 0xC4
+_END, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xD9, 0xDA, 0xDB, 0xDD
+_MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+# Red, green and blue per unit of luma, blue difference and red difference.
+_YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+
+def _cosine_patterns() -> np.ndarray:
+    """The 8 x 8 pattern of each of a block's 64 coefficients, in zigzag order."""
+    waves = np.sqrt(2) * np.cos(np.outer(np.arange(8), 2 * np.arange(8) + 1) * np.pi / 16)
+    waves[0] = 1
+    zigzag = sorted(np.ndindex(8, 8), key=lambda vu: (sum(vu), vu[0] if sum(vu) % 2 else vu[1]))
+    return np.array([np.outer(waves[v], waves[u]).ravel() / 8 for v, u in zigzag])
+
+
+_PATTERNS = _cosine_patterns()
+
+
+@dataclass
+class _Component:
+    across: int
+    down: int
+    quantiser: int
+    blocks: np.ndarray
+
+
+@lru_cache(maxsize=16)
+def _huffman_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
+    """(code length, symbol) for every 16 bits that start with a code."""
+    lengths = (length for length, count in enumerate(counts, 1) for _ in range(count))
+    table = []
+    for entry in zip(lengths, symbols):
+        table += [entry] * (1 << 16 - entry[0])
+    return table
+
+
+class _Bits:
+    """Reads the coefficients of one restart interval. Reading past its end raises IndexError."""
+
+    def __init__(self, data: bytes) -> None:
+        octets = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + b"\0\0\0", np.uint8).astype(np.uint32)
+        triples = octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]
+        ahead = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel()
+        self.ahead, self.position, self.empty_blocks = memoryview(ahead[:-7]), 0, 0
+
+    def take(self, count: int) -> int:
+        self.position += count
+        return self.ahead[self.position - count] >> 16 - count
+
+    def signed(self, count: int) -> int:
+        value = self.take(count)
+        return value if 2 * value >> count else value + 1 - (1 << count)
+
+    def symbol(self, table: list) -> int:
+        length, symbol = table[self.ahead[self.position]]
+        self.position += length
+        return symbol
+
+    def read_band(self, block: memoryview, table: list, k: int, last: int, shift: int, refining: bool) -> None:
+        """Read coefficients ``k`` to ``last``, or when refining one more bit of each."""
+        while k <= last:
+            zeros, value = 64, 0
+            if not self.empty_blocks:
+                zeros, size = divmod(self.symbol(table), 16)
+                if size:
+                    value = self.signed(size) << shift
+                elif zeros < 15:
+                    self.empty_blocks, zeros = (1 << zeros) + self.take(zeros), 64
+            if not refining:
+                k += zeros
+            while refining and k <= last and (block[k] or zeros):
+                if not block[k]:
+                    zeros -= 1
+                elif self.take(1):
+                    block[k] += 1 << shift if block[k] > 0 else -1 << shift
+                k += 1
+            if value:
+                block[k] = value
+            k += 1
+        if self.empty_blocks:
+            self.empty_blocks -= 1
+
+
+class _Frame:
+    """A picture's coefficients, which its scans fill in."""
+
+    def __init__(self, header: bytes, max_pixels: int) -> None:
+        precision, self.height, self.width, count = struct.unpack_from(">BHHB", header)
+        if precision != 8 or count not in (1, 3) or not 0 < self.height * self.width <= max_pixels:
+            raise ValueError("the JPEG is too large, or not 8-bit grey or colour")
+        layout = {key: (*divmod(factors, 16), table) for key, factors, table in struct.iter_unpack("3B", header[6:])}
+        self.across, self.down = (max(factors[axis] for factors in layout.values()) for axis in (0, 1))
+        rows, columns = self._block_counts(1, 1)
+        self.components = {
+            key: _Component(across, down, table, np.zeros((rows * down, columns * across, 64), np.int16))
+            for key, (across, down, table) in layout.items()
+        }
+        self.unread = set(layout)
+
+    def _block_counts(self, down: int, across: int) -> tuple[int, int]:
+        return -(-self.height * down // (8 * self.down)), -(-self.width * across // (8 * self.across))
+
+    def _units(self, components: list[_Component]) -> Iterator[list[tuple[int, memoryview]]]:
+        """The blocks of each coding unit, with their component's place in the scan."""
+        spans = [(c.down, c.across) for c in components]
+        rows, columns = self._block_counts(*(spans[0] if len(spans) == 1 else (1, 1)))
+        members = [
+            (place, memoryview(c.blocks.ravel()), c.blocks.shape[1] * down, across, c.blocks.shape[1] * y + x)
+            for place, (c, (down, across)) in enumerate(zip(components, spans if len(spans) > 1 else [(1, 1)]))
+            for y, x in np.ndindex(down, across)
+        ]
+        for row in range(rows):
+            for column in range(columns):
+                yield [(place, flat[64 * (row * dy + column * dx + at) :]) for place, flat, dy, dx, at in members]
+
+    def read_scan(self, header: bytes, data: bytes, tables: dict, interval: int | None) -> None:
+        keys, selectors, (first, last, precision) = header[1:-3:2], header[2:-3:2], header[-3:]
+        components = [self.components[key] for key in keys]
+        refining, shift = precision > 15, precision & 15
+        units = self._units(components)
+        for piece in _RESTART.split(data):
+            bits, last_dc = _Bits(piece), [0] * len(keys)
+            for place, block in (member for unit in islice(units, interval) for member in unit):
+                if first == 0 and refining:
+                    block[0] |= bits.take(1) << shift
+                elif first == 0:
+                    last_dc[place] += bits.signed(bits.symbol(tables[selectors[place] >> 4]))
+                    block[0] = last_dc[place] << shift
+                if last:
+                    bits.read_band(block, tables[16 | selectors[place] & 15], first or 1, last, shift, refining)
+        if next(units, None):
+            raise ValueError("the JPEG lacks part of a scan")
+        self.unread -= set(keys)
+
+    def pixels(self, quantisers: dict[int, np.ndarray]) -> np.ndarray:
+        planes = []
+        for component in self.components.values():
+            rows, columns, _ = component.blocks.shape
+            levels = component.blocks.reshape(-1, 64) @ (quantisers[component.quantiser][:, None] * _PATTERNS)
+            plane = levels.reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(8 * rows, 8 * columns)
+            plane = plane.repeat(self.down // component.down, 0).repeat(self.across // component.across, 1)
+            planes.append(np.floor(plane[: self.height, : self.width] + 0.5).clip(-128, 127))
+        to_rgb = np.eye(3) if bytes(self.components) == b"RGB" else _YCC_TO_RGB[: len(planes)]
+        return (np.stack(planes, axis=2) @ to_rgb + 128.5).clip(0, 255).astype(np.uint8)
+
+
+def decode(data: bytes, max_pixels: int) -> np.ndarray:
+    """The picture as (height, width, 3) RGB bytes. Grey fills all channels."""
+    frame, tables, quantisers, interval, position = None, {}, {}, None, 2
+    while (found := _MARKER.search(data, position)) and (marker := found[1][0]) != _END:
+        position = found.end() + int.from_bytes(data[found.end() : found.end() + 2], "big")
+        body = data[found.end() + 2 : position]
+        if marker in (_BASELINE, _EXTENDED, _PROGRESSIVE):
+            frame = _Frame(body, max_pixels)
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(body, "big") or None
+        elif marker == _SCAN and frame and (end := _MARKER.search(data, position)):
+            frame.read_scan(body, data[position : end.start()], tables, interval)
+        while marker == _HUFFMAN and body:
+            size = 17 + sum(body[1:17])
+            tables[body[0]], body = _huffman_table(body[1:17], body[17:size]), body[size:]
+        while marker == _QUANTISATION and body:
+            steps = np.frombuffer(body, ">u2" if body[0] > 15 else "u1", count=64, offset=1)
+            quantisers[body[0] & 15], body = steps, body[1 + steps.nbytes :]
+    if not found or not frame or frame.unread:
+        raise ValueError("the JPEG is cut off, or neither baseline nor progressive")
+    return frame.pixels(quantisers)

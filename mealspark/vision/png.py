@@ -1,0 +1,92 @@
+"""PNG to and from NumPy arrays."""
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel of the colour types grey, RGB, palette, grey with alpha and RGB with alpha.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+# First column, first row, column step and row step of the seven passes of an interlaced picture.
+_ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def _chunks(data: bytes) -> dict[bytes, bytearray]:
+    """The content of each kind of chunk, up to the closing one."""
+    found = defaultdict(bytearray)
+    position = len(SIGNATURE)
+    while b"IEND" not in found:
+        end = position + 8 + int.from_bytes(data[position : position + 4], "big")
+        if zlib.crc32(data[position + 4 : end]).to_bytes(4, "big") != data[end : end + 4]:
+            raise ValueError("the PNG is cut off or damaged")
+        found[data[position + 4 : position + 8]] += data[position + 8 : end]
+        position = end + 4
+    return dict(found)
+
+
+def _unfilter(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Undo each row's prediction. ``rows`` has the shape (rows, pixels, bytes per pixel)."""
+    if not filters.any():
+        return rows
+    height, width, size = rows.shape
+    if filters.max() <= 2:
+        rows = rows.copy()
+        rows[filters == 1] = rows[filters == 1].cumsum(axis=1, dtype=np.uint8)
+        for y in np.flatnonzero(filters[1:] == 2):
+            rows[y + 1] += rows[y]
+        return rows
+    # A pixel depends on those to its left and above, so a whole diagonal can be restored at once.
+    done = np.zeros((height + 1, width + 1, size), np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = done[y + 1, x], done[y, x + 1], done[y, x]
+        nearest = np.argmin(np.abs([up - corner, left - corner, left + up - 2 * corner]), axis=0)
+        paeth = nearest.choose([left, up, corner])
+        done[y + 1, x + 1] = (rows[y, x] + filters[y, None].choose([0, left, up, (left + up) >> 1, paeth])) & 255
+    return done[1:, 1:].astype(np.uint8)
+
+
+def decode(data: bytes, max_pixels: int) -> np.ndarray:
+    """The picture as (height, width, 3) RGB bytes. Grey fills all channels and alpha is dropped."""
+    chunks = _chunks(data)
+    width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if not 0 < width * height <= max_pixels:
+        raise ValueError(f"a picture of {width} x {height} pixels is not accepted")
+    n_samples = _SAMPLES[colour_type]
+    stream, packed = zlib.decompressobj(), chunks[b"IDAT"]
+    samples = np.empty((height, width, n_samples), np.uint8)
+    for x0, y0, x_step, y_step in _ADAM7 if interlaced else ((0, 0, 1, 1),):
+        part = samples[y0::y_step, x0::x_step]
+        if not part.size:
+            continue
+        n_rows, row_bytes = len(part), (part[0].size * depth + 7) // 8
+        lines = np.frombuffer(stream.decompress(packed, n_rows * (row_bytes + 1)), np.uint8)
+        lines, packed = lines.reshape(n_rows, row_bytes + 1), stream.unconsumed_tail
+        rows = _unfilter(lines[:, 0], lines[:, 1:].reshape(n_rows, -1, max(1, n_samples * depth // 8)))
+        if depth < 8:
+            rows = (rows >> np.arange(8 - depth, -1, -depth) & (2**depth - 1)).reshape(n_rows, -1, 1)
+        part[:] = rows[:, : part.shape[1], :: 2 if depth == 16 else 1]
+    if colour_type == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3).take(samples[..., 0], axis=0)
+    if n_samples < 3:
+        return np.repeat(samples[..., :1] * (255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
+    return samples[..., :3]
+
+
+def encode(pixels: np.ndarray) -> bytes:
+    """A PNG file of (height, width, 3) RGB bytes."""
+    height, width, _ = pixels.shape
+    lines = np.zeros((height, 1 + 3 * width), np.uint8)
+    lines[:, 1:] = pixels.reshape(height, -1)
+    chunks = (
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0),
+        b"IDAT" + zlib.compress(lines.tobytes(), 3),
+        b"IEND",
+    )
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return SIGNATURE + b"".join(framed)
