@@ -28,11 +28,17 @@ def earliest_versions(meals: DataFrame) -> DataFrame:
     return first.select(*MEAL_KEY, "version.*")
 
 
-def _newer_versions(meals: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each meal's latest version in ``meals``, unless the same or a later one was ``applied`` before."""
-    rivals = meals.withColumn("applied", F.lit(False)).unionByName(applied.withColumn("applied", F.lit(True)))
+def _newer_versions(meals: DataFrame, merged_before: DataFrame, stored_items: DataFrame) -> DataFrame:
+    """Each meal's latest version in ``meals``, unless the table already reflects the same or a later one.
+
+    Items do not keep their plate, so one that another job stored loses to any version of its time and photo.
+    """
+    unknown_plate = F.lit(float("-inf")).alias("plate_diameter_cm")
+    stored = stored_items.select(*MEAL_KEY, "meal_time", F.col("source_path").alias("image_path"), unknown_plate)
+    applied = merged_before.unionByName(stored).withColumn("applied", F.lit(True))
     return (
-        rivals.where(F.col("image_id").isNotNull())
+        applied.unionByName(meals.select(*MEAL_LOG.names, F.lit(False).alias("applied")))
+        .where(F.col("image_id").isNotNull())
         .groupBy(*MEAL_KEY)
         .agg(F.max(F.struct(_version().alias("version"), "applied")).alias("winner"))
         .where(~F.col("winner.applied"))
@@ -60,7 +66,7 @@ def merge_corrections(
     change_id = uuid.uuid4().hex
     table.begin(change_id)
 
-    winners = materialize(_newer_versions(meals.select(*MEAL_LOG.names), applied.read()), "corrections")
+    winners = materialize(_newer_versions(meals, applied.read(), table.read()), "corrections")
     items = checked_items(winners, detections, class_names, catalogue, model_name)
     outdated = table.partitions_of(attach(table.scan(), winners, MEAL_KEY, "left_semi"))
     untouched = attach(table.scan(outdated), winners, MEAL_KEY, "left_anti")

@@ -46,6 +46,7 @@ def drop_rerun_copies(history: DataFrame) -> DataFrame:
     runs is the greatest common divisor of the sizes of the meal's sets of equal rows. Only meals that were
     rerun have their copies numbered, and a huge set of copies is numbered across many tasks.
     """
+    history = history.drop("n_runs")
     values = [name for name in history.columns if name != "row_id"]
     reruns = materialize(
         history.groupBy(*values)

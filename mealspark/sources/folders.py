@@ -4,6 +4,8 @@ These helpers are for metadata such as markers and model files. Bulk data goes t
 """
 
 import re
+import string
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,7 @@ def _locate(spark: SparkSession, path: str):
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, so that executors resolve it as Spark does."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return quote(file_system.makeQualified(location).toUri().toString(), safe=string.punctuation)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

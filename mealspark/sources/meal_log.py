@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealspark.functions.times import TIME_FORMAT, parse_time
-from mealspark.schemas import MEAL_LOG
+from mealspark.schemas import MEAL_LOG, TIME
 from mealspark.sources.inputs import MAX_BYTES_PER_BATCH
 from mealspark.sources.tables import ready_to_overwrite
 
@@ -34,10 +34,12 @@ def read_meal_log(spark: SparkSession, folder: str, infer_types: bool = False) -
     ``infer_types`` takes the column types from the data, at the price of a second pass. For files of
     doubtful origin use :func:`screen_lines`, which says what is wrong with a line.
     """
-    reader = spark.read.options(**_DIALECT)
+    schema = MEAL_LOG
     if infer_types:
-        return reader.csv(folder, inferSchema=True).toDF(*MEAL_LOG.names)
-    return reader.schema(MEAL_LOG).csv(folder)
+        inferred = spark.read.options(**_DIALECT).csv(folder, inferSchema=True).toDF(*MEAL_LOG.names)
+        # Inference would take the wall-clock times for instants in the session's zone.
+        schema = inferred.withColumn("meal_time", F.lit(None).cast(TIME)).schema
+    return spark.read.options(**_DIALECT).schema(schema).csv(folder)
 
 
 def stream_meal_log(spark: SparkSession, folder: str) -> DataFrame:

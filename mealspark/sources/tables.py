@@ -7,6 +7,7 @@ Spark's own save modes. A folder that holds anything other than the table is nev
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +40,8 @@ def ready_to_overwrite(rows: DataFrame, path: str, belongs: Callable[[str], bool
     if foreign:
         raise FileExistsError(f"Refusing to replace {path}: {foreign[0]!r} is not part of the table")
     if names:
-        inside = folders.qualify(rows.sparkSession, path).partition(":")[2].lstrip("/") + "/"
-        if any(inside in file for file in rows.inputFiles()):
+        inside = unquote(urlsplit(folders.qualify(rows.sparkSession, path)).path) + "/"
+        if any(inside in unquote(file) for file in rows.inputFiles()):
             return materialize(rows, "replacement")
     return rows
 

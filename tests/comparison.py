@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection on which each input table is a view."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        path = Path(input_path(data_dir, name))
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
