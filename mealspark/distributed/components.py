@@ -1,5 +1,6 @@
-"""Connected components of a graph that is too large for one task."""
+"""Connected components, of a graph within one task and of one that is too large for that."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +8,17 @@ from mealspark.distributed.joins import attach
 from mealspark.distributed.workspace import materialize
 
 
+def local_components(n_nodes: int, node: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1, the least node to which the given links connect it."""
+    least = np.arange(n_nodes)
+    while (apart := least[node] != least[other]).any():
+        node, other = least[node[apart]], least[other[apart]]
+        np.minimum.at(least, np.maximum(node, other), np.minimum(node, other))
+        while ((further := least[least]) != least).any():
+            least = further
+    return least
+
+
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
     return attach(links, least, ["node"], "inner")
@@ -41,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014). A chain takes about as many passes as the logarithm of its length, and no pass adds links.
     """
     links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links = materialize(links.where(F.col("node") != F.col("other")), "links")
+    links = materialize(links.where(F.col("node") != F.col("other")).distinct(), "links")
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     members = F.explode(F.array("node", "other")).alias("node")

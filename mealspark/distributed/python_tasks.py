@@ -37,22 +37,30 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def task_count(scan: DataFrame) -> int:
+    """How many tasks costly work on a scan deserves: one per split, and at least one per core."""
+    return max(core_count(scan), scan.rdd.getNumPartitions())
+
+
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, if it is too small to occupy them itself.
 
     A large scan has more splits than the cluster has cores and is left where it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return scan if task_count(scan) > core_count(scan) else scan.repartition(core_count(scan))
 
 
-def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle a scan by the keys of a coming join or grouping, into at least one task per core.
+def spread_by(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle a scan by the keys of a coming join or grouping, into a fixed number of tasks.
 
     Left to itself, adaptive execution sizes tasks by their bytes and takes no account of costly rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *keys)
+    return scan.repartition(task_count(scan), *keys)
 
 
 def map_batches(

@@ -1,23 +1,20 @@
 """Areas, bounding boxes and overlaps of outlines, which are arrays of (x, y) in frame pixels."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _whole_pixel(vertex: Column) -> Column:
-    return F.struct(vertex["x"].cast("long").alias("x"), vertex["y"].cast("long").alias("y"))
-
-
-def _cross(a: Column, b: Column) -> Column:
-    return a["x"] * b["y"] - a["y"] * b["x"]
+def _shoelace(polygon: Column, number_type: str) -> Column:
+    """The absolute area, with every coordinate cast to ``number_type`` first."""
 
+    def cross(a: Column, b: Column) -> Column:
+        ax, ay, bx, by = (vertex[axis].cast(number_type) for vertex in (a, b) for axis in "xy")
+        return ax * by - ay * bx
 
-def _shoelace(polygon: Column, edge_term: Callable[[Column, Column], Column], zero: Column) -> Column:
-    following = F.concat(F.slice(polygon, 2, F.array_size(polygon)), F.slice(polygon, 1, 1))
-    doubled = F.aggregate(F.zip_with(polygon, following, edge_term), zero, lambda so_far, term: so_far + term)
-    return F.when(F.array_size(polygon) >= 3, F.abs(doubled) / 2).otherwise(0.0)
+    size = F.array_size(polygon)
+    terms = F.zip_with(polygon, F.concat(F.slice(polygon, 2, size), F.slice(polygon, 1, 1)), cross)
+    doubled = F.aggregate(terms, F.lit(0).cast(number_type), lambda so_far, term: so_far + term)
+    return F.when(size >= 3, F.abs(doubled) / 2).otherwise(0.0)
 
 
 def vertex_count(polygon: Column) -> Column:
@@ -27,17 +24,17 @@ def vertex_count(polygon: Column) -> Column:
 
 def truncate_polygon(polygon: Column) -> Column:
     """The outline with every coordinate cut toward zero to a whole pixel."""
-    return F.transform(polygon, _whole_pixel)
+    return polygon.cast("array<struct<x: long, y: long>>")
 
 
 def polygon_area(polygon: Column) -> Column:
     """The absolute shoelace area with coordinates as given; 0 for null or under three vertices."""
-    return _shoelace(polygon, _cross, F.lit(0.0))
+    return _shoelace(polygon, "double")
 
 
 def pixel_area(polygon: Column) -> Column:
     """The area from which portions are estimated: that of the truncated outline, in exact arithmetic."""
-    return _shoelace(polygon, lambda a, b: _cross(_whole_pixel(a), _whole_pixel(b)), F.lit(0).cast("long"))
+    return _shoelace(polygon, "long")
 
 
 def bounding_box(polygon: Column) -> Column:

@@ -1,19 +1,28 @@
 """Rounding, exact sums and display text for measures that are kept in tenths."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_tenth(value: Column) -> Column:
-    """Round to one decimal by the exact binary value, ties to even, as Python's ``round(x, 1)`` does.
+def round_tenth(column: str) -> Column:
+    """Round a column to one decimal by its exact binary value, ties to even, as Python's ``round(x, 1)`` does.
 
     Spark's ``round`` and ``bround`` look at the shortest decimal spelling instead and turn 0.15, which is
     really 0.1499..., into 0.2. Multiplying by ten can also land on a half that is not a true tie, so the
-    error of that product, which ``2x - (10x - 8x)`` gives exactly, decides those cases.
+    error of that product, which ``2x - (10x - 8x)`` gives exactly, decides those cases. The value is used
+    several times, which is why this takes a column's name and not an expression.
     """
-    scaled = value * 10
-    error = value * 2 - (scaled - value * 8)
-    return F.rint(F.when(F.abs(scaled % 1) == 0.5, scaled + F.signum(error) / 2).otherwise(scaled)) / 10
+    x = f"`{column}`"
+    on_a_half = f"abs(10 * {x} - rint(10 * {x})) = 0.5D"
+    error = f"2 * {x} - (10 * {x} - 8 * {x})"
+    return F.expr(f"rint(10 * {x} + if({on_a_half}, signum({error}) / 2, 0)) / 10")
+
+
+def in_tenths(columns: Iterable[str]) -> dict[str, Column]:
+    """For ``withColumns``: each of these columns rounded by :func:`round_tenth`."""
+    return {column: round_tenth(column) for column in columns}
 
 
 def to_tenths(value: Column) -> Column:
@@ -37,8 +46,8 @@ def exact_mean(value: Column) -> Column:
 
 
 def format_metric(value: Column, grouped: bool = False) -> Column:
-    """Display text with one decimal, and with commas between thousands if ``grouped``."""
-    text = F.format_number(round_tenth(value), 1)
+    """Display text rounded like :func:`round_tenth`, with commas between thousands if ``grouped``."""
+    text = F.format_number(value, 1)
     return text if grouped else F.translate(text, ",", "")
 
 

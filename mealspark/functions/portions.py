@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mealspark.constants import ASSUMED_PLATE_PX, DEFAULT_PLATE_CM, FOOD_HEIGHT_CM
-from mealspark.functions.numbers import round_tenth
 from mealspark.schemas import PER_100G
 
 
@@ -44,11 +43,10 @@ def portion_weight(area_px: Column, plate_cm: Column, density: Column) -> Column
 
 
 def scale_nutrients(weight_g: Column, facts: Column) -> dict[str, Column]:
-    """The seven nutrients in ``weight_g`` of a food and its unscaled score, each rounded to tenths."""
+    """The seven nutrients in ``weight_g`` of a food, unrounded, and its score, which weight does not change."""
     hundreds = weight_g / 100
     amounts = {nutrient: hundreds * facts[per_100g] for nutrient, per_100g in PER_100G.items()}
-    amounts["nutrition_density"] = facts["nutrition_density"]
-    return {name: round_tenth(amount) for name, amount in amounts.items()}
+    return {**amounts, "nutrition_density": facts["nutrition_density"]}
 
 
 def ingredients_text(ingredients: Column) -> Column:

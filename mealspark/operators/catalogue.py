@@ -8,6 +8,7 @@ from mealspark.functions.portions import ingredients_text
 from mealspark.operators.detections import confident
 from mealspark.schemas import CATALOGUE_NUMBERS, MERGED_CATALOGUE
 
+_FAULTS_SHOWN = 10
 _KEYS_PER_BLOCK = 10_000
 
 
@@ -18,15 +19,17 @@ class InvalidCatalogue(ValueError):
 def check_catalogue(catalogue: DataFrame) -> None:
     """Refuse a catalogue unless its keys are unique and lower-case, it has a default, and densities are set."""
     key = F.col("food_key")
-    faults = {
-        "repeated keys": F.count(key) > F.count_distinct(key),
-        "keys that are null or not in lower case": F.count_if(key == F.lower(key)) < F.count("*"),
-        "entries without a density": F.count("density") < F.count("*"),
-        f"no '{DEFAULT_FOOD}' entry": F.count_if(key == DEFAULT_FOOD) == 0,
-    }
-    found = [fault for fault, present in zip(faults, catalogue.agg(*faults.values()).first()) if present]
-    if found:
-        raise InvalidCatalogue(f"The food catalogue has {' and '.join(found)}")
+    fault = (
+        F.when(F.count("*") > 1, "is repeated")
+        .when(key.isNull() | (key != F.lower(key)), "is not a key in lower case")
+        .when(F.count("density") == 0, "has no density")
+    )
+    keys = catalogue.groupBy(key).agg(fault.alias("fault"))
+    notable = keys.where(F.col("fault").isNotNull() | (key == DEFAULT_FOOD)).take(_FAULTS_SHOWN)
+    if faults := [f"{row.food_key!r} {row.fault}" for row in notable if row.fault]:
+        raise InvalidCatalogue(f"In the food catalogue, {', '.join(faults)}")
+    if not notable:
+        raise InvalidCatalogue(f"The food catalogue has no {DEFAULT_FOOD!r} entry")
 
 
 def _facts() -> Column:

@@ -1,15 +1,22 @@
 """One answer per piece of food from several models."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealspark.constants import SAME_PIECE_OVERLAP
 from mealspark.distributed.box_grid import home_cell, nearby_cells
-from mealspark.distributed.components import connected_components
+from mealspark.distributed.components import connected_components, local_components
 from mealspark.distributed.joins import attach
+from mealspark.distributed.ordering import number_rows
+from mealspark.distributed.python_tasks import core_count, map_batches
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.geometry import bounding_box, box_area, box_overlap, pixel_area
 from mealspark.operators.detections import CROWD_LIMIT, confident, label_detections, split_crowded
+from mealspark.schemas import LONG, record
 
 _FOOD_ON_PHOTO = ("image_path", "food_key")
 
@@ -22,7 +29,9 @@ def consensus_detections(detections: DataFrame, class_names: DataFrame, crowd_li
     """
     ordinary, crowded = split_crowded(confident(detections), crowd_limit)
     groups = _summarise(_group_in_one_row(_members(ordinary, class_names)))
-    return groups if crowded is None else groups.union(_summarise(_group_as_graph(_members(crowded, class_names))))
+    if crowded is None:
+        return groups
+    return groups.union(_summarise(_group_as_graph(_members(crowded, class_names), 2 * crowd_limit)))
 
 
 def _members(detections: DataFrame, class_names: DataFrame) -> DataFrame:
@@ -58,23 +67,54 @@ def _group_in_one_row(members: DataFrame) -> DataFrame:
     )
 
 
-def _group_as_graph(members: DataFrame) -> DataFrame:
-    """Add ``group_no`` to the members that agree with any other. A model's copies of one box are one node."""
-    sighting = F.struct("member.model_name", "member.box")
-    boxed = materialize(members.where(box_area(F.col("member.box")) > 0).withColumn("sighting", sighting), "members")
-    key = [*_FOOD_ON_PHOTO, "sighting"]
-    nodes = materialize(boxed.select(*key).distinct().withColumn("node", F.monotonically_increasing_id()), "nodes")
-    box = F.col("sighting.box")
-    probes = nodes.withColumn("cell", F.explode(nearby_cells(box))).withColumnsRenamed({"sighting": "seeker", "node": "other"})
-    links = (
-        nodes.withColumn("cell", home_cell(box))
-        .join(probes, [*_FOOD_ON_PHOTO, "cell"])
-        .where((F.col("node") > F.col("other")) & _agree(F.col("sighting"), F.col("seeker")))
+def _group_as_graph(members: DataFrame, block_size: int) -> DataFrame:
+    """Add ``group_no`` to the members that agree with any other.
+
+    A model's copies of one box are one node. Nodes are sorted by grid cell and cut into blocks, and only
+    blocks that the grid says are close are compared. A comparison hands on just enough links to connect what
+    it found, so a dense heap of boxes gives about as many links as boxes.
+    """
+    key, box = [*_FOOD_ON_PHOTO, "model_name", "box"], F.col("box")
+    boxed = materialize(members.select("*", "member.model_name", "member.box"), "members").where(box_area(box) > 0)
+    filed = boxed.select(*key).distinct().withColumn("cell", home_cell(box))
+    nodes = number_rows(filed, [*_FOOD_ON_PHOTO, "cell", "box", "model_name"], "node")
+    nodes = nodes.withColumn("block", F.struct(*_FOOD_ON_PHOTO, F.floor(F.col("node") / block_size)))
+
+    def cells_of_blocks(cell: Column, name: str) -> DataFrame:
+        return nodes.select(*_FOOD_ON_PHOTO, cell.alias("cell"), F.col("block").alias(name)).distinct()
+
+    blocks = nodes.groupBy("block").agg(F.collect_list(F.struct("node", "model_name", "box.*")).alias("boxes"))
+    comparisons = (
+        cells_of_blocks(F.col("cell"), "block")
+        .join(cells_of_blocks(F.explode(nearby_cells(box)), "other_block"), [*_FOOD_ON_PHOTO, "cell"])
+        .where(F.col("block") <= F.col("other_block"))
+        .select("block", "other_block")
+        .distinct()
+        .join(blocks, "block")
+        .join(blocks.toDF("other_block", "other_boxes"), "other_block")
+        .repartition(core_count(nodes))
     )
+    links = map_batches(comparisons.select("boxes", "other_boxes"), _spanning_links, record(node=LONG, other=LONG))
     grouped = nodes.join(connected_components(links), "node").select(*key, F.col("component").alias("group_no"))
     return attach(boxed, grouped, key, "inner")
 
 
+def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of blocks, link every node to one representative of those it is connected with."""
+    for boxes, other_boxes in (pair for batch in batches for pair in zip(*batch.columns)):
+        node, model_name, *sides = pa.concat_arrays([boxes.values, other_boxes.values]).flatten()
+        model = model_name.dictionary_encode().indices.to_numpy()
+        x_min, y_min, x_max, y_max = (side.to_numpy() for side in sides)
+        a, b = np.s_[: len(boxes), None], np.s_[len(boxes) :]
+        width = np.minimum(x_max[a], x_max[b]) - np.maximum(x_min[a], x_min[b])
+        height = np.minimum(y_max[a], y_max[b]) - np.maximum(y_min[a], y_min[b])
+        shared, area = width.clip(0) * height.clip(0), (x_max - x_min) * (y_max - y_min)
+        agreeing = (shared / (area[a] + area[b] - shared) >= SAME_PIECE_OVERLAP) & (model[a] != model[b])
+        first, second = np.nonzero(agreeing)
+        representative = local_components(len(node), first, second + len(boxes))
+        yield pa.record_batch({"node": node, "other": node.take(representative)})
+
+
 def _summarise(grouped: DataFrame) -> DataFrame:
     strongest = F.min(F.struct(-F.col("member.confidence"), "member.model_name", "member.det_idx"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mealspark.distributed.joins import attach
 from mealspark.distributed.ordering import running_totals
 from mealspark.distributed.workspace import materialize
-from mealspark.functions.numbers import greatest_common_divisor, round_tenth
+from mealspark.functions.numbers import greatest_common_divisor, in_tenths, round_tenth
 from mealspark.functions.portions import scale_nutrients
 from mealspark.functions.times import parse_time
 from mealspark.operators.catalogue import lookup_nutrition
@@ -35,8 +35,7 @@ def labelled_rows(items: DataFrame) -> DataFrame:
 
 def repair_types(history: DataFrame) -> DataFrame:
     """The store with real times and dates, and with the 32-bit noise rounded out of its measures."""
-    tenths = {name: round_tenth(F.col(name)) for name in MEASURES}
-    return with_meal_time(history).withColumns(tenths).select(*TYPED_HISTORY.names)
+    return with_meal_time(history).withColumns(in_tenths(MEASURES)).select(*TYPED_HISTORY.names)
 
 
 def drop_rerun_copies(history: DataFrame) -> DataFrame:
@@ -68,17 +67,18 @@ def restate_nutrients(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     A row without a label or weight keeps what it has.
     """
     facts, restated = F.col("facts"), F.col("restated")
-    fresh = {**scale_nutrients(F.col("weight_g"), facts), "ingredients": facts["ingredients"]}
-    prepared = history.withColumns(
+    amounts = scale_nutrients(F.col("weight_g"), facts)
+    fresh = {name: round_tenth(f"fresh_{name}") for name in amounts} | {"ingredients": facts["ingredients"]}
+    marked = history.withColumns(
         {
-            "food_key": F.lower("food_item"),
-            "weight_g": round_tenth(F.col("estimated_weight_g")),
             "restated": F.col("food_item").isNotNull() & F.col("estimated_weight_g").isNotNull(),
             "old_calories": F.col("calories"),
         }
     )
+    weighed = marked.withColumns({"food_key": F.lower("food_item"), "weight_g": round_tenth("estimated_weight_g")})
     return (
-        lookup_nutrition(prepared, catalogue)
+        lookup_nutrition(weighed, catalogue)
+        .withColumns({f"fresh_{name}": amount for name, amount in amounts.items()})
         .withColumns({name: F.when(restated, value).otherwise(F.col(name)) for name, value in fresh.items()})
-        .drop("food_key", "weight_g", "facts", "listed")
+        .select(*marked.columns)
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from mealspark.constants import MIN_CONFIDENCE
 from mealspark.functions.geometry import pixel_area
-from mealspark.functions.numbers import round_tenth
+from mealspark.functions.numbers import in_tenths
 from mealspark.functions.paths import annotated_path
 from mealspark.functions.portions import portion_weight, scale_nutrients
 from mealspark.operators.catalogue import lookup_nutrition, lookup_nutrition_as_of
 from mealspark.operators.detections import confident, label_detections
-from mealspark.schemas import ITEMS
+from mealspark.schemas import ITEMS, MEASURES
 
 
 def measure_outlines(detections: DataFrame) -> DataFrame:
@@ -33,12 +33,14 @@ def add_measures(rows: DataFrame) -> DataFrame:
 
     Nutrients come from the unrounded weight.
     """
-    facts, grams = F.col("facts"), F.col("unrounded_g")
-    weighed = rows.withColumn(
-        "unrounded_g", portion_weight(F.col("area_px"), F.col("plate_diameter_cm"), facts["density"])
+    facts = F.col("facts")
+    weight = portion_weight(F.col("area_px"), F.col("plate_diameter_cm"), facts["density"])
+    return (
+        rows.withColumn("estimated_weight_g", weight)
+        .withColumns({**scale_nutrients(F.col("estimated_weight_g"), facts), "ingredients": facts["ingredients"]})
+        .withColumns(in_tenths(MEASURES))
+        .drop("facts")
     )
-    measures = {"estimated_weight_g": round_tenth(grams), **scale_nutrients(grams, facts)}
-    return weighed.withColumns({**measures, "ingredients": facts["ingredients"]}).drop("unrounded_g", "facts")
 
 
 def weigh_outlines(outlines: DataFrame, class_names: DataFrame, catalogue: DataFrame) -> DataFrame:

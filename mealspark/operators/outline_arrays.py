@@ -11,6 +11,8 @@ _PIECE_AREA = 100
 _MAX_PIECES = 64
 # Cuts are snapped to a grid of this fraction of their outline's mean thickness.
 _CUT_RESOLUTION = 1 / 128
+# Wider than any outline, so that lines laid end to end at this distance sort in one go.
+_LINE_LENGTH = 2.0**21
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def vertices_to_keep(outlines: Outlines, max_distance: float, area_share: float,
     return keep
 
 
-def slab_cuts(outlines: Outlines) -> np.ndarray:
+def _slab_cuts(outlines: Outlines) -> np.ndarray:
     """The sorted heights at which to cut outlines into horizontal slabs.
 
     Between vertices the covered width changes linearly, so a slab's middle line gives its area exactly unless
@@ -135,22 +137,29 @@ def slab_cuts(outlines: Outlines) -> np.ndarray:
     return np.unique(np.rint((outlines.y[edge] + rise[edge] * step / pieces[edge]) / grid) * grid)
 
 
-def covered_spans(outlines: Outlines, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slab, left end and right end of each disjoint stretch of a slab's middle line that is covered."""
-    middles = (cuts[:-1] + cuts[1:]) / 2
+def covered_rectangles(outlines: Outlines) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The union of the outlines as disjoint rectangles, one slab high each: tops, bottoms, lefts and rights."""
+    cuts = _slab_cuts(outlines)
     x0, y0, x1, y1 = outlines.x, outlines.y, outlines.x[outlines.following], outlines.y[outlines.following]
-    first, stop = middles.searchsorted([np.minimum(y0, y1), np.maximum(y0, y1)])
-    edge, step = _enumerate_each(stop - first)
-    slab = first[edge] + step
-    x = x0[edge] + (middles[slab] - y0[edge]) * (x1 - x0)[edge] / (y1 - y0)[edge]
+    edge, slab = slabs_between(np.minimum(y0, y1), np.maximum(y0, y1), cuts)
+    slope = (x1 - x0) / np.where(y0 == y1, 1, y1 - y0)
+    x = x0[edge] + ((cuts[slab] + cuts[slab + 1]) / 2 - y0[edge]) * slope[edge]
+    along_lines = np.argsort(x + slab * _LINE_LENGTH)
+    x, slab, owner = x[along_lines], slab[along_lines], outlines.owner[edge[along_lines]]
 
     # Along a line, one outline's crossings alternately enter and leave it: the even-odd rule.
-    entering = np.empty(len(x), int)
-    entering[np.lexsort((x, outlines.owner[edge], slab))] = np.resize([1, -1], len(x))
-    order = np.lexsort((-entering, x, slab))
-    depth = entering[order].cumsum()
-    opens, closes = order[(depth == 1) & (entering[order] == 1)], order[depth == 0]
-    return slab[opens], x[opens], x[closes]
+    entering = np.ones(len(x), int)
+    entering[owner.astype(np.min_scalar_type(len(outlines.sizes))).argsort(kind="stable")[1::2]] = -1
+    depth = entering.cumsum()
+    opens, closes = (depth == 1) & (entering == 1), depth == 0
+    return cuts[slab[opens]], cuts[slab[opens] + 1], x[opens], np.maximum(x[opens], x[closes])
+
+
+def slabs_between(top: np.ndarray, bottom: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each (position, slab) for which the slab's middle line lies from that ``top`` to just before ``bottom``."""
+    first, stop = ((cuts[:-1] + cuts[1:]) / 2).searchsorted([top, bottom])
+    position, step = _enumerate_each(stop - first)
+    return position, first[position] + step
 
 
 def _enumerate_each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

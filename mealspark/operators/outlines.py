@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from mealspark.distributed.joins import attach
-from mealspark.distributed.python_tasks import map_batches, ship_package, spread
+from mealspark.distributed.python_tasks import map_batches, ship_package, spread, task_count
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.geometry import pixel_area, polygon_area, vertex_count
 from mealspark.functions.numbers import total
 from mealspark.operators.detections import CROWD_LIMIT, DETECTION_KEY, confident, split_crowded
-from mealspark.operators.outline_arrays import Outlines, covered_spans, self_crossing, slab_cuts, vertices_to_keep
+from mealspark.operators.outline_arrays import (
+    Outlines,
+    covered_rectangles,
+    self_crossing,
+    slabs_between,
+    vertices_to_keep,
+)
 from mealspark.schemas import BOOLEAN, DOUBLE, LONG, POLYGON, STRING, record
 
 # All bundles of a crowded photo are cut alike, at multiples of this many pixels.
 _CROWDED_CUT_GRID = 1 / 16
+_SIDES = ("top", "bottom", "left", "right")
 _SPANS = record(image_path=STRING, slab=LONG, height=DOUBLE, left=DOUBLE, right=DOUBLE)
 
 
@@ -73,72 +80,69 @@ def covered_area(detections: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataF
     """For each photo, the summed area of one model's confident outlines and an estimate of their union.
 
     The union is measured along the middle lines of horizontal slabs. An ordinary photo is measured in a single
-    row. A crowded one is measured in bundles of ``crowd_limit`` outlines, whose spans are merged slab by slab.
+    row. A crowded one is measured in bundles of ``crowd_limit`` outlines, whose unions are merged slab by slab.
     """
     ship_package(detections.sparkSession)
     ordinary, crowded = split_crowded(confident(detections), crowd_limit)
-    areas = _bundles(ordinary, crowd_limit).withColumn("covered_px", _union_area("outlines")).drop("outlines")
-    return areas if crowded is None else areas.unionByName(_crowded_area(_bundles(crowded, crowd_limit)))
-
-
-def _bundles(detections: DataFrame, size: int) -> DataFrame:
-    return (
-        detections.groupBy("image_path", F.floor(F.col("det_idx") / size).alias("bundle_no"))
-        .agg(
-            F.count("*").cast("int").alias("n_outlines"),
-            F.sum(polygon_area(F.col("polygon"))).alias("summed_px"),
-            F.collect_list("polygon").alias("outlines"),
+    tasks = task_count(detections)
+
+    def bundles(outlines: DataFrame) -> DataFrame:
+        return (
+            outlines.withColumn("bundle_no", F.floor(F.col("det_idx") / crowd_limit))
+            .repartition(tasks, "image_path", "bundle_no")
+            .groupBy("image_path", "bundle_no")
+            .agg(
+                F.count("*").cast("int").alias("n_outlines"),
+                F.sum(polygon_area(F.col("polygon"))).alias("summed_px"),
+                F.collect_list("polygon").alias("outlines"),
+            )
+            .drop("bundle_no")
         )
-        .drop("bundle_no")
-    )
+
+    areas = bundles(ordinary).withColumn("covered_px", _union_area("outlines")).drop("outlines")
+    return areas if crowded is None else areas.unionByName(_crowded_area(bundles(crowded)))
 
 
-def _unpack(bundles: pa.Array) -> Iterator[Outlines]:
-    return (Outlines.from_arrow(bundle.values) for bundle in bundles)
+def _unions(bundles: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    return (covered_rectangles(Outlines.from_arrow(bundle.values)) for bundle in bundles)
 
 
 @F.arrow_udf(DOUBLE)
 def _union_area(bundles: pa.Array) -> pa.Array:
-    def measure(outlines: Outlines) -> float:
-        cuts = slab_cuts(outlines)
-        slab, left, right = covered_spans(outlines, cuts)
-        return np.diff(cuts)[slab] @ (right - left)
+    return pa.array([(bottom - top) @ (right - left) for top, bottom, left, right in _unions(bundles)], pa.float64())
 
-    return pa.array(map(measure, _unpack(bundles)), pa.float64())
 
-
-@F.arrow_udf(ArrayType(DOUBLE))
-def _cuts(bundles: pa.Array) -> pa.Array:
-    return pa.array(map(slab_cuts, _unpack(bundles)), pa.list_(pa.float64()))
+@F.arrow_udf(record(**dict.fromkeys(_SIDES, ArrayType(DOUBLE))))
+def _union_rectangles(bundles: pa.Array) -> pa.Array:
+    return pa.array(_unions(bundles), pa.struct(dict.fromkeys(_SIDES, pa.list_(pa.float64()))))
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each bundle's rectangles into the slabs that all bundles of its photo share."""
     for batch in batches:
-        for image_path, outlines, cuts in zip(batch["image_path"], _unpack(batch["outlines"]), batch["cuts"]):
-            cuts = cuts.values.to_numpy()
-            slab, left, right = covered_spans(outlines, cuts)
-            columns = [pa.repeat(image_path, len(slab)), slab, np.diff(cuts)[slab], left, right]
+        for image_path, union, shared_cuts in zip(batch["image_path"], batch["union"], batch["cuts"]):
+            top, bottom, left, right = (union[side].values.to_numpy() for side in _SIDES)
+            cuts = shared_cuts.values.to_numpy()
+            rectangle, slab = slabs_between(top, bottom, cuts)
+            columns = [pa.repeat(image_path, len(slab)), slab, np.diff(cuts)[slab], left[rectangle], right[rectangle]]
             yield pa.record_batch(columns, names=_SPANS.names)
 
 
 def _crowded_area(bundles: DataFrame) -> DataFrame:
-    bundles = spread(materialize(bundles, "outline-bundles"))
+    unions = materialize(bundles.withColumn("union", _union_rectangles("outlines")).drop("outlines"), "unions")
     snapped = F.rint(F.col("cut") / _CROWDED_CUT_GRID) * _CROWDED_CUT_GRID
     cuts = (
-        bundles.select("image_path", F.explode(_cuts("outlines")).alias("cut"))
+        unions.select("image_path", F.explode(F.array_union("union.top", "union.bottom")).alias("cut"))
         .groupBy("image_path")
         .agg(F.sort_array(F.collect_set(snapped)).alias("cuts"))
     )
-    further_left = Window.partitionBy("image_path", "slab").orderBy("left").rowsBetween(Window.unboundedPreceding, -1)
-    uncounted = F.greatest(F.lit(0.0), F.col("right") - F.greatest("left", F.max("right").over(further_left)))
-    covered = (
-        map_batches(attach(bundles, cuts, ["image_path"], "inner"), _spans, _SPANS)
-        .distinct()
-        .select("image_path", (uncounted * F.col("height")).alias("covered_px"))
-    )
+    along_slab = Window.partitionBy("image_path", "slab").orderBy("left")
+    reached = F.max("right").over(along_slab.rowsBetween(Window.unboundedPreceding, -1))
+    uncounted = F.greatest(F.lit(0.0), F.col("right") - F.greatest("left", reached))
+    spans = map_batches(attach(unions, cuts, ["image_path"], "inner").repartition(task_count(unions)), _spans, _SPANS)
     return (
-        bundles.drop("outlines")
-        .unionByName(covered, allowMissingColumns=True)
+        spans.select("image_path", (uncounted * F.col("height")).alias("covered_px"))
+        .unionByName(unions.drop("union"), allowMissingColumns=True)
         .groupBy("image_path")
         .agg(
             F.sum("n_outlines").cast("int").alias("n_outlines"),

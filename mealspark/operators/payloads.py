@@ -49,7 +49,7 @@ def items_to_payloads(history: DataFrame) -> DataFrame:
 
     Objects are rendered where the rows are read, so all that a large meal's task does is put them in order.
     """
-    fields = {name: round_tenth(F.col(name)) if name in MEASURES else F.col(name) for name in DISPLAY_COLUMNS}
+    fields = {name: round_tenth(name) if name in MEASURES else F.col(name) for name in DISPLAY_COLUMNS}
     rendered = render_item({**fields, "annotated_path": F.col("image_path")})
     item = F.when(F.col("food_item").isNotNull(), F.struct("row_id", rendered.alias("json")))
     objects = F.sort_array(F.collect_list("item"))["json"]

@@ -12,7 +12,6 @@ from mealspark.functions.geometry import bounding_box, box_area, box_overlap
 from mealspark.operators.detections import CROWD_LIMIT, confident, split_crowded
 
 _PHOTO = ("model_name", "image_path")
-_LEADERS_PER_CELL = 4
 
 
 def suppress_overlaps(detections: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
@@ -74,10 +73,10 @@ def _strongest(candidates: DataFrame, count: int, *within: str) -> DataFrame:
     return candidates.withColumn("rank", rank).where(F.col("rank") <= count).select(*_PHOTO, "candidate")
 
 
-def _surely_kept(undecided: DataFrame, block_size: int) -> DataFrame:
+def _surely_kept(undecided: DataFrame, block_size: int, leaders_per_cell: int) -> DataFrame:
     """The survivors among each photo's strongest, and the cells' leaders that nothing stronger clashes with."""
     survivors = _settle_in_one_row(_strongest(undecided, block_size, *_PHOTO)).where(F.col("suppressed_by").isNull())
-    leaders = materialize(_strongest(undecided, _LEADERS_PER_CELL, *_PHOTO, "cell"), "cell-leaders")
+    leaders = materialize(_strongest(undecided, leaders_per_cell, *_PHOTO, "cell"), "cell-leaders")
     challenged = _join_clashing(undecided, leaders, "inner").where(F.col("candidate") < F.col("seeker"))
     unchallenged = leaders.subtract(challenged.select(*_PHOTO, "seeker").distinct())
     return survivors.select(*_PHOTO, "candidate").union(unchallenged).distinct()
@@ -89,7 +88,9 @@ def _settle_in_passes(candidates: DataFrame, block_size: int) -> DataFrame:
     filed = materialize(candidates.withColumn("cell", F.when(box_area(box) > 0, home_cell(box))), "crowded-boxes")
     undecided, kept = filed.where(F.col("cell").isNotNull()), [candidates.limit(0)]
     while not undecided.isEmpty():
-        kept.append(materialize(_surely_kept(undecided, block_size), "kept-boxes"))
+        # Early passes thin a dense heap out, after which more leaders can be checked at the same cost.
+        leaders_per_cell = min(4 ** (len(kept) - 1), block_size)
+        kept.append(materialize(_surely_kept(undecided, block_size, leaders_per_cell), "kept-boxes"))
         undecided = materialize(_join_clashing(undecided, kept[-1], "left_anti"), "undecided-boxes")
     stronger = F.when(F.col("seeker") < F.col("candidate"), F.col("seeker"))
     return (

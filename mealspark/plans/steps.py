@@ -143,7 +143,8 @@ ITEM_WEIGHTS_SQL = f"""
 def scale_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's nutrients beside the unrounded weight that they come from."""
     amounts = portions.scale_nutrients(F.col("weight_g"), F.col("facts"))
-    return _unrounded_portions(spark, data_dir).withColumns(amounts).select("image_id", "det_idx", "weight_g", *amounts)
+    items = _unrounded_portions(spark, data_dir).withColumns(amounts).withColumns(numbers.in_tenths(amounts))
+    return items.select("image_id", "det_idx", "weight_g", *amounts)
 
 
 ITEM_NUTRIENTS_SQL = f"""
@@ -154,7 +155,7 @@ ITEM_NUTRIENTS_SQL = f"""
 
 def round_tenth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored measures as the tenths that they were before they went through 32 bits."""
-    tenths = (numbers.round_tenth(F.col(name)).alias(name) for name in MEASURES)
+    tenths = (numbers.round_tenth(name).alias(name) for name in MEASURES)
     return read_input(spark, data_dir, "nutrition_history").select("row_id", *tenths)
 
 

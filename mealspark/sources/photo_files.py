@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealspark.constants import IMAGE_FOLDER
-from mealspark.distributed.python_tasks import map_records
+from mealspark.distributed.python_tasks import core_count, map_records
 from mealspark.distributed.workspace import checkpoint
 from mealspark.functions.paths import has_photo_ending
 from mealspark.schemas import BOOLEAN, PHOTOS, STRING, record
@@ -54,7 +54,7 @@ def list_files(spark: SparkSession, root: str, folder: str, recursive: bool = Fa
     files = level.limit(0)
     while recursive and not (level := checkpoint(level)).where("NOT is_file").isEmpty():
         files = files.union(level)
-        level = children(level.where("NOT is_file").repartition(spark.sparkContext.defaultParallelism))
+        level = children(level.where("NOT is_file").repartition(core_count(level)))
     return files.union(level).where("is_file").select("image_path")
 
 
@@ -76,7 +76,7 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
             yield row
 
     paths = checkpoint(paths)
-    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
+    tasks = max(core_count(paths), paths.count() // _FILES_PER_TASK)
     schema = StructType([*paths.schema, PHOTOS["modified_at"], PHOTOS["content"]])
     return map_records(paths.repartition(tasks), read, schema)
 

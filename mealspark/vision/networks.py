@@ -53,7 +53,8 @@ class NetworkSegmenter:
     def segment(self, pixels: np.ndarray) -> Iterable[Detection]:
         """The confidence is the class's mean probability over its pixels in the patch's box."""
         scores = self._scores(pixels)
-        labels = scores.argmax(axis=0)
+        labels, is_food = np.zeros(scores.shape[1:], int), scores.max(axis=0) > scores[0]
+        labels[is_food] = scores[:, is_food].argmax(axis=0)
         for region in find_regions(labels):
             if region.n_pixels >= MIN_REGION_PIXELS:
                 rows, columns = slice(region.top, region.bottom), slice(region.left, region.right)

@@ -39,16 +39,18 @@ def _unfilter(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
         for y in np.flatnonzero(filters[1:] == 2):
             rows[y + 1] += rows[y]
         return rows
-    # A pixel depends on those to its left and above, so a whole diagonal can be restored at once.
-    done = np.zeros((height + 1, width + 1, size), np.int16)
+    # A pixel depends on those to its left and above, so a whole diagonal can be restored at once. With a border
+    # of zeros above and to the left, a diagonal is every width-th pixel of the flattened picture.
+    done = np.pad(rows, ((1, 0), (1, 0), (0, 0))).astype(np.int16).reshape(-1, size)
     for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = done[y + 1, x], done[y, x + 1], done[y, x]
-        nearest = np.argmin(np.abs([up - corner, left - corner, left + up - 2 * corner]), axis=0)
-        paeth = nearest.choose([left, up, corner])
-        done[y + 1, x + 1] = (rows[y, x] + filters[y, None].choose([0, left, up, (left + up) >> 1, paeth])) & 255
-    return done[1:, 1:].astype(np.uint8)
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        first, last = diagonal + top * width, diagonal + (bottom - 1) * width
+        corner, up, left, here = (done[first + at : last + at + 1 : width] for at in (0, 1, width + 1, width + 2))
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        paeth = np.where(to_corner < np.minimum(to_left, to_up), corner, np.where(to_up < to_left, up, left))
+        here += filters[top:bottom, None].choose([0, left, up, (left + up) >> 1, paeth])
+        here &= 255
+    return done.reshape(height + 1, width + 1, size)[1:, 1:].astype(np.uint8)
 
 
 def decode(data: bytes, max_pixels: int) -> np.ndarray:

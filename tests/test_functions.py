@@ -24,22 +24,26 @@ def evaluate(spark, function, data_type, values) -> list:
     return [result for (result,) in rows.select(function(F.col("value"))).collect()]
 
 
+def rounded(spark, values) -> list:
+    return evaluate(spark, lambda _: numbers.round_tenth("value"), DOUBLE, values)
+
+
 def test_rounding_follows_the_exact_binary_value(spark):
     generator = random.Random(1)
     halves = [sign * (10 * i + 5) / 100 for i in range(10_000) for sign in (1, -1)]
     neighbours = [math.nextafter(value, toward) for value in halves for toward in (0, math.inf)]
     of_any_size = [generator.random() * 10 ** generator.randint(-5, 14) for _ in range(20_000)]
     values = halves + neighbours + of_any_size
-    assert evaluate(spark, numbers.round_tenth, DOUBLE, values) == [round(value, 1) for value in values]
+    assert rounded(spark, values) == [round(value, 1) for value in values]
 
 
 def test_rounding_passes_null_nan_and_infinity_through(spark):
-    missing, nan, infinite = evaluate(spark, numbers.round_tenth, DOUBLE, [None, NAN, math.inf])
+    missing, nan, infinite = rounded(spark, [None, NAN, math.inf])
     assert missing is None and math.isnan(nan) and infinite == math.inf
 
 
 def test_display_text(spark):
-    values = [12345.0, 0.25, 0.35, 999.95, 1234567.891]
+    values = [12345.0, 999.95, 1234567.891, *((10 * i + 5) / 100 for i in range(2000))]
     assert evaluate(spark, numbers.format_metric, DOUBLE, [*values, None]) == [*(f"{v:.1f}" for v in values), None]
     assert evaluate(spark, lambda v: numbers.format_metric(v, True), DOUBLE, values) == [f"{v:,.1f}" for v in values]
 

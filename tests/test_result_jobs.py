@@ -60,9 +60,9 @@ def test_an_unknown_model_fails_before_anything_is_written(meals, inputs, target
     [
         (CATALOGUE[1:], "no 'default'"),
         ([], "no 'default'"),
-        ([*CATALOGUE, CATALOGUE[1]], "repeated keys"),
-        ([*CATALOGUE, ("air", None)], "without a density"),
-        ([*CATALOGUE, ("Leek", 1.0)], "lower case"),
+        ([*CATALOGUE, CATALOGUE[1]], "'rice' is repeated"),
+        ([*CATALOGUE, ("air", None)], "'air' has no density"),
+        ([*CATALOGUE, ("Leek", 1.0)], "'Leek' is not a key in lower case"),
     ],
 )
 def test_a_faulty_catalogue_fails_before_anything_is_written(spark, meals, inputs, target, tmp_path, rows, fault):
