@@ -19,7 +19,7 @@ from mealspark.operators import dashboard, gallery
 from mealspark.session import build_session
 from mealspark.sources.inputs import read_input, read_inputs, stream_input
 from mealspark.sources.meal_log import read_meal_log, write_meal_log
-from mealspark.sources.photo_files import list_files
+from mealspark.sources.photo_files import list_files, read_files
 from mealspark.sources.results import ResultTable, read_results
 from mealspark.sources.sample_log import assign_photos, generate_meals
 from mealspark.sources.tables import save_table
@@ -113,6 +113,11 @@ def analyze(
     _emit(photos.analyze_folder(photo_root, class_names, catalogue, overlays, folder, model, plate_cm), output)
 
 
+def pack_photos(spark, photo_root, target, folder="data"):
+    """Pack all files under a folder into a photos table, which is much cheaper to scan than small files."""
+    save_table(read_files(list_files(spark, photo_root, folder, recursive=True), photo_root), target)
+
+
 def segment(spark, tables, target, model=DEFAULT_MODEL, networks=None, segmenter=None):
     """Store a model's detections on the photos table."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
@@ -186,6 +191,25 @@ def follow_log(spark, log, tables, target, state, model=DEFAULT_MODEL, interval=
     results.follow_meal_log(log, *lookups, target, state, model, interval).awaitTermination()
 
 
+def follow_photos(
+    spark,
+    log,
+    photo_root,
+    tables,
+    target,
+    overlays,
+    state,
+    model=DEFAULT_MODEL,
+    networks=None,
+    segmenter=None,
+    interval=None,
+):
+    """Segment the photos of the log files that are new since the last run, and append their items."""
+    model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
+    lookups = class_names, read_input(spark, tables, "food_catalogue")
+    results.follow_meal_photos(log, photo_root, *lookups, target, overlays, state, model, interval).awaitTermination()
+
+
 def follow_uploads(
     spark, tables, target, outcomes, state, model=DEFAULT_MODEL, networks=None, segmenter=None, interval=None
 ):
@@ -217,7 +241,7 @@ def follow_alerts(spark, tables, target, state, budget=alerts.DAILY_BUDGET, inte
     alerts.follow_calorie_alerts(items, target, state, budget, interval).awaitTermination()
 
 
-def follow_photos(spark, tables, target, state, interval=None):
+def follow_matches(spark, tables, target, state, interval=None):
     """Match log rows with photo files as both arrive."""
     logged, arrived = stream_input(spark, tables, "meal_log"), stream_input(spark, tables, "photos")
     matching.follow_photo_matches(logged, arrived, target, state, interval).awaitTermination()
@@ -225,7 +249,8 @@ def follow_photos(spark, tables, target, state, interval=None):
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions in :mod:`mealspark.plans` that take a folder of input tables, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    prefix = f"{plans.__name__}."
+    modules = map(importlib.import_module, (info.name for info in pkgutil.iter_modules(plans.__path__, prefix)))
     return {
         name: function
         for module in modules
@@ -248,6 +273,7 @@ COMMANDS = (
     merge_corrections,
     clear,
     analyze,
+    pack_photos,
     segment,
     export_overlays,
     take_uploads,
@@ -261,12 +287,13 @@ COMMANDS = (
     update_catalogue,
     train,
     follow_log,
+    follow_photos,
     follow_uploads,
     follow_food_totals,
     follow_hours,
     follow_sessions,
     follow_alerts,
-    follow_photos,
+    follow_matches,
     query,
 )
 

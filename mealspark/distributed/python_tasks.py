@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,12 +55,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if task_count(scan) > core_count(scan) else scan.repartition(core_count(scan))
 
 
-def spread_by(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle a scan by the keys of a coming join or grouping, into a fixed number of tasks.
+def join_photos(photos: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the photos' ``content`` with at most one row each, in as many tasks as pixel work deserves.
 
     Left to itself, adaptive execution sizes tasks by their bytes and takes no account of costly rows.
+    Hashing the other side saves sorting the photos.
     """
-    return scan.repartition(task_count(scan), *keys)
+    files = photos.select("image_path", "content").repartition(task_count(photos), "image_path")
+    return files.join(rows.hint("shuffle_hash"), "image_path", how)
 
 
 def map_batches(

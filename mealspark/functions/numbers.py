@@ -26,8 +26,11 @@ def in_tenths(columns: Iterable[str]) -> dict[str, Column]:
 
 
 def to_tenths(value: Column) -> Column:
-    """The nearest whole number of tenths. This removes 32-bit noise and makes sums independent of order."""
-    return F.rint(value * 10).cast("long")
+    """The nearest whole number of tenths, null for NaN.
+
+    This removes 32-bit noise, and sums of whole numbers are exact and independent of order up to 2^53.
+    """
+    return F.nanvl(F.rint(value * 10), F.lit(None))
 
 
 def total(value: Column | str) -> Column:
@@ -42,7 +45,7 @@ def exact_total(value: Column) -> Column:
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean of the values taken to the nearest tenth, null if there are none."""
-    return F.try_divide(F.sum(to_tenths(value)), F.count(value) * 10)
+    return F.try_divide(F.sum(to_tenths(value)), F.count(to_tenths(value)) * 10)
 
 
 def format_metric(value: Column, grouped: bool = False) -> Column:

@@ -70,7 +70,8 @@ def merge_corrections(
     items = checked_items(winners, detections, class_names, catalogue, model_name)
     outdated = table.partitions_of(attach(table.scan(), winners, MEAL_KEY, "left_semi"))
     untouched = attach(table.scan(outdated), winners, MEAL_KEY, "left_anti")
-    table.rewrite(change_id, {*outdated, change_id}, untouched.unionByName(items.withColumn(LOAD_COLUMN, F.lit(change_id))))
+    corrected = items.withColumn(LOAD_COLUMN, F.lit(change_id))
+    table.rewrite(change_id, {*outdated, change_id}, untouched.unionByName(corrected))
     applied.append(winners, change_id)
     results.activate_if_first(model_name)
     return results

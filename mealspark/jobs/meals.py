@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mealspark.constants import DEFAULT_MODEL
+from mealspark.distributed.workspace import materialize
 from mealspark.jobs.photos import segment_and_draw
 from mealspark.operators.catalogue import check_catalogue
 from mealspark.operators.detections import of_model, require_model
@@ -50,6 +51,24 @@ def switch_model(
     return table
 
 
+def photo_items(
+    meals: DataFrame,
+    photo_root: str,
+    class_names: DataFrame,
+    catalogue: DataFrame,
+    overlay_target: str,
+    model: Model,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Segment the photos that ``meals`` name, store their overlays, and return the meals' result rows.
+
+    Each photo is read and segmented once, however many meals share it, and its bytes are never shuffled.
+    """
+    logged = materialize(meals.select("image_path").dropna().distinct(), "logged-photos")
+    segmented = segment_and_draw(read_files(logged, photo_root), model, overlay_target, load_id)
+    return as_result_rows(estimate_items(meals, explode_detections(segmented), class_names, catalogue))
+
+
 def process_photos(
     log_folder: str,
     photo_root: str,
@@ -60,16 +79,11 @@ def process_photos(
     model: Model | str = DEFAULT_MODEL,
     load_id: str | None = None,
 ) -> ResultTable:
-    """The whole batch job: segment the photos that the CSV log names, store their overlays, append the items.
-
-    Each photo is read and segmented once, however many meals share it, and its bytes are never shuffled.
-    """
+    """The whole batch job: from the CSV log and its photos to overlays and to items in the result table."""
     spark = catalogue.sparkSession
     model = resolve_model(model, class_names)
     check_catalogue(catalogue)
-    meals = read_meal_log(spark, log_folder)
-    photos = read_files(meals.select("image_path").dropna().distinct(), photo_root)
-    detections = explode_detections(segment_and_draw(photos, model, overlay_target, load_id))
-    table = ResultTable(spark, target)
-    table.append(as_result_rows(estimate_items(meals, detections, class_names, catalogue)), model.name, load_id)
+    meals, table = read_meal_log(spark, log_folder), ResultTable(spark, target)
+    items = photo_items(meals, photo_root, class_names, catalogue, overlay_target, model, load_id)
+    table.append(items, model.name, load_id)
     return table

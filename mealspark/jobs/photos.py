@@ -24,7 +24,9 @@ from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
 
-def store_detections(photos: DataFrame, class_names: DataFrame, target: str, model: Model | str = DEFAULT_MODEL) -> DataFrame:
+def store_detections(
+    photos: DataFrame, class_names: DataFrame, target: str, model: Model | str = DEFAULT_MODEL
+) -> DataFrame:
     """Run a model over all photos and store its detections at ``target`` for later jobs."""
     segmented = segment_photos(spread(photos.select("image_path", "content")), resolve_model(model, class_names))
     return save_table(explode_detections(segmented), target)

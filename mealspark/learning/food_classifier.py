@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealspark.distributed.python_tasks import map_records, spread_by
+from mealspark.distributed.python_tasks import join_photos, map_records
 from mealspark.distributed.workspace import collect_small, materialize
 from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
 from mealspark.sources import folders
@@ -26,11 +26,6 @@ _PLATE_BRIGHTNESS = 247
 _DIM_PLATE = (170, 235)
 
 
-def labelled_photos(hand_labels: DataFrame, photos: DataFrame) -> DataFrame:
-    """The hand labels with their photos' ``content``, in enough partitions for pixel work."""
-    return hand_labels.join(spread_by(photos.select("image_path", "content"), "image_path"), "image_path")
-
-
 def _exposure(pixels: np.ndarray) -> float:
     """The factor that brings a dim photo to normal light, judged by its plate."""
     plate = np.quantile(pixels[::4, ::4].mean(axis=2), 0.9)
@@ -50,7 +45,7 @@ def region_colours(hand_labels: DataFrame, photos: DataFrame) -> DataFrame:
                 colour = dict(zip(_CHANNELS, np.median(inside, axis=0) * exposure)) if inside.size else {}
                 yield {**photo, "region_idx": region_idx, "true_food": region["food_item"], **colour}
 
-    return map_records(labelled_photos(hand_labels, photos), measure, _REGIONS)
+    return map_records(join_photos(photos, hand_labels), measure, _REGIONS)
 
 
 def _model_path(model_folder: str, model_name: str) -> str:
@@ -85,7 +80,8 @@ def classify(regions: DataFrame, model_folder: str, model_name: str) -> DataFram
 
     examples = prototypes.select(F.col("food_item").alias("true_food"), "n_train")
     counted = regions.join(examples, "true_food", "left").fillna(0, ["n_train"])
-    return counted.select("image_path", "region_idx", "true_food", "n_train", nearest_food(*_CHANNELS).alias("predicted_food"))
+    predicted_food = nearest_food(*_CHANNELS).alias("predicted_food")
+    return counted.select("image_path", "region_idx", "true_food", "n_train", predicted_food)
 
 
 def train_and_classify(hand_labels: DataFrame, photos: DataFrame, model_folder: str, model_name: str) -> DataFrame:

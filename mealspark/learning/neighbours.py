@@ -47,7 +47,8 @@ def similar_users(items: DataFrame, count: int = 5, recall: float = 0.93, block_
     def nearest_cells(diet: pa.Array) -> pa.Array:
         return pa.array(list(_cells_by_distance(diet, centroids.value)[:, :n_probes]), pa.list_(pa.int64()))
 
-    seekers, members = _blocks(materialize(diets.withColumn("cells", nearest_cells("diet")), "routes"), count, block_users)
+    routes = materialize(diets.withColumn("cells", nearest_cells("diet")), "routes")
+    seekers, members = _blocks(routes, count, block_users)
     pairs = seekers.cogroup(members).applyInArrow(lambda left, right: _best_pairs(left, right, count), _PAIRS)
     return _top(pairs, count).select(*_NEIGHBOURS.names)
 
@@ -94,6 +95,8 @@ def _cells_by_distance(diets: pa.Array | pa.ChunkedArray, centroids: np.ndarray)
 
 def _nearest(seekers: pa.Table, members: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of each seeker and its ``count`` most similar other members, and their positive cosines."""
+    if not len(seekers) or not len(members):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
     sides = [_entries(side["diet"]) for side in (seekers, members)]
     shared = np.intersect1d(sides[0][1], sides[1][1])
     vectors = [np.zeros((len(side), len(shared))) for side in (seekers, members)]
@@ -124,7 +127,8 @@ def _probes_needed(diets: DataFrame, sample: pa.Table, centroids: Broadcast, cou
             yield from _best_pairs(sample, pa.table(batch).append_column("cell", [home]), count, "cell").to_batches()
 
     exact = _top(map_batches(diets, search, StructType([*_PAIRS, *record(cell=LONG)])), count)
-    probe_no = dict(zip(sample["user_id"].to_pylist(), _cells_by_distance(sample["diet"], centroids.value).argsort(axis=1)))
+    probe_order = _cells_by_distance(sample["diet"], centroids.value)
+    probe_no = dict(zip(sample["user_id"].to_pylist(), probe_order.argsort(axis=1)))
     needed = sorted(probe_no[user_id][cell] + 1 for user_id, cell in exact.select("user_id", "cell").collect())
     return int(needed[math.ceil(recall * len(needed)) - 1]) if needed else 1
 

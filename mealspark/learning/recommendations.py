@@ -22,6 +22,7 @@ from mealspark.schemas import DOUBLE, LONG, STRING, record
 MODELLED_FOODS = 2048
 # The ridge penalty, per user.
 _PENALTY = 0.5
+_SCORES = record(user_id=STRING, food_no=LONG, score=DOUBLE)
 
 
 class Recommender:
@@ -54,9 +55,9 @@ class Recommender:
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
                 user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
                 food = best[user, place]
-                yield pa.record_batch({"user_id": batch["user_id"].take(user), "food_no": food + 1, "score": scores[user, food]})
+                yield pa.record_batch([batch["user_id"].take(user), food + 1, scores[user, food]], _SCORES.names)
 
-        scored = map_batches(self._users, score, record(user_id=STRING, food_no=LONG, score=DOUBLE))
+        scored = map_batches(self._users, score, _SCORES)
         if self._n_foods > self._n_modelled:
             scored = scored.union(self._most_logged(count).where(F.col("food_no") > self._n_modelled))
         return self._ranked(scored, count)
@@ -66,7 +67,8 @@ class Recommender:
         key = ["user_id", "food_key"]
         baseline = self._most_logged(count).join(self._foods, "food_no").select(*key, F.lit(False).alias("learned"))
         eaten = suggestions.select(*key, F.lit(True).alias("learned")).union(baseline).join(self._eaten, key)
-        return eaten.agg(F.count_if("learned").alias("model_hits"), F.count_if(~F.col("learned")).alias("baseline_hits"))
+        learned = F.col("learned")
+        return eaten.agg(F.count_if(learned).alias("model_hits"), F.count_if(~learned).alias("baseline_hits"))
 
     def _fit(self) -> np.ndarray:
         size = self._n_modelled

@@ -51,7 +51,8 @@ def audit_meal_log(meals: DataFrame, files: DataFrame) -> DataFrame:
 
 def meals_without_items(meals: DataFrame, detections: DataFrame, class_names: DataFrame, files: DataFrame) -> DataFrame:
     """The log rows for which ``detections`` give no item, with the first ``reason`` that explains it."""
-    evidence = {"has_file": files, "has_detection": detections, "has_item": label_detections(confident(detections), class_names)}
+    kept = label_detections(confident(detections), class_names)
+    evidence = {"has_file": files, "has_detection": detections, "has_item": kept}
     sightings = (rows.select("image_path", F.lit(name).alias("fact")) for name, rows in evidence.items())
     photos = (
         reduce(DataFrame.union, sightings)
@@ -95,7 +96,8 @@ def unused_files(photos: DataFrame, meals: DataFrame, items: DataFrame) -> DataF
         .when(base_name(path).startswith(TEMP_PREFIX), "temp")
         .otherwise("other")
     )
-    files = photos.select(path, file_kind.alias("file_kind"), F.length("content").cast("long").alias("n_bytes"), "modified_at")
+    n_bytes = F.length("content").cast("long")
+    files = photos.select(path, file_kind.alias("file_kind"), n_bytes.alias("n_bytes"), "modified_at")
     in_use = logged.union(stored).distinct().withColumn("in_use", F.lit(True))
     # An anti-join would be pushed below the projection and take the photos' bytes through the shuffle.
     return files.join(in_use, "image_path", "left").where(F.col("in_use").isNull()).drop("in_use")

@@ -74,7 +74,7 @@ def diet_quality_ranking(items: DataFrame) -> DataFrame:
 
     The score is worked out in whole numbers and rounded half up to four decimals, so ties are true ties.
     """
-    weight, score = to_tenths(F.col("estimated_weight_g")), to_tenths(F.col("nutrition_density"))
+    weight, score = (to_tenths(F.col(name)).cast("long") for name in ("estimated_weight_g", "nutrition_density"))
     ten_thousandths = F.signum("weighted") * F.expr("(2000 * abs(weighted) + tenths) div (2 * tenths)")
     users = (
         items.where(F.col("user_id").isNotNull() & score.isNotNull() & (weight > 0))

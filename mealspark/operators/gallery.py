@@ -62,7 +62,7 @@ def gallery_page(items: DataFrame, shown: int = 0, page_size: int = PAGE_SIZE) -
 
 def _with_totals(entries: DataFrame, items: DataFrame) -> DataFrame:
     totals = meal_summary(items).select("image_id", F.col("calories").alias("meal_calories"), "avg_density")
-    return attach(entries, totals, ["image_id"])
+    return attach(entries, totals, ["image_id"]).fillna(0.0, ["meal_calories"])
 
 
 def _with_item_rows(entries: DataFrame, items: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def suppress_overlaps(detections: DataFrame, crowd_limit: int = CROWD_LIMIT) ->
 def _candidates(detections: DataFrame) -> DataFrame:
     """Each detection as a struct that sorts the strongest first."""
     box = bounding_box(F.col("polygon")).alias("box")
-    return detections.select(*_PHOTO, F.struct((-F.col("confidence")).alias("doubt"), "det_idx", box).alias("candidate"))
+    doubt = (-F.col("confidence")).alias("doubt")
+    return detections.select(*_PHOTO, F.struct(doubt, "det_idx", box).alias("candidate"))
 
 
 def _clash(a: Column, b: Column) -> Column:

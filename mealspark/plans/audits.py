@@ -32,8 +32,8 @@ LOG_CHECKS_SQL = f"""
 
 def meals_without_items(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """The logged meals that vanish from the results because nothing was detected, and why."""
-    meals, detections, class_names, photos = read_inputs(spark, data_dir, "meal_log", "detections", "class_names", "photos")
-    return audits.meals_without_items(meals, of_model(detections, model_name), class_names, photos)
+    meals, detections, *lookups = read_inputs(spark, data_dir, "meal_log", "detections", "class_names", "photos")
+    return audits.meals_without_items(meals, of_model(detections, model_name), *lookups)
 
 
 VANISHED_MEALS_SQL = f"""

@@ -52,8 +52,9 @@ def meal_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WHOLE_GALLERY_SQL = f"""
-    SELECT entry_no, (entry_no - 1) // 10 + 1 AS page_no, e.* EXCLUDE (entry_no), m.calories AS meal_calories,
-           m.avg_density, h.* EXCLUDE (image_id, image_path, user_id, time_text)
+    SELECT entry_no, (entry_no - 1) // 10 + 1 AS page_no, e.* EXCLUDE (entry_no),
+           coalesce(m.calories, 0) AS meal_calories, m.avg_density,
+           h.* EXCLUDE (image_id, image_path, user_id, time_text)
     FROM {_ENTRIES} e LEFT JOIN ({MEAL_SUMMARY_SQL}) m ON m.image_id = e.image_id
     LEFT JOIN nutrition_history h ON h.image_id = e.image_id"""
 

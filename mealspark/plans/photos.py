@@ -26,7 +26,8 @@ def segment_images(spark: SparkSession, data_dir: str, model: Model | str = DEFA
     photos, class_names = read_inputs(spark, data_dir, "photos", "class_names")
     stored = store_detections(photos, class_names, new_folder(spark, "detections"), model)
     box = bounding_box(F.col("polygon"))
-    return stored.withColumns({side: box[side].cast("int") for side in ("x_min", "y_min", "x_max", "y_max")}).drop("polygon")
+    sides = {side: box[side].cast("int") for side in ("x_min", "y_min", "x_max", "y_max")}
+    return stored.withColumns(sides).drop("polygon")
 
 
 def isolate_failures(spark: SparkSession, data_dir: str, model: Model | str = DEFAULT_MODEL) -> DataFrame:

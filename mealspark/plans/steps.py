@@ -64,7 +64,8 @@ def ingredients_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_nutrition(spark, data_dir).groupBy("food_item", "ingredients").agg(F.count("*").alias("n_detections"))
 
 
-INGREDIENT_TEXTS_SQL = f"SELECT food_item, ingredients, count(*) AS n_detections FROM ({DETECTION_FACTS_SQL}) GROUP BY ALL"
+INGREDIENT_TEXTS_SQL = f"""
+    SELECT food_item, ingredients, count(*) AS n_detections FROM ({DETECTION_FACTS_SQL}) GROUP BY ALL"""
 
 
 def truncate_polygon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,13 +71,16 @@ STATES_WHILE_CLEARING_SQL = """
 
 
 def write_meal_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the log as CSV, replace it, append to it, and count the copies of each record read back."""
-    meals, folder = read_input(spark, data_dir, "meal_log"), new_folder(spark, "meal-log")
+    """Write the log as CSV, replace it, append to it, and count the copies of each record read back.
+
+    Empty text is written as a missing value, which is what most CSV readers make of it anyway.
+    """
+    meals, folder = read_input(spark, data_dir, "meal_log").replace("", None), new_folder(spark, "meal-log")
     for replace in (False, True, False):
         meal_log.write_meal_log(meals, folder, replace)
     time_text = timestamp_text(F.col("meal_time")).alias("time_text")
-    records = meal_log.read_meal_log(spark, folder).groupBy("image_id", "user_id", time_text, "image_path", "plate_diameter_cm")
-    return records.agg(F.count("*").alias("n_copies"))
+    record_key = ("image_id", "user_id", time_text, "image_path", "plate_diameter_cm")
+    return meal_log.read_meal_log(spark, folder).groupBy(*record_key).agg(F.count("*").alias("n_copies"))
 
 
 WRITTEN_LOG_RECORDS_SQL = """
@@ -122,7 +125,8 @@ def restate_stored_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited store's nutrients, recomputed from its weights with today's catalogue."""
     history, catalogue = read_inputs(spark, data_dir, "nutrition_history", "food_catalogue")
     restated = restate_history(history, catalogue, new_folder(spark, "restated"))
-    return restated.select("row_id", "food_item", "restated", "old_calories", *NUTRIENTS, "nutrition_density", "ingredients")
+    recomputed = (*NUTRIENTS, "nutrition_density", "ingredients")
+    return restated.select("row_id", "food_item", "restated", "old_calories", *recomputed)
 
 
 _RESTATED = {

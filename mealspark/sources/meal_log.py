@@ -20,6 +20,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
 }
+# An empty field is null and a quoted one is empty text. Spark only tells them apart if null has another spelling.
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
 # A file whose records may span lines is read by one task, so files are kept to about 100 MB.
 _ROWS_PER_FILE = 1_000_000
 
@@ -36,21 +38,21 @@ def read_meal_log(spark: SparkSession, folder: str, infer_types: bool = False) -
     """
     schema = MEAL_LOG
     if infer_types:
-        inferred = spark.read.options(**_DIALECT).csv(folder, inferSchema=True).toDF(*MEAL_LOG.names)
+        inferred = spark.read.options(**_READ_OPTIONS).csv(folder, inferSchema=True).toDF(*MEAL_LOG.names)
         # Inference would take the wall-clock times for instants in the session's zone.
         schema = inferred.withColumn("meal_time", F.lit(None).cast(TIME)).schema
-    return spark.read.options(**_DIALECT).schema(schema).csv(folder)
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(folder)
 
 
 def stream_meal_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a stream that delivers each file once. New rows must therefore come in new files."""
-    reader = spark.readStream.options(**_DIALECT).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.options(**_READ_OPTIONS).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.schema(MEAL_LOG).csv(folder)
 
 
 def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None:
     """Add ``meals`` to the log as new files, or with ``replace`` make them its whole content."""
-    records = meals.to(MEAL_LOG).replace("", None).toDF(*HEADER)
+    records = meals.to(MEAL_LOG).toDF(*HEADER)
     if replace:
         records = ready_to_overwrite(records, folder, lambda name: name.endswith(".csv"))
     writer = records.write.options(**_DIALECT).option("maxRecordsPerFile", _ROWS_PER_FILE)
@@ -58,9 +60,9 @@ def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files under ``folder``, unparsed, as ``file_name`` and ``line_text``."""
+    """Every line of the files in ``folder``, unparsed, as ``file_name`` and ``line_text``."""
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(folder, lineSep="\n")
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from mealspark.constants import IMAGE_FOLDER
 from mealspark.distributed.python_tasks import core_count, map_records
-from mealspark.distributed.workspace import checkpoint
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import has_photo_ending
 from mealspark.schemas import BOOLEAN, PHOTOS, STRING, record
 from mealspark.sources import folders
@@ -48,20 +48,19 @@ def list_files(spark: SparkSession, root: str, folder: str, recursive: bool = Fa
                 yield {"image_path": child.path, "is_file": child.is_file}
 
     def children(parents: DataFrame) -> DataFrame:
-        return map_records(parents, list_children, record(image_path=STRING, is_file=BOOLEAN))
+        return materialize(map_records(parents, list_children, record(image_path=STRING, is_file=BOOLEAN)), "listing")
 
-    level = children(spark.range(1, numPartitions=1).select(F.lit(folder.strip("/")).alias("image_path")))
-    files = level.limit(0)
-    while recursive and not (level := checkpoint(level)).where("NOT is_file").isEmpty():
-        files = files.union(level)
-        level = children(level.where("NOT is_file").repartition(core_count(level)))
-    return files.union(level).where("is_file").select("image_path")
+    found = level = children(spark.range(1, numPartitions=1).select(F.lit(folder.strip("/")).alias("image_path")))
+    while recursive and not (subfolders := level.where("NOT is_file")).isEmpty():
+        level = children(subfolders.repartition(core_count(level)))
+        found = found.union(level)
+    return found.where("is_file").select("image_path")
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """Add ``modified_at`` (UTC) and ``content`` to rows with an ``image_path``; both are null without a file.
 
-    Only the paths are shuffled. Each task then reads a bounded number of files.
+    The paths are counted and dealt out, so that each task reads a bounded number of files.
     """
     spark = paths.sparkSession
     root_uri = folders.qualify(spark, root)
@@ -75,7 +74,6 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
                 row["modified_at"] = info.mtime.astimezone(UTC).replace(tzinfo=None, microsecond=0)
             yield row
 
-    paths = checkpoint(paths)
     tasks = max(core_count(paths), paths.count() // _FILES_PER_TASK)
     schema = StructType([*paths.schema, PHOTOS["modified_at"], PHOTOS["content"]])
     return map_records(paths.repartition(tasks), read, schema)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mealspark.constants import DEFAULT_MODEL
 from mealspark.functions.numbers import exact_total
+from mealspark.jobs.meals import photo_items
 from mealspark.operators.catalogue import check_catalogue
 from mealspark.operators.detections import of_model, require_model
 from mealspark.operators.items import as_result_rows, estimate_items, measure_outlines, weigh_outlines
@@ -29,7 +30,10 @@ def follow_meal_log(
     model_name: str = DEFAULT_MODEL,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the items of each new CSV file in ``log_folder`` to the result table at ``target``."""
+    """Append the items of each new CSV file in ``log_folder`` to the result table at ``target``.
+
+    The photos must be among the stored ``detections``; :func:`follow_meal_photos` segments them as they come.
+    """
     spark = detections.sparkSession
     require_model(class_names, model_name)
     check_catalogue(catalogue)
@@ -41,6 +45,29 @@ def follow_meal_log(
     return start_stream(stream_meal_log(spark, log_folder), state_folder, store, interval)
 
 
+def follow_meal_photos(
+    log_folder: str,
+    photo_root: str,
+    class_names: DataFrame,
+    catalogue: DataFrame,
+    target: str,
+    overlay_target: str,
+    state_folder: str,
+    model: Model | str = DEFAULT_MODEL,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """The whole batch job for each new CSV file in ``log_folder``: only the photos that it names are read."""
+    spark = catalogue.sparkSession
+    model = resolve_model(model, class_names)
+    check_catalogue(catalogue)
+
+    def store(meals: DataFrame, change_id: str) -> None:
+        items = photo_items(meals, photo_root, class_names, catalogue, overlay_target, model, change_id)
+        ResultTable(spark, target).append(items, model.name, change_id)
+
+    return start_stream(stream_meal_log(spark, log_folder), state_folder, store, interval)
+
+
 def outcome_table(spark: SparkSession, path: str) -> LoadTable:
     """The table that says what became of each upload: 'rejected', 'error', 'empty' or 'ok'."""
     return LoadTable(spark, path, record(upload_id=LONG, outcome=STRING, n_items=INT, calories=DOUBLE))

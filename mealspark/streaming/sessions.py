@@ -40,7 +40,8 @@ def _fragments(meals: DataFrame, gap_seconds: int) -> DataFrame:
     """Rows in one slot as long as the gap always share a session, so even the busiest user has few a day."""
     time = F.col("meal_time")
     slot = F.floor(seconds_between(F.lit("1970-01-01").cast(TIME), time) / gap_seconds)
-    return _spanning(meals.withColumns({"slot": slot, "session_start": time, "session_end": time, "n_rows": F.lit(1)}), "slot")
+    instants = meals.withColumns({"slot": slot, "session_start": time, "session_end": time, "n_rows": F.lit(1)})
+    return _spanning(instants, "slot")
 
 
 def _merge(intervals: DataFrame, gap_seconds: int) -> DataFrame:

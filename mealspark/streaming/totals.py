@@ -17,7 +17,9 @@ def food_totals_table(spark: SparkSession, path: str) -> LoadTable:
     return LoadTable(spark, path, record(food_item=STRING, n_items=LONG, calories=DOUBLE))
 
 
-def follow_food_totals(payloads: DataFrame, target: str, state_folder: str, interval: str | None = None) -> StreamingQuery:
+def follow_food_totals(
+    payloads: DataFrame, target: str, state_folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep items and calories per label current from a stream of JSON answers, counting each answer once."""
     table = food_totals_table(payloads.sparkSession, target)
     answers = payloads.select("payload_id", "ml_json").dropDuplicates(["payload_id"])
@@ -40,7 +42,9 @@ def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, "meal_date")
 
 
-def follow_hourly_logging(meals: DataFrame, target: str, state_folder: str, interval: str | None = None) -> StreamingQuery:
+def follow_hourly_logging(
+    meals: DataFrame, target: str, state_folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep exact counts of distinct log rows, users and photos per clock hour current.
 
     Streams cannot count distinct values. So each row offers one value to each figure, the state store lets

@@ -92,7 +92,8 @@ class PublishedNetwork:
         network = self.read("network.onnx")
         if len(network) > MAX_NETWORK_BYTES:
             raise ModelUnavailable(f"{self.name!r} is too large to broadcast; give a Model that loads it itself")
-        return Model(self.name, partial(NetworkSegmenter, self.spark.sparkContext.broadcast(network), list(self.labels())))
+        shared = self.spark.sparkContext.broadcast(network)
+        return Model(self.name, partial(NetworkSegmenter, shared, list(self.labels())))
 
     def write(self, file_name: str, content: bytes) -> None:
         """Store one of the network's files."""

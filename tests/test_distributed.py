@@ -62,8 +62,9 @@ def test_the_grid_misses_no_box_that_overlaps_by_half(spark):
     for _ in range(3000):
         width, height = (2 ** generator.choice([generator.randint(-3, 16), generator.uniform(-3, 16)]) for _ in "xy")
         x, y = generator.randint(-4, 4) * width / 2, generator.uniform(-1e5, 1e5)
-        shift, stretch = generator.choice([(0, 2), (-1, 2), (0.5, 0.5), (1 / 3, 1), (-0.2, generator.uniform(0.6, 1.9))])
-        pairs.append({"a": rectangle(x, y, width, height), "b": rectangle(x + shift * width, y, stretch * width, height)})
+        shift, stretch = generator.choice([(0, 2), (-1, 2), (0.5, 0.5), (1 / 3, 1), (-0.2, generator.uniform(0.6, 2))])
+        partner = rectangle(x + shift * width, y, stretch * width, height)
+        pairs.append({"a": rectangle(x, y, width, height), "b": partner})
     boxes = small_frame(spark, pairs, record(a=POLYGON, b=POLYGON))
     boxes = boxes.withColumns({side: bounding_box(F.col(side)) for side in "ab"})
     found = F.array_contains(nearby_cells(F.col("a")), home_cell(F.col("b")))

@@ -27,7 +27,7 @@ from tests.comparison import assert_matches_sql, assert_rows, duck
 
 
 def eaten(spark, diets: dict[str | None, list[str | None]], time_text: str = "2025-03-03 12:00:00"):
-    rows = [{"user_id": user, "food_item": food, "time_text": time_text} for user, foods in diets.items() for food in foods]
+    rows = [(None, None, user, time_text, None, food) for user, foods in diets.items() for food in foods]
     return table(spark, "nutrition_history", rows)
 
 
@@ -131,7 +131,8 @@ def test_diet_types_explain_most_of_the_variance(spark, data_dir, tmp_path):
 
 
 def test_fewer_diets_than_types(spark):
-    rows = [{"user_id": "a", "fat_g": 1.0}, {"user_id": "b", "fat_g": 7.0}, {"user_id": "c", "carbs_g": 1.0}, {"user_id": "d"}]
+    grams = {"a": {"fat_g": 1.0}, "b": {"fat_g": 7.0}, "c": {"carbs_g": 1.0}, "d": {}}
+    rows = [{"user_id": user, **nutrients} for user, nutrients in grams.items()]
     clusters = dict(cluster_diets(table(spark, "nutrition_history", rows)).select("user_id", "cluster_id").collect())
     assert set(clusters) == set("abc") and clusters["a"] == clusters["b"] != clusters["c"]
 
@@ -154,7 +155,8 @@ def test_calibrated_probabilities_beat_raw_confidence_and_the_base_rate(spark, l
     assert rows.probability.between(0, 1).all() and rows.groupby("model_name").probability.is_monotonic_increasing.all()
     rates = f"SELECT model_name, avg(is_correct::INT) FROM ({judged}) WHERE fold = 'train' GROUP BY 1"
     base_rate = rows.model_name.map(dict(duck(large_data_dir).execute(rates).fetchall()))
-    learned, *others = (((guess - rows.is_correct) ** 2).mean() for guess in (rows.probability, rows.confidence, base_rate))
+    guesses = (rows.probability, rows.confidence, base_rate)
+    learned, *others = (((guess - rows.is_correct) ** 2).mean() for guess in guesses)
     assert learned < min(others)
 
 
@@ -166,11 +168,13 @@ def test_the_classifier_names_held_out_regions(spark, data_dir, tmp_path):
 
 
 def test_the_classifier_answers_for_unseen_foods_and_empty_regions(spark, tmp_path):
-    plate, left, right = picture((RICE, 0, 0, 4, 4), (EGG, 8, 0, 4, 4)), rectangle(0, 0, 32, 32), rectangle(64, 0, 32, 32)
+    plate = picture((RICE, 0, 0, 4, 4), (EGG, 8, 0, 4, 4))
+    left, right = rectangle(0, 0, 32, 32), rectangle(64, 0, 32, 32)
     held_out = ("valid", plate, [("egg", right), ("unseen", left), ("egg", []), ("egg", rectangle(-900, 0, 9, 9))])
     training = [("train", plate, [("rice", left), ("rice", left), ("egg", right)]), ("train", b"", [("egg", left)])]
     predictions = train_and_classify(*labelled(spark, held_out, *training), str(tmp_path), "m").drop("image_path")
-    assert_rows(predictions, [(0, "egg", 1, "egg"), (1, "unseen", 0, "rice"), (2, "egg", 1, "rice"), (3, "egg", 1, "rice")])
+    expected = [(0, "egg", 1, "egg"), (1, "unseen", 0, "rice"), (2, "egg", 1, "rice"), (3, "egg", 1, "rice")]
+    assert_rows(predictions, expected)
     untrained = train_and_classify(*labelled(spark, held_out), str(tmp_path), "m")
     assert_rows(untrained.select("predicted_food"), [(None,)] * 4)
 
@@ -182,7 +186,7 @@ def test_the_gradient_matches_finite_differences():
     gradient = network.gradient(patches, labels)
     for _ in range(5):
         step = 1e-3 * gradient * generator.random(len(gradient)) / np.linalg.norm(gradient)
-        ahead, behind = (PixelNetwork(4, network.weights + sign * step).evaluate(patches, labels)[0] for sign in (1, -1))
+        ahead, behind = (PixelNetwork(4, network.weights + move).evaluate(patches, labels)[0] for move in (step, -step))
         assert (ahead - behind) / 2 == pytest.approx(gradient @ step, rel=0.02)
 
 

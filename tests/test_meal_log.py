@@ -16,11 +16,13 @@ NOON = at("2025-06-02 12:00:00")
 
 
 def test_the_log_reads_back_without_loss(spark, tmp_path):
-    texts = [" padded ", 'say "hi"', '"', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#x", "昼食 🥣", "null", "x" * 9000]
+    texts = [" padded ", 'say "hi"', '"', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#x", "昼食 🥣"]
+    texts += ["null", "x" * 9000]
     plates = [0.0, -26.0, NAN, None, 1e-7, 1e21, float("inf"), 0.1 + 0.2, 26.0, 26.0, 26.0]
     rows = [(text, text, at(SKIPPED_TIME), text, plate) for text, plate in zip(texts, plates, strict=True)]
-    write_meal_log(table(spark, "meal_log", [*rows, ("", "", None, "", None)]), str(tmp_path))
-    assert_rows(read_meal_log(spark, str(tmp_path)), [*rows, (None,) * 5])
+    rows += [("", "", None, "", None), (None,) * 5]
+    write_meal_log(table(spark, "meal_log", rows), str(tmp_path))
+    assert_rows(read_meal_log(spark, str(tmp_path)), rows)
 
 
 def test_files_are_headed_and_replacing_leaves_no_earlier_rows(spark, tmp_path):

@@ -111,7 +111,7 @@ def test_simplifying_degenerate_and_thin_outlines(spark):
 @pytest.mark.parametrize("crowd_limit", [2, 512])
 def test_covered_area_of_shapes_whose_union_is_known(spark, crowd_limit):
     def disc(x: float) -> list[dict]:
-        return outline(*((x + 200 * math.cos(i * math.pi / 300), 200 * math.sin(i * math.pi / 300)) for i in range(600)))
+        return outline(*((x + 200 * math.cos(a), 200 * math.sin(a)) for a in np.linspace(0, math.tau, 600)))
 
     cases = [
         ([None, [], outline((0, 0), (50, 50))], 0),

@@ -141,7 +141,8 @@ def test_the_batch_job_from_files_to_results(spark, data_dir, photo_root, pictur
 
 
 def test_ad_hoc_analysis(spark, data_dir, files, photo_root, detections, tmp_path):
-    listed = [p for p in files if p.rpartition("/")[0] == "data/images" and p.lower().endswith((".png", ".jpg", ".jpeg"))]
+    in_folder = [path for path in files if path.rpartition("/")[0] == "data/images"]
+    listed = [path for path in in_folder if path.lower().endswith((".png", ".jpg", ".jpeg"))]
     as_log = [{"image_id": path, "image_path": path, "plate_diameter_cm": 31.5} for path in listed]
     expected = f"""
         SELECT image_id AS image_path, det_idx, {", ".join(DISPLAY_COLUMNS)}
@@ -199,7 +200,8 @@ def test_overlays_change_every_masked_pixel(spark, data_dir, pictures, tmp_path)
     for path, pixels in pictures.items():
         changed = (overlays[path] != pixels).any(axis=2)
         y, x = 8 * (np.mgrid[: len(pixels), : pixels.shape[1]] + 0.5)
-        assert all(changed[inside(polygon, x, y)].all() for polygon in drawn[path]) and (drawn[path] or not changed.any())
+        assert all(changed[inside(polygon, x, y)].all() for polygon in drawn[path])
+        assert drawn[path] or not changed.any()
         if path.startswith("data/images/"):
             name = f"data/annotated/annotated_{path.rpartition('/')[2]}"
             expected.append((path, name, pixels.shape[1], len(pixels), len(drawn[path]), int(changed.sum())))

@@ -43,10 +43,13 @@ def test_items_come_from_pruned_scans_and_native_expressions(spark, data_dir, co
 
 
 def test_a_meal_lookup_is_pushed_to_the_scan(spark, data_dir):
-    assert "EqualTo(image_id,IMG_1)" in final_plan(gallery.meal_items(read_input(spark, data_dir, "nutrition_history"), "IMG_1"))
+    history = read_input(spark, data_dir, "nutrition_history")
+    assert "EqualTo(image_id,IMG_1)" in final_plan(gallery.meal_items(history, "IMG_1"))
 
 
-@pytest.mark.parametrize("query", [audit_queries.unused_photo_files, audit_queries.audit_meal_log, uploads.validate_uploads])
+@pytest.mark.parametrize(
+    "query", [audit_queries.unused_photo_files, audit_queries.audit_meal_log, uploads.validate_uploads]
+)
 def test_photo_bytes_stay_out_of_shuffles(spark, data_dir, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     explained = spark._jvm.PythonSQLUtils.explainString(query(spark, data_dir)._jdf.queryExecution(), "formatted")

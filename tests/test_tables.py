@@ -109,6 +109,7 @@ def test_the_dashboard_shows_no_data_for_a_missing_or_empty_table(spark, tmp_pat
 
 
 def test_the_dashboard_counts_a_column_that_an_old_table_lacks_as_zero(spark, tmp_path):
-    spark.range(2).select(F.lit("IMG_1").alias("image_id"), F.lit(617.25).alias("calories")).write.parquet(f"{tmp_path}/t")
+    old_rows = spark.range(2).select(F.lit("IMG_1").alias("image_id"), F.lit(617.25).alias("calories"))
+    old_rows.write.parquet(f"{tmp_path}/t")
     texts = {row.metric: row.display_text for row in headline_metrics(read_results(spark, f"{tmp_path}/t")).collect()}
     assert (texts["meals"], texts["calories"], texts["sugars_g"]) == ("1", "1,234.4", "0.0")
