@@ -155,7 +155,8 @@ def show_dashboard(spark, target):
 def show_gallery(spark, target, shown=0, page_size=PAGE_SIZE):
     """Print the next page of processed meals with their items."""
     items = gallery.in_stored_order(dashboard.with_display_columns(read_results(spark, target)))
-    _emit(gallery.gallery_items(gallery.gallery_page(items, shown, page_size), items).orderBy("entry_no", "row_id"))
+    rows = gallery.gallery_items(gallery.gallery_page(items, shown, page_size), items)
+    _emit(rows.orderBy("entry_no", "row_id").drop("row_id"))
 
 
 def migrate(spark, tables, target):

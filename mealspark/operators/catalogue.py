@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealspark.constants import DEFAULT_FOOD
+from mealspark.errors import InvalidCatalogue
 from mealspark.functions.portions import ingredients_text
 from mealspark.operators.detections import confident
 from mealspark.schemas import CATALOGUE_NUMBERS, MERGED_CATALOGUE
@@ -12,10 +13,6 @@ _FAULTS_SHOWN = 10
 _KEYS_PER_BLOCK = 10_000
 
 
-class InvalidCatalogue(ValueError):
-    """The catalogue would lose or double items."""
-
-
 def check_catalogue(catalogue: DataFrame) -> None:
     """Refuse a catalogue unless its keys are unique and lower-case, it has a default, and densities are set."""
     key = F.col("food_key")

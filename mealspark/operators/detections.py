@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mealspark.constants import MIN_CONFIDENCE
 from mealspark.distributed.workspace import materialize
+from mealspark.errors import ModelUnavailable
 
 DETECTION_KEY = ("model_name", "image_path", "det_idx")
 
@@ -20,7 +21,7 @@ def of_model(rows: DataFrame, model_name: str) -> DataFrame:
 def require_model(class_names: DataFrame, model_name: str) -> None:
     """Refuse a model without labels, whose run would store nothing and look like a success."""
     if of_model(class_names, model_name).isEmpty():
-        raise ValueError(f"Unknown model {model_name!r}: it has no class names")
+        raise ModelUnavailable(f"Unknown model {model_name!r}: it has no class names")
 
 
 def scored(detections: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealspark.constants import PAGE_SIZE
 from mealspark.distributed.joins import attach
 from mealspark.distributed.ordering import number_rows
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import original_path
 from mealspark.functions.times import timestamp_text
 from mealspark.operators.dashboard import meal_summary
@@ -16,12 +17,13 @@ from mealspark.schemas import DISPLAY_COLUMNS
 def in_stored_order(items: DataFrame) -> DataFrame:
     """Give result rows the ``row_id`` and ``time_text`` that the gallery needs, unless they have them.
 
-    A table written in parallel has no order of insertion, so its meals are shown by time.
+    A table written in parallel has no order of insertion, so its ``row_id`` is a sort key that starts
+    with the time of the meal.
     """
     if "time_text" not in items.columns:
         items = items.withColumn("time_text", timestamp_text(F.col("meal_time")))
     if "row_id" not in items.columns:
-        items = number_rows(items, ["meal_time", "image_id", "user_id", "source_path", "det_idx"], "row_id")
+        items = items.withColumn("row_id", F.struct("meal_time", "image_id", "user_id", "source_path", "det_idx"))
     return items
 
 
@@ -73,6 +75,7 @@ def _with_item_rows(entries: DataFrame, items: DataFrame) -> DataFrame:
 
 def gallery_items(page: DataFrame, items: DataFrame) -> DataFrame:
     """The entries of one page, each with its meal's totals and one row per item."""
+    page = materialize(page, "gallery-page")
     on_page = items.join(page, "image_id", "left_semi")
     return _with_item_rows(_with_totals(page, on_page), on_page)
 

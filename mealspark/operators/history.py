@@ -42,23 +42,22 @@ def drop_rerun_copies(history: DataFrame) -> DataFrame:
     """Keep one run's worth of each meal's rows, the earliest, and add ``n_runs``.
 
     A rerun repeats all of a meal's rows, whereas two identical items repeat only each other. So the number of
-    runs is the greatest common divisor of the sizes of the meal's sets of equal rows. Only meals that were
-    rerun have their copies numbered, and a huge set of copies is numbered across many tasks.
+    runs is the greatest common divisor of the sizes of the meal's sets of equal rows.
+
+    A first pass over hashes finds the few meals that may have copies. Only those are compared in full, and
+    their copies are numbered across ranges, so even a huge set of them needs no single task.
     """
     history = history.drop("n_runs")
     values = [name for name in history.columns if name != "row_id"]
-    reruns = materialize(
-        history.groupBy(*values)
-        .count()
-        .groupBy(*STORED_MEAL)
-        .agg(greatest_common_divisor(F.collect_set("count")).alias("n_runs"))
-        .where(F.col("n_runs") > 1),
-        "reruns",
-    )
-    stored_once = attach(history, reruns, STORED_MEAL, "left_anti").withColumn("n_runs", F.lit(1).cast("long"))
-    copies = running_totals(attach(history, reruns, STORED_MEAL, "inner"), values, ["row_id"], {"copy_no": F.lit(1)})
-    first_run = copies.where(F.col("copy_no") * F.col("n_runs") <= F.col("copy_no_total"))
-    return stored_once.unionByName(first_run.select(*stored_once.columns))
+    meal_hash = F.xxhash64(*STORED_MEAL)
+    repeats = history.groupBy(meal_hash.alias("suspect"), F.xxhash64(*values)).count().where(F.col("count") > 1)
+    suspects = materialize(repeats.select("suspect").distinct(), "suspect-meals")
+    plain, doubtful = (history.join(suspects, meal_hash == F.col("suspect"), how) for how in ("left_anti", "left_semi"))
+
+    copies = running_totals(doubtful, values, ["row_id"], {"copy_no": F.lit(1)})
+    runs = copies.groupBy(*STORED_MEAL).agg(greatest_common_divisor(F.collect_set("copy_no_total")).alias("n_runs"))
+    first_run = attach(copies, runs, STORED_MEAL).where(F.col("copy_no") * F.col("n_runs") <= F.col("copy_no_total"))
+    return first_run.select(*history.columns, "n_runs").union(plain.withColumn("n_runs", F.lit(1)))
 
 
 def restate_nutrients(history: DataFrame, catalogue: DataFrame) -> DataFrame:

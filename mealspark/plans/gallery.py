@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mealspark.constants import PAGE_SIZE
-from mealspark.distributed.workspace import materialize
 from mealspark.operators import gallery
 from mealspark.operators.history import STORED_MEAL
 from mealspark.plans import sql_parts as sql
@@ -63,7 +62,7 @@ def gallery_items(spark: SparkSession, data_dir: str, shown: int = 0, page_size:
     """One page of the gallery with its totals and item rows, without building the others."""
     items = read_input(spark, data_dir, "nutrition_history")
     page = gallery.gallery_page(items, shown, page_size).select("entry_no", *STORED_MEAL)
-    return gallery.gallery_items(materialize(page, "gallery-page"), items)
+    return gallery.gallery_items(page, items)
 
 
 FIRST_PAGE_ITEMS_SQL = f"SELECT * EXCLUDE (page_no) FROM ({WHOLE_GALLERY_SQL}) WHERE page_no = 1"

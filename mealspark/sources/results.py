@@ -11,8 +11,8 @@ from mealspark.sources.tables import LoadTable, empty_frame
 class ResultTable:
     """Items laid out as ``model=<name>/load_id=<id>``, with a note of the model that reports read.
 
-    Reports see one model only, so two models' rows never mix. A switch builds the new model's rows first and
-    changes the note last: if the build fails, reports go on reading the old model.
+    Reports see one model only, so two models' rows never mix. A switch to another model builds its rows first
+    and changes the note last: if the build fails, reports go on reading the old model.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

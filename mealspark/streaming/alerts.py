@@ -41,6 +41,12 @@ def _entries(items: DataFrame) -> DataFrame:
     )
 
 
+def _days_at_risk(recorded: DataFrame, load_id: str, budget: float) -> DataFrame:
+    """The user days that a load touches and that hold enough to pass the budget. Only these need sorting."""
+    touched, enough = F.bool_or(F.col(LOAD_COLUMN) == load_id), F.sum(F.abs("tenths")) / 10 > budget
+    return recorded.groupBy(*_USER_DAY).agg((touched & enough).alias("at_risk")).where("at_risk")
+
+
 def _first_past_budget(entries: DataFrame, budget: float) -> DataFrame:
     running = running_totals(entries, _USER_DAY, ["meal_time", "row_id"], {"eaten": F.col("tenths")})
     crossing = F.struct(
@@ -58,8 +64,8 @@ def follow_calorie_alerts(
 ) -> StreamingQuery:
     """Keep the alert table current from a stream of stored items.
 
-    A late item can move an alert to an earlier one, so all entries are kept in a ledger beside the
-    checkpoint, and each batch works out afresh the days of the users it touches.
+    A late item can move an alert to an earlier one, so all entries are kept in a ledger in the
+    state folder, and each batch works out afresh the days of the users it touches.
     """
     if budget < 0:
         raise ValueError("The budget cannot be negative")
@@ -74,10 +80,10 @@ def follow_calorie_alerts(
         writer = load.write.partitionBy("week_start", LOAD_COLUMN).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(ledger)
 
-        reader = spark.read.schema(batch.schema).option("basePath", ledger)
-        recorded = reader.parquet(*(f"{ledger}/week_start={week}" for week in weeks)).select(*batch.columns)
-        touched = batch.select(*_USER_DAY).distinct()
-        alerts = _first_past_budget(attach(recorded, touched, _USER_DAY, "left_semi"), budget)
-        table.rewrite(change_id, weeks, attach(table.scan(weeks), touched, _USER_DAY, "left_anti").unionByName(alerts))
+        reader = spark.read.schema(load.schema).option("basePath", ledger)
+        recorded = reader.parquet(*(f"{ledger}/week_start={week}" for week in weeks))
+        at_risk = attach(recorded.drop(LOAD_COLUMN), _days_at_risk(recorded, change_id, budget), _USER_DAY, "left_semi")
+        unaffected = attach(table.scan(weeks), batch.select(*_USER_DAY).distinct(), _USER_DAY, "left_anti")
+        table.rewrite(change_id, weeks, unaffected.unionByName(_first_past_budget(at_risk, budget)))
 
     return start_stream(_entries(items), state_folder, store, interval)

@@ -15,7 +15,7 @@ from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
 from mealspark.sources.meal_log import stream_meal_log
 from mealspark.sources.results import ResultTable
 from mealspark.sources.tables import LoadTable
-from mealspark.streaming.runner import start_stream
+from mealspark.streaming.runner import first_arrivals, start_stream
 from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
@@ -103,6 +103,6 @@ def follow_uploads(
         outcomes = segmented.select("upload_id", outcome).join(totals, "upload_id", "left").fillna(0)
         outcome_table(spark, outcomes_target).append(outcomes, change_id)
 
-    screened = identify_uploads(screen_uploads(uploads.dropDuplicates(["upload_id"])))
+    screened = identify_uploads(screen_uploads(first_arrivals(uploads, ["upload_id"])))
     photos = screened.withColumn("content", F.when(accepted, F.col("content")))
     return start_stream(segment_photos(photos, model), state_folder, store, interval)

@@ -1,18 +1,37 @@
-"""What all streaming jobs share: checkpoints, triggers, and a lasting id for each micro-batch."""
+"""What all streaming jobs share: dropping repeats, checkpoints, triggers, and a lasting id for each micro-batch."""
 
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mealspark.distributed.python_tasks import map_batches
 from mealspark.sources import folders
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each key, however late or often the key comes again.
+
+    The state store has no map-side step, so all repeats of a hot key would meet in one task. They are
+    thinned out where they are read, to one per Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("position", pa.array(np.arange(len(batch))))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("position", "min")])
+            yield batch.take(firsts["position_min"].combine_chunks())
+
+    return map_batches(stream, thin, stream.schema).dropDuplicates(key)
+
+
 def start_stream(
     stream: DataFrame,
     state_folder: str,

@@ -1,7 +1,7 @@
 """Sittings: a user's photos that follow each other closely, such as courses and second helpings.
 
 Spark's streaming session windows either drop late rows at a watermark or emit all sessions in every batch.
-Here the stored sessions are the state: a batch is merged with just those that it can touch.
+Here the stored sessions are the state: a batch is merged with those of the days that it can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -9,7 +9,7 @@ from mealspark.functions.times import hour_start
 from mealspark.operators.payloads import explode_items, flatten_items
 from mealspark.schemas import DATE, DOUBLE, LONG, MEAL_LOG, STRING, TIME, record
 from mealspark.sources.tables import LOAD_COLUMN, LoadTable, PartitionedTable
-from mealspark.streaming.runner import start_stream
+from mealspark.streaming.runner import first_arrivals, start_stream
 
 
 def food_totals_table(spark: SparkSession, path: str) -> LoadTable:
@@ -22,7 +22,7 @@ def follow_food_totals(
 ) -> StreamingQuery:
     """Keep items and calories per label current from a stream of JSON answers, counting each answer once."""
     table = food_totals_table(payloads.sparkSession, target)
-    answers = payloads.select("payload_id", "ml_json").dropDuplicates(["payload_id"])
+    answers = first_arrivals(payloads.select("payload_id", "ml_json"), ["payload_id"])
     totals = (
         flatten_items(explode_items(answers))
         .where(F.col("food_item").isNotNull())
@@ -54,12 +54,14 @@ def follow_hourly_logging(
     # Adding zero turns -0.0 into 0.0, so that equal rows are spelt alike.
     whole_row = F.struct(*MEAL_LOG.names).withField("plate_diameter_cm", F.col("plate_diameter_cm") + 0.0)
     offers = {"n_meals": F.to_json(whole_row), "n_users": F.col("user_id"), "n_photos": F.col("image_path")}
-    hours = (
+    offered = (
         meals.where(F.col("meal_time").isNotNull())
         .withColumns({"hour_start": hour_start(F.col("meal_time")), **offers})
         .unpivot("hour_start", list(offers), "figure", "value")
         .where(F.col("value").isNotNull())
-        .distinct()
+    )
+    hours = (
+        first_arrivals(offered, offered.columns)
         .groupBy("hour_start")
         .agg(*(F.count_if(F.col("figure") == figure).alias(figure) for figure in offers))
         .withColumn("meal_date", F.col("hour_start").cast("date"))

@@ -14,11 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from mealspark.constants import FRAME_SCALE
+from mealspark.errors import ModelUnavailable
 from mealspark.schemas import CLASS_NAMES
 from mealspark.sources import folders
 from mealspark.sources.tables import small_frame
 from mealspark.vision.masks import find_regions, trace_outline
-from mealspark.vision.segmenters import Detection, Model, ModelUnavailable
+from mealspark.vision.segmenters import Detection, Model
 
 try:
     import onnxruntime

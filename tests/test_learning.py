@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from mealspark.errors import ModelUnavailable
 from mealspark.jobs.photos import store_detections
 from mealspark.learning.calibration import rising_rates
 from mealspark.learning.diet_types import ENERGY_SOURCES, cluster_diets
@@ -21,7 +22,6 @@ from mealspark.plans.diaries import DAILY_INTAKE_SQL
 from mealspark.plans.models import REGIONS
 from mealspark.sources.inputs import read_input, read_inputs
 from mealspark.vision.networks import PublishedNetwork
-from mealspark.vision.segmenters import ModelUnavailable
 from tests.builders import EGG, RICE, lookups, picture, rectangle, table
 from tests.comparison import assert_matches_sql, assert_rows, duck
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from mealspark.errors import ModelUnavailable
 from mealspark.jobs.meals import process_photos
 from mealspark.jobs.photos import analyze_folder, export_overlays, store_detections
 from mealspark.plans import photos as queries
@@ -20,7 +21,7 @@ from mealspark.vision.decoding import decode_photos
 from mealspark.vision.overlays import annotate_photos
 from mealspark.vision.pictures import decode_picture
 from mealspark.vision.segmentation import photo_statuses
-from mealspark.vision.segmenters import Detection, Model, ModelUnavailable
+from mealspark.vision.segmenters import Detection, Model
 from tests.builders import EGG, RICE, add_file, lookups, picture, rectangle, sample_rows, table, write_files
 from tests.comparison import assert_matches_sql, assert_rows, duck
 from tests.pixel_checks import colour_key_detections, decode_with_jvm, inside

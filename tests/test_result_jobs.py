@@ -2,11 +2,11 @@
 
 import pytest
 
+from mealspark.errors import InvalidCatalogue, ModelUnavailable
 from mealspark.jobs.corrections import merge_corrections
 from mealspark.jobs.maintenance import clean_reruns, migrate_history, restate_history, update_catalogue
 from mealspark.jobs.meals import process_log, switch_model
 from mealspark.operators import gallery
-from mealspark.operators.catalogue import InvalidCatalogue
 from mealspark.schemas import DISPLAY_COLUMNS, HISTORY
 from mealspark.sources.inputs import read_input, read_inputs
 from mealspark.sources.results import ResultTable, read_results
@@ -50,7 +50,7 @@ def test_worked_portions(meals, inputs, target):
 
 
 def test_an_unknown_model_fails_before_anything_is_written(meals, inputs, target, tmp_path):
-    with pytest.raises(ValueError, match="Unknown model"):
+    with pytest.raises(ModelUnavailable, match="Unknown model"):
         process_log(meals, *inputs, target, "best_9")
     assert not list(tmp_path.iterdir())
 
