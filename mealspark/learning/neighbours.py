@@ -12,48 +12,53 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from mealspark.distributed.python_tasks import map_batches
-from mealspark.distributed.workspace import materialize
+from mealspark.distributed.python_tasks import core_count, map_batches
+from mealspark.distributed.workspace import collect_small, materialize
 from mealspark.operators.history import labelled_rows
-from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
+from mealspark.schemas import DOUBLE, INT, STRING, record
 from mealspark.sources.tables import empty_frame
 
-# One task compares about this many searching users with about this many filed ones.
+# A block compares at most about this many searching users with this many filed ones.
 BLOCK_USERS = 2048
+_BLOCKS_PER_TASK = 200
 _MIN_CELLS, _MAX_CELLS = 8, 2048
 _SAMPLE_PER_CELL = 32
 _MEASURED_USERS = 256
-# Centroids live in a space into which foods are hashed, so their size does not depend on the labels.
+# Centroids live in a space into which foods are hashed, so they take 4 MB at most, whatever the labels.
 _ROUTING_DIMENSIONS = 509
-_PAIRS = record(user_id=STRING, neighbour_id=STRING, similarity=DOUBLE)
+_PAIRS = record(user_id=STRING, neighbour_id=STRING, similarity=DOUBLE, cell=INT)
 _NEIGHBOURS = record(user_id=STRING, neighbour_rank=INT, neighbour_id=STRING, similarity=DOUBLE)
 
+Diets = pa.Array | pa.ChunkedArray
+
 
 def similar_users(items: DataFrame, count: int = 5, recall: float = 0.93, block_users: int = BLOCK_USERS) -> DataFrame:
     """Up to ``count`` neighbours per user, finding about the share ``recall`` of the true ones."""
+    spark = items.sparkSession
     diets = materialize(_diets(items), "diets")
-    n_cells = min(max(diets.count() // block_users, _MIN_CELLS), _MAX_CELLS)
-    sample = diets.orderBy(F.xxhash64("user_id")).limit(_MEASURED_USERS + n_cells * _SAMPLE_PER_CELL).toArrow()
-    if not len(sample):
-        return empty_frame(items.sparkSession, _NEIGHBOURS)
-    centroids = items.sparkSession.sparkContext.broadcast(_centroids(sample[-n_cells * _SAMPLE_PER_CELL :], n_cells))
-    n_probes = _probes_needed(diets, sample[:_MEASURED_USERS], centroids, count, recall)
-
-    @F.arrow_udf(ArrayType(LONG))
+    if not (n_users := diets.count()):
+        return empty_frame(spark, _NEIGHBOURS)
+    n_cells = min(max(math.isqrt(n_users) // 2, _MIN_CELLS), _MAX_CELLS)
+    n_sampled = n_cells * _SAMPLE_PER_CELL
+    sample = diets.orderBy(F.xxhash64("user_id")).limit(_MEASURED_USERS + n_sampled).toArrow()
+    centroids = spark.sparkContext.broadcast(_centroids(sample["diet"][-n_sampled:], n_cells))
+    measured = sample.take(np.arange(min(n_users, _MEASURED_USERS)))
+    n_probes = _probes_needed(diets, measured, centroids, count, recall)
+
+    @F.arrow_udf(ArrayType(INT))
     def nearest_cells(diet: pa.Array) -> pa.Array:
-        return pa.array(list(_cells_by_distance(diet, centroids.value)[:, :n_probes]), pa.list_(pa.int64()))
+        return pa.array(list(_cells_by_distance(diet, centroids.value)[:, :n_probes]), pa.list_(pa.int32()))
 
     routes = materialize(diets.withColumn("cells", nearest_cells("diet")), "routes")
-    seekers, members = _blocks(routes, count, block_users)
-    pairs = seekers.cogroup(members).applyInArrow(lambda left, right: _best_pairs(left, right, count), _PAIRS)
-    return _top(pairs, count).select(*_NEIGHBOURS.names)
+    return _top(_search_cells(routes, n_cells, count, block_users), count).select(*_NEIGHBOURS.names)
 
 
 def _diets(items: DataFrame) -> DataFrame:
+    """Each user's ``diet``: an entry per food, however many rows the user has."""
     counts = labelled_rows(items).where(F.col("user_id").isNotNull()).groupBy("user_id", "food_key").count()
     entry = F.struct(F.xxhash64("food_key").alias("food"), "count")
     return counts.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("diet"))
@@ -64,77 +69,23 @@ def _top(pairs: DataFrame, count: int) -> DataFrame:
     return pairs.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
 
 
-def _entries(diets: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The user, food and weight of each entry, with each user's weights scaled to length 1."""
-    diets = pa.chunked_array([diets]).combine_chunks()
-    user = np.repeat(np.arange(len(diets)), diets.value_lengths().to_numpy())
-    food, counts = (field.to_numpy() for field in diets.flatten().flatten())
-    return user, food, counts / np.sqrt(np.bincount(user, counts.astype(float) ** 2))[user]
-
-
-def _routing_vectors(diets: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    user, food, weight = _entries(diets)
-    vectors = np.zeros((len(diets), _ROUTING_DIMENSIONS), np.float32)
-    np.add.at(vectors, (user, food % _ROUTING_DIMENSIONS), weight.astype(np.float32))
-    return vectors
-
-
-def _centroids(sample: pa.Table, n_cells: int, iterations: int = 6) -> np.ndarray:
-    """Spherical k-means on the sample."""
-    vectors = _routing_vectors(sample["diet"])
-    centroids = vectors[:n_cells].copy()
-    for _ in range(iterations):
-        np.add.at(centroids, (vectors @ centroids.T).argmax(axis=1), vectors)
-        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    return centroids
-
-
-def _cells_by_distance(diets: pa.Array | pa.ChunkedArray, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-_routing_vectors(diets) @ centroids.T, axis=1, kind="stable")
-
-
-def _nearest(seekers: pa.Table, members: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of each seeker and its ``count`` most similar other members, and their positive cosines."""
-    if not len(seekers) or not len(members):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    sides = [_entries(side["diet"]) for side in (seekers, members)]
-    shared = np.intersect1d(sides[0][1], sides[1][1])
-    vectors = [np.zeros((len(side), len(shared))) for side in (seekers, members)]
-    for matrix, (user, food, weight) in zip(vectors, sides):
-        known = np.isin(food, shared)
-        matrix[user[known], shared.searchsorted(food[known])] = weight[known]
-    cosines = vectors[0] @ vectors[1].T
-    itself = pc.index_in(seekers["user_id"], members["user_id"]).fill_null(-1).to_numpy()
-    cosines[itself >= 0, itself[itself >= 0]] = 0
-    best = np.argpartition(cosines, max(len(members) - count, 0), axis=1)[:, -count:]
-    seeker, place = np.nonzero(np.take_along_axis(cosines, best, axis=1))
-    return seeker, best[seeker, place], cosines[seeker, best[seeker, place]].clip(max=1)
-
-
-def _best_pairs(seekers: pa.Table, members: pa.Table, count: int, *extra: str) -> pa.Table:
-    seeker, member, similarity = _nearest(seekers, members, count)
-    pairs = {"user_id": seekers["user_id"].take(seeker), "neighbour_id": members["user_id"].take(member)}
-    return pa.table({**pairs, "similarity": similarity, **{name: members[name].take(member) for name in extra}})
-
-
 def _probes_needed(diets: DataFrame, sample: pa.Table, centroids: Broadcast, count: int, recall: float) -> int:
     """In how many cells the sampled users must look to find the share ``recall`` of their true neighbours."""
-    sample = sample.take(np.arange(len(sample)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             home = _cells_by_distance(batch["diet"], centroids.value)[:, 0]
-            yield from _best_pairs(sample, pa.table(batch).append_column("cell", [home]), count, "cell").to_batches()
+            yield from _best_pairs(sample, pa.table(batch).append_column("cell", [home]), count).to_batches()
 
-    exact = _top(map_batches(diets, search, StructType([*_PAIRS, *record(cell=LONG)])), count)
+    exact = collect_small(_top(map_batches(diets, search, _PAIRS), count), count * len(sample), "true neighbours")
     probe_order = _cells_by_distance(sample["diet"], centroids.value)
-    probe_no = dict(zip(sample["user_id"].to_pylist(), probe_order.argsort(axis=1)))
-    needed = sorted(probe_no[user_id][cell] + 1 for user_id, cell in exact.select("user_id", "cell").collect())
-    return int(needed[math.ceil(recall * len(needed)) - 1]) if needed else 1
+    probe_no = dict(zip(sample["user_id"].to_pylist(), probe_order.argsort(axis=1) + 1))
+    needed = [probe_no[pair.user_id][pair.cell] for pair in exact]
+    return int(np.quantile(needed or [1], recall, method="higher"))
 
 
-def _blocks(routes: DataFrame, count: int, block_users: int) -> tuple[GroupedData, GroupedData]:
-    """Seekers and members grouped into blocks of bounded size. A full cell is split on both sides.
+def _search_cells(routes: DataFrame, n_cells: int, count: int, block_users: int) -> DataFrame:
+    """Each user's best pairs in each of its cells. A full cell is split into blocks on both sides.
 
     Among users with the very same diet, ``count`` + 1 are enough to fill anyone's list, so only those are filed.
     """
@@ -143,15 +94,69 @@ def _blocks(routes: DataFrame, count: int, block_users: int) -> tuple[GroupedDat
     members = filed.select("user_id", "diet", F.col("cells")[0].alias("cell"))
     seekers = routes.select("user_id", "diet", F.explode("cells").alias("cell"))
 
-    def n_parts(side: DataFrame) -> Column:
-        sizes = dict(side.groupBy("cell").count().collect())
-        parts = [math.ceil(sizes.get(cell, 1) / block_users) for cell in range(max(sizes) + 1)]
-        return F.coalesce(F.get(F.lit(parts), F.col("cell").cast("int")), F.lit(1))
+    def parts_per_cell(side: DataFrame) -> list[int]:
+        sizes = dict(collect_small(side.groupBy("cell").count(), n_cells, "cells"))
+        return [math.ceil(sizes.get(cell, 1) / block_users) for cell in range(n_cells)]
+
+    parts = {"seeker_part": parts_per_cell(seekers), "member_part": parts_per_cell(members)}
+    n_parts = {name: F.lit(per_cell)[F.col("cell")] for name, per_cell in parts.items()}
+    n_tasks = max(core_count(routes), int(np.dot(*parts.values())) // _BLOCKS_PER_TASK)
+
+    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        """A user lies in one part of its own side, and meets every part of the other."""
+        side = side.withColumn(own, F.pmod(F.hash("user_id"), n_parts[own]))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), n_parts[other] - 1)))
+        # Both sides come from one table. Without fresh columns, Spark prunes one side's as duplicates of the other's.
+        return side.toDF(*side.columns).repartition(n_tasks, "cell", *parts).groupBy("cell", *parts)
+
+    paired = blocks(seekers, "seeker_part", "member_part").cogroup(blocks(members, "member_part", "seeker_part"))
+    return paired.applyInArrow(lambda searching, searched: _best_pairs(searching, searched, count), _PAIRS)
+
+
+def _entries(diets: Diets) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The user, food and weight of each entry, with each user's weights scaled to length 1."""
+    diets = pa.chunked_array([diets]).combine_chunks()
+    user = np.repeat(np.arange(len(diets)), diets.value_lengths().to_numpy())
+    food, counts = diets.flatten().flatten()
+    weight = counts.to_numpy().astype(float)
+    return user, food, weight / np.sqrt(np.bincount(user, weight**2))[user]
+
+
+def _routing_vectors(diets: Diets) -> np.ndarray:
+    user, food, weight = _entries(diets)
+    place = user * _ROUTING_DIMENSIONS + food.to_numpy() % _ROUTING_DIMENSIONS
+    return np.bincount(place, weight, len(diets) * _ROUTING_DIMENSIONS).reshape(len(diets), -1).astype(np.float32)
 
-    parts = {"seeker_part": n_parts(seekers), "member_part": n_parts(members)}
 
-    def split(side: DataFrame, own: str, other: str) -> GroupedData:
-        side = side.withColumn(own, F.pmod(F.hash("user_id"), parts[own]))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), parts[other] - 1))).groupBy("cell", *parts)
+def _centroids(sample: Diets, n_cells: int, iterations: int = 6) -> np.ndarray:
+    """Spherical k-means."""
+    vectors = _routing_vectors(sample)
+    centroids = vectors[:n_cells].copy()
+    for _ in range(iterations):
+        np.add.at(centroids, (vectors @ centroids.T).argmax(axis=1), vectors)
+        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
+    return centroids
+
+
+def _cells_by_distance(diets: Diets, centroids: np.ndarray) -> np.ndarray:
+    return np.argsort(_routing_vectors(diets) @ -centroids.T, axis=1, kind="stable").astype(np.int32)
+
+
+def _best_pairs(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Each seeker with its ``count`` most similar other members, as far as they share any food."""
+    user, food, weight = _entries(pa.chunked_array([*seekers["diet"].chunks, *members["diet"].chunks]))
+    food = food.dictionary_encode()
+    vectors = np.zeros((len(seekers) + len(members), len(food.dictionary)))
+    vectors[user, food.indices.to_numpy()] = weight
+    cosines = vectors[: len(seekers)] @ vectors[len(seekers) :].T
+    itself = pc.index_in(seekers["user_id"], members["user_id"]).fill_null(-1).to_numpy()
+    cosines[itself >= 0, itself[itself >= 0]] = 0
 
-    return split(seekers, "seeker_part", "member_part"), split(members, "member_part", "seeker_part")
+    seeker, member, similarity = np.empty(0, int), np.empty(0, int), np.empty(0)
+    for _ in range(min(count, len(members))):
+        best = np.arange(len(seekers)), cosines.argmax(axis=1)
+        seeker, member, similarity = map(np.append, (seeker, member, similarity), (*best, cosines[best]))
+        cosines[best] = 0
+    found = members.select(["user_id", "cell"]).take(member)
+    columns = [seekers["user_id"].take(seeker), found["user_id"], similarity.clip(max=1), found["cell"]]
+    return pa.table(columns, _PAIRS.names).filter(similarity > 0)
