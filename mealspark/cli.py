@@ -16,6 +16,7 @@ from mealspark.functions.paths import has_photo_ending
 from mealspark.jobs import corrections, ingest, maintenance, meals, photos
 from mealspark.learning.network_training import TrainingPlan, train_network
 from mealspark.operators import dashboard, gallery
+from mealspark.operators.detections import of_model
 from mealspark.session import build_session
 from mealspark.sources.inputs import read_input, read_inputs, stream_input
 from mealspark.sources.meal_log import read_meal_log, write_meal_log
@@ -124,9 +125,9 @@ def segment(spark, tables, target, model=DEFAULT_MODEL, networks=None, segmenter
     photos.store_detections(read_input(spark, tables, "photos"), class_names, target, model)
 
 
-def export_overlays(spark, overlays, photo_root):
-    """Write stored overlays as PNG files."""
-    print(f"Wrote {photos.export_overlays(spark.read.parquet(overlays), photo_root):,} overlays.")
+def export_overlays(spark, overlays, photo_root, model=DEFAULT_MODEL):
+    """Write a model's stored overlays as files, where the gallery looks for them."""
+    print(f"Wrote {photos.export_overlays(of_model(spark.read.parquet(overlays), model), photo_root):,} overlays.")
 
 
 def take_uploads(spark, tables, photo_root, log, quarantine):

@@ -20,13 +20,9 @@ _POSITION_BITS = 33
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 in the given order."""
-    ranges = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**_POSITION_BITS}
-        )
-    )
+    place = {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**_POSITION_BITS}
+    ranges = checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
+    # One count per shuffle partition is all that is collected.
     sizes = dict(ranges.groupBy("range_no").count().collect())
     first_numbers = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first_number = F.lit(list(first_numbers))[F.col("range_no")]
@@ -44,22 +40,28 @@ def running_totals(
         rows.repartitionByRange(*group, *order).withColumns({"range_no": F.spark_partition_id(), **amounts})
     )
     piece = [*group, "range_no"]
-    whole_group, this_piece = Window.partitionBy(*group), Window.partitionBy(*piece)
-    scopes = {
-        "": (whole_group.orderBy("range_no"), this_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)),
-        "_total": (whole_group, this_piece),
-    }
-    elsewhere, sums = {}, {}
+    whole_piece = Window.partitionBy(*piece)
+    so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {}
     for name in amounts:
-        for suffix, (pieces, own_rows) in scopes.items():
-            elsewhere[f"{name}{suffix}_elsewhere"] = F.sum(name).over(pieces) - F.col(name)
-            sums[name + suffix] = F.sum(name).over(own_rows) + F.coalesce(f"{name}{suffix}_elsewhere", F.lit(0))
-    cut_groups = (
-        ranges.groupBy(*piece)
+        sums[name] = F.sum(name).over(so_far) + F.coalesce(f"{name}_earlier", F.lit(0))
+        sums[f"{name}_total"] = F.sum(name).over(whole_piece) + F.coalesce(f"{name}_elsewhere", F.lit(0))
+    # Only a range's first and last group can reach beyond it, so at most two rows per range are broadcast.
+    carried = F.broadcast(_sums_in_other_ranges(ranges, group, list(amounts)))
+    return attach(ranges, carried, piece).withColumns(sums).select(*rows.columns, *sums)
+
+
+def _sums_in_other_ranges(ranges: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans ranges, what its earlier pieces and all its other pieces add up to."""
+    all_pieces = Window.partitionBy(*group)
+    sums = {}
+    for name in amounts:
+        sums[f"{name}_earlier"] = F.sum(name).over(all_pieces.orderBy("range_no")) - F.col(name)
+        sums[f"{name}_elsewhere"] = F.sum(name).over(all_pieces) - F.col(name)
+    return (
+        ranges.groupBy(*group, "range_no")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({"n_pieces": F.count("*").over(whole_group), **elsewhere})
+        .withColumns({"n_pieces": F.count("*").over(all_pieces), **sums})
         .where(F.col("n_pieces") > 1)
-        .select(*piece, *elsewhere)
+        .select(*group, "range_no", *sums)
     )
-    # Only a range's first and last group can reach beyond it, so at most two rows per range are broadcast.
-    return attach(ranges, F.broadcast(cut_groups), piece).withColumns(sums).select(*rows.columns, *sums)

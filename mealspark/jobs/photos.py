@@ -14,6 +14,7 @@ from mealspark.constants import (
     OVERLAY_FOLDER,
 )
 from mealspark.distributed.python_tasks import spread
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import annotated_path
 from mealspark.operators.catalogue import check_catalogue
 from mealspark.operators.items import measure_outlines, weigh_outlines
@@ -70,7 +71,14 @@ def analyze_folder(
 
 
 def export_overlays(overlays: DataFrame, photo_root: str) -> int:
-    """Write stored overlays as ``data/annotated/<model>/<photo's path>.png`` for a web front end; count them."""
-    path = F.concat(F.lit(OVERLAY_FOLDER), "model_name", F.lit("/"), "image_path", F.lit(".png"))
-    files = overlays.where(F.col("content").isNotNull()).select(path.alias("image_path"), "content")
+    """Write one model's stored overlays as PNG files at the paths that the result rows name, and count them.
+
+    Photos with equal base names would get each other's overlay there, so theirs go to
+    ``data/annotated/<the photo's path>`` instead.
+    """
+    drawn = overlays.where(F.col("width").isNotNull())
+    is_shared = (F.min("image_path") != F.max("image_path")).alias("is_shared")
+    shared = materialize(drawn.groupBy("annotated_path").agg(is_shared).where("is_shared"), "shared-overlay-paths")
+    path = F.when(F.col("is_shared"), F.concat(F.lit(OVERLAY_FOLDER), "image_path")).otherwise(F.col("annotated_path"))
+    files = drawn.join(shared, "annotated_path", "left").select(path.alias("image_path"), "content")
     return store_files(files, photo_root).count()

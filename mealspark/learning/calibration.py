@@ -19,7 +19,7 @@ def _bin() -> Column:
     return F.floor(F.least(F.greatest(F.col("confidence") * _BINS, F.lit(0)), F.lit(_BINS - 1))).cast("int")
 
 
-def judge_detections(detections: DataFrame, class_names: DataFrame, hand_labels: DataFrame) -> DataFrame:
+def mark_correct(detections: DataFrame, class_names: DataFrame, hand_labels: DataFrame) -> DataFrame:
     """The detections on hand-labelled photos, with their ``fold`` and whether each ``is_correct``."""
     is_correct = F.array_contains("matches.food_item", F.col("food_key")).alias("is_correct")
     compared = match_regions(scored(detections), class_names, hand_labels)
@@ -40,10 +40,10 @@ def _fit_curve(bins: pa.Table) -> pa.Table:
     return pa.table({"model_name": bins["model_name"][:1], "curve": [curve]})
 
 
-def fit_calibration(judged: DataFrame) -> DataFrame:
+def fit_calibration(marked: DataFrame) -> DataFrame:
     """A rising ``curve`` of probabilities per model. Spark counts the bins; a task sees only a model's counts."""
-    ship_package(judged.sparkSession)
-    bins = judged.groupBy("model_name", _bin().alias("bin")).agg(
+    ship_package(marked.sparkSession)
+    bins = marked.groupBy("model_name", _bin().alias("bin")).agg(
         F.count("*").alias("seen"), F.count_if("is_correct").alias("correct")
     )
     return bins.groupBy("model_name").applyInArrow(_fit_curve, record(model_name=STRING, curve=ArrayType(DOUBLE)))
@@ -58,7 +58,7 @@ def apply_calibration(detections: DataFrame, curves: DataFrame) -> DataFrame:
 def calibrate_held_out(detections: DataFrame, class_names: DataFrame, hand_labels: DataFrame) -> DataFrame:
     """Learn the curves on the fold 'train' and apply them to the fold 'valid'."""
     training, held_out = (
-        judge_detections(detections, class_names, hand_labels.where(F.col("fold") == fold)).drop("fold")
+        mark_correct(detections, class_names, hand_labels.where(F.col("fold") == fold)).drop("fold")
         for fold in ("train", "valid")
     )
     return apply_calibration(held_out, materialize(fit_calibration(training), "calibration"))

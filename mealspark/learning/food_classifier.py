@@ -27,7 +27,7 @@ _DIM_PLATE = (170, 235)
 
 
 def _exposure(pixels: np.ndarray) -> float:
-    """The factor that brings a dim photo to normal light, judged by its plate."""
+    """The factor that brings a dim photo to normal light, going by its plate."""
     plate = np.quantile(pixels[::4, ::4].mean(axis=2), 0.9)
     return _PLATE_BRIGHTNESS / plate if _DIM_PLATE[0] < plate < _DIM_PLATE[1] else 1.0
 

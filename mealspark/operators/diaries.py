@@ -91,10 +91,8 @@ def diet_quality_ranking(items: DataFrame) -> DataFrame:
 
 def logging_streaks(meals: DataFrame) -> DataFrame:
     """Each user's active days and runs of consecutive days, from the meal log."""
-    days = (
-        meals.dropna(subset=["user_id", "meal_time"])
-        .select("user_id", F.col("meal_time").cast("date").alias("day"))
-    )
+    logged = meals.dropna(subset=["user_id", "meal_time"])
+    days = logged.select("user_id", F.col("meal_time").cast("date").alias("day"))
     latest_day = days.agg(F.max("day")).scalar()
     # Within a streak the date and the running count of days rise in step, so their difference names it.
     streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))

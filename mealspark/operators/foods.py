@@ -79,7 +79,7 @@ def frequent_food_sets(items: DataFrame, min_meals: int = 3, min_support: Fracti
     plates = materialize(_plates(items), "plates")
     n_plates = plates.count()
     needed = max(min_meals, math.ceil(n_plates * min_support))
-    # FP-growth rounds support times plates up; aiming half a plate low keeps float error out of the threshold.
+    # FP-growth takes the ceiling of support times plates; aiming half a plate low keeps float error out of it.
     miner = FPGrowth(itemsCol="foods", minSupport=min(1.0, (needed - 0.5) / max(n_plates, 1)))
     return (
         miner.fit(plates)

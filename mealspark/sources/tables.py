@@ -21,6 +21,8 @@ from mealspark.sources import folders
 
 LOAD_COLUMN = "load_id"
 _MAX_PARTITIONS_PER_CHANGE = 1_000_000
+# Some clusters default to version 2, which publishes each task's files even if the job then fails.
+_COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -133,7 +135,7 @@ class PartitionedTable:
 
     def _write_partition(self, rows: DataFrame, value: str) -> None:
         fields = StructType([field for field in self.schema if field.name != self.partition_column])
-        rows.to(fields).write.mode("overwrite").parquet(self._folder(value))
+        rows.to(fields).write.options(**_COMMIT_AT_JOB_END).mode("overwrite").parquet(self._folder(value))
 
     def _overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         before = {value: self._files(value) for value in self._stored_partitions() & set(partitions)}

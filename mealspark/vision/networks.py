@@ -6,6 +6,7 @@ lists the ``class_id`` and ``food_item`` of the other channels. Any framework ca
 """
 
 import json
+import math
 from collections.abc import Iterable
 from functools import partial
 
@@ -28,6 +29,8 @@ except ImportError:
 
 # A network's weights are broadcast, so a larger file than this is refused.
 MAX_NETWORK_BYTES = 2**30
+# The scores take four bytes per class and pixel, so a larger picture is scaled down to this many pixels a side.
+MAX_INPUT_SIDE = 640
 # Smaller specks, which a network leaves along the borders between foods, are not reported.
 MIN_REGION_PIXELS = 8
 
@@ -53,7 +56,8 @@ class NetworkSegmenter:
 
     def segment(self, pixels: np.ndarray) -> Iterable[Detection]:
         """The confidence is the class's mean probability over its pixels in the patch's box."""
-        scores = self._scores(pixels)
+        stride = math.ceil(max(pixels.shape) / MAX_INPUT_SIDE)
+        scores = self._scores(pixels[stride // 2 :: stride, stride // 2 :: stride])
         labels, is_food = np.zeros(scores.shape[1:], int), scores.max(axis=0) > scores[0]
         labels[is_food] = scores[:, is_food].argmax(axis=0)
         for region in find_regions(labels):
@@ -61,7 +65,7 @@ class NetworkSegmenter:
                 rows, columns = slice(region.top, region.bottom), slice(region.left, region.right)
                 inside = scores[:, rows, columns][:, labels[rows, columns] == region.label]
                 confidence = np.mean(1 / np.exp(np.maximum(inside - inside[region.label], -30)).sum(axis=0))
-                outline = [(x * FRAME_SCALE, y * FRAME_SCALE) for x, y in trace_outline(labels, region)]
+                outline = np.multiply(trace_outline(labels, region), stride * FRAME_SCALE).tolist()
                 yield Detection(self.class_ids[region.label - 1], confidence, outline)
 
 

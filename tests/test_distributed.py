@@ -30,6 +30,14 @@ def test_rows_are_numbered_across_ranges(spark, many_ranges):
     assert_rows(numbered, [(key, n) for n, key in enumerate(sorted(keys, reverse=True), 1)])
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, many_ranges):
+    numbered = number_rows(spark.range(1000).repartition(4), [F.hash("id"), "id"], "n")
+    before = numbered.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), before)
+
+
 def test_no_rows_are_numbered_without_error(spark):
     assert number_rows(spark.range(0), ["id"], "n").collect() == []
 

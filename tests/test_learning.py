@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out data and against brute force."""
+"""The learned models, measured on held-out data and against brute force."""
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from mealspark.learning.food_classifier import train_and_classify
 from mealspark.learning.forecast import forecast_calories
 from mealspark.learning.neighbours import similar_users
 from mealspark.learning.network_training import TrainingPlan, train_network
+from mealspark.learning.onnx_export import convolutions_to_onnx
 from mealspark.learning.pixel_network import PixelNetwork
 from mealspark.learning.recommendations import Recommender
 from mealspark.operators.model_evaluation import confusion_matrix
@@ -142,18 +143,18 @@ def test_rates_that_fall_are_pooled():
 
 
 def test_calibrated_probabilities_beat_raw_confidence_and_the_base_rate(spark, large_data_dir):
-    judged = f"""
+    marked = f"""
         SELECT model_name, image_path, det_idx, confidence, fold, EXISTS (
             FROM {REGIONS} r WHERE r.image_path = d.image_path AND true_food = food_key
                                    AND {sql.overlap("box", "true_box")} >= 0.5) AS is_correct
         FROM {sql.LABELLED_DETECTIONS} d JOIN hand_labels USING (image_path)"""
     calibrated = learning.calibrate_confidence(spark, large_data_dir)
-    held_out = f"SELECT * EXCLUDE (fold) FROM ({judged}) WHERE fold = 'valid'"
+    held_out = f"SELECT * EXCLUDE (fold) FROM ({marked}) WHERE fold = 'valid'"
     assert_matches_sql(calibrated.drop("probability"), held_out, large_data_dir)
 
     rows = calibrated.toPandas().sort_values("confidence")
     assert rows.probability.between(0, 1).all() and rows.groupby("model_name").probability.is_monotonic_increasing.all()
-    rates = f"SELECT model_name, avg(is_correct::INT) FROM ({judged}) WHERE fold = 'train' GROUP BY 1"
+    rates = f"SELECT model_name, avg(is_correct::INT) FROM ({marked}) WHERE fold = 'train' GROUP BY 1"
     base_rate = rows.model_name.map(dict(duck(large_data_dir).execute(rates).fetchall()))
     guesses = (rows.probability, rows.confidence, base_rate)
     learned, *others = (((guess - rows.is_correct) ** 2).mean() for guess in guesses)
@@ -215,6 +216,16 @@ def test_training_stops_early_and_fine_tuning_keeps_the_old_classes(spark, tmp_p
     assert tuned.labels() == {0: "rice", 1: "egg"}
 
 
+def test_a_large_photo_is_scaled_down_for_the_network_and_its_outlines_back_up(spark, tmp_path):
+    network = PublishedNetwork(spark, str(tmp_path), "red")
+    red_is_food = np.array([[0, 0, 0], [20, 0, 0]])[..., None, None], np.array([0, -10])
+    network.publish(convolutions_to_onnx([red_is_food]), {7: "beetroot"})
+    pixels = np.zeros((1000, 2000, 3), np.uint8)
+    pixels[100:300, 400:1000, 0] = 255
+    [found] = network.model().segmenter().segment(pixels)
+    assert found == (7, pytest.approx(1, abs=1e-3), [[3200, 800], [8000, 800], [8000, 2400], [3200, 2400]])
+
+
 def test_a_missing_or_corrupt_network_fails_the_job(spark, tmp_path):
     network = PublishedNetwork(spark, str(tmp_path), "best_1")
     with pytest.raises(ModelUnavailable, match="has no network.onnx"):

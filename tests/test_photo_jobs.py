@@ -136,8 +136,11 @@ def test_the_batch_job_from_files_to_results(spark, data_dir, photo_root, pictur
 
     readable = {row["image_path"] for row in sample_rows(data_dir, "meal_log")} & set(pictures)
     assert export_overlays(spark.read.parquet(f"{tmp_path}/o"), f"{tmp_path}/site") == len(readable)
+    base_names = Counter(path.rpartition("/")[2] for path in readable)
+    assert max(base_names.values()) > 1
     for path in readable:
-        overlay = tmp_path / "site/data/annotated/best_1" / f"{path}.png"
+        name = path.rpartition("/")[2]
+        overlay = tmp_path / "site/data/annotated" / (f"annotated_{name}" if base_names[name] == 1 else path)
         assert decode_picture(overlay.read_bytes()).shape == pictures[path].shape
 
 
