@@ -56,13 +56,15 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def join_photos(photos: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the photos' ``content`` with at most one row each, in as many tasks as pixel work deserves.
+    """Join the photos' ``content`` with at most one row each, ahead of pixel work.
 
-    Left to itself, adaptive execution sizes tasks by their bytes and takes no account of costly rows.
-    Hashing the other side saves sorting the photos.
+    A large table is left to Spark, which moves no photo if the rows are small enough to broadcast or the table
+    is bucketed by path. A small one is dealt out to all cores, since Spark would size its tasks by bytes alone.
     """
-    files = photos.select("image_path", "content").repartition(task_count(photos), "image_path")
-    return files.join(rows.hint("shuffle_hash"), "image_path", how)
+    files = photos.select("image_path", "content")
+    if task_count(files) <= core_count(files):
+        files, rows = files.repartition(core_count(files), "image_path"), rows.hint("shuffle_hash")
+    return files.join(rows, "image_path", how)
 
 
 def map_batches(

@@ -5,6 +5,7 @@ These helpers are for metadata such as markers and model files. Bulk data goes t
 
 import re
 import string
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, none if it is missing."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, none if it is missing. Each is fetched from the JVM only when it is asked for."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:

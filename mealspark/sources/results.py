@@ -1,9 +1,10 @@
 """The result table: one row per meal and detected food, kept apart by model."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mealspark.constants import DEFAULT_MODEL
-from mealspark.schemas import HISTORY, ITEMS
+from mealspark.schemas import ITEMS
 from mealspark.sources import folders
 from mealspark.sources.tables import LoadTable, empty_frame
 
@@ -67,6 +68,9 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     table = ResultTable(spark, path)
     if table.active_model():
         return table.read()
-    if folders.exists(spark, path) and spark.read.schema(HISTORY).parquet(path).inputFiles():
+    try:
         return spark.read.option("mergeSchema", True).parquet(path)
-    return empty_frame(spark, ITEMS)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return empty_frame(spark, ITEMS)

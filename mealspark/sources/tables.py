@@ -70,7 +70,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return bool(folders.child_names(self.spark, self.path))
+        return any(folders.child_names(self.spark, self.path))
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the partition column. A missing table has no rows."""
@@ -138,18 +138,18 @@ class PartitionedTable:
         rows.to(fields).write.options(**_COMMIT_AT_JOB_END).mode("overwrite").parquet(self._folder(value))
 
     def _overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        before = {value: self._files(value) for value in self._stored_partitions() & set(partitions)}
+        old_files = {value: self._any_file(value) for value in partitions}
         self._write(rows, "dynamic")
         # A dynamic overwrite leaves a partition alone if no row goes there, so those are emptied one by one.
-        for value, files in before.items():
-            if files & self._files(value):
+        for value, old_file in old_files.items():
+            if old_file and folders.exists(self.spark, f"{self._folder(value)}/{old_file}"):
                 self._write_partition(empty_frame(self.spark, self.schema), value)
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_column}={value}"
 
-    def _files(self, value: str) -> set[str]:
-        return set(folders.child_names(self.spark, self._folder(value)))
+    def _any_file(self, value: str) -> str | None:
+        return next(folders.child_names(self.spark, self._folder(value)), None)
 
     def _stored_partitions(self) -> set[str]:
         return folders.partition_values(self.spark, self.path, self.partition_column)

@@ -85,7 +85,8 @@ def follow_uploads(
 ) -> StreamingQuery:
     """Validate and segment a stream of uploads; store their items, and one outcome for each ``upload_id``.
 
-    Repeats are dropped before inference, which costs far more than the shuffle that finds them.
+    Repeats are dropped before inference, which costs far more than the shuffle that finds them. The photos
+    themselves are not kept; the intake job stores them under the paths that these items name.
     """
     spark = uploads.sparkSession
     model = resolve_model(model, class_names)

@@ -205,6 +205,13 @@ def test_a_trained_network_finds_the_foods_on_held_out_photos(spark, data_dir, t
     assert correct > 0.75 * cases.n_cases[cases.predicted_food.notna()].sum()
 
 
+def test_validation_scores_every_held_out_region(spark, data_dir):
+    foods = learning.validate_trained_network(spark, data_dir).toPandas()
+    [(n_regions,)] = duck(data_dir).execute(f"SELECT count(*) FROM {REGIONS} WHERE fold = 'valid'").fetchall()
+    assert foods.n_regions.sum() == n_regions
+    assert (foods.average_precision * foods.n_regions).sum() > 0.8 * n_regions
+
+
 def test_training_stops_early_and_fine_tuning_keeps_the_old_classes(spark, tmp_path):
     region, rice, egg = rectangle(0, 0, 64, 64), picture((RICE, 0, 0, 8, 8)), picture((EGG, 0, 0, 8, 8))
     base, tuned = PublishedNetwork(spark, str(tmp_path), "base"), PublishedNetwork(spark, str(tmp_path), "tuned")

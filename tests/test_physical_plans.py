@@ -14,6 +14,7 @@ from mealspark.plans import processing, uploads
 from mealspark.sources.inputs import read_input
 from mealspark.streaming.matching import match_photos
 from mealspark.vision.decoding import compare_plate_scales
+from mealspark.vision.overlays import annotate_photos
 
 # For each join: how to run it, its input tables, and the column of the first in which one value is made hot.
 JOINS = {
@@ -34,6 +35,12 @@ def final_plan(rows: DataFrame) -> str:
     return execution.executedPlan().toString()
 
 
+def assert_shuffles_no_content(rows: DataFrame) -> None:
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", explained)
+    assert shuffled and not any("content" in columns for columns in shuffled)
+
+
 def test_items_come_from_pruned_scans_and_native_expressions(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(processing.logged_calories_by_food(spark, data_dir))
@@ -52,9 +59,16 @@ def test_a_meal_lookup_is_pushed_to_the_scan(spark, data_dir):
 )
 def test_photo_bytes_stay_out_of_shuffles(spark, data_dir, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    explained = spark._jvm.PythonSQLUtils.explainString(query(spark, data_dir)._jdf.queryExecution(), "formatted")
-    shuffled = re.findall(r"\) Exchange\nInput .*", explained)
-    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert_shuffles_no_content(query(spark, data_dir))
+
+
+def test_photos_bucketed_by_path_are_annotated_where_they_lie(spark, small_data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    writer = read_input(spark, small_data_dir, "photos").write
+    writer.bucketBy(2 * spark.sparkContext.defaultParallelism, "image_path").saveAsTable("bucketed_photos")
+    configure({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
+    detections = read_input(spark, small_data_dir, "detections")
+    assert_shuffles_no_content(annotate_photos(spark.table("bucketed_photos"), detections, "best_1"))
 
 
 @pytest.mark.parametrize("report", [gallery.meal_gallery, diaries.diet_quality_ranking])

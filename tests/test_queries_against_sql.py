@@ -1,4 +1,4 @@
-"""Each ready-made query against its plain SQL statement, on the sample tables with odd rows added."""
+"""Each ready-made query against its plain SQL statement, on the sample tables with odd and random rows added."""
 
 import pytest
 
@@ -20,6 +20,7 @@ from mealspark.plans import (
 from tests.builders import add_file, sample_rows
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import ODD_ROWS
+from tests.random_rows import RandomRows
 
 QUERIES = [
     (processing.process_meal_log, processing.MEAL_LOG_ITEMS_SQL),
@@ -115,6 +116,7 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
     for name, rows in ODD_ROWS.items():
         add_file(folder, name, sample_rows(data_dir, name))
         add_file(folder, name, rows)
+        add_file(folder, name, getattr(RandomRows(seed=0), name)())
     return str(folder)
 
 
