@@ -2,14 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from mealspark.distributed.joins import attach
 from mealspark.functions.numbers import exact_mean, exact_total, format_metric, total
 from mealspark.functions.times import month_text
 from mealspark.operators.history import with_meal_time
-from mealspark.schemas import DISPLAY_COLUMNS, MEASURES, NUTRIENTS
+from mealspark.schemas import DISPLAY_COLUMNS, MEASURES, NUTRIENTS, STRING, record
 
 HEADLINE_SUMS = ("calories", "protein_g", "fat_g", "sugars_g", "cholesterol_mg", "dietary_fiber_g")
+_CELL = {"meal_month": STRING, "food_key": STRING}
 
 
 def with_display_columns(items: DataFrame) -> DataFrame:
@@ -74,26 +75,56 @@ def meal_captions(items: DataFrame) -> DataFrame:
 def nutrition_rollup(items: DataFrame) -> DataFrame:
     """The figures by month and food, by month, by food and overall, told apart by ``grain``.
 
-    Meals are counted apart from the sums. In one aggregation the distinct count would drag all the partial
-    sums through a shuffle by meal; on their own they collapse to a few rows before they leave the scan.
+    A cube would copy every row four times. Here the sums are taken by month and food and only those are rolled
+    up, and each meal crosses the shuffle once, as the set of months and foods that it counts for.
     """
     month, food = F.col("meal_month"), F.col("food_key")
-    cube = (
+    keyed = (
         with_meal_time(items)
         .withColumns({"meal_month": month_text(F.col("meal_date")), "food_key": F.lower("food_item")})
-        .fillna("unknown", ["meal_month", "food_key"])
-        .cube("meal_month", "food_key")
+        .fillna("unknown", list(_CELL))
+    )
+    figures = {
+        "n_items": F.count("*"),
+        "n_scores": F.count("nutrition_density"),
+        **{name: F.sum(name) for name in (*NUTRIENTS, "nutrition_density")},
+    }
+    sums = (
+        keyed.groupBy(*_CELL)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(_at_all_grains(F.array(F.struct(*_CELL))), *figures)
+    )
+    meals = (
+        keyed.where(F.col("image_id").isNotNull())
+        .groupBy("image_id")
+        .agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
+        .select(_at_all_grains(F.col("cells")))
+        .groupBy(*_CELL)
+        .agg(F.count("*").alias("n_meals"))
     )
-    sums = cube.agg(F.count("*").alias("n_items"), *(total(name).alias(name) for name in NUTRIENTS), _mean_score())
-    meals = cube.agg(F.count_distinct("image_id").alias("n_meals"))
     grain = (
         F.when(month.isNotNull() & food.isNotNull(), "month_food")
         .when(month.isNotNull(), "month")
         .when(food.isNotNull(), "food")
         .otherwise("all")
     )
-    figures = attach(sums, meals, ["meal_month", "food_key"], "inner")
-    return figures.select(grain.alias("grain"), month, food, "n_items", "n_meals", *NUTRIENTS, "avg_density")
+    return (
+        sums.unionByName(meals, allowMissingColumns=True)
+        .groupBy(grain.alias("grain"), *_CELL)
+        .agg(
+            *(total(name).alias(name) for name in ("n_items", "n_meals", *NUTRIENTS)),
+            F.try_divide(F.sum("nutrition_density"), F.sum("n_scores")).alias("avg_density"),
+        )
+    )
+
+
+def _at_all_grains(cells: Column) -> Column:
+    """A row for each (month, food) in ``cells``, for each of their months and foods alone, and for the whole."""
+    months, foods = (F.array_distinct(cells[name]) for name in _CELL)
+    nothing = F.array(F.lit(None).cast("string"))
+    # arrays_zip pads the shorter side with nulls, which stand for the column that a grain leaves out.
+    coarser = (F.arrays_zip(*sides) for sides in ((months, nothing), (nothing, foods), (nothing, nothing)))
+    return F.inline(F.concat(cells, *(part.cast(ArrayType(record(**_CELL))) for part in coarser)))
 
 
 def _mean_score() -> Column:

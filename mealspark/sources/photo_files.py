@@ -100,16 +100,19 @@ def read_photo_folder(spark: SparkSession, root: str, folder: str = IMAGE_FOLDER
 def store_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its ``image_path``, and pass the row on, without content, once it is there.
 
-    A file appears whole or not at all, so a retried task or a repeated row only writes the same file again.
+    A file appears whole or not at all, so a retried task only writes the same files again. Rows with equal
+    paths must be copies; a task stores and passes on only the first.
     """
     root_uri = folders.qualify(rows.sparkSession, root)
 
     def store(records: Iterator[dict]) -> Iterator[dict]:
         storage = _open_root(root_uri)
         unfinished = f"_incoming/{uuid.uuid4().hex}"
-        created: set[str] = set()
+        created, stored = set(), set()
         for row in records:
             path, content = row["image_path"], row.pop("content")
+            if path in stored:
+                continue
             if not _is_inside_root(path):
                 raise ValueError(f"{path!r} does not lie inside the photo root")
             for folder in {"_incoming", path.rpartition("/")[0]} - created - {""}:
@@ -118,6 +121,7 @@ def store_files(rows: DataFrame, root: str) -> DataFrame:
             with storage.open_output_stream(unfinished, compression=None) as file:
                 file.write(content)
             storage.move(unfinished, path)
+            stored.add(path)
             yield row
 
     return map_records(rows, store, rows.drop("content").schema)
