@@ -5,7 +5,7 @@ centre. So a box is filed under one cell, given by its size classes and its cent
 overlap it knows the few cells in which to look.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Searches reach this much further than they must, so that rounding at a cell's border loses nothing.
@@ -22,27 +22,23 @@ def _slot(coordinate: Column, size_class: Column) -> Column:
 
 def home_cell(box: Column) -> Column:
     """The cell under which a box is filed. The box must have an area."""
-
-    def along(low: Column, high: Column) -> Column:
+    parts = []
+    for axis in "xy":
+        low, high = box[f"{axis}_min"], box[f"{axis}_max"]
         size_class = _size_class(high - low)
-        return F.array(size_class, _slot((low + high) / 2, size_class))
-
-    return F.concat(along(box["x_min"], box["x_max"]), along(box["y_min"], box["y_max"]))
-
+        parts += [size_class.alias(f"{axis}_class"), _slot((low + high) / 2, size_class).alias(f"{axis}_slot")]
+    return F.struct(*parts)
 
-def nearby_cells(box: Column) -> Column:
-    """The home cells of all boxes that can overlap this one by at least a half, each once."""
 
-    def along(low: Column, high: Column) -> Column:
+def explode_nearby_cells(rows: DataFrame, box: Column, name: str) -> DataFrame:
+    """Repeat each row for the home cell, as ``name``, of any box that can overlap its own by at least a half."""
+    parts = []
+    for axis in "xy":
+        low, high, size_class = box[f"{axis}_min"], box[f"{axis}_max"], F.col(f"{axis}_class")
         centre, size = (low + high) / 2, high - low
         reach = size / 2 * _MARGIN
-
-        def slots(size_class: Column) -> Column:
-            covered = F.sequence(_slot(centre - reach, size_class), _slot(centre + reach, size_class))
-            return F.transform(covered, lambda slot: F.array(size_class, slot))
-
         size_classes = F.sequence(_size_class(size / 2 / _MARGIN), _size_class(size * 2 * _MARGIN))
-        return F.flatten(F.transform(size_classes, slots))
-
-    across, down = along(box["x_min"], box["x_max"]), along(box["y_min"], box["y_max"])
-    return F.flatten(F.transform(across, lambda x: F.transform(down, lambda y: F.concat(x, y))))
+        slots = F.sequence(_slot(centre - reach, size_class), _slot(centre + reach, size_class))
+        rows = rows.withColumn(f"{axis}_class", F.explode(size_classes)).withColumn(f"{axis}_slot", F.explode(slots))
+        parts += [f"{axis}_class", f"{axis}_slot"]
+    return rows.withColumn(name, F.struct(*parts)).drop(*parts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealspark.constants import SAME_PIECE_OVERLAP
-from mealspark.distributed.box_grid import home_cell, nearby_cells
+from mealspark.distributed.box_grid import explode_nearby_cells, home_cell
 from mealspark.distributed.components import connected_components, local_components
 from mealspark.distributed.joins import attach
 from mealspark.distributed.ordering import number_rows
@@ -79,14 +79,13 @@ def _group_as_graph(members: DataFrame, block_size: int) -> DataFrame:
     filed = boxed.select(*key).distinct().withColumn("cell", home_cell(box))
     nodes = number_rows(filed, [*_FOOD_ON_PHOTO, "cell", "box", "model_name"], "node")
     nodes = nodes.withColumn("block", F.struct(*_FOOD_ON_PHOTO, F.floor(F.col("node") / block_size)))
-
-    def cells_of_blocks(cell: Column, name: str) -> DataFrame:
-        return nodes.select(*_FOOD_ON_PHOTO, cell.alias("cell"), F.col("block").alias(name)).distinct()
-
+    place = [*_FOOD_ON_PHOTO, "cell"]
+    sought = explode_nearby_cells(nodes.repartition(core_count(nodes)), box, "cell")
     blocks = nodes.groupBy("block").agg(F.collect_list(F.struct("node", "model_name", "box.*")).alias("boxes"))
     comparisons = (
-        cells_of_blocks(F.col("cell"), "block")
-        .join(cells_of_blocks(F.explode(nearby_cells(box)), "other_block"), [*_FOOD_ON_PHOTO, "cell"])
+        nodes.select(*place, "block")
+        .distinct()
+        .join(sought.select(*place, F.col("block").alias("other_block")).distinct().hint("merge"), place)
         .where(F.col("block") <= F.col("other_block"))
         .select("block", "other_block")
         .distinct()

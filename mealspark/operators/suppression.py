@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealspark.constants import SAME_PIECE_OVERLAP
-from mealspark.distributed.box_grid import home_cell, nearby_cells
+from mealspark.distributed.box_grid import explode_nearby_cells, home_cell
+from mealspark.distributed.python_tasks import core_count
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.geometry import bounding_box, box_area, box_overlap
 from mealspark.operators.detections import CROWD_LIMIT, confident, split_crowded
 
 _PHOTO = ("model_name", "image_path")
+_MAX_BROADCAST_SEEKERS = 10_000
 
 
 def suppress_overlaps(detections: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
@@ -59,13 +61,12 @@ def _settle_in_one_row(candidates: DataFrame) -> DataFrame:
 
 def _join_clashing(filed: DataFrame, seekers: DataFrame, how: str) -> DataFrame:
     """Join candidates that carry their home ``cell`` to each ``seeker`` that they clash with."""
-    probes = seekers.select(
-        F.struct(*_PHOTO).alias("photo"),
-        F.col("candidate").alias("seeker"),
-        F.explode(nearby_cells(F.col("candidate.box"))).alias("nearby"),
-    )
-    same_cell = (F.struct(*_PHOTO) == F.col("photo")) & (F.col("cell") == F.col("nearby"))
-    return filed.join(probes, same_cell & _clash(F.col("seeker"), F.col("candidate")), how)
+    named = seekers.select(F.struct(*_PHOTO).alias("photo"), F.col("candidate").alias("seeker"))
+    probes = explode_nearby_cells(named, F.col("seeker.box"), "nearby").withColumn("nearby", F.xxhash64("nearby"))
+    same_cell = (F.struct(*_PHOTO) == F.col("photo")) & (F.xxhash64("cell") == F.col("nearby"))
+    # Spark's size estimate ignores that each seeker becomes some thirty probes, so the seekers are counted.
+    strategy = "broadcast" if seekers.count() <= _MAX_BROADCAST_SEEKERS else "merge"
+    return filed.join(probes.hint(strategy), same_cell & _clash(F.col("seeker"), F.col("candidate")), how)
 
 
 def _strongest(candidates: DataFrame, count: int, *within: str) -> DataFrame:
@@ -86,7 +87,8 @@ def _surely_kept(undecided: DataFrame, block_size: int, leaders_per_cell: int) -
 def _settle_in_passes(candidates: DataFrame, block_size: int) -> DataFrame:
     """Add ``suppressed_by``. Each pass finds candidates that are surely kept and retires all they clash with."""
     box = F.col("candidate.box")
-    filed = materialize(candidates.withColumn("cell", F.when(box_area(box) > 0, home_cell(box))), "crowded-boxes")
+    cell = F.when(box_area(box) > 0, home_cell(box))
+    filed = materialize(candidates.repartition(core_count(candidates)).withColumn("cell", cell), "crowded-boxes")
     undecided, kept = filed.where(F.col("cell").isNotNull()), [candidates.limit(0)]
     while not undecided.isEmpty():
         # Early passes thin a dense heap out, after which more leaders can be checked at the same cost.

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from mealspark.distributed.box_grid import home_cell, nearby_cells
+from mealspark.distributed.box_grid import explode_nearby_cells, home_cell
 from mealspark.distributed.components import connected_components
 from mealspark.distributed.ordering import number_rows, running_totals
 from mealspark.distributed.workspace import collect_small, materialize, new_folder, shared_folder
@@ -75,9 +75,10 @@ def test_the_grid_misses_no_box_that_overlaps_by_half(spark):
         pairs.append({"a": rectangle(x, y, width, height), "b": partner})
     boxes = small_frame(spark, pairs, record(a=POLYGON, b=POLYGON))
     boxes = boxes.withColumns({side: bounding_box(F.col(side)) for side in "ab"})
-    found = F.array_contains(nearby_cells(F.col("a")), home_cell(F.col("b")))
-    outcomes = dict(boxes.where(box_overlap(F.col("a"), F.col("b")) >= 0.5).groupBy(found).count().collect())
-    assert list(outcomes) == [True] and outcomes[True] > 1500
+    overlapping = boxes.where(box_overlap(F.col("a"), F.col("b")) >= 0.5)
+    found = explode_nearby_cells(overlapping, F.col("a"), "cell").where(F.col("cell") == home_cell(F.col("b")))
+    assert overlapping.count() > 1500
+    assert_rows(found.drop("cell"), overlapping)
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):

@@ -1,5 +1,7 @@
 """Each ready-made query against its plain SQL statement, on the sample tables with odd and random rows added."""
 
+import re
+
 import pytest
 
 from mealspark.plans import (
@@ -121,5 +123,7 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+def test_query_matches_its_sql_without_cross_joins_or_row_udfs(spark, awkward_dir, query, sql):
+    result = query(spark, awkward_dir)
+    assert_matches_sql(result, sql, awkward_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result._jdf.queryExecution().executedPlan().toString())
