@@ -16,7 +16,9 @@ def _parse_array(text: Column, element: DataType) -> Column:
     becomes the first of two elements of an outer array, which only parses if the text ends where it should.
     """
     outer = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), ArrayType(ArrayType(element)), _STRICT)
-    return F.get(F.get(F.filter(F.array(outer), lambda parsed: F.size(parsed) == 2), 0), 0)
+    # A filter tests the parsed value without parsing the text a second time, as a CASE would.
+    valid = F.get(F.filter(F.array(outer), lambda parsed: F.size(parsed) == 2), 0)
+    return F.get(valid, 0)
 
 
 def parse_items(text: Column) -> Column:

@@ -1,11 +1,12 @@
 """Baseline and progressive 8-bit JPEG (ITU-T T.81) to NumPy arrays, for executors without Pillow."""
 
+import math
 import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, product
 
 import numpy as np
 
@@ -32,6 +33,8 @@ _PATTERNS = _cosine_patterns()
 
 @dataclass
 class _Component:
+    """One plane: its sampling factors, its quantisation table's number, and 64 coefficients for each block."""
+
     across: int
     down: int
     quantiser: int
@@ -44,7 +47,7 @@ def _huffman_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
     lengths = (length for length, count in enumerate(counts, 1) for _ in range(count))
     table = []
     for entry in zip(lengths, symbols):
-        table += [entry] * (1 << 16 - entry[0])
+        table += [entry] * (1 << (16 - entry[0]))
     return table
 
 
@@ -54,14 +57,16 @@ class _Bits:
     def __init__(self, data: bytes) -> None:
         octets = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + b"\0\0\0", np.uint8).astype(np.uint32)
         triples = octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]
+        # The next 16 bits at every bit position, so that reading a code takes one lookup.
         ahead = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel()
         self.ahead, self.position, self.empty_blocks = memoryview(ahead[:-7]), 0, 0
 
     def take(self, count: int) -> int:
         self.position += count
-        return self.ahead[self.position - count] >> 16 - count
+        return self.ahead[self.position - count] >> (16 - count)
 
     def signed(self, count: int) -> int:
+        """A number of ``count`` bits, of which those with a leading 0 stand for the negative ones."""
         value = self.take(count)
         return value if 2 * value >> count else value + 1 - (1 << count)
 
@@ -112,41 +117,49 @@ class _Frame:
         self.unread = set(layout)
 
     def _block_counts(self, down: int, across: int) -> tuple[int, int]:
-        return -(-self.height * down // (8 * self.down)), -(-self.width * across // (8 * self.across))
+        """The rows and columns of blocks in a plane that has these sampling factors."""
+        return math.ceil(self.height * down / (8 * self.down)), math.ceil(self.width * across / (8 * self.across))
 
     def _units(self, components: list[_Component]) -> Iterator[list[tuple[int, memoryview]]]:
-        """The blocks of each coding unit, with their component's place in the scan."""
-        spans = [(c.down, c.across) for c in components]
-        rows, columns = self._block_counts(*(spans[0] if len(spans) == 1 else (1, 1)))
-        members = [
-            (place, memoryview(c.blocks.ravel()), c.blocks.shape[1] * down, across, c.blocks.shape[1] * y + x)
-            for place, (c, (down, across)) in enumerate(zip(components, spans if len(spans) > 1 else [(1, 1)]))
-            for y, x in np.ndindex(down, across)
-        ]
-        for row in range(rows):
-            for column in range(columns):
-                yield [(place, flat[64 * (row * dy + column * dx + at) :]) for place, flat, dy, dx, at in members]
+        """The blocks of each coding unit, with their component's place in the scan.
+
+        A scan of one component goes block by block. One of several takes a small tile of each in turn.
+        """
+        if len(components) == 1:
+            tiles, (rows, columns) = [(1, 1)], self._block_counts(components[0].down, components[0].across)
+        else:
+            tiles, (rows, columns) = [(each.down, each.across) for each in components], self._block_counts(1, 1)
+        members = []
+        for place, (component, (down, across)) in enumerate(zip(components, tiles)):
+            coefficients, row_length = memoryview(component.blocks.ravel()), component.blocks[0].size
+            for y, x in np.ndindex(down, across):
+                members.append((place, coefficients[y * row_length + x * 64 :], down * row_length, across * 64))
+        for row, column in product(range(rows), range(columns)):
+            yield [(place, first[row * row_step + column * step :]) for place, first, row_step, step in members]
 
     def read_scan(self, header: bytes, data: bytes, tables: dict, interval: int | None) -> None:
-        keys, selectors, (first, last, precision) = header[1:-3:2], header[2:-3:2], header[-3:]
-        components = [self.components[key] for key in keys]
-        refining, shift = precision > 15, precision & 15
-        units = self._units(components)
+        """Fill in one band of coefficients. A baseline picture is the special case of one band with all bits."""
+        keys, selectors, (first, last, approximation) = header[1:-3:2], header[2:-3:2], header[-3:]
+        refining, shift = approximation > 15, approximation & 15
+        dc_tables = [tables.get(selector >> 4) for selector in selectors]
+        ac_tables = [tables.get(16 + (selector & 15)) for selector in selectors]
+        units = self._units([self.components[key] for key in keys])
         for piece in _RESTART.split(data):
             bits, last_dc = _Bits(piece), [0] * len(keys)
-            for place, block in (member for unit in islice(units, interval) for member in unit):
+            for place, block in chain.from_iterable(islice(units, interval)):
                 if first == 0 and refining:
                     block[0] |= bits.take(1) << shift
                 elif first == 0:
-                    last_dc[place] += bits.signed(bits.symbol(tables[selectors[place] >> 4]))
+                    last_dc[place] += bits.signed(bits.symbol(dc_tables[place]))
                     block[0] = last_dc[place] << shift
                 if last:
-                    bits.read_band(block, tables[16 | selectors[place] & 15], first or 1, last, shift, refining)
+                    bits.read_band(block, ac_tables[place], first or 1, last, shift, refining)
         if next(units, None):
             raise ValueError("the JPEG lacks part of a scan")
         self.unread -= set(keys)
 
     def pixels(self, quantisers: dict[int, np.ndarray]) -> np.ndarray:
+        """Turn the coefficients into planes, stretch those to full size and mix them into RGB."""
         planes = []
         for component in self.components.values():
             rows, columns, _ = component.blocks.shape

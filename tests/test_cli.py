@@ -4,6 +4,7 @@ import pytest
 
 from mealspark.cli import main
 from tests.builders import CATALOGUE, CLASSES, EGG, RICE, add_file, picture, write_files
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -15,12 +16,17 @@ def run(spark, capsys):
     return run_command
 
 
-def test_from_a_photo_folder_to_the_dashboard_and_back_to_empty(run, tmp_path):
-    photos = {"data/images/rice.png": picture((RICE, 0, 0, 9, 9)), "data/images/egg.jpg": picture((EGG, 0, 0, 5, 5))}
-    root, log, target = write_files(tmp_path, photos), tmp_path / "log", tmp_path / "results"
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A folder with two photos, the class names and the catalogue."""
     add_file(tmp_path, "class_names", CLASSES)
     add_file(tmp_path, "food_catalogue", CATALOGUE)
+    photos = {"data/images/rice.png": picture((RICE, 0, 0, 9, 9)), "data/images/egg.jpg": picture((EGG, 0, 0, 5, 5))}
+    return write_files(tmp_path, photos)
+
 
+def test_from_a_photo_folder_to_the_dashboard_and_back_to_empty(run, root, tmp_path):
+    log, target = tmp_path / "log", tmp_path / "results"
     assert "no result table" in run("clear", target=target)
     run("sample-log", photo_root=root, log=log, end_time="2025-06-30 12:00:00", count=25)
     run("process-photos", log=log, photo_root=root, tables=root, target=target, overlays=tmp_path / "overlays")
@@ -31,6 +37,22 @@ def test_from_a_photo_folder_to_the_dashboard_and_back_to_empty(run, tmp_path):
     assert "|meals|0|" in run("show-dashboard", target=target).replace(" ", "")
 
 
+def test_following_the_log_segments_only_the_photos_of_new_files(spark, run, root):
+    folders = {name: f"{root}/{name}" for name in ("log", "target", "overlays", "state")}
+    for count in (4, 1):
+        run("sample-log", photo_root=root, log=folders["log"], end_time="2025-06-30 12:00:00", count=count)
+        run("follow-photos", photo_root=root, tables=root, **folders)
+    assert_rows(spark.read.parquet(folders["target"]).groupBy("food_item").count(), [("egg", 3), ("Rice", 2)])
+    assert spark.read.parquet(folders["overlays"]).count() == 3
+
+
+def test_packed_photos_can_be_segmented_with_any_model(spark, run, root):
+    run("pack-photos", photo_root=root, target=f"{root}/photos.parquet")
+    run("segment", tables=root, target=f"{root}/detections", model="best_3")
+    found = spark.read.parquet(f"{root}/detections").select("model_name", "image_path")
+    assert_rows(found, [("best_3", "data/images/rice.png")])
+
+
 def test_a_named_query_can_be_stored(spark, run, small_data_dir, tmp_path):
     run("query", name="audit_meal_log", tables=small_data_dir, output=tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 9
