@@ -10,6 +10,7 @@ from mealspark.distributed.joins import attach
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.portions import default_plate
 from mealspark.jobs.meals import checked_items
+from mealspark.operators.detections import narrowed_to
 from mealspark.schemas import MEAL_LOG
 from mealspark.sources.results import ResultTable
 from mealspark.sources.tables import LOAD_COLUMN, LoadTable
@@ -67,7 +68,7 @@ def merge_corrections(
     table.begin(change_id)
 
     winners = materialize(_newer_versions(meals, applied.read(), table.read()), "corrections")
-    items = checked_items(winners, detections, class_names, catalogue, model_name)
+    items = checked_items(winners, narrowed_to(detections, winners), class_names, catalogue, model_name)
     outdated = table.partitions_of(attach(table.scan(), winners, MEAL_KEY, "left_semi"))
     untouched = attach(table.scan(outdated), winners, MEAL_KEY, "left_anti")
     corrected = items.withColumn(LOAD_COLUMN, F.lit(change_id))

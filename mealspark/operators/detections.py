@@ -11,6 +11,7 @@ DETECTION_KEY = ("model_name", "image_path", "det_idx")
 
 # Up to this many outlines per model, a photo's outlines may be gathered in one row.
 CROWD_LIMIT = 512
+_MAX_BROADCAST_PATHS = 100_000
 
 
 def of_model(rows: DataFrame, model_name: str) -> DataFrame:
@@ -18,6 +19,16 @@ def of_model(rows: DataFrame, model_name: str) -> DataFrame:
     return rows.where(F.col("model_name") == model_name)
 
 
+def narrowed_to(detections: DataFrame, meals: DataFrame) -> DataFrame:
+    """Drop the detections that a small batch of ``meals`` cannot use, so that their outlines are not measured.
+
+    The batch's paths are broadcast. For a larger batch this would take a shuffle of outlines, so all stay.
+    """
+    if meals.count() > _MAX_BROADCAST_PATHS:
+        return detections
+    return detections.join(F.broadcast(meals.select("image_path")), "image_path", "left_semi")
+
+
 def require_model(class_names: DataFrame, model_name: str) -> None:
     """Refuse a model without labels, whose run would store nothing and look like a success."""
     if of_model(class_names, model_name).isEmpty():

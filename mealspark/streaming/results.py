@@ -8,7 +8,7 @@ from mealspark.constants import DEFAULT_MODEL
 from mealspark.functions.numbers import exact_total
 from mealspark.jobs.meals import photo_items
 from mealspark.operators.catalogue import check_catalogue
-from mealspark.operators.detections import of_model, require_model
+from mealspark.operators.detections import narrowed_to, of_model, require_model
 from mealspark.operators.items import as_result_rows, estimate_items, measure_outlines, weigh_outlines
 from mealspark.operators.uploads import identify_uploads, screen_uploads
 from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
@@ -39,7 +39,7 @@ def follow_meal_log(
     check_catalogue(catalogue)
 
     def store(meals: DataFrame, change_id: str) -> None:
-        items = estimate_items(meals, of_model(detections, model_name), class_names, catalogue)
+        items = estimate_items(meals, narrowed_to(of_model(detections, model_name), meals), class_names, catalogue)
         ResultTable(spark, target).append(as_result_rows(items), model_name, change_id)
 
     return start_stream(stream_meal_log(spark, log_folder), state_folder, store, interval)
