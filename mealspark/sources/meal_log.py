@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealspark.functions.times import TIME_FORMAT, parse_time
-from mealspark.schemas import MEAL_LOG, TIME
+from mealspark.schemas import MEAL_LOG, TIME, record
 from mealspark.sources.inputs import MAX_BYTES_PER_BATCH
 from mealspark.sources.tables import ready_to_overwrite
 
 HEADER = ("image_id", "user_id", "timestamp", "image_path", "plate_diameter_cm")
+_FILE_SCHEMA = record(**{name: field.dataType for name, field in zip(HEADER, MEAL_LOG)})
 
 # RFC 4180 quoting, with text kept exactly as it is. User ids are free text and may hold line breaks.
 _DIALECT = {
@@ -36,18 +37,18 @@ def read_meal_log(spark: SparkSession, folder: str, infer_types: bool = False) -
     ``infer_types`` takes the column types from the data, at the price of a second pass. For files of
     doubtful origin use :func:`screen_lines`, which says what is wrong with a line.
     """
-    schema = MEAL_LOG
+    schema = _FILE_SCHEMA
     if infer_types:
-        inferred = spark.read.options(**_READ_OPTIONS).csv(folder, inferSchema=True).toDF(*MEAL_LOG.names)
+        inferred = spark.read.options(**_READ_OPTIONS).csv(folder, inferSchema=True).toDF(*HEADER)
         # Inference would take the wall-clock times for instants in the session's zone.
-        schema = inferred.withColumn("meal_time", F.lit(None).cast(TIME)).schema
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(folder)
+        schema = inferred.withColumn("timestamp", F.lit(None).cast(TIME)).schema
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(folder).toDF(*MEAL_LOG.names)
 
 
 def stream_meal_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a stream that delivers each file once. New rows must therefore come in new files."""
     reader = spark.readStream.options(**_READ_OPTIONS).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.schema(MEAL_LOG).csv(folder)
+    return reader.schema(_FILE_SCHEMA).csv(folder).toDF(*MEAL_LOG.names)
 
 
 def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None:
