@@ -74,6 +74,8 @@ _HARMLESS = [
     "{l5}@{d1}.{d2}.{d1}", "{l6} @{l7}", "{d2} @ {d1}.{d2}", "{l4}@{l6}", "{l3}::{l5}{d1}", "AB{d2}{u12}", "{d3}.{n3}.9{d2}.{d2}",
 ]
 _HARMLESS_WORDS = ["order", "Invoice no.", "ISBN", "version", "commit", "checksum", "serial", "ref", "total", "tracking"]
+# What stands directly before and after a value.
+_SURROUNDINGS = [("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("", "\n"), ("1{d11} ", ""), ("", " 1{d11}")]
 
 
 def _fill(form: str, random: Random) -> str:
@@ -112,7 +114,7 @@ def plant_values(passage: str, random: Random) -> tuple[str, list[Span]]:
     text, spans, done = "", [], 0
     for place in sorted(random.choices(range(len(words) + 1), k=_VALUES_PER_PASSAGE)):
         kind, introduction, value = _personal_value(random) if random.random() < 0.5 else _harmless_value(random)
-        opening, closing = random.choice([("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("", "\n")])
+        opening, closing = (_fill(form, random) for form in random.choice(_SURROUNDINGS))
         text += " ".join(filter(None, [*words[done:place], introduction])) + " " + opening
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))

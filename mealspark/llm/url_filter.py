@@ -5,8 +5,8 @@ confidence become rules, and the most confident rule that a URL satisfies decide
 Classification and Association Rule Mining", 1998). Judging needs no shuffle.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealspark.distributed.joins import attach
-from mealspark.distributed.python_tasks import ship_package
+from mealspark.distributed.python_tasks import map_records, ship_package
 from mealspark.distributed.workspace import collect_small, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,9 +49,9 @@ class MinedRule(NamedTuple):
 class MiningSettings:
     """A rule needs the share ``min_support`` of the labelled URLs, at least ``min_count``, and ``min_confidence``.
 
-    A labelled URL is mined by its ``tokens_per_url`` most telling frequent tokens. FP-growth lists every subset of a
-    frequent set, so this is what bounds the model: to 2 ** (``tokens_per_url`` + 1) / ``min_support`` sets.
-    URLs are always judged by all their tokens.
+    A labelled URL proposes rules from its ``tokens_per_url`` most telling frequent tokens. FP-growth lists every
+    subset of a frequent set, so this is what bounds the model: to 2 ** (``tokens_per_url`` + 1) / ``min_support``
+    sets. Support and confidence are counted, and URLs are judged, by all their tokens.
     """
 
     min_support: float = 0.002
@@ -117,14 +118,35 @@ class RuleIndex:
 
 
 def _baskets(examples: DataFrame, min_count: float, blocked_share: float, tokens_per_url: int) -> DataFrame:
-    """Each example's verdict and its most telling frequent tokens, as ``items``."""
+    """Each example's verdict and most telling frequent tokens as ``items``, and its other frequent ones as ``rest``."""
     held = examples.select("url", "verdict", F.explode_outer(url_tokens("url")).alias("token"))
     surprise = F.abs(F.count_if(F.col("verdict") == BLOCK) - F.count("*") * blocked_share) / F.sqrt(F.count("*"))
     tokens = held.groupBy("token").agg(F.count("token").alias("n_urls"), surprise.alias("surprise"))
     rated = attach(held, tokens.where(F.col("n_urls") >= min_count), ["token"])
     frequent = F.collect_list(F.when(F.col("surprise").isNotNull(), F.struct("surprise", "token")))
-    telling = F.slice(F.sort_array(frequent, asc=False), 1, tokens_per_url)["token"]
-    return rated.groupBy("url", "verdict").agg(F.array_append(telling, F.col("verdict")).alias("items")).select("items")
+    ranked = rated.groupBy("url", "verdict").agg(F.sort_array(frequent, asc=False)["token"].alias("tokens"))
+    items = F.array_append(F.slice("tokens", 1, tokens_per_url), F.col("verdict"))
+    return ranked.select(items.alias("items"), F.array_except("tokens", items).alias("rest"))
+
+
+def _count_itemsets(baskets: DataFrame, min_support: float, max_itemsets: int) -> Counter[frozenset[str]]:
+    """The sets that FP-growth finds among the ``items``, each with the number of URLs that have it in any tokens."""
+    itemsets = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
+    counts = Counter({frozenset(items): n for items, n in collect_small(itemsets, max_itemsets, "frequent sets")})
+    known = baskets.sparkSession.sparkContext.broadcast(frozenset(counts))
+
+    def count_overlooked(rows: Iterator[dict]) -> Iterator[dict]:
+        overlooked = Counter()
+        for row in rows:
+            parts = [frozenset()]
+            for item in row["items"] + row["rest"]:
+                parts += [grown for part in parts if (grown := part | {item}) in known.value]
+            overlooked.update(part for part in parts if not part.isdisjoint(row["rest"]))
+        return ({"items": sorted(part), "n_urls": n} for part, n in overlooked.items())
+
+    schema = StructType.fromDDL("items array<string>, n_urls long")
+    more = map_records(baskets.where(F.size("rest") > 0), count_overlooked, schema).groupBy("items").sum()
+    return counts + Counter({frozenset(items): n for items, n in collect_small(more, max_itemsets, "frequent sets")})
 
 
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> RuleIndex:
@@ -140,8 +162,7 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
         return RuleIndex()
     baskets = materialize(_baskets(examples, min_count, n_blocked / n_urls, settings.tokens_per_url), "url-baskets")
     # FP-growth rounds its share up to a count, so the share is given a hair below the exact quotient.
-    itemsets = FPGrowth(minSupport=min_count / n_urls * (1 - 1e-12)).fit(baskets).freqItemsets
-    counts = {frozenset(items): n for items, n in collect_small(itemsets, settings.max_itemsets, "frequent token sets")}
+    counts = _count_itemsets(baskets, min_count / n_urls * (1 - 1e-12), settings.max_itemsets)
     rules = [
         MinedRule(items - {verdict}, verdict, n / counts[items - {verdict}], n)
         for items, n in counts.items()

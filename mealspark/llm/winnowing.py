@@ -10,9 +10,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from mealspark.distributed.python_tasks import ship_package
 from mealspark.llm import text_arrays
 
 GRAM = 12
@@ -115,15 +116,17 @@ def likeness(prints: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def _first_matches(prints: dict, other: dict) -> list[tuple[int, int]]:
+    _, places, other_places = np.intersect1d(prints["hashes"], other["hashes"], return_indices=True)
+    return sorted((prints["positions"][i], other["positions"][j]) for i, j in zip(places, other_places))
+
+
 def matching_positions(prints: Column, other: Column) -> Column:
     """Where two texts agree: for each shared hash, its first ``position`` and its first ``other_position``."""
 
-    def first_position(side: Column, value: Column) -> Column:
-        return F.element_at(side["positions"], F.array_position(side["hashes"], value).cast("int"))
+    def match(own: pa.Array, others: pa.Array) -> pa.Array:
+        matches = pa.list_(pa.struct({"position": pa.int32(), "other_position": pa.int32()}))
+        return pa.array((_first_matches(a.as_py(), b.as_py()) for a, b in zip(own, others)), matches)
 
-    return F.transform(
-        F.array_intersect(prints["hashes"], other["hashes"]),
-        lambda value: F.struct(
-            first_position(prints, value).alias("position"), first_position(other, value).alias("other_position")
-        ),
-    )
+    ship_package(SparkSession.active())
+    return F.arrow_udf(match, "array<struct<position: int, other_position: int>>")(prints, other)
