@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealspark import plans
-from mealspark.constants import DEFAULT_MODEL, DEFAULT_PLATE_CM, IMAGE_FOLDER, PAGE_SIZE
+from mealspark.constants import DEFAULT_MODEL, DEFAULT_PLATE_CM, FRAME_SCALE, IMAGE_FOLDER, PAGE_SIZE
 from mealspark.functions.paths import has_photo_ending
-from mealspark.jobs import corrections, ingest, maintenance, meals, photos
+from mealspark.jobs import compaction, corrections, ingest, maintenance, meals, photos
 from mealspark.learning.network_training import TrainingPlan, train_network
-from mealspark.operators import dashboard, gallery
+from mealspark.operators import dashboard, gallery, payloads
 from mealspark.operators.detections import of_model
+from mealspark.operators.uploads import assign_photos
 from mealspark.session import build_session
-from mealspark.sources.inputs import read_input, read_inputs, stream_input
+from mealspark.sources.inputs import input_path, read_input, read_inputs, stream_input
 from mealspark.sources.meal_log import read_meal_log, write_meal_log
-from mealspark.sources.photo_files import list_files, read_files
+from mealspark.sources.photo_files import list_files
 from mealspark.sources.results import ResultTable, read_results
-from mealspark.sources.sample_log import assign_photos, generate_meals
 from mealspark.sources.tables import save_table
 from mealspark.streaming import alerts, matching, results, sessions, totals
 from mealspark.vision.networks import PublishedNetwork
@@ -40,6 +40,8 @@ _OPTION_HELP = {
     "interval": "keep running and look for new files this often, e.g. '1 minute'",
     "networks": "folder of published networks; without it the model is the colour-key stand-in",
     "segmenter": "module:function that returns your own segmenter",
+    "frame_scale": "how many of the camera's pixels one pixel of these photos spans; 1 for photos at full size",
+    "patches_per_region": "how many pixels of each training region the network learns from",
     "load_id": "name of this load; a rerun with the same name replaces it instead of doubling it",
     "output": "store the rows as Parquet here instead of printing the first ones",
 }
@@ -62,33 +64,44 @@ def _model_and_labels(
     return model, read_input(spark, tables, "class_names")
 
 
-def _item_inputs(spark: SparkSession, tables: str, log: str | None) -> list[DataFrame]:
-    logged = read_meal_log(spark, log) if log else read_input(spark, tables, "meal_log")
+def _item_inputs(spark: SparkSession, tables: str, log: str | None, target: str) -> list[DataFrame]:
+    quarantine = ResultTable(spark, target).quarantine
+    logged = read_meal_log(spark, log, quarantine) if log else read_input(spark, tables, "meal_log")
     return [logged, *read_inputs(spark, tables, "detections", "class_names", "food_catalogue")]
 
 
 def process_photos(
-    spark, log, photo_root, tables, target, overlays, model=DEFAULT_MODEL, networks=None, segmenter=None, load_id=None
+    spark,
+    log,
+    photo_root,
+    tables,
+    target,
+    overlays,
+    model=DEFAULT_MODEL,
+    networks=None,
+    segmenter=None,
+    frame_scale=FRAME_SCALE,
+    load_id=None,
 ):
     """Segment each logged photo, store its overlay and append its items to the result table."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
     catalogue = read_input(spark, tables, "food_catalogue")
-    meals.process_photos(log, photo_root, class_names, catalogue, target, overlays, model, load_id)
+    meals.process_photos(log, photo_root, class_names, catalogue, target, overlays, model, load_id, frame_scale)
 
 
 def process_log(spark, tables, target, log=None, model=DEFAULT_MODEL, load_id=None):
     """Append the items that a model's stored detections give to the result table."""
-    meals.process_log(*_item_inputs(spark, tables, log), target, model, load_id)
+    meals.process_log(*_item_inputs(spark, tables, log, target), target, model, load_id)
 
 
 def switch_model(spark, tables, target, model, log=None):
     """Rebuild the results with a model and make it the one that reports read."""
-    meals.switch_model(*_item_inputs(spark, tables, log), target, model)
+    meals.switch_model(*_item_inputs(spark, tables, log, target), target, model)
 
 
 def merge_corrections(spark, tables, target, log=None, model=DEFAULT_MODEL):
     """Replace the stored items of corrected meals."""
-    corrections.merge_corrections(*_item_inputs(spark, tables, log), target, model)
+    corrections.merge_corrections(*_item_inputs(spark, tables, log, target), target, model)
 
 
 def clear(spark, target):
@@ -96,6 +109,14 @@ def clear(spark, target):
     print("Cleared." if ResultTable(spark, target).clear() else "There is no result table to clear.")
 
 
+def compact(spark, target, file_megabytes=compaction.TARGET_FILE_BYTES // 2**20):
+    """Merge the small files that runs and streams have left in the result table."""
+    table = ResultTable(spark, target)
+    for model in sorted(table.models()):
+        before, after = compaction.compact(table.of_model(model), file_megabytes * 2**20)
+        print(f"{model}: {before:,} files before, {after:,} after.")
+
+
 def analyze(
     spark,
     photo_root,
@@ -106,23 +127,25 @@ def analyze(
     model=DEFAULT_MODEL,
     networks=None,
     segmenter=None,
+    frame_scale=FRAME_SCALE,
     output=None,
 ):
     """Foods and nutrients of each photo in a folder, without a log or stored results."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
     catalogue = read_input(spark, tables, "food_catalogue")
-    _emit(photos.analyze_folder(photo_root, class_names, catalogue, overlays, folder, model, plate_cm), output)
+    foods = photos.analyze_folder(photo_root, class_names, catalogue, overlays, folder, model, plate_cm, frame_scale)
+    _emit(foods, output)
 
 
 def pack_photos(spark, photo_root, target, folder="data"):
     """Pack all files under a folder into a photos table, which is much cheaper to scan than small files."""
-    save_table(read_files(list_files(spark, photo_root, folder, recursive=True), photo_root), target)
+    photos.pack_photos(spark, photo_root, folder, target)
 
 
-def segment(spark, tables, target, model=DEFAULT_MODEL, networks=None, segmenter=None):
+def segment(spark, tables, target, model=DEFAULT_MODEL, networks=None, segmenter=None, frame_scale=FRAME_SCALE):
     """Store a model's detections on the photos table."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
-    photos.store_detections(read_input(spark, tables, "photos"), class_names, target, model)
+    photos.store_detections(read_input(spark, tables, "photos"), class_names, target, model, frame_scale)
 
 
 def export_overlays(spark, overlays, photo_root, model=DEFAULT_MODEL):
@@ -140,10 +163,10 @@ def screen_log(spark, log, quarantine, output=None):
     _emit(ingest.screen_log_folder(spark, log, quarantine), output)
 
 
-def sample_log(spark, photo_root, log, end_time, count=1000, seed=0):
-    """Append made-up meals over the image folder's photos to a log, for a trial run."""
+def trial_log(spark, tables, photo_root, log):
+    """Append the logged meals to another log in which they take the image folder's photos in turn, for a trial run."""
     files = list_files(spark, photo_root, IMAGE_FOLDER).where(has_photo_ending(F.col("image_path")))
-    write_meal_log(assign_photos(generate_meals(spark, count, end_time, seed), files), log)
+    write_meal_log(assign_photos(read_input(spark, tables, "meal_log"), files), log)
 
 
 def show_dashboard(spark, target):
@@ -160,6 +183,11 @@ def show_gallery(spark, target, shown=0, page_size=PAGE_SIZE):
     _emit(rows.orderBy("entry_no", "row_id").drop("row_id"))
 
 
+def export_json(spark, tables, target, items_per_part=payloads.ITEMS_PER_PART):
+    """Write each stored meal's items as JSON arrays of bounded length."""
+    save_table(payloads.items_to_parts(read_input(spark, tables, "nutrition_history"), items_per_part), target)
+
+
 def migrate(spark, tables, target):
     """Move the inherited store into a typed table laid out by day."""
     maintenance.migrate_history(read_input(spark, tables, "nutrition_history"), target)
@@ -180,16 +208,32 @@ def update_catalogue(spark, tables, target, quarantine):
     maintenance.update_catalogue(*read_inputs(spark, tables, "food_catalogue", "catalogue_changes"), target, quarantine)
 
 
-def train(spark, tables, networks, model, base=None, epochs=TrainingPlan.max_epochs, patience=TrainingPlan.patience):
+def train(
+    spark,
+    tables,
+    networks,
+    model,
+    base=None,
+    epochs=TrainingPlan.max_epochs,
+    patience=TrainingPlan.patience,
+    patches_per_region=TrainingPlan.patches_per_region,
+    frame_scale=FRAME_SCALE,
+):
     """Train a segmentation network, or fine-tune the one named as base, and publish it."""
     labelled = read_inputs(spark, tables, "hand_labels", "photos")
     start = PublishedNetwork(spark, networks, base) if base else None
-    _emit(train_network(*labelled, PublishedNetwork(spark, networks, model), TrainingPlan(epochs, patience), start))
+    plan = TrainingPlan(epochs, patience, patches_per_region=patches_per_region, frame_scale=frame_scale)
+    _emit(train_network(*labelled, PublishedNetwork(spark, networks, model), plan, start))
+
+
+def publish_network(spark, tables, networks, model):
+    """Copy a network from the networks table into a folder of published networks."""
+    PublishedNetwork(spark, networks, model).publish_from(read_input(spark, tables, "networks"))
 
 
 def follow_log(spark, log, tables, target, state, model=DEFAULT_MODEL, interval=None):
     """Append the items of the log files that are new since the last run."""
-    lookups = read_inputs(spark, tables, "detections", "class_names", "food_catalogue")
+    lookups = input_path(tables, "detections"), *read_inputs(spark, tables, "class_names", "food_catalogue")
     results.follow_meal_log(log, *lookups, target, state, model, interval).awaitTermination()
 
 
@@ -204,21 +248,33 @@ def follow_photos(
     model=DEFAULT_MODEL,
     networks=None,
     segmenter=None,
+    frame_scale=FRAME_SCALE,
     interval=None,
 ):
     """Segment the photos of the log files that are new since the last run, and append their items."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
-    lookups = class_names, read_input(spark, tables, "food_catalogue")
-    results.follow_meal_photos(log, photo_root, *lookups, target, overlays, state, model, interval).awaitTermination()
+    inputs = log, photo_root, class_names, read_input(spark, tables, "food_catalogue")
+    results.follow_meal_photos(*inputs, target, overlays, state, model, interval, frame_scale).awaitTermination()
 
 
 def follow_uploads(
-    spark, tables, target, outcomes, state, model=DEFAULT_MODEL, networks=None, segmenter=None, interval=None
+    spark,
+    tables,
+    target,
+    outcomes,
+    state,
+    photo_root=None,
+    model=DEFAULT_MODEL,
+    networks=None,
+    segmenter=None,
+    frame_scale=FRAME_SCALE,
+    interval=None,
 ):
     """Validate and segment new uploads, and store their items and outcomes."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
-    uploads, catalogue = stream_input(spark, tables, "uploads"), read_input(spark, tables, "food_catalogue")
-    results.follow_uploads(uploads, class_names, catalogue, target, outcomes, state, model, interval).awaitTermination()
+    inputs = stream_input(spark, tables, "uploads"), class_names, read_input(spark, tables, "food_catalogue")
+    stream = results.follow_uploads(*inputs, target, outcomes, state, model, interval, frame_scale, photo_root)
+    stream.awaitTermination()
 
 
 def follow_food_totals(spark, tables, target, state, interval=None):
@@ -274,20 +330,23 @@ COMMANDS = (
     switch_model,
     merge_corrections,
     clear,
+    compact,
     analyze,
     pack_photos,
     segment,
     export_overlays,
     take_uploads,
     screen_log,
-    sample_log,
+    trial_log,
     show_dashboard,
     show_gallery,
+    export_json,
     migrate,
     undo_reruns,
     restate,
     update_catalogue,
     train,
+    publish_network,
     follow_log,
     follow_photos,
     follow_uploads,

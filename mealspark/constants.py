@@ -3,9 +3,12 @@
 # Detection: the model used unless another is named, and the confidence an outline must exceed to count.
 DEFAULT_MODEL = "best_1"
 MIN_CONFIDENCE = 0.25
+DEFAULT_NETWORK = "net_1"
 
-# Outlines are in frame pixels; a stored photo has one pixel for every 8 x 8 of them.
-FRAME_SCALE = 8
+# Stored outlines are in frame pixels, the camera's own. A photo's frame scale is how many of those one of its
+# pixels spans. The jobs take it as a parameter: stored photos are reduced to an eighth unless they are told otherwise.
+FRAME_SCALE = 8.0
+CAMERA_SCALE = 1.0
 
 # Two bounding boxes show the same piece of food from this intersection over union upwards.
 SAME_PIECE_OVERLAP = 0.5

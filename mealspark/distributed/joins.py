@@ -1,10 +1,13 @@
-"""Joining per-key summaries back to the rows they describe."""
+"""Joining per-key summaries back to the rows they describe, and looking rows up by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys are looked up by a filter that reaches the files.
+_MAX_PUSHED_KEYS = 1000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``summary`` to ``rows`` so that a hot key is split over many tasks. Null keys equal each other.
@@ -17,3 +20,12 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"summary_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored ``rows`` whose key occurs in ``wanted``. For few keys, Parquet skips the files that lack them."""
+    keys = wanted.select(key).dropna().distinct()
+    few = [value for (value,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+    if len(few) > _MAX_PUSHED_KEYS:
+        return rows.join(keys, key, "left_semi")
+    return rows.where(F.col(key).between(min(few), max(few)) & F.col(key).isin(few)) if few else rows.limit(0)

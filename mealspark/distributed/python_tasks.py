@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mealspark.distributed.workspace import new_folder
+from mealspark.distributed.workspace import materialize, new_folder
 from mealspark.sources import folders
 
 # An output batch is handed to Spark once it holds this many rows or this many bytes of pictures.
@@ -48,23 +48,20 @@ def task_count(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly per-row work, if it is too small to occupy them itself.
+    """Deal a scan out to all cores before costly per-row work, if it is too small to occupy half of them itself.
 
-    A large scan has more splits than the cluster has cores and is left where it is.
+    That moves a few megabytes per core at most. A larger scan has enough splits and is left where it is.
     """
-    return scan if task_count(scan) > core_count(scan) else scan.repartition(core_count(scan))
+    return scan if 2 * scan.rdd.getNumPartitions() >= core_count(scan) else scan.repartition(core_count(scan))
 
 
 def join_photos(photos: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the photos' ``content`` with at most one row each, ahead of pixel work.
+    """Join the photos' ``content`` with at most one row each, ahead of pixel work; ``how`` is "inner" or "left".
 
-    A large table is left to Spark, which moves no photo if the rows are small enough to broadcast or the table
-    is bucketed by path. A small one is dealt out to all cores, since Spark would size its tasks by bytes alone.
+    The rows are stored first, so that Spark knows their size. No photo is moved if they are small enough to
+    broadcast, or if the photos were packed by this library, which buckets them by path.
     """
-    files = photos.select("image_path", "content")
-    if task_count(files) <= core_count(files):
-        files, rows = files.repartition(core_count(files), "image_path"), rows.hint("shuffle_hash")
-    return files.join(rows, "image_path", how)
+    return spread(photos.select("image_path", "content")).join(materialize(rows, "per-photo"), "image_path", how)
 
 
 def map_batches(

@@ -13,11 +13,18 @@ def _parse_array(text: Column, element: DataType) -> Column:
     """Parse a JSON array, giving null unless all of ``text`` is one valid array.
 
     ``from_json`` stops after the first complete value and would overlook whatever follows it. Here the text
-    becomes the first of two elements of an outer array, which only parses if the text ends where it should.
+    becomes the first of two elements of an outer array. The second holds the text's own hash, which the text cannot
+    imitate, so it is only reached if the text ends where it should.
     """
-    outer = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), ArrayType(ArrayType(element)), _STRICT)
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',[{"food_item":"'), seal, F.lit('"}]]'))
+    outer = F.from_json(sealed, ArrayType(ArrayType(element)), _STRICT)
+
+    def is_whole(parsed: Column) -> Column:
+        return F.get(F.get(parsed, 1), 0)["food_item"] == seal
+
     # A filter tests the parsed value without parsing the text a second time, as a CASE would.
-    valid = F.get(F.filter(F.array(outer), lambda parsed: F.size(parsed) == 2), 0)
+    valid = F.get(F.filter(F.array(outer), is_whole), 0)
     return F.get(valid, 0)
 
 

@@ -1,7 +1,5 @@
 """Merging corrected log rows into the result table."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from mealspark.jobs.meals import checked_items
 from mealspark.operators.detections import narrowed_to
 from mealspark.schemas import MEAL_LOG
 from mealspark.sources.results import ResultTable
-from mealspark.sources.tables import LOAD_COLUMN, LoadTable
 
 MEAL_KEY = ("image_id", "user_id")
 
@@ -57,22 +54,20 @@ def merge_corrections(
 ) -> ResultTable:
     """Replace the stored items of each meal in ``meals`` by those of its latest version, or add the meal.
 
-    Only the loads that hold a replaced meal are rewritten. The versions that were applied are recorded beside
-    the items, so a repeated merge changes nothing and an outdated row cannot bring old items back, even for
-    a meal that now has none.
+    Only the named meals are grouped, and only the files that hold a replaced one are rewritten. The versions that
+    were applied are recorded beside the items, so a repeated merge changes nothing and an outdated row cannot bring
+    old items back, even for a meal that now has none.
     """
     results = ResultTable(meals.sparkSession, target)
-    table = results.of_model(model_name)
-    applied = LoadTable(meals.sparkSession, f"{table.path}/_merged/versions", MEAL_LOG)
-    change_id = uuid.uuid4().hex
-    table.begin(change_id)
-
-    winners = materialize(_newer_versions(meals, applied.read(), table.read()), "corrections")
+    table, applied = results.of_model(model_name), results.merged_versions(model_name)
+    named = meals.select(*MEAL_KEY).distinct()
+    known = (attach(rows, named, MEAL_KEY, "left_semi") for rows in (applied.read(), table.read()))
+    winners = materialize(_newer_versions(meals, *known), "corrections")
     items = checked_items(winners, narrowed_to(detections, winners), class_names, catalogue, model_name)
-    outdated = table.partitions_of(attach(table.scan(), winners, MEAL_KEY, "left_semi"))
-    untouched = attach(table.scan(outdated), winners, MEAL_KEY, "left_anti")
-    corrected = items.withColumn(LOAD_COLUMN, F.lit(change_id))
-    table.rewrite(change_id, {*outdated, change_id}, untouched.unionByName(corrected))
-    applied.append(winners, change_id)
+    if not winners.isEmpty():
+        outdated = table.files_holding(winners.select(*MEAL_KEY))
+        untouched = attach(table.read_files(outdated), winners, MEAL_KEY, "left_anti")
+        table.swap(outdated, untouched.unionByName(items), "corrected")
+        applied.append(winners)
     results.activate_if_first(model_name)
     return results

@@ -4,29 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealspark.distributed.python_tasks import spread
+from mealspark.distributed.workspace import materialize
+from mealspark.functions.paths import base_name
 from mealspark.operators.uploads import identify_uploads, screen_uploads
-from mealspark.schemas import MEAL_LOG
+from mealspark.schemas import MEAL_LOG, STRING, record
 from mealspark.sources import folders
-from mealspark.sources.meal_log import read_log_lines, read_meal_log, screen_lines, write_meal_log
+from mealspark.sources.loads import LoadTable
+from mealspark.sources.meal_log import log_files, read_log_lines, screen_files, screen_lines, write_meal_log
 from mealspark.sources.photo_files import store_files
-from mealspark.sources.tables import LoadTable, save_table
+from mealspark.sources.tables import save_table
+
+# Up to this many known ids are broadcast, so that their photos are not written again.
+_MAX_BROADCAST_IDS = 1_000_000
+
+
+def _logged_ids(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The ids in the log, from a Parquet index within its folder. Each log file is parsed once, to add it there."""
+    ids = LoadTable(spark, f"{log_folder}/_index/ids", record(image_id=STRING, file_name=STRING))
+    indexed = LoadTable(spark, f"{log_folder}/_index/files", record(file_name=STRING))
+    files = log_files(spark, log_folder).withColumn("file_name", base_name(F.col("path")))
+    new_files = materialize(files.join(indexed.read(), "file_name", "left_anti"), "new-log-files")
+    if n_new := new_files.count():
+        ids.append(screen_files(new_files.repartition(n_new)).sortWithinPartitions("image_id"))
+        indexed.append(new_files)
+    return ids.read().join(files, "file_name", "left_semi").select("image_id")
+
+
+def _already_logged(accepted: DataFrame, log_folder: str) -> DataFrame:
+    """Ids start with the upload's time, so Parquet's statistics skip all of the index but the batch's own days."""
+    first, last = accepted.agg(F.min("image_id"), F.max("image_id")).first()
+    nearby = _logged_ids(accepted.sparkSession, log_folder).where(F.col("image_id").between(first, last))
+    return materialize(nearby.join(accepted.select("image_id"), "image_id", "left_semi"), "known-uploads")
+
+
+def _keep_apart(rejected: DataFrame, quarantine: str) -> None:
+    """Store the refused files under the quarantine's ``_files``, and a row for each upload that names its file."""
+    file_path = F.when(F.col("content").isNotNull(), F.concat(F.lit("_files/"), F.col("upload_id").cast("string")))
+    rows = store_files(rejected.withColumn("image_path", file_path), quarantine).distinct()
+    LoadTable(rejected.sparkSession, quarantine, rows.schema).append_missing(rows, ["upload_id"])
 
 
 def take_in_uploads(uploads: DataFrame, photo_root: str, log_folder: str, quarantine: str) -> None:
     """Store each acceptable upload as a file and append its row to the CSV log. Safe to run again.
 
     A row leaves the storing step only after its file is in place, so the log never names a missing file.
-    Repeats are dropped after that step, which keeps the photos' bytes out of the shuffle.
+    Repeats within the batch are dropped after that step, which keeps the photos' bytes out of the shuffle.
     """
-    spark = uploads.sparkSession
     screened = screen_uploads(uploads)
-    rejected = screened.where(F.col("reject_reason").isNotNull())
-    LoadTable(spark, quarantine, rejected.schema).append_missing(rejected.distinct(), ["upload_id"])
+    _keep_apart(screened.where(F.col("reject_reason").isNotNull()), quarantine)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return store_files(rows, photo_root).distinct()
 
-    accepted = identify_uploads(screened.where(F.col("reject_reason").isNull()))
-    meals = store_files(spread(accepted.select(*MEAL_LOG.names, "content")), photo_root).distinct()
-    if folders.exists(spark, log_folder):
-        meals = meals.join(read_meal_log(spark, log_folder).select("image_id").distinct(), "image_id", "left_anti")
+    accepted = identify_uploads(screened.where(F.col("reject_reason").isNull())).select(*MEAL_LOG.names, "content")
+    if not folders.exists(uploads.sparkSession, log_folder):
+        meals = stored(spread(accepted))
+    elif (known := _already_logged(accepted, log_folder)).count() <= _MAX_BROADCAST_IDS:
+        meals = stored(spread(accepted).join(F.broadcast(known), "image_id", "left_anti"))
+    else:
+        meals = stored(accepted).join(known, "image_id", "left_anti")
     write_meal_log(meals, log_folder)
 
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from mealspark.constants import DEFAULT_MODEL
+from mealspark.constants import CAMERA_SCALE, DEFAULT_MODEL, FRAME_SCALE
 from mealspark.distributed.workspace import materialize
-from mealspark.jobs.photos import segment_and_draw
+from mealspark.jobs.photos import export_overlays, segment_and_draw
 from mealspark.operators.catalogue import check_catalogue
 from mealspark.operators.detections import of_model, require_model
 from mealspark.operators.items import as_result_rows, estimate_items
 from mealspark.sources.meal_log import read_meal_log
 from mealspark.sources.photo_files import read_files
 from mealspark.sources.results import ResultTable
+from mealspark.vision.networks import PublishedNetwork
 from mealspark.vision.segmentation import explode_detections
 from mealspark.vision.segmenters import Model, resolve_model
 
@@ -51,39 +52,48 @@ def switch_model(
     return table
 
 
-def photo_items(
-    meals: DataFrame,
+def process_photos(
+    log_folder: str,
     photo_root: str,
     class_names: DataFrame,
     catalogue: DataFrame,
+    target: str,
     overlay_target: str,
-    model: Model,
+    model: Model | str = DEFAULT_MODEL,
     load_id: str | None = None,
-) -> DataFrame:
-    """Segment the photos that ``meals`` name, store their overlays, and return the meals' result rows.
+    frame_scale: float = FRAME_SCALE,
+    quarantine: str | None = None,
+) -> ResultTable:
+    """The whole batch job: from the CSV log and its photos to overlays and to items in the result table.
 
-    Each photo is read and segmented once, however many meals share it, and its bytes are never shuffled.
+    Each photo is segmented once, however many meals share it, and its bytes are never shuffled. Its overlay file is
+    under ``photo_root`` before a result row names it. Malformed log records go to the ``quarantine`` table, by
+    default the result table's own.
     """
-    logged = materialize(meals.select("image_path").dropna().distinct(), "logged-photos")
-    segmented = segment_and_draw(read_files(logged, photo_root), model, overlay_target, load_id)
-    return as_result_rows(estimate_items(meals, explode_detections(segmented), class_names, catalogue))
+    spark = catalogue.sparkSession
+    model, table = resolve_model(model, class_names), ResultTable(spark, target)
+    check_catalogue(catalogue)
+    meals = read_meal_log(spark, log_folder, quarantine or table.quarantine, load_id)
+    paths = materialize(meals.select("image_path").dropna().distinct(), "logged-photos")
+    segmented = segment_and_draw(read_files(paths, photo_root), model, overlay_target, frame_scale, load_id)
+    export_overlays(segmented, photo_root)
+    items = estimate_items(meals, explode_detections(segmented), class_names, catalogue)
+    table.append(as_result_rows(items), model.name, load_id)
+    return table
 
 
-def process_photos(
+def process_camera_photos(
     log_folder: str,
     photo_root: str,
-    class_names: DataFrame,
+    model_folder: str,
+    model_name: str,
     catalogue: DataFrame,
     target: str,
     overlay_target: str,
-    model: Model | str = DEFAULT_MODEL,
     load_id: str | None = None,
+    quarantine: str | None = None,
 ) -> ResultTable:
-    """The whole batch job: from the CSV log and its photos to overlays and to items in the result table."""
-    spark = catalogue.sparkSession
-    model = resolve_model(model, class_names)
-    check_catalogue(catalogue)
-    meals, table = read_meal_log(spark, log_folder), ResultTable(spark, target)
-    items = photo_items(meals, photo_root, class_names, catalogue, overlay_target, model, load_id)
-    table.append(items, model.name, load_id)
-    return table
+    """The batch job for photos at the camera's own size, with a published network and its own labels."""
+    network = PublishedNetwork(catalogue.sparkSession, model_folder, model_name)
+    inputs = log_folder, photo_root, network.class_names(), catalogue
+    return process_photos(*inputs, target, overlay_target, network.model(), load_id, CAMERA_SCALE, quarantine)

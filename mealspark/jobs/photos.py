@@ -2,12 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealspark.constants import (
     DEFAULT_MODEL,
     DEFAULT_PLATE_CM,
+    FRAME_SCALE,
     IMAGE_FOLDER,
     MAX_PLATE_CM,
     MIN_PLATE_CM,
@@ -17,33 +19,55 @@ from mealspark.distributed.python_tasks import spread
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import annotated_path
 from mealspark.operators.catalogue import check_catalogue
+from mealspark.operators.detections import of_model
 from mealspark.operators.items import measure_outlines, weigh_outlines
-from mealspark.schemas import DISPLAY_COLUMNS
-from mealspark.sources.photo_files import read_photo_folder, store_files
-from mealspark.sources.tables import LoadTable, save_table
-from mealspark.vision.segmentation import explode_detections, segment_photos
+from mealspark.schemas import DISPLAY_COLUMNS, OVERLAYS
+from mealspark.sources.inputs import save_bucketed
+from mealspark.sources.loads import LoadTable
+from mealspark.sources.photo_files import list_files, read_files, read_photo_folder, store_files, tasks_for
+from mealspark.sources.tables import save_table
+from mealspark.vision.segmentation import OUTCOME, explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
 
+def pack_photos(spark: SparkSession, photo_root: str, folder: str, target: str) -> None:
+    """Pack all files under a folder into a photos table that is bucketed by path, so that no join has to move them.
+
+    The paths are dealt to their buckets before the files are read, so packing shuffles no photo either.
+    """
+    paths = list_files(spark, photo_root, folder, recursive=True)
+    save_bucketed(read_files(paths, photo_root), target, "image_path", tasks_for(paths))
+
+
 def store_detections(
-    photos: DataFrame, class_names: DataFrame, target: str, model: Model | str = DEFAULT_MODEL
+    photos: DataFrame,
+    class_names: DataFrame,
+    target: str,
+    model: Model | str = DEFAULT_MODEL,
+    frame_scale: float = FRAME_SCALE,
 ) -> DataFrame:
     """Run a model over all photos and store its detections at ``target`` for later jobs."""
-    segmented = segment_photos(spread(photos.select("image_path", "content")), resolve_model(model, class_names))
-    return save_table(explode_detections(segmented), target)
+    files, model = spread(photos.select("image_path", "content")), resolve_model(model, class_names)
+    return save_table(explode_detections(segment_photos(files, model, frame_scale=frame_scale)), target)
 
 
-def segment_and_draw(photos: DataFrame, model: Model, overlay_target: str, load_id: str | None = None) -> DataFrame:
-    """Append each photo's status, detections and PNG overlay to a table, and return those rows.
+def overlay_table(spark: SparkSession, path: str) -> LoadTable:
+    """The table of each segmented photo's status, detections and PNG overlay.
 
     Rows are keyed by the photo's path, so equal base names keep their own overlays. Parquet lets later steps
     read the detections without touching the pictures.
     """
+    return LoadTable(spark, path, StructType([*OVERLAYS, *OUTCOME]))
+
+
+def segment_and_draw(
+    photos: DataFrame, model: Model, overlay_target: str, frame_scale: float, load_id: str | None = None
+) -> DataFrame:
+    """Append the photos' rows to the overlay table, and return those rows."""
     load_id = load_id or uuid.uuid4().hex
-    segmented = segment_photos(photos.select("image_path", "content"), model, draw=True)
-    segmented = segmented.withColumn("annotated_path", annotated_path(F.col("image_path")))
-    table = LoadTable(photos.sparkSession, overlay_target, segmented.schema)
-    table.append(segmented, load_id)
+    segmented = segment_photos(photos.select("image_path", "content"), model, draw=True, frame_scale=frame_scale)
+    table = overlay_table(photos.sparkSession, overlay_target)
+    table.append(segmented.withColumn("annotated_path", annotated_path(F.col("image_path"))), load_id)
     return table.scan([load_id])
 
 
@@ -55,6 +79,7 @@ def analyze_folder(
     folder: str = IMAGE_FOLDER,
     model: Model | str = DEFAULT_MODEL,
     plate_cm: float = DEFAULT_PLATE_CM,
+    frame_scale: float = FRAME_SCALE,
 ) -> DataFrame:
     """Foods and nutrients of each photo directly in a folder, for one plate size.
 
@@ -64,10 +89,13 @@ def analyze_folder(
         raise ValueError(f"The plate must measure {MIN_PLATE_CM:g} to {MAX_PLATE_CM:g} cm, not {plate_cm}")
     model = resolve_model(model, class_names)
     check_catalogue(catalogue)
-    segmented = segment_and_draw(read_photo_folder(catalogue.sparkSession, photo_root, folder), model, overlay_target)
+    photos = read_photo_folder(catalogue.sparkSession, photo_root, folder)
+    segmented = segment_and_draw(photos, model, overlay_target, frame_scale)
     outlines = measure_outlines(explode_detections(segmented)).withColumn("plate_diameter_cm", F.lit(float(plate_cm)))
     items = weigh_outlines(outlines, class_names, catalogue).select("image_path", "det_idx", *DISPLAY_COLUMNS)
-    return segmented.select("image_path").join(items, "image_path", "left")
+    known_classes = of_model(class_names, model.name).agg(F.collect_set("class_id")).scalar()
+    without_food = segmented.where(~F.arrays_overlap("detections.class_id", known_classes)).select("image_path")
+    return items.unionByName(without_food, allowMissingColumns=True)
 
 
 def export_overlays(overlays: DataFrame, photo_root: str) -> int:

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealspark.distributed.python_tasks import join_photos, map_records
+from mealspark.constants import FRAME_SCALE
+from mealspark.distributed.python_tasks import join_photos
 from mealspark.distributed.workspace import collect_small, materialize
 from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
 from mealspark.sources import folders
 from mealspark.sources.tables import save_table
 from mealspark.vision.masks import fill_outline, picture_outline
-from mealspark.vision.pictures import try_decode
+from mealspark.vision.pictures import map_pictures
 from mealspark.vision.segmenters import MAX_CLASSES
 
 _CHANNELS = ("red", "green", "blue")
@@ -32,20 +33,20 @@ def _exposure(pixels: np.ndarray) -> float:
     return _PLATE_BRIGHTNESS / plate if _DIM_PLATE[0] < plate < _DIM_PLATE[1] else 1.0
 
 
-def region_colours(hand_labels: DataFrame, photos: DataFrame) -> DataFrame:
+def region_colours(hand_labels: DataFrame, photos: DataFrame, frame_scale: float = FRAME_SCALE) -> DataFrame:
     """The median colour inside each region of each readable photo; null if the region covers no pixel."""
 
     def measure(rows: Iterator[dict]) -> Iterator[dict]:
         for photo in rows:
-            if (pixels := try_decode(photo.pop("content"))) is None:
+            if (pixels := photo.pop("pixels")) is None:
                 continue
             exposure = _exposure(pixels)
             for region_idx, region in enumerate(photo.pop("regions")):
-                inside = pixels[fill_outline(picture_outline(region["polygon"]), *pixels.shape[:2])]
+                inside = pixels[fill_outline(picture_outline(region["polygon"], frame_scale), *pixels.shape[:2])]
                 colour = dict(zip(_CHANNELS, np.median(inside, axis=0) * exposure)) if inside.size else {}
                 yield {**photo, "region_idx": region_idx, "true_food": region["food_item"], **colour}
 
-    return map_records(join_photos(photos, hand_labels), measure, _REGIONS)
+    return map_pictures(join_photos(photos, hand_labels), measure, _REGIONS)
 
 
 def _model_path(model_folder: str, model_name: str) -> str:
@@ -84,9 +85,11 @@ def classify(regions: DataFrame, model_folder: str, model_name: str) -> DataFram
     return counted.select("image_path", "region_idx", "true_food", "n_train", predicted_food)
 
 
-def train_and_classify(hand_labels: DataFrame, photos: DataFrame, model_folder: str, model_name: str) -> DataFrame:
+def train_and_classify(
+    hand_labels: DataFrame, photos: DataFrame, model_folder: str, model_name: str, frame_scale: float = FRAME_SCALE
+) -> DataFrame:
     """Train on the fold 'train', save the model, and name the regions of the fold 'valid' with the saved copy."""
-    regions = materialize(region_colours(hand_labels, photos), "region-colours")
+    regions = materialize(region_colours(hand_labels, photos, frame_scale), "region-colours")
     train_classifier(regions.where(F.col("fold") == "train"), model_folder, model_name)
     return classify(regions.where(F.col("fold") == "valid"), model_folder, model_name)
 

@@ -16,45 +16,52 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from mealspark.distributed.joins import attach
 from mealspark.distributed.python_tasks import core_count, map_batches
 from mealspark.distributed.workspace import collect_small, materialize
+from mealspark.learning.diet_cells import diet_entries, fit_cells
 from mealspark.operators.history import labelled_rows
 from mealspark.schemas import DOUBLE, INT, STRING, record
 from mealspark.sources.tables import empty_frame
 
+# However many users there are, a cell holds no more than about this many on average.
+USERS_PER_CELL = 4096
 # A block compares at most about this many searching users with this many filed ones.
 BLOCK_USERS = 2048
 _BLOCKS_PER_TASK = 200
-_MIN_CELLS, _MAX_CELLS = 8, 2048
-_SAMPLE_PER_CELL = 32
+_MIN_CELLS = 8
 _MEASURED_USERS = 256
-# Centroids live in a space into which foods are hashed, so they take 4 MB at most, whatever the labels.
-_ROUTING_DIMENSIONS = 509
 _PAIRS = record(user_id=STRING, neighbour_id=STRING, similarity=DOUBLE, cell=INT)
 _NEIGHBOURS = record(user_id=STRING, neighbour_rank=INT, neighbour_id=STRING, similarity=DOUBLE)
 
-Diets = pa.Array | pa.ChunkedArray
 
-
-def similar_users(items: DataFrame, count: int = 5, recall: float = 0.93, block_users: int = BLOCK_USERS) -> DataFrame:
+def similar_users(
+    items: DataFrame,
+    count: int = 5,
+    recall: float = 0.93,
+    block_users: int = BLOCK_USERS,
+    users_per_cell: int = USERS_PER_CELL,
+) -> DataFrame:
     """Up to ``count`` neighbours per user, finding about the share ``recall`` of the true ones."""
     spark = items.sparkSession
     diets = materialize(_diets(items), "diets")
     if not (n_users := diets.count()):
         return empty_frame(spark, _NEIGHBOURS)
-    n_cells = min(max(math.isqrt(n_users) // 2, _MIN_CELLS), _MAX_CELLS)
-    n_sampled = n_cells * _SAMPLE_PER_CELL
-    sample = diets.orderBy(F.xxhash64("user_id")).limit(_MEASURED_USERS + n_sampled).toArrow()
-    centroids = spark.sparkContext.broadcast(_centroids(sample["diet"][-n_sampled:], n_cells))
-    measured = sample.take(np.arange(min(n_users, _MEASURED_USERS)))
-    n_probes = _probes_needed(diets, measured, centroids, count, recall)
+    n_cells = max(_MIN_CELLS, math.isqrt(n_users) // 2, n_users // users_per_cell)
+    cells = spark.sparkContext.broadcast(fit_cells(diets, n_users, n_cells))
+    measured = diets.orderBy(F.xxhash64("user_id")).limit(_MEASURED_USERS).toArrow()
+    n_groups, n_probes = _probes_needed(diets, measured, cells, count, recall)
+
+    @F.arrow_udf(INT)
+    def home_cell(diet: pa.Array) -> pa.Array:
+        return pa.array(cells.value.homes(diet))
 
     @F.arrow_udf(ArrayType(INT))
     def nearest_cells(diet: pa.Array) -> pa.Array:
-        return pa.array(list(_cells_by_distance(diet, centroids.value)[:, :n_probes]), pa.list_(pa.int32()))
+        return pa.array([own[own >= 0] for own in cells.value.nearest(diet, n_groups, n_probes)], pa.list_(pa.int32()))
 
-    routes = materialize(diets.withColumn("cells", nearest_cells("diet")), "routes")
-    return _top(_search_cells(routes, n_cells, count, block_users), count).select(*_NEIGHBOURS.names)
+    routes = materialize(diets.withColumns({"home": home_cell("diet"), "cells": nearest_cells("diet")}), "routes")
+    return _top(_search_cells(routes, count, block_users), count).select(*_NEIGHBOURS.names)
 
 
 def _diets(items: DataFrame) -> DataFrame:
@@ -69,82 +76,59 @@ def _top(pairs: DataFrame, count: int) -> DataFrame:
     return pairs.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
 
 
-def _probes_needed(diets: DataFrame, sample: pa.Table, centroids: Broadcast, count: int, recall: float) -> int:
-    """In how many cells the sampled users must look to find the share ``recall`` of their true neighbours."""
+def _probes_needed(diets: DataFrame, sample: pa.Table, cells: Broadcast, count: int, recall: float) -> tuple[int, int]:
+    """In how many groups and cells the sampled users must look to find the share ``recall`` of their true neighbours."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            home = _cells_by_distance(batch["diet"], centroids.value)[:, 0]
-            yield from _best_pairs(sample, pa.table(batch).append_column("cell", [home]), count).to_batches()
+            members = pa.table(batch).append_column("cell", [cells.value.homes(batch["diet"])])
+            yield from _best_pairs(sample, members, count).to_batches()
 
     exact = collect_small(_top(map_batches(diets, search, _PAIRS), count), count * len(sample), "true neighbours")
-    probe_order = _cells_by_distance(sample["diet"], centroids.value)
-    probe_no = dict(zip(sample["user_id"].to_pylist(), probe_order.argsort(axis=1) + 1))
-    needed = [probe_no[pair.user_id][pair.cell] for pair in exact]
-    return int(np.quantile(needed or [1], recall, method="higher"))
-
-
-def _search_cells(routes: DataFrame, n_cells: int, count: int, block_users: int) -> DataFrame:
+    if not exact:
+        return 1, 1
+    seekers = pc.index_in([pair.user_id for pair in exact], sample["user_id"]).to_numpy()
+    homes, group_of_cell = np.array([pair.cell for pair in exact]), cells.value.group_of_cell
+    # The choice of groups may use up a quarter of the allowed misses.
+    group_ranks = cells.value.group_ranks(sample["diet"])[seekers, group_of_cell[homes]]
+    n_groups = 1 + int(np.quantile(group_ranks, 1 - (1 - recall) / 4, method="higher"))
+    n_reachable = np.sort(np.bincount(group_of_cell))[-n_groups:].sum()
+    probed = cells.value.nearest(sample["diet"], n_groups, n_reachable)[seekers] == homes[:, None]
+    needed = np.where(probed.any(axis=1), probed.argmax(axis=1) + 1, n_reachable)
+    return n_groups, int(np.quantile(needed, recall, method="higher"))
+
+
+def _search_cells(routes: DataFrame, count: int, block_users: int) -> DataFrame:
     """Each user's best pairs in each of its cells. A full cell is split into blocks on both sides.
 
     Among users with the very same diet, ``count`` + 1 are enough to fill anyone's list, so only those are filed.
     """
     twin_no = F.row_number().over(Window.partitionBy("diet").orderBy("user_id"))
     filed = routes.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1)
-    members = filed.select("user_id", "diet", F.col("cells")[0].alias("cell"))
+    members = filed.select("user_id", "diet", F.col("home").alias("cell"))
     seekers = routes.select("user_id", "diet", F.explode("cells").alias("cell"))
 
-    def parts_per_cell(side: DataFrame) -> list[int]:
-        sizes = dict(collect_small(side.groupBy("cell").count(), n_cells, "cells"))
-        return [math.ceil(sizes.get(cell, 1) / block_users) for cell in range(n_cells)]
+    def part_counts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_users).alias(f"n_{name}s"))
 
-    parts = {"seeker_part": parts_per_cell(seekers), "member_part": parts_per_cell(members)}
-    n_parts = {name: F.lit(per_cell)[F.col("cell")] for name, per_cell in parts.items()}
-    n_tasks = max(core_count(routes), int(np.dot(*parts.values())) // _BLOCKS_PER_TASK)
+    parts = materialize(part_counts(seekers, "seeker_part").join(part_counts(members, "member_part"), "cell"), "parts")
+    n_blocks = parts.agg(F.sum(F.col("n_seeker_parts") * F.col("n_member_parts"))).first()[0] or 0
+    n_tasks, block = max(core_count(routes), n_blocks // _BLOCKS_PER_TASK), ("cell", "seeker_part", "member_part")
 
     def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
         """A user lies in one part of its own side, and meets every part of the other."""
-        side = side.withColumn(own, F.pmod(F.hash("user_id"), n_parts[own]))
-        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), n_parts[other] - 1)))
+        side = attach(side, parts, ["cell"], "inner").withColumn(own, F.pmod(F.hash("user_id"), F.col(f"n_{own}s")))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
         # Both sides come from one table. Without fresh columns, Spark prunes one side's as duplicates of the other's.
-        return side.toDF(*side.columns).repartition(n_tasks, "cell", *parts).groupBy("cell", *parts)
+        return side.toDF(*side.columns).repartition(n_tasks, *block).groupBy(*block)
 
     paired = blocks(seekers, "seeker_part", "member_part").cogroup(blocks(members, "member_part", "seeker_part"))
     return paired.applyInArrow(lambda searching, searched: _best_pairs(searching, searched, count), _PAIRS)
 
 
-def _entries(diets: Diets) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The user, food and weight of each entry, with each user's weights scaled to length 1."""
-    diets = pa.chunked_array([diets]).combine_chunks()
-    user = np.repeat(np.arange(len(diets)), diets.value_lengths().to_numpy())
-    food, counts = diets.flatten().flatten()
-    weight = counts.to_numpy().astype(float)
-    return user, food, weight / np.sqrt(np.bincount(user, weight**2))[user]
-
-
-def _routing_vectors(diets: Diets) -> np.ndarray:
-    user, food, weight = _entries(diets)
-    place = user * _ROUTING_DIMENSIONS + food.to_numpy() % _ROUTING_DIMENSIONS
-    return np.bincount(place, weight, len(diets) * _ROUTING_DIMENSIONS).reshape(len(diets), -1).astype(np.float32)
-
-
-def _centroids(sample: Diets, n_cells: int, iterations: int = 6) -> np.ndarray:
-    """Spherical k-means."""
-    vectors = _routing_vectors(sample)
-    centroids = vectors[:n_cells].copy()
-    for _ in range(iterations):
-        np.add.at(centroids, (vectors @ centroids.T).argmax(axis=1), vectors)
-        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    return centroids
-
-
-def _cells_by_distance(diets: Diets, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(_routing_vectors(diets) @ -centroids.T, axis=1, kind="stable").astype(np.int32)
-
-
 def _best_pairs(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Each seeker with its ``count`` most similar other members, as far as they share any food."""
-    user, food, weight = _entries(pa.chunked_array([*seekers["diet"].chunks, *members["diet"].chunks]))
+    user, food, weight = diet_entries(pa.chunked_array([*seekers["diet"].chunks, *members["diet"].chunks]))
     food = food.dictionary_encode()
     vectors = np.zeros((len(seekers) + len(members), len(food.dictionary)))
     vectors[user, food.indices.to_numpy()] = weight

@@ -1,13 +1,16 @@
 """Foods that a user has not logged yet, from what users with the same foods eat.
 
-The model is the linear item-to-item autoencoder of Steck, "Embarrassingly Shallow Autoencoders for Sparse
-Data" (2019). It needs one pass over the users to count foods in common and one more to score them.
+The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008), fitted to all users and
+all foods by MLlib's alternating least squares.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +20,20 @@ from mealspark.distributed.workspace import materialize
 from mealspark.learning.holdout import HELD_OUT_DAYS, last_training_day
 from mealspark.operators.history import diary_rows, labelled_rows
 from mealspark.schemas import DOUBLE, LONG, STRING, record
+from mealspark.sources.tables import empty_frame
 
-# The weights are a square matrix over the most logged foods, 32 MB at most. Rarer foods rank below them.
-MODELLED_FOODS = 2048
-# The ridge penalty, per user.
-_PENALTY = 0.5
+# Users are scored against this many foods in one pass, whose factors are broadcast. More foods take more passes.
+FOODS_PER_PASS = 2**16
+_USERS_AT_ONCE = 128
+_USERS_PER_BLOCK = 200_000
+_FACTORISATION = {"rank": 8, "regParam": 0.1, "alpha": 1.0, "maxIter": 8}
 _SCORES = record(user_id=STRING, food_no=LONG, score=DOUBLE)
 
 
 class Recommender:
     """Learns from all but the last ``held_out_days`` of a table of items."""
 
-    def __init__(
-        self, items: DataFrame, held_out_days: int = HELD_OUT_DAYS, modelled_foods: int = MODELLED_FOODS
-    ) -> None:
+    def __init__(self, items: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> None:
         rows = labelled_rows(diary_rows(items))
         rows = rows.withColumn("earlier", F.col("meal_date") <= last_training_day(rows, "meal_date", held_out_days))
         eaten = rows.groupBy("user_id", "food_key").agg(F.count_if("earlier").alias("n_earlier"))
@@ -40,27 +43,17 @@ class Recommender:
         foods = number_rows(popularity, [F.desc("n_rows"), "food_key"], "food_no").drop("n_rows")
         self._foods = materialize(foods, "foods-by-popularity")
         users = logged.join(self._foods, "food_key").groupBy("user_id").agg(F.collect_list("food_no").alias("logged"))
-        self._users = materialize(users, "logged-foods")
+        self._users = materialize(number_rows(users, ["user_id"], "id"), "logged-foods")
         self._n_foods = self._foods.count()
-        self._n_modelled = min(self._n_foods, modelled_foods)
 
-    def suggestions(self, count: int = 5) -> DataFrame:
+    def suggestions(self, count: int = 5, foods_per_pass: int = FOODS_PER_PASS) -> DataFrame:
         """Each user's ``count`` best unlogged foods, or all if there are fewer."""
-        weights = self._users.sparkSession.sparkContext.broadcast(self._fit())
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                logged = _indicators(batch["logged"], len(weights.value))
-                scores = np.where(logged > 0, -np.inf, np.tanh(logged @ weights.value))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-                food = best[user, place]
-                yield pa.record_batch([batch["user_id"].take(user), food + 1, scores[user, food]], _SCORES.names)
-
-        scored = map_batches(self._users, score, _SCORES)
-        if self._n_foods > self._n_modelled:
-            scored = scored.union(self._most_logged(count).where(F.col("food_no") > self._n_modelled))
-        return self._ranked(scored, count)
+        passes = [empty_frame(self._users.sparkSession, _SCORES)]
+        if self._n_foods:
+            users, foods = self._fit()
+            for first in range(1, self._n_foods + 1, foods_per_pass):
+                passes.append(_best_of(users, foods.where(F.col("id").between(first, first + foods_per_pass - 1)), count))
+        return self._ranked(reduce(DataFrame.union, passes), count)
 
     def hits(self, suggestions: DataFrame, count: int = 5) -> DataFrame:
         """One row: how many suggestions were eaten in the held-out days, and how many most-logged foods were."""
@@ -70,29 +63,18 @@ class Recommender:
         learned = F.col("learned")
         return eaten.agg(F.count_if(learned).alias("model_hits"), F.count_if(~learned).alias("baseline_hits"))
 
-    def _fit(self) -> np.ndarray:
-        size = self._n_modelled
-
-        def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shared = np.zeros((size, size))
-            for batch in batches:
-                logged = _indicators(batch["logged"], size)
-                shared += logged.T @ logged + _PENALTY * len(logged) * np.eye(size)
-            cells = np.flatnonzero(shared)
-            yield pa.record_batch({"cell": cells, "users": shared.ravel()[cells]})
-
-        partial_counts = map_batches(self._users.select("logged"), count_shared, record(cell=LONG, users=DOUBLE))
-        counts = partial_counts.groupBy("cell").agg(F.sum("users").alias("users")).toArrow()
-        gram = np.zeros((size, size))
-        gram.ravel()[counts["cell"].to_numpy()] = counts["users"].to_numpy()
-        precision = np.linalg.inv(gram)
-        return np.eye(size) - precision / precision.diagonal()
+    def _fit(self) -> tuple[DataFrame, DataFrame]:
+        """The users and the foods, each with its factors as ``features``."""
+        n_blocks = 1 + self._users.count() // _USERS_PER_BLOCK
+        logged = self._users.select(F.col("id").alias("user"), F.explode("logged").alias("item"), F.lit(1).alias("rating"))
+        learner = ALS(implicitPrefs=True, numUserBlocks=n_blocks, numItemBlocks=n_blocks, seed=0, **_FACTORISATION)
+        model = learner.fit(logged)
+        return self._users.join(model.userFactors, "id"), model.itemFactors
 
     def _most_logged(self, count: int) -> DataFrame:
-        """Each user's most popular unlogged foods. Their scores are at most -1, below any of the model's."""
+        """Each user's most popular unlogged foods."""
         enough = F.sequence(F.lit(1).cast("long"), F.least(F.size("logged") + count, F.lit(self._n_foods)))
-        food_no = F.explode(F.slice(F.array_except(enough, "logged"), 1, count)).alias("food_no")
-        return self._users.select("user_id", food_no).withColumn("score", -F.col("food_no").cast("double"))
+        return self._users.select("user_id", F.explode(F.slice(F.array_except(enough, "logged"), 1, count)).alias("food_no"))
 
     def _ranked(self, scored: DataFrame, count: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "food_no"))
@@ -100,10 +82,24 @@ class Recommender:
         return best.join(self._foods, "food_no").select("user_id", "food_rank", "food_key", "score")
 
 
-def _indicators(food_nos: pa.ListArray, size: int) -> np.ndarray:
-    """A row per user with a 1 for each of the first ``size`` foods that the user has logged."""
-    user = np.repeat(np.arange(len(food_nos)), food_nos.value_lengths().to_numpy())
-    food = food_nos.flatten().to_numpy() - 1
-    matrix = np.zeros((len(food_nos), size))
-    matrix[user[food < size], food[food < size]] = 1
-    return matrix
+def _factors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["features"]).to_numpy().astype(float).reshape(len(rows), -1)
+
+
+def _best_of(users: DataFrame, foods: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` best unlogged foods among a run of consecutively numbered ones."""
+    in_order = foods.toArrow().sort_by("id")
+    first, factors = in_order["id"][0].as_py(), users.sparkSession.sparkContext.broadcast(_factors(in_order))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[i : i + _USERS_AT_ONCE] for batch in batches for i in range(0, len(batch), _USERS_AT_ONCE)):
+            scores = _factors(rows) @ factors.value.T
+            user, food = pc.list_parent_indices(rows["logged"]).to_numpy(), rows["logged"].flatten().to_numpy() - first
+            in_run = (food >= 0) & (food < scores.shape[1])
+            scores[user[in_run], food[in_run]] = -np.inf
+            best = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
+            user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+            food = best[user, place]
+            yield pa.record_batch([rows["user_id"].take(user), food + first, scores[user, food]], _SCORES.names)
+
+    return map_batches(users, score, _SCORES)

@@ -19,14 +19,14 @@ def of_model(rows: DataFrame, model_name: str) -> DataFrame:
     return rows.where(F.col("model_name") == model_name)
 
 
-def narrowed_to(detections: DataFrame, meals: DataFrame) -> DataFrame:
-    """Drop the detections that a small batch of ``meals`` cannot use, so that their outlines are not measured.
+def narrowed_to(rows: DataFrame, meals: DataFrame) -> DataFrame:
+    """Drop the detections or photos that a small batch of ``meals`` cannot use, to spare the work on them.
 
-    The batch's paths are broadcast. For a larger batch this would take a shuffle of outlines, so all stay.
+    The batch's paths are broadcast. For a larger batch this would take a shuffle of bulky rows, so all stay.
     """
     if meals.count() > _MAX_BROADCAST_PATHS:
-        return detections
-    return detections.join(F.broadcast(meals.select("image_path")), "image_path", "left_semi")
+        return rows
+    return rows.join(F.broadcast(meals.select("image_path")), "image_path", "left_semi")
 
 
 def require_model(class_names: DataFrame, model_name: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealspark.constants import PAGE_SIZE
-from mealspark.distributed.joins import attach
+from mealspark.distributed.joins import attach, rows_with_keys
 from mealspark.distributed.ordering import number_rows
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import original_path
@@ -49,11 +49,13 @@ def gallery_page(items: DataFrame, shown: int = 0, page_size: int = PAGE_SIZE) -
         raise ValueError("The number shown cannot be negative and a page needs at least one entry")
     entries = gallery_entries(items)
     page = entries.orderBy("first_row_id").offset(shown).limit(page_size)
+    # Counting by the first row ids makes both uses of the entries alike, so they share one scan and one shuffle.
+    total = entries.agg(F.count("first_row_id") + F.count_if(F.col("first_row_id").isNull()))
     in_order = F.sort_array(F.collect_list(F.struct("first_row_id", *STORED_MEAL)))
     return (
         page.agg(in_order.alias("entries"))
         .select(F.posexplode("entries").alias("position", "entry"))
-        .withColumn("total", entries.agg(F.count("*")).scalar())
+        .withColumn("total", total.scalar())
         .select(
             (F.col("position").cast("long") + shown + 1).alias("entry_no"),
             *(f"entry.{name}" for name in STORED_MEAL),
@@ -76,7 +78,7 @@ def _with_item_rows(entries: DataFrame, items: DataFrame) -> DataFrame:
 def gallery_items(page: DataFrame, items: DataFrame) -> DataFrame:
     """The entries of one page, each with its meal's totals and one row per item."""
     page = materialize(page, "gallery-page")
-    on_page = items.join(page, "image_id", "left_semi")
+    on_page = materialize(rows_with_keys(items, page, "image_id"), "gallery-items")
     return _with_item_rows(_with_totals(page, on_page), on_page)
 
 

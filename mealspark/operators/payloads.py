@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealspark.distributed.ordering import running_totals
 from mealspark.functions.item_json import named_fields, parse_items, render_item
 from mealspark.functions.numbers import round_tenth
 from mealspark.schemas import DISPLAY_COLUMNS, MEASURES
 
+ITEMS_PER_PART = 1000
+
 
 def explode_items(payloads: DataFrame) -> DataFrame:
     """Replace ``ml_json`` by one row per object: its position ``item_idx`` and the struct ``item``.
@@ -44,21 +47,30 @@ def conform_payloads(payloads: DataFrame) -> DataFrame:
     return explode_items(answers).select("payload_id", "item_idx", *columns)
 
 
+def _rendered_items(history: DataFrame) -> DataFrame:
+    """Each row of a meal as ``json``, null without a label. Objects are rendered where the rows are read."""
+    fields = {name: round_tenth(name) if name in MEASURES else F.col(name) for name in DISPLAY_COLUMNS}
+    rendered = F.when(F.col("food_item").isNotNull(), render_item({**fields, "annotated_path": F.col("image_path")}))
+    return history.where(F.col("image_id").isNotNull()).select("image_id", "row_id", rendered.alias("json"))
+
+
+def _as_arrays(rendered: DataFrame, *key: str) -> DataFrame:
+    objects = F.sort_array(F.collect_list(F.when(F.col("json").isNotNull(), F.struct("row_id", "json"))))["json"]
+    array = F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
+    return rendered.groupBy(*key).agg(F.count("json").alias("n_items"), array.alias("ml_json"))
+
+
 def items_to_payloads(history: DataFrame) -> DataFrame:
     """Each meal's labelled items as one JSON array in stored order, ``[]`` if it has none.
 
-    Objects are rendered where the rows are read, so all that a large meal's task does is put them in order.
+    One task builds each array. If a single id can hold more rows than that bears, use :func:`items_to_parts`.
     """
-    fields = {name: round_tenth(name) if name in MEASURES else F.col(name) for name in DISPLAY_COLUMNS}
-    rendered = render_item({**fields, "annotated_path": F.col("image_path")})
-    item = F.when(F.col("food_item").isNotNull(), F.struct("row_id", rendered.alias("json")))
-    objects = F.sort_array(F.collect_list("item"))["json"]
-    return (
-        history.where(F.col("image_id").isNotNull())
-        .select("image_id", "food_item", item.alias("item"))
-        .groupBy("image_id")
-        .agg(
-            F.count("food_item").alias("n_items"),
-            F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")).alias("ml_json"),
-        )
-    )
+    return _as_arrays(_rendered_items(history), "image_id")
+
+
+def items_to_parts(history: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataFrame:
+    """Like :func:`items_to_payloads`, but a meal takes as many arrays, numbered by ``part_no`` from 0, as it needs."""
+    is_item = F.col("json").isNotNull().cast("long")
+    numbered = running_totals(_rendered_items(history), ["image_id"], ["row_id"], {"item_no": is_item})
+    part_no = F.floor(F.greatest(F.col("item_no") - 1, F.lit(0)) / items_per_part)
+    return _as_arrays(numbered.withColumn("part_no", part_no), "image_id", "part_no")

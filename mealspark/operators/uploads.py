@@ -1,4 +1,4 @@
-"""Checking and identifying the upload form's submissions."""
+"""Checking and identifying the upload form's submissions, and giving logged meals other photos."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from mealspark.constants import DEFAULT_PLATE_CM, DEFAULT_USER, MAX_PLATE_CM, MI
 from mealspark.distributed.ordering import number_rows
 from mealspark.functions.paths import has_photo_ending, stored_photo_path, upload_stem
 from mealspark.functions.times import seconds_between
+from mealspark.schemas import MEAL_LOG
 
 
 def screen_uploads(uploads: DataFrame) -> DataFrame:
@@ -63,3 +64,15 @@ def resubmissions(uploads: DataFrame, within_seconds: int = 600) -> DataFrame:
         .select("upload_id", "user_id", "previous_upload_id", gap.alias("gap_seconds"))
         .where(F.col("gap_seconds") <= within_seconds)
     )
+
+
+def assign_photos(meals: DataFrame, files: DataFrame) -> DataFrame:
+    """The log with other photos: its rows, by time, take the files in turn, by name. Without files, paths are null.
+
+    This replays a real log's users, times and plates against a small set of photos, to try a model or a cluster
+    without copying the users' own photos.
+    """
+    photos = number_rows(files.select("image_path"), ["image_path"], "photo_no")
+    numbered = number_rows(meals.drop("image_path"), ["meal_time", "image_id", "user_id", "plate_diameter_cm"], "turn")
+    in_turn = numbered.withColumn("photo_no", (F.col("turn") - 1) % max(photos.count(), 1) + 1)
+    return in_turn.join(photos, "photo_no", "left").select(*MEAL_LOG.names)

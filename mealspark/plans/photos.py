@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealspark.constants import DEFAULT_MODEL, IMAGE_FOLDER
+from mealspark.constants import DEFAULT_MODEL, DEFAULT_NETWORK, IMAGE_FOLDER
 from mealspark.distributed.workspace import new_folder
 from mealspark.functions.geometry import bounding_box
 from mealspark.jobs.photos import store_detections
-from mealspark.operators.detections import of_model
+from mealspark.operators.detections import label_detections, of_model
 from mealspark.sources.inputs import read_input, read_inputs
 from mealspark.sources.tables import save_table
 from mealspark.vision.decoding import compare_plate_scales, decode_photos
+from mealspark.vision.networks import PublishedNetwork
 from mealspark.vision.overlays import annotate_photos
 from mealspark.vision.segmentation import photo_statuses
 from mealspark.vision.segmenters import Model, resolve_model
@@ -30,6 +31,22 @@ def segment_images(spark: SparkSession, data_dir: str, model: Model | str = DEFA
     return stored.withColumns(sides).drop("polygon")
 
 
+def segment_with_trained_network(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, model_name: str = DEFAULT_NETWORK
+) -> DataFrame:
+    """Store a network's classes, confidences and traced outlines on all photos, and list them with their labels.
+
+    The network is the one published under its name in ``model_folder``, or else the one in the networks table.
+    """
+    network = PublishedNetwork(spark, model_folder or new_folder(spark, "models"), model_name)
+    if not model_folder:
+        network.publish_from(read_input(spark, data_dir, "networks"))
+    photos, class_names = read_input(spark, data_dir, "photos"), network.class_names()
+    stored = store_detections(photos, class_names, new_folder(spark, "detections"), network.model())
+    labelled = label_detections(stored, class_names)
+    return labelled.select("model_name", "image_path", "det_idx", "class_id", "food_item", "confidence", "polygon")
+
+
 def isolate_failures(spark: SparkSession, data_dir: str, model: Model | str = DEFAULT_MODEL) -> DataFrame:
     """A status for every logged photo, which tells missing and broken files from empty plates."""
     meals, photos, class_names = read_inputs(spark, data_dir, "meal_log", "photos", "class_names")

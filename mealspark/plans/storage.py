@@ -11,8 +11,9 @@ from mealspark.plans import sql_parts as sql
 from mealspark.schemas import BOOLEAN, DOUBLE, HISTORY, INT, LONG, MEASURES, NUTRIENTS, STRING, record
 from mealspark.sources import meal_log
 from mealspark.sources.inputs import input_path, read_input, read_inputs
+from mealspark.sources.loads import LoadTable
 from mealspark.sources.results import read_results
-from mealspark.sources.tables import LoadTable, small_frame
+from mealspark.sources.tables import small_frame
 
 
 def scan_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from mealspark.streaming.totals import follow_food_totals, follow_hourly_logging
 def stream_upload_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """From upload to calories in one job: what became of each upload."""
     class_names, catalogue = read_inputs(spark, data_dir, "class_names", "food_catalogue")
-    results, outcomes, state = (new_folder(spark, purpose) for purpose in ("results", "outcomes", "state"))
+    results, outcomes, state, root = (new_folder(spark, name) for name in ("results", "outcomes", "state", "photos"))
     uploads = stream_input(spark, data_dir, "uploads")
-    follow_uploads(uploads, class_names, catalogue, results, outcomes, state).awaitTermination()
+    follow_uploads(uploads, class_names, catalogue, results, outcomes, state, photo_root=root).awaitTermination()
     return outcome_table(spark, outcomes).read()
 
 

@@ -1,19 +1,17 @@
-"""Getting meals into the log: from the upload form, or made up for a trial run."""
+"""Getting meals into the log: from the upload form, or with other photos for a trial run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealspark.distributed.workspace import new_folder
 from mealspark.functions.paths import is_listed_photo, temp_photo_path
-from mealspark.functions.times import timestamp_text
 from mealspark.jobs.ingest import take_in_uploads
 from mealspark.operators.audits import file_checksums
-from mealspark.operators.uploads import identify_uploads, resubmissions, screen_uploads
+from mealspark.operators.uploads import assign_photos, identify_uploads, resubmissions, screen_uploads
 from mealspark.schemas import MEAL_LOG
 from mealspark.sources.inputs import read_input
 from mealspark.sources.meal_log import read_meal_log
 from mealspark.sources.photo_files import read_files
-from mealspark.sources.sample_log import assign_photos, generate_meals
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,29 +80,20 @@ RESUBMISSIONS_SQL = """
     QUALIFY gap_seconds <= 600"""
 
 
-def generate_meal_log(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """As many made-up meals as the real log has rows, in the thirty days up to its last meal."""
-    extent = F.count("*"), timestamp_text(F.max("meal_time"))
-    count, end_time = read_input(spark, data_dir, "meal_log").agg(*extent).first()
-    return generate_meals(spark, count, end_time, seed)
-
-
-GENERATED_MEALS_SQL = """
-    SELECT i AS meal_no, printf('IMG_%05d', i) AS image_id, 'USER_' || (100 + i % 50) AS user_id,
-           latest - to_minutes(('0x' || md5('0:time:' || i)[:8])::BIGINT % 43201) AS meal_time,
-           (240 + ('0x' || md5('0:plate:' || i)[:8])::BIGINT % 41) / 10 AS plate_diameter_cm
-    FROM (SELECT row_number() OVER () AS i, max(meal_time) OVER () AS latest FROM meal_log)"""
-
-
 def assign_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial log in which the made-up meals take the image folder's photos in turn."""
+    """A trial log in which the logged meals take the image folder's photos in turn."""
     files = read_input(spark, data_dir, "photos").where(is_listed_photo(F.col("image_path")))
-    return assign_photos(generate_meal_log(spark, data_dir), files)
+    return assign_photos(read_input(spark, data_dir, "meal_log"), files)
 
 
-TRIAL_LOG_SQL = rf"""
+TRIAL_LOG_SQL = r"""
     WITH files AS (
         SELECT image_path, row_number() OVER (ORDER BY image_path) - 1 AS turn FROM photos
-        WHERE regexp_matches(image_path, '^data/images/[^/]*\.(?i:png|jpg|jpeg)$'))
+        WHERE regexp_matches(image_path, '^data/images/[^/]*\.(?i:png|jpg|jpeg)$')),
+    meals AS (
+        SELECT * EXCLUDE (image_path), row_number() OVER (
+            ORDER BY meal_time NULLS FIRST, image_id NULLS FIRST, user_id NULLS FIRST, plate_diameter_cm NULLS FIRST
+        ) - 1 AS meal_no
+        FROM meal_log)
     SELECT image_id, user_id, meal_time, image_path, plate_diameter_cm
-    FROM ({GENERATED_MEALS_SQL}) JOIN files ON turn = (meal_no - 1) % (SELECT count(*) FROM files)"""
+    FROM meals LEFT JOIN files ON turn = meal_no % (SELECT greatest(count(*), 1) FROM files)"""

@@ -67,6 +67,9 @@ UPLOADS = record(
     plate_diameter_cm=DOUBLE,
 )
 PHOTOS = record(image_path=STRING, modified_at=TIME, content=BINARY)
+CAMERA_PHOTOS = record(
+    image_path=STRING, content=BINARY, image_id=STRING, user_id=STRING, meal_time=TIME, plate_diameter_cm=DOUBLE
+)
 OVERLAYS = record(
     model_name=STRING,
     image_path=STRING,
@@ -81,6 +84,7 @@ OVERLAYS = record(
 CLASS_NAMES = record(
     model_name=STRING, class_id=LONG, food_item=STRING, key_red=INT, key_green=INT, key_blue=INT
 )
+NETWORKS = record(model_name=STRING, labels=ArrayType(STRING), reach=INT, content=BINARY)
 DETECTIONS = record(
     model_name=STRING, image_path=STRING, det_idx=INT, class_id=LONG, confidence=DOUBLE, polygon=POLYGON
 )

@@ -8,12 +8,13 @@ import string
 from collections.abc import Iterator
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 def plain_name(name: str) -> str:
     """Check that a model or load name is safe to use as the name of a folder."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
         raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '_', '.' and '-'")
     return name
 
@@ -29,6 +30,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return quote(file_system.makeQualified(location).toUri().toString(), safe=string.punctuation)
 
 
+def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path behind a full URI, for a Python task that reads or writes files itself."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -41,18 +47,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, none if it is missing. Each is fetched from the JVM only when it is asked for."""
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
+    """The names in a folder that start with ``prefix``, none if it is missing. They leave the JVM one by one."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
-        for status in file_system.listStatus(location):
+        for status in file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")):
             yield status.getPath().getName()
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     """The values for which ``folder`` has a ``column=value`` subfolder."""
     prefix = f"{column}="
-    return {name.removeprefix(prefix) for name in child_names(spark, folder) if name.startswith(prefix)}
+    return {name.removeprefix(prefix) for name in child_names(spark, folder, prefix)}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free, creating the folders above it."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

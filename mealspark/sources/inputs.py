@@ -1,16 +1,23 @@
 """The input tables: a folder that holds ``<name>.parquet``, a file or a folder of files, for each."""
 
+import json
 import re
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mealspark import schemas
 from mealspark.sources import folders
+from mealspark.sources.tables import ready_to_overwrite
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+_BUCKETS_NOTE = "_buckets.json"
 
 INPUT_SCHEMAS = {
+    "camera_photos": schemas.CAMERA_PHOTOS,
     "catalogue_changes": schemas.CATALOGUE_CHANGES,
     "class_names": schemas.CLASS_NAMES,
     "detections": schemas.DETECTIONS,
@@ -20,6 +27,7 @@ INPUT_SCHEMAS = {
     "meal_log": schemas.MEAL_LOG,
     "meal_log_lines": schemas.MEAL_LOG_LINES,
     "model_outputs": schemas.MODEL_OUTPUTS,
+    "networks": schemas.NETWORKS,
     "nutrition_history": schemas.HISTORY,
     "photos": schemas.PHOTOS,
     "uploads": schemas.UPLOADS,
@@ -31,9 +39,34 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def save_bucketed(rows: DataFrame, path: str, column: str, n_buckets: int) -> None:
+    """Store an input table, in place of an earlier one, so that joins on ``column`` leave its rows where they lie.
+
+    Each task writes a file for each bucket that it holds, so the rows should be partitioned by that column already.
+    """
+    writer = ready_to_overwrite(rows, path, lambda name: name.startswith("part-")).write.mode("overwrite")
+    location = folders.qualify(rows.sparkSession, path)
+    writer.bucketBy(n_buckets, column).option("path", unquote(location)).saveAsTable(_table_name(location, n_buckets))
+    folders.write_bytes(rows.sparkSession, f"{path}/{_BUCKETS_NOTE}", json.dumps([column, n_buckets]).encode())
+
+
+def _table_name(location: str, n_buckets: int) -> str:
+    """Spark knows of buckets only through its catalog, where such a folder is an external table of this name."""
+    return f"bucketed_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}_{n_buckets}"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """One input table, read with its declared schema, and with its buckets if :func:`save_bucketed` wrote it."""
+    path, schema = input_path(data_dir, name), INPUT_SCHEMAS[name]
+    note = None if folders.is_file(spark, path) else folders.read_bytes(spark, f"{path}/{_BUCKETS_NOTE}")
+    if note is None:
+        return spark.read.schema(schema).parquet(path)
+    (column, n_buckets), location = json.loads(note), folders.qualify(spark, path)
+    table = _table_name(location, int(n_buckets))
+    layout = f"({schema.toDDL()}) USING parquet CLUSTERED BY ({schema[column].name}) INTO {int(n_buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} LOCATION {{location}}", location=unquote(location))
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,11 +74,14 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream that delivers each of its files once."""
-    path = input_path(data_dir, name)
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table as a stream that delivers each of its files once."""
     if folders.is_file(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as such a stream."""
+    return stream_table(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])

@@ -3,52 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.times import TIME_FORMAT, parse_time
-from mealspark.schemas import MEAL_LOG, TIME, record
+from mealspark.schemas import MEAL_LOG, STRING, record
 from mealspark.sources.inputs import MAX_BYTES_PER_BATCH
+from mealspark.sources.loads import LoadTable
+from mealspark.sources.log_records import FIELD, HEADER, read_records
 from mealspark.sources.tables import ready_to_overwrite
 
-HEADER = ("image_id", "user_id", "timestamp", "image_path", "plate_diameter_cm")
-_FILE_SCHEMA = record(**{name: field.dataType for name, field in zip(HEADER, MEAL_LOG)})
+REJECTED_RECORDS = record(file_name=STRING, reject_reason=STRING, raw_line=STRING)
 
 # RFC 4180 quoting, with text kept exactly as it is. User ids are free text and may hold line breaks.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
 }
-# An empty field is null and a quoted one is empty text. Spark only tells them apart if null has another spelling.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
 # A file whose records may span lines is read by one task, so files are kept to about 100 MB.
 _ROWS_PER_FILE = 1_000_000
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_FIVE_FIELDS = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{4}}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-
-
-def read_meal_log(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
-    """The log's rows, with null for a value that does not fit its type.
-
-    ``infer_types`` takes the column types from the data, at the price of a second pass. For files of
-    doubtful origin use :func:`screen_lines`, which says what is wrong with a line.
-    """
-    schema = _FILE_SCHEMA
-    if infer_types:
-        inferred = spark.read.options(**_READ_OPTIONS).csv(folder, inferSchema=True).toDF(*HEADER)
-        # Inference would take the wall-clock times for instants in the session's zone.
-        schema = inferred.withColumn("timestamp", F.lit(None).cast(TIME)).schema
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(folder).toDF(*MEAL_LOG.names)
-
-
-def stream_meal_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log as a stream that delivers each file once. New rows must therefore come in new files."""
-    reader = spark.readStream.options(**_READ_OPTIONS).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.schema(_FILE_SCHEMA).csv(folder).toDF(*MEAL_LOG.names)
+_ANY_DOUBLE = r"\A(NaN|-?(Infinity|[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?))\z"
 
 
 def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None:
@@ -60,47 +39,92 @@ def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None
     writer.mode("overwrite" if replace else "append").csv(folder)
 
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in ``folder``, unparsed, as ``file_name`` and ``line_text``."""
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, lineSep="\n")
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+def log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each of the log's files."""
+    return spark.read.format("binaryFile").load(folder).select("path")
 
 
-def _field_value(field: Column) -> Column:
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that delivers the ``path`` of each file in a folder once. New log rows must come in new files."""
+    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return reader.schema(_FILE_LISTING).load(folder).select("path")
 
 
-def screen_lines(lines: DataFrame) -> DataFrame:
-    """Parse raw log lines strictly: typed values for a good line, ``reject_reason`` and ``raw_line`` otherwise.
-
-    Blank lines and headers are skipped wherever they stand. Spark's CSV parser forgives unclosed quotes
-    and cannot say why a line failed, so the fields are matched by pattern.
-    """
-    line = F.col("line")
-    text = {name: F.get("fields", position) for position, name in enumerate(MEAL_LOG.names)}
-    values = {
-        **text,
-        "meal_time": parse_time(text["meal_time"]),
-        "plate_diameter_cm": text["plate_diameter_cm"].try_cast("double"),
-    }
-    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _field_value)
+def _field_value(field: Column) -> Column:
+    """An empty field is null, and a quoted one is its text."""
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def _screen(records: DataFrame, number_pattern: str, keep_empty_text: bool) -> DataFrame:
+    """Spark's CSV parser forgives stray quotes and cannot say why a record failed, so fields are matched by pattern."""
+    text = {name: F.get("fields", F.col(f"{heading}_at")) for name, heading in zip(MEAL_LOG.names, HEADER)}
+    filled = {name: F.nullif(value, F.lit("")) for name, value in text.items()}
+    time, plate = filled["meal_time"], filled["plate_diameter_cm"]
+    typed = {"meal_time": parse_time(time), "plate_diameter_cm": plate.try_cast("double")}
+    values = (text if keep_empty_text else filled) | typed
+    ended = F.concat("line", F.lit(","))
+    fields = F.transform(F.regexp_extract_all(ended, F.lit(f"({FIELD}),")), _field_value)
     reject_reason = (
-        F.when(F.col("fields").isNull(), "bad_fields")
-        .when(text["meal_time"].isNotNull() & values["meal_time"].isNull(), "bad_time")
-        .when(~text["plate_diameter_cm"].rlike(_PLAIN_NUMBER), "bad_plate")
+        F.when(F.col("n_fields").isNull(), "no_header")
+        .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "bad_fields")
+        .when(time.isNotNull() & typed["meal_time"].isNull(), "bad_time")
+        .when(~plate.rlike(number_pattern), "bad_plate")
     )
     accepted = F.col("reject_reason").isNull()
     return (
-        lines.select("file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line"))
-        .where(~line.isin("", ",".join(HEADER)))
-        .withColumn("fields", F.when(line.rlike(_FIVE_FIELDS), fields))
+        records.withColumn("fields", F.when(ended.rlike(rf"\A(?:(?:{FIELD}),)++\z"), fields))
         .withColumn("reject_reason", reject_reason)
         .select(
             "file_name",
             *(F.when(accepted, value).alias(name) for name, value in values.items()),
             "reject_reason",
-            F.when(~accepted, line).alias("raw_line"),
+            F.when(~accepted, F.col("line")).alias("raw_line"),
         )
     )
+
+
+def screen_files(files: DataFrame) -> DataFrame:
+    """Parse the log files at ``path``: typed values for a good record, ``reject_reason`` and ``raw_line`` otherwise.
+
+    Columns are found by their names in each file's header, in any order and among others. Whatever
+    :func:`write_meal_log` writes is read back unchanged.
+    """
+    return _screen(read_records(files), _ANY_DOUBLE, keep_empty_text=True)
+
+
+def set_aside(screened: DataFrame, quarantine: str, load_id: str | None = None) -> DataFrame:
+    """Append the refused records to the table at ``quarantine``, and return the others as log rows."""
+    refused = screened.where(F.col("reject_reason").isNotNull())
+    if not refused.isEmpty():
+        LoadTable(screened.sparkSession, quarantine, REJECTED_RECORDS).append(refused, load_id)
+    return screened.where(F.col("reject_reason").isNull()).select(*MEAL_LOG.names)
+
+
+def read_meal_log(spark: SparkSession, folder: str, quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
+    """The log's rows. Malformed records go to the ``quarantine`` table; without one, they are an error."""
+    screened = materialize(screen_files(log_files(spark, folder)), "meal-log")
+    if quarantine:
+        return set_aside(screened, quarantine, load_id)
+    if refused := screened.where(F.col("reject_reason").isNotNull()).first():
+        raise ValueError(f"{refused.file_name} has a malformed record ({refused.reject_reason}): {refused.raw_line:.200}")
+    return screened.select(*MEAL_LOG.names)
+
+
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files in ``folder``, unparsed, as ``file_name`` and ``line_text``."""
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder, lineSep="\n")
+    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`screen_files` but stricter, and line by line, so that a file of any size is read in parallel.
+
+    Each line is one record with the columns in their usual order and the plate as a plain number. Empty text is
+    null. Blank lines and headers are skipped wherever they stand.
+    """
+    layout = {"n_fields": F.lit(len(HEADER)), **{f"{name}_at": F.lit(place) for place, name in enumerate(HEADER)}}
+    records = lines.select("file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line"))
+    records = records.where(~F.col("line").isin("", ",".join(HEADER))).withColumns(layout)
+    return _screen(records, _PLAIN_NUMBER, keep_empty_text=False)

@@ -5,6 +5,8 @@ which people upload. It also has to list a whole folder, whereas a run needs onl
 """
 
 import errno
+import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 from datetime import UTC
@@ -22,10 +24,14 @@ from mealspark.schemas import BOOLEAN, PHOTOS, STRING, record
 from mealspark.sources import folders
 
 _FILES_PER_TASK = 2000
+# File systems allow names of this many bytes. A longer one is stored as nested folders with the given ending.
+_MAX_NAME_BYTES = 255
+_CONTINUED = ".name-continues"
+_CHARACTERS_PER_PART = (_MAX_NAME_BYTES - len(_CONTINUED)) // 4
 
 
-def _open_root(root_uri: str) -> fs.FileSystem:
-    file_system, base = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+def _open_root(root_uri: str) -> fs.SubTreeFileSystem:
+    file_system, base = folders.open_storage(root_uri)
     return fs.SubTreeFileSystem(base, file_system)
 
 
@@ -34,6 +40,33 @@ def _is_inside_root(path: str | None) -> bool:
     return bool(path) and "\0" not in path and not {"", ".", ".."} & set(path.split("/"))
 
 
+def _stored_path(path: str) -> str:
+    def fitted(name: str) -> str:
+        if len(name.encode()) <= _MAX_NAME_BYTES:
+            return name
+        return f"{name[:_CHARACTERS_PER_PART]}{_CONTINUED}/{fitted(name[_CHARACTERS_PER_PART:])}"
+
+    return "/".join(map(fitted, path.split("/")))
+
+
+def _entries(storage: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The path of each entry of a folder, and whether it is a file. A mounted folder is read page by page."""
+    if not isinstance(storage.base_fs, fs.LocalFileSystem):
+        listing = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.path, entry.is_file) for entry in listing)
+    elif os.path.isdir(local := os.path.join(storage.base_path, folder)):
+        with os.scandir(local) as listing:
+            yield from ((posixpath.join(folder, entry.name), entry.is_file()) for entry in listing)
+
+
+def _children(storage: fs.SubTreeFileSystem, folder: str) -> Iterator[dict]:
+    for path, is_file in _entries(storage, folder):
+        if path.endswith(_CONTINUED) and not is_file:
+            yield from _children(storage, path)
+        else:
+            yield {"image_path": path.replace(f"{_CONTINUED}/", ""), "is_file": is_file}
+
+
 def list_files(spark: SparkSession, root: str, folder: str, recursive: bool = False) -> DataFrame:
     """The ``image_path`` of each file in ``folder``, relative to ``root``. A missing folder has no files.
 
@@ -44,8 +77,7 @@ def list_files(spark: SparkSession, root: str, folder: str, recursive: bool = Fa
     def list_children(parents: Iterator[dict]) -> Iterator[dict]:
         storage = _open_root(root_uri)
         for parent in parents:
-            for child in storage.get_file_info(fs.FileSelector(parent["image_path"], allow_not_found=True)):
-                yield {"image_path": child.path, "is_file": child.is_file}
+            yield from _children(storage, _stored_path(parent["image_path"]))
 
     def children(parents: DataFrame) -> DataFrame:
         return materialize(map_records(parents, list_children, record(image_path=STRING, is_file=BOOLEAN)), "listing")
@@ -57,10 +89,15 @@ def list_files(spark: SparkSession, root: str, folder: str, recursive: bool = Fa
     return found.where("is_file").select("image_path")
 
 
+def tasks_for(paths: DataFrame) -> int:
+    """How many tasks read these files, so that each reads a bounded number of them."""
+    return max(core_count(paths), paths.count() // _FILES_PER_TASK)
+
+
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """Add ``modified_at`` (UTC) and ``content`` to rows with an ``image_path``; both are null without a file.
 
-    The paths are counted and dealt out, so that each task reads a bounded number of files.
+    The paths, which should be distinct, are counted and dealt out by their hash.
     """
     spark = paths.sparkSession
     root_uri = folders.qualify(spark, root)
@@ -69,14 +106,13 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
         storage = _open_root(root_uri)
         for row in rows:
             if (info := _find_file(storage, row["image_path"])) is not None:
-                with storage.open_input_file(row["image_path"]) as file:
+                with storage.open_input_file(info.path) as file:
                     row["content"] = file.read()
                 row["modified_at"] = info.mtime.astimezone(UTC).replace(tzinfo=None, microsecond=0)
             yield row
 
-    tasks = max(core_count(paths), paths.count() // _FILES_PER_TASK)
     schema = StructType([*paths.schema, PHOTOS["modified_at"], PHOTOS["content"]])
-    return map_records(paths.repartition(tasks), read, schema)
+    return map_records(paths.repartition(tasks_for(paths), "image_path"), read, schema)
 
 
 def _find_file(storage: fs.FileSystem, path: str | None) -> fs.FileInfo | None:
@@ -84,7 +120,7 @@ def _find_file(storage: fs.FileSystem, path: str | None) -> fs.FileInfo | None:
     if not _is_inside_root(path):
         return None
     try:
-        info = storage.get_file_info(path)
+        info = storage.get_file_info(_stored_path(path))
     except OSError as error:
         if error.errno == errno.ENAMETOOLONG:
             return None
@@ -101,7 +137,7 @@ def store_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its ``image_path``, and pass the row on, without content, once it is there.
 
     A file appears whole or not at all, so a retried task only writes the same files again. Rows with equal
-    paths must be copies; a task stores and passes on only the first.
+    paths must be copies; a task stores and passes on only the first. A row without content is only passed on.
     """
     root_uri = folders.qualify(rows.sparkSession, root)
 
@@ -113,15 +149,17 @@ def store_files(rows: DataFrame, root: str) -> DataFrame:
             path, content = row["image_path"], row.pop("content")
             if path in stored:
                 continue
-            if not _is_inside_root(path):
-                raise ValueError(f"{path!r} does not lie inside the photo root")
-            for folder in {"_incoming", path.rpartition("/")[0]} - created - {""}:
-                storage.create_dir(folder)
-                created.add(folder)
-            with storage.open_output_stream(unfinished, compression=None) as file:
-                file.write(content)
-            storage.move(unfinished, path)
-            stored.add(path)
+            if content is not None:
+                if not _is_inside_root(path):
+                    raise ValueError(f"{path!r} does not lie inside the photo root")
+                target = _stored_path(path)
+                for folder in {"_incoming", target.rpartition("/")[0]} - created - {""}:
+                    storage.create_dir(folder)
+                    created.add(folder)
+                with storage.open_output_stream(unfinished, compression=None) as file:
+                    file.write(content)
+                storage.move(unfinished, target)
+                stored.add(path)
             yield row
 
     return map_records(rows, store, rows.drop("content").schema)

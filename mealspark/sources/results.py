@@ -4,9 +4,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mealspark.constants import DEFAULT_MODEL
-from mealspark.schemas import ITEMS
+from mealspark.schemas import ITEMS, MEAL_LOG
 from mealspark.sources import folders
-from mealspark.sources.tables import LoadTable, empty_frame
+from mealspark.sources.loads import LoadTable
+from mealspark.sources.tables import empty_frame
 
 
 class ResultTable:
@@ -19,11 +20,21 @@ class ResultTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        # Where the jobs that fill this table put malformed log records, unless they are told otherwise.
+        self.quarantine = f"{self.path}/_quarantine/meal_log"
+
+    def models(self) -> set[str]:
+        """The models that have been written."""
+        return folders.partition_values(self.spark, self.path, "model")
 
     def of_model(self, model_name: str) -> LoadTable:
         """The part of the table that holds one model's items."""
         return LoadTable(self.spark, f"{self.path}/model={folders.plain_name(model_name)}", ITEMS)
 
+    def merged_versions(self, model_name: str) -> LoadTable:
+        """The corrected log rows that have been merged into one model's items."""
+        return LoadTable(self.spark, f"{self.of_model(model_name).path}/_merged/versions", MEAL_LOG)
+
     def active_model(self) -> str | None:
         """The model whose items reports read; None before the first write."""
         note = folders.read_bytes(self.spark, f"{self.path}/_active_model")
@@ -48,13 +59,14 @@ class ResultTable:
         self.activate_if_first(model_name)
 
     def replace(self, items: DataFrame, model_name: str) -> None:
-        """Make ``items`` all that reports read, even if there are none."""
+        """Make ``items`` all that reports read, even if there are none. A failed write changes nothing."""
         self.of_model(model_name).replace(items)
+        self.merged_versions(model_name).clear()
         self.activate(model_name)
 
     def clear(self) -> bool:
         """Delete every model's rows and keep the schema. False if there is no table."""
-        models = folders.partition_values(self.spark, self.path, "model")
+        models = self.models()
         for model_name in models:
             self.of_model(model_name).clear()
         return bool(models)

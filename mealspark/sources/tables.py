@@ -5,7 +5,6 @@ Spark's own save modes. A folder that holds anything other than the table is nev
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
@@ -13,16 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from mealspark.distributed.workspace import collect_small, materialize
-from mealspark.schemas import STRING
 from mealspark.sources import folders
 
-LOAD_COLUMN = "load_id"
 _MAX_PARTITIONS_PER_CHANGE = 1_000_000
-# Some clusters default to version 2, which publishes each task's files even if the job then fails.
-_COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,13 +30,17 @@ def small_frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def ready_to_overwrite(rows: DataFrame, path: str, belongs: Callable[[str], bool]) -> DataFrame:
-    """Check that ``path`` holds only names that belong to the table, and detach ``rows`` from its files."""
-    names = [name for name in folders.child_names(rows.sparkSession, path) if not name.startswith(("_", "."))]
+def _own_names(spark: SparkSession, path: str, belongs: Callable[[str], bool]) -> list[str]:
+    names = [name for name in folders.child_names(spark, path) if not name.startswith(("_", "."))]
     foreign = [name for name in names if not belongs(name)]
     if foreign:
         raise FileExistsError(f"Refusing to replace {path}: {foreign[0]!r} is not part of the table")
-    if names:
+    return names
+
+
+def ready_to_overwrite(rows: DataFrame, path: str, belongs: Callable[[str], bool]) -> DataFrame:
+    """Check that ``path`` holds only names that belong to the table, and detach ``rows`` from its files."""
+    if _own_names(rows.sparkSession, path, belongs):
         inside = unquote(urlsplit(folders.qualify(rows.sparkSession, path)).path) + "/"
         if any(inside in unquote(file) for file in rows.inputFiles()):
             return materialize(rows, "replacement")
@@ -76,7 +75,7 @@ class PartitionedTable:
         """All rows, or those of some partitions, with the partition column. A missing table has no rows."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self._all_rows().select(*self.schema.names)
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
     def read(self) -> DataFrame:
@@ -94,8 +93,11 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        rows = ready_to_overwrite(rows, self.path, lambda name: name.startswith(f"{self.partition_column}="))
-        self._write(rows, "static")
+        self._write(ready_to_overwrite(rows, self.path, self._is_partition), "static")
+
+    def refuse_foreign_files(self) -> None:
+        """Raise an error if the table's folder holds anything but its partitions."""
+        _own_names(self.spark, self.path, self._is_partition)
 
     def begin(self, change_id: str) -> bool:
         """Undo a rewrite that was cut short, and tell whether the change ``change_id`` is still to be made."""
@@ -125,6 +127,12 @@ class PartitionedTable:
             untouched = self.scan(partitions).join(rows, list(key), "left_anti")
             self.rewrite(change_id, partitions, untouched.unionByName(rows))
 
+    def _all_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _is_partition(self, name: str) -> bool:
+        return name.startswith(f"{self.partition_column}=")
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; a partition too large for one task is split."""
         return rows.hint("rebalance", self.partition_column)
@@ -133,9 +141,9 @@ class PartitionedTable:
         writer = self._arrange(rows.to(self.schema)).write.partitionBy(self.partition_column)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
-    def _write_partition(self, rows: DataFrame, value: str) -> None:
+    def _empty_partition(self, value: str) -> None:
         fields = StructType([field for field in self.schema if field.name != self.partition_column])
-        rows.to(fields).write.options(**_COMMIT_AT_JOB_END).mode("overwrite").parquet(self._folder(value))
+        empty_frame(self.spark, fields).write.mode("overwrite").parquet(self._folder(value))
 
     def _overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         old_files = {value: self._any_file(value) for value in partitions}
@@ -143,7 +151,7 @@ class PartitionedTable:
         # A dynamic overwrite leaves a partition alone if no row goes there, so those are emptied one by one.
         for value, old_file in old_files.items():
             if old_file and folders.exists(self.spark, f"{self._folder(value)}/{old_file}"):
-                self._write_partition(empty_frame(self.spark, self.schema), value)
+                self._empty_partition(value)
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_column}={value}"
@@ -159,37 +167,3 @@ class PartitionedTable:
 
     def _write_note(self, name: str, text: str) -> None:
         folders.write_bytes(self.spark, f"{self.path}/_undo/{name}", text.encode())
-
-
-class LoadTable(PartitionedTable):
-    """A table that grows by loads. Each load is one partition, so it appears whole or not at all."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path, StructType([*schema, StructField(LOAD_COLUMN, STRING)]), LOAD_COLUMN)
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add every row, creating the table if needed. Repeating a named load replaces it instead."""
-        self._write_partition(rows, folders.plain_name(load_id or uuid.uuid4().hex))
-
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key the table lacks, so that a rerun adds nothing. Nulls equal each other."""
-        stored = self.read()
-        self.append(rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti"))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only load."""
-        super().replace(rows.withColumn(LOAD_COLUMN, F.lit(uuid.uuid4().hex)))
-        if not self._stored_partitions():
-            # An empty load keeps the columns and types visible to readers that do not declare them.
-            self.append(empty_frame(self.spark, self.schema))
-
-    def clear(self) -> bool:
-        """Delete all rows and keep the schema. False if there is no table, which is then not created."""
-        if not self.exists():
-            return False
-        self.replace(empty_frame(self.spark, self.schema))
-        return True
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows are read and written load by load, so they need no shuffle."""
-        return rows

@@ -10,7 +10,8 @@ from mealspark.functions.numbers import to_tenths
 from mealspark.functions.times import week_start
 from mealspark.operators.history import diary_rows
 from mealspark.schemas import DATE, DOUBLE, LONG, STRING, TIME, record
-from mealspark.sources.tables import LOAD_COLUMN, PartitionedTable
+from mealspark.sources.loads import LOAD_COLUMN
+from mealspark.sources.tables import PartitionedTable
 from mealspark.streaming.runner import start_stream
 
 DAILY_BUDGET = 2000.0
@@ -41,10 +42,10 @@ def _entries(items: DataFrame) -> DataFrame:
     )
 
 
-def _days_at_risk(recorded: DataFrame, load_id: str, budget: float) -> DataFrame:
-    """The user days that a load touches and that hold enough to pass the budget. Only these need sorting."""
-    touched, enough = F.bool_or(F.col(LOAD_COLUMN) == load_id), F.sum(F.abs("tenths")) / 10 > budget
-    return recorded.groupBy(*_USER_DAY).agg((touched & enough).alias("at_risk")).where("at_risk")
+def _at_risk(entries: DataFrame, budget: float) -> DataFrame:
+    """The entries of the user days that hold enough to pass the budget. Only these need sorting."""
+    days = entries.groupBy(*_USER_DAY).agg((F.sum(F.abs("tenths")) / 10 > budget).alias("at_risk")).where("at_risk")
+    return attach(entries, days, _USER_DAY, "left_semi")
 
 
 def _first_past_budget(entries: DataFrame, budget: float) -> DataFrame:
@@ -82,8 +83,9 @@ def follow_calorie_alerts(
 
         reader = spark.read.schema(load.schema).option("basePath", ledger)
         recorded = reader.parquet(*(f"{ledger}/week_start={week}" for week in weeks))
-        at_risk = attach(recorded.drop(LOAD_COLUMN), _days_at_risk(recorded, change_id, budget), _USER_DAY, "left_semi")
-        unaffected = attach(table.scan(weeks), batch.select(*_USER_DAY).distinct(), _USER_DAY, "left_anti")
+        touched = batch.select(*_USER_DAY).distinct()
+        at_risk = _at_risk(attach(recorded.drop(LOAD_COLUMN), touched, _USER_DAY, "left_semi"), budget)
+        unaffected = attach(table.scan(weeks), touched, _USER_DAY, "left_anti")
         table.rewrite(change_id, weeks, unaffected.unionByName(_first_past_budget(at_risk, budget)))
 
     return start_stream(_entries(items), state_folder, store, interval)

@@ -1,16 +1,19 @@
 """Matching log rows with photo files that arrive separately, in either order and however late.
 
 A stream-to-stream outer join needs a time bound, and would keep all meals of a stock photo under one state
-key. Here a matched meal is written once and never read again; only the meals that still wait are carried on.
+key. Here a matched meal is written once and never read again. New meals look up their own paths among the earlier
+photos, and a batch's waiting meals are written again only when a new photo settles one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mealspark.distributed.joins import rows_with_keys
 from mealspark.functions.times import seconds_between
 from mealspark.schemas import LONG, STRING, TIME, record
-from mealspark.sources.tables import LOAD_COLUMN, LoadTable
+from mealspark.sources.loads import LOAD_COLUMN, LoadTable
+from mealspark.streaming.ledger import Ledger
 from mealspark.streaming.runner import start_stream
 
 WAITING = "waiting"
@@ -22,7 +25,7 @@ _MATCHES = record(
 
 
 def match_table(spark: SparkSession, path: str) -> LoadTable:
-    """The table of log rows and their photos: a load for each batch's matches, and one for all that wait."""
+    """The table of log rows and their photos: for each batch, a load of matches and one of meals that wait."""
     return LoadTable(spark, path, _MATCHES)
 
 
@@ -40,16 +43,19 @@ def follow_photo_matches(
 ) -> StreamingQuery:
     """Keep the match table current from a stream of log rows and a stream of photo files."""
     spark = meals.sparkSession
-    table, arrivals = match_table(spark, target), LoadTable(spark, f"{state_folder}/arrivals", _ARRIVALS)
+    table, arrivals = match_table(spark, target), Ledger(spark, f"{state_folder}/arrivals", _ARRIVALS, "image_path")
 
     def store(batch: DataFrame, change_id: str) -> None:
         if not table.begin(change_id):
             return
-        arrivals.append(batch.where("is_photo"), change_id)
-        unsettled = batch.where("NOT is_photo").select(*_MEAL).union(table.scan([WAITING]).select(*_MEAL))
-        load = F.when(F.col("match_status") == WAITING, WAITING).otherwise(change_id)
-        matches = match_photos(unsettled, arrivals.read()).withColumn(LOAD_COLUMN, load)
-        table.rewrite(change_id, [WAITING, change_id], matches)
+        new_meals, new_photos = batch.where("NOT is_photo").select(*_MEAL), batch.where("is_photo").to(_ARRIVALS)
+        arrivals.record(new_photos, change_id)
+        waiting = table.scan().where(F.col(LOAD_COLUMN).startswith(WAITING))
+        woken = table.partitions_of(rows_with_keys(waiting, new_photos, "image_path")) if table.exists() else set()
+        photos_at_hand = new_photos.unionByName(arrivals.earlier(new_meals, change_id))
+        matches = match_photos(new_meals.union(table.scan(woken).select(*_MEAL)), photos_at_hand)
+        load = F.when(F.col("match_status") == WAITING, f"{WAITING}-{change_id}").otherwise(change_id)
+        table.rewrite(change_id, {*woken, f"{WAITING}-{change_id}", change_id}, matches.withColumn(LOAD_COLUMN, load))
 
     logged = meals.select(*_MEAL, F.lit(False).alias("is_photo"))
     arrived = photos.select(*_ARRIVALS.names, F.lit(True).alias("is_photo"))

@@ -1,48 +1,98 @@
 """Streams that add items to the result table. Each micro-batch is one named load, which a replay replaces."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mealspark.constants import DEFAULT_MODEL
+from mealspark.constants import DEFAULT_MODEL, FRAME_SCALE
+from mealspark.distributed.joins import rows_with_keys
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.numbers import exact_total
-from mealspark.jobs.meals import photo_items
+from mealspark.functions.paths import annotated_path
+from mealspark.jobs.photos import export_overlays, overlay_table, segment_and_draw
 from mealspark.operators.catalogue import check_catalogue
-from mealspark.operators.detections import narrowed_to, of_model, require_model
+from mealspark.operators.detections import DETECTION_KEY, confident, of_model, require_model
 from mealspark.operators.items import as_result_rows, estimate_items, measure_outlines, weigh_outlines
 from mealspark.operators.uploads import identify_uploads, screen_uploads
-from mealspark.schemas import DOUBLE, INT, LONG, STRING, record
-from mealspark.sources.meal_log import stream_meal_log
+from mealspark.schemas import DETECTIONS, DOUBLE, INT, LONG, MEAL_LOG, STRING, record
+from mealspark.sources import folders
+from mealspark.sources.inputs import stream_table
+from mealspark.sources.loads import LOAD_COLUMN, LoadTable
+from mealspark.sources.meal_log import screen_files, set_aside, stream_files
+from mealspark.sources.photo_files import read_files
 from mealspark.sources.results import ResultTable
-from mealspark.sources.tables import LoadTable
-from mealspark.streaming.runner import first_arrivals, start_stream
+from mealspark.sources.tables import empty_frame
+from mealspark.streaming.ledger import Ledger
+from mealspark.streaming.runner import first_arrivals, split_change_id, start_stream
 from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
 
 def follow_meal_log(
     log_folder: str,
-    detections: DataFrame,
+    detections_path: str,
     class_names: DataFrame,
     catalogue: DataFrame,
     target: str,
     state_folder: str,
     model_name: str = DEFAULT_MODEL,
     interval: str | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """Append the items of each new CSV file in ``log_folder`` to the result table at ``target``.
+    """Keep the result table at ``target`` current as CSV log files and Parquet files of detections arrive.
 
-    The photos must be among the stored ``detections``; :func:`follow_meal_photos` segments them as they come.
+    Either may come first. Each outline is measured once, on arrival. A batch joins its meals with all outlines of
+    their photos, and its outlines with the earlier meals that show theirs. A detection that is delivered again counts
+    once. Malformed log records go to the ``quarantine`` table, by default the result table's own.
     """
-    spark = detections.sparkSession
+    spark = catalogue.sparkSession
     require_model(class_names, model_name)
     check_catalogue(catalogue)
-
-    def store(meals: DataFrame, change_id: str) -> None:
-        items = estimate_items(meals, narrowed_to(of_model(detections, model_name), meals), class_names, catalogue)
-        ResultTable(spark, target).append(as_result_rows(items), model_name, change_id)
-
-    return start_stream(stream_meal_log(spark, log_folder), state_folder, store, interval)
+    results = ResultTable(spark, target)
+    measured = measure_outlines(confident(of_model(stream_table(spark, detections_path, DETECTIONS), model_name)))
+    past_outlines = Ledger(spark, f"{state_folder}/outlines", measured.schema, "image_path")
+    past_meals = Ledger(spark, f"{state_folder}/meals", MEAL_LOG, "image_path")
+
+    def store(batch: DataFrame, change_id: str) -> None:
+        is_outline = F.col("model_name").isNotNull()
+        meals = set_aside(batch.where(~is_outline), quarantine or results.quarantine, change_id)
+        known = past_outlines.earlier(batch, change_id)
+        outlines = batch.where(is_outline).select(*measured.columns).join(known, list(DETECTION_KEY), "left_anti")
+        prompt = meals.join(outlines.unionByName(known), "image_path")
+        belated = past_meals.earlier(outlines, change_id).join(outlines, "image_path")
+        items = weigh_outlines(prompt.unionByName(belated), class_names, catalogue)
+        results.append(as_result_rows(items), model_name, change_id)
+        past_meals.record(meals, change_id)
+        past_outlines.record(outlines, change_id)
+
+    arrivals = screen_files(stream_files(spark, log_folder)).unionByName(measured, allowMissingColumns=True)
+    return start_stream(arrivals, state_folder, store, interval)
+
+
+class _WaitingMeals:
+    """The log rows whose photo has not come yet. Batches write to two folders in turn, so one can be replayed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def after(self, batch_no: int) -> DataFrame:
+        path = f"{self.folder}/{batch_no % 2}"
+        if not folders.exists(self.spark, path):
+            return empty_frame(self.spark, MEAL_LOG)
+        return self.spark.read.schema(MEAL_LOG).parquet(path)
+
+    def save(self, meals: DataFrame, batch_no: int) -> None:
+        meals.write.mode("overwrite").parquet(f"{self.folder}/{batch_no % 2}")
+
+    def reminders(self) -> DataFrame:
+        """A stream of blank log files. If meals wait, one is added now, so that a batch runs even without news."""
+        folder = f"{self.folder}/reminders"
+        name = "_none" if self.after(0).union(self.after(1)).isEmpty() else uuid.uuid4().hex
+        folders.write_bytes(self.spark, f"{folder}/{name}", b"\n")
+        return stream_files(self.spark, folder)
 
 
 def follow_meal_photos(
@@ -55,17 +105,37 @@ def follow_meal_photos(
     state_folder: str,
     model: Model | str = DEFAULT_MODEL,
     interval: str | None = None,
+    frame_scale: float = FRAME_SCALE,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """The whole batch job for each new CSV file in ``log_folder``: only the photos that it names are read."""
+    """The whole batch job for each new CSV file in ``log_folder``, with the same final table.
+
+    A photo is segmented when it is first logged, and later meals reuse its detections. A meal whose photo is not
+    there yet waits, and is tried again with every later batch and whenever the job is started.
+    """
     spark = catalogue.sparkSession
     model = resolve_model(model, class_names)
     check_catalogue(catalogue)
-
-    def store(meals: DataFrame, change_id: str) -> None:
-        items = photo_items(meals, photo_root, class_names, catalogue, overlay_target, model, change_id)
-        ResultTable(spark, target).append(items, model.name, change_id)
-
-    return start_stream(stream_meal_log(spark, log_folder), state_folder, store, interval)
+    results, waiting = ResultTable(spark, target), _WaitingMeals(spark, f"{state_folder}/waiting")
+    findings = "model_name", "image_path", "detections"
+
+    def store(batch: DataFrame, change_id: str) -> None:
+        stream_id, batch_no = split_change_id(change_id)
+        meals = set_aside(batch, quarantine or results.quarantine, change_id).union(waiting.after(batch_no - 1))
+        is_earlier = F.col(LOAD_COLUMN).startswith(stream_id) & (F.col(LOAD_COLUMN) != change_id)
+        earlier = overlay_table(spark, overlay_target).scan().where(is_earlier).select(*findings)
+        known = materialize(rows_with_keys(earlier, meals, "image_path"), "known-photos")
+        new_paths = meals.select("image_path").dropna().distinct().join(known, "image_path", "left_anti")
+        photos = read_files(materialize(new_paths, "new-photos"), photo_root).where(F.col("content").isNotNull())
+        segmented = segment_and_draw(photos, model, overlay_target, frame_scale, change_id)
+        export_overlays(segmented, photo_root)
+        found = known.unionByName(segmented.select(*findings))
+        items = estimate_items(meals, explode_detections(found), class_names, catalogue)
+        results.append(as_result_rows(items), model.name, change_id)
+        waiting.save(meals.dropna(subset="image_path").join(found, "image_path", "left_anti"), batch_no)
+
+    files = stream_files(spark, log_folder).union(waiting.reminders())
+    return start_stream(screen_files(files), state_folder, store, interval)
 
 
 def outcome_table(spark: SparkSession, path: str) -> LoadTable:
@@ -82,11 +152,14 @@ def follow_uploads(
     state_folder: str,
     model: Model | str = DEFAULT_MODEL,
     interval: str | None = None,
+    frame_scale: float = FRAME_SCALE,
+    photo_root: str | None = None,
 ) -> StreamingQuery:
     """Validate and segment a stream of uploads; store their items, and one outcome for each ``upload_id``.
 
     Repeats are dropped before inference, which costs far more than the shuffle that finds them. The photos
-    themselves are not kept; the intake job stores them under the paths that these items name.
+    themselves are not kept; the intake job stores them under the paths that these items name. With a
+    ``photo_root``, the overlays that the items name are written there.
     """
     spark = uploads.sparkSession
     model = resolve_model(model, class_names)
@@ -94,6 +167,8 @@ def follow_uploads(
     accepted = F.col("reject_reason").isNull()
 
     def store(segmented: DataFrame, change_id: str) -> None:
+        if photo_root:
+            export_overlays(segmented.withColumn("annotated_path", annotated_path(F.col("image_path"))), photo_root)
         found = explode_detections(segmented, "upload_id", "image_id", "user_id", "meal_time", "plate_diameter_cm")
         items = weigh_outlines(measure_outlines(found), class_names, catalogue)
         ResultTable(spark, target).append(as_result_rows(items), model.name, change_id)
@@ -106,4 +181,5 @@ def follow_uploads(
 
     screened = identify_uploads(screen_uploads(first_arrivals(uploads, ["upload_id"])))
     photos = screened.withColumn("content", F.when(accepted, F.col("content")))
-    return start_stream(segment_photos(photos, model), state_folder, store, interval)
+    segmented = segment_photos(photos, model, draw=bool(photo_root), frame_scale=frame_scale)
+    return start_stream(segmented, state_folder, store, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mealspark.distributed.python_tasks import map_batches
+from mealspark.distributed.workspace import scratch_scope
 from mealspark.sources import folders
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -47,7 +48,8 @@ def start_stream(
 
     Without an ``interval`` such as "1 minute", the query works off what has arrived and stops. Each batch is
     written out once and read back, so that ``apply_batch`` can use it several times without repeating the
-    stream's work, and so that its joins are planned adaptively, with skew handling.
+    stream's work, and so that its joins are planned adaptively, with skew handling. The intermediate tables of a
+    batch are deleted after it.
     """
     spark = stream.sparkSession
     stream_id = _stream_id(spark, state_folder)
@@ -55,7 +57,8 @@ def start_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(current)
-        apply_batch(spark.read.schema(batch.schema).parquet(current), f"{stream_id}-{batch_id}")
+        with scratch_scope(spark):
+            apply_batch(spark.read.schema(batch.schema).parquet(current), f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
@@ -63,6 +66,12 @@ def start_stream(
         return writer.option("checkpointLocation", f"{state_folder}/progress").start()
 
 
+def split_change_id(change_id: str) -> tuple[str, int]:
+    """The id of the stream that a batch belongs to, and the batch's number in it."""
+    stream_id, _, batch_no = change_id.rpartition("-")
+    return stream_id, int(batch_no)
+
+
 def _stream_id(spark: SparkSession, state_folder: str) -> str:
     """Batch numbers start again with each new checkpoint, so they are qualified by an id that is kept in it."""
     path = f"{state_folder}/stream_id"

@@ -1,14 +1,14 @@
 """Sittings: a user's photos that follow each other closely, such as courses and second helpings.
 
 Spark's streaming session windows either drop late rows at a watermark or emit all sessions in every batch.
-Here the stored sessions are the state: a batch is merged with those of the days that it can reach.
+Here the stored sessions are the state: a batch is merged with those of its own users that it can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mealspark.distributed.workspace import checkpoint
+from mealspark.distributed.workspace import materialize
 from mealspark.functions.times import seconds_between
 from mealspark.schemas import DATE, LONG, STRING, TIME, record
 from mealspark.sources.tables import PartitionedTable
@@ -64,14 +64,22 @@ def follow_sessions(
     table = session_table(meals.sparkSession, target)
 
     def store(batch: DataFrame, change_id: str) -> None:
-        reach = F.min("meal_time") - F.make_dt_interval(secs=F.lit(gap_seconds))
-        first_day = batch.agg(reach.cast("date")).first()[0]
+        gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+        reaches = batch.groupBy("user_id").agg(
+            (F.min("meal_time") - gap).alias("earliest"), (F.max("meal_time") + gap).alias("latest")
+        )
+        first_day = batch.agg((F.min("meal_time") - gap).cast("date")).first()[0]
         if not table.begin(change_id) or first_day is None:
             return
-        in_reach = table.scan().where(F.col("end_date") >= first_day)
-        sessions = checkpoint(_merge(in_reach.unionByName(_fragments(batch, gap_seconds)), gap_seconds))
-        # Only days on which a session appears, changes or disappears are written again.
-        days = table.partitions_of(sessions.union(in_reach).groupBy(*_SESSIONS.names).count().where("count = 1"))
-        table.rewrite(change_id, days, sessions.where(table.in_partitions(days)))
+        stored = table.scan().where(F.col("end_date") >= first_day).join(reaches, "user_id")
+        in_reach = stored.where("session_end >= earliest AND session_start <= latest").select(*_SESSIONS.names)
+        merged = _merge(in_reach.unionByName(_fragments(batch, gap_seconds)), gap_seconds)
+        sides = merged.withColumn("change", F.lit(1)).unionByName(in_reach.withColumn("change", F.lit(-1)))
+        changes = sides.groupBy(*_SESSIONS.names).agg(F.sum("change").alias("change")).where("change != 0")
+        changes = materialize(changes, "changed-sessions")
+        # Only days on which a session appears or disappears are written again.
+        days = table.partitions_of(changes)
+        kept = table.scan(days).join(changes.where("change < 0"), ["user_id", "session_start"], "left_anti")
+        table.rewrite(change_id, days, kept.unionByName(changes.where("change > 0").drop("change")))
 
     return start_stream(meals.select("user_id", "meal_time").dropna(), state_folder, store, interval)

@@ -8,7 +8,8 @@ from mealspark.functions.numbers import exact_total
 from mealspark.functions.times import hour_start
 from mealspark.operators.payloads import explode_items, flatten_items
 from mealspark.schemas import DATE, DOUBLE, LONG, MEAL_LOG, STRING, TIME, record
-from mealspark.sources.tables import LOAD_COLUMN, LoadTable, PartitionedTable
+from mealspark.sources.loads import LOAD_COLUMN, LoadTable
+from mealspark.sources.tables import PartitionedTable
 from mealspark.streaming.runner import first_arrivals, start_stream
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from mealspark.constants import FRAME_SCALE
 from mealspark.distributed.joins import attach
-from mealspark.distributed.python_tasks import map_records, spread
+from mealspark.distributed.python_tasks import spread
 from mealspark.functions.geometry import pixel_area
 from mealspark.functions.portions import calibrate_area, default_plate
 from mealspark.operators.detections import confident
 from mealspark.schemas import BINARY, BOOLEAN, DOUBLE, INT, STRING, record
-from mealspark.vision.pictures import picture_format, try_decode
+from mealspark.vision.pictures import map_pictures, picture_format
 
 CHANNEL_MEANS = ("mean_red", "mean_green", "mean_blue")
 DECODED = record(
@@ -38,43 +38,46 @@ def decode_photos(photos: DataFrame, keep_pixels: bool = True) -> DataFrame:
     """
 
     def describe(photo: dict) -> dict:
-        pixels = try_decode(photo["content"])
-        if pixels is None:
+        if (pixels := photo["pixels"]) is None:
             return {"image_path": photo["image_path"], "decoded": False}
         return {
-            "image_path": photo["image_path"],
+            **photo,
             "decoded": True,
-            "image_format": picture_format(photo["content"]),
             **dict(zip(("height", "width", "channels"), pixels.shape)),
             **{name: pixels[..., channel].mean() for channel, name in enumerate(CHANNEL_MEANS)},
             "pixels": pixels.tobytes() if keep_pixels else None,
         }
 
-    return map_records(spread(photos.select("image_path", "content")), lambda rows: map(describe, rows), DECODED)
+    files = spread(photos.select("image_path", "content")).withColumn("image_format", picture_format(F.col("content")))
+    return map_pictures(files, lambda rows: map(describe, rows), DECODED)
 
 
-def measure_plates(photos: DataFrame) -> DataFrame:
+def measure_plates(photos: DataFrame, frame_scale: float = FRAME_SCALE) -> DataFrame:
     """``plate_px`` for each readable photo: the longer side of the white area in frame pixels, null if none."""
 
     def measure(rows: Iterator[dict]) -> Iterator[dict]:
         for photo in rows:
-            if (pixels := try_decode(photo["content"])) is not None:
-                bright = pixels >= PLATE_LEVEL
-                ys, xs = np.nonzero(bright[..., 0] & bright[..., 1] & bright[..., 2])
-                plate_px = FRAME_SCALE * (max(np.ptp(ys), np.ptp(xs)) + 1) if ys.size else None
+            if photo["pixels"] is not None:
+                bright = photo["pixels"] >= PLATE_LEVEL
+                white = bright[..., 0] & bright[..., 1] & bright[..., 2]
+                ys, xs = np.flatnonzero(white.any(axis=1)), np.flatnonzero(white.any(axis=0))
+                plate_px = round(frame_scale * (max(np.ptp(ys), np.ptp(xs)) + 1)) if ys.size else None
                 yield {"image_path": photo["image_path"], "plate_px": plate_px}
 
-    return map_records(spread(photos.select("image_path", "content")), measure, record(image_path=STRING, plate_px=INT))
+    files = spread(photos.select("image_path", "content"))
+    return map_pictures(files, measure, record(image_path=STRING, plate_px=INT))
 
 
-def compare_plate_scales(meals: DataFrame, photos: DataFrame, detections: DataFrame) -> DataFrame:
+def compare_plate_scales(
+    meals: DataFrame, photos: DataFrame, detections: DataFrame, frame_scale: float = FRAME_SCALE
+) -> DataFrame:
     """Each meal's food area in square centimetres, at the assumed size of the plate and at its measured size.
 
     Photos are measured where they are read, so only their measurements are shuffled.
     """
     area_px, plate_cm = F.col("area_px"), default_plate(F.col("plate_diameter_cm"))
     food = confident(detections).groupBy("image_path").agg(F.sum(pixel_area(F.col("polygon"))).alias("area_px"))
-    measured = measure_plates(photos).join(food, "image_path", "left").fillna(0.0, ["area_px"])
+    measured = measure_plates(photos, frame_scale).join(food, "image_path", "left").fillna(0.0, ["area_px"])
     return attach(meals, measured, ["image_path"], "inner").select(
         "image_id",
         "image_path",

@@ -1,21 +1,23 @@
 """Trained segmentation networks, published under a name in a model folder and run with ONNX Runtime.
 
-``<name>/network.onnx`` takes a float32 picture of shape (1, 3, height, width) with RGB from 0 to 1, and gives
-scores of shape (1, classes + 1, height, width), of which channel 0 is the background. ``<name>/classes.json``
-lists the ``class_id`` and ``food_item`` of the other channels. Any framework can export such a file.
+``<name>/network.onnx`` takes float32 pictures of shape (n, 3, height, width) with RGB from 0 to 255. It gives
+probabilities of shape (n, height, width, labels + 1): one for each class id, and a last one for no food.
+``<name>/network.json`` holds the ``labels`` by class id, and the ``reach``: how many rows and columns away a pixel
+can still affect an output. Any framework can export such a file.
 """
 
 import json
-import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mealspark.constants import FRAME_SCALE
 from mealspark.errors import ModelUnavailable
+from mealspark.operators.detections import of_model
 from mealspark.schemas import CLASS_NAMES
 from mealspark.sources import folders
 from mealspark.sources.tables import small_frame
@@ -29,44 +31,52 @@ except ImportError:
 
 # A network's weights are broadcast, so a larger file than this is refused.
 MAX_NETWORK_BYTES = 2**30
-# The scores take four bytes per class and pixel, so a larger picture is scaled down to this many pixels a side.
-MAX_INPUT_SIDE = 640
-# Smaller specks, which a network leaves along the borders between foods, are not reported.
-MIN_REGION_PIXELS = 8
+# Probabilities take four bytes per class and pixel, so the network sees a picture in tiles of this many pixels a side.
+_TILE_SIDE = 256
 
 
 class NetworkSegmenter:
-    """Gives each pixel its best class, and reports each connected patch with its traced outline."""
+    """Gives each pixel its likeliest class, and reports each connected patch with its traced outline."""
 
-    def __init__(self, network: Broadcast, class_ids: list[int]) -> None:
+    def __init__(self, network: Broadcast, n_labels: int, reach: int, min_region_pixels: int) -> None:
         if onnxruntime is None:
             raise ModelUnavailable("onnxruntime is not installed")
         options = onnxruntime.SessionOptions()
         # Spark runs a task on every core already.
         options.intra_op_num_threads = 1
         self.session = onnxruntime.InferenceSession(network.value, options)
-        self.class_ids = class_ids
-        shape = self._scores(np.zeros((64, 64, 3), np.uint8)).shape
-        if shape != (len(class_ids) + 1, 64, 64):
-            raise ModelUnavailable(f"scores of shape {shape} do not fit {len(class_ids)} classes")
+        self.n_labels, self.reach, self.min_region_pixels = n_labels, reach, min_region_pixels
+        shape = self._probabilities(np.zeros((48, 64, 3), np.uint8)).shape
+        if shape != (48, 64, n_labels + 1):
+            raise ModelUnavailable(f"probabilities of shape {shape} do not fit {n_labels} labels")
 
-    def _scores(self, pixels: np.ndarray) -> np.ndarray:
-        picture = pixels.transpose(2, 0, 1)[None].astype(np.float32) / 255
+    def _probabilities(self, pixels: np.ndarray) -> np.ndarray:
+        picture = np.ascontiguousarray(pixels.transpose(2, 0, 1)[None], np.float32)
         return self.session.run(None, {self.session.get_inputs()[0].name: picture})[0][0]
 
+    def _classify(self, pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pixel's class id plus 1, or 0 for no food, and that class's probability.
+
+        Tiles overlap by the network's reach, so the outcome is that of running it on the whole picture.
+        """
+        labels = np.empty(pixels.shape[:2], np.min_scalar_type(self.n_labels))
+        certainty = np.empty(pixels.shape[:2], np.float32)
+        for corner in product(*(range(0, size, _TILE_SIDE) for size in labels.shape)):
+            tile = tuple(slice(start, start + _TILE_SIDE) for start in corner)
+            seen = tuple(slice(max(0, side.start - self.reach), side.stop + self.reach) for side in tile)
+            inner = tuple(slice(side.start - wide.start, side.stop - wide.start) for side, wide in zip(tile, seen))
+            probabilities = self._probabilities(pixels[seen])
+            best = probabilities.argmax(axis=2, keepdims=True)
+            labels[tile] = (best[inner][..., 0] + 1) % (self.n_labels + 1)
+            certainty[tile] = np.take_along_axis(probabilities, best, axis=2)[inner][..., 0]
+        return labels, certainty
+
     def segment(self, pixels: np.ndarray) -> Iterable[Detection]:
-        """The confidence is the class's mean probability over its pixels in the patch's box."""
-        stride = math.ceil(max(pixels.shape) / MAX_INPUT_SIDE)
-        scores = self._scores(pixels[stride // 2 :: stride, stride // 2 :: stride])
-        labels, is_food = np.zeros(scores.shape[1:], int), scores.max(axis=0) > scores[0]
-        labels[is_food] = scores[:, is_food].argmax(axis=0)
-        for region in find_regions(labels):
-            if region.n_pixels >= MIN_REGION_PIXELS:
-                rows, columns = slice(region.top, region.bottom), slice(region.left, region.right)
-                inside = scores[:, rows, columns][:, labels[rows, columns] == region.label]
-                confidence = np.mean(1 / np.exp(np.maximum(inside - inside[region.label], -30)).sum(axis=0))
-                outline = np.multiply(trace_outline(labels, region), stride * FRAME_SCALE).tolist()
-                yield Detection(self.class_ids[region.label - 1], confidence, outline)
+        """One detection per patch, in reading order. Its confidence is the class's mean probability over the patch."""
+        labels, certainty = self._classify(pixels)
+        for region in find_regions(labels, certainty):
+            if region.n_pixels >= self.min_region_pixels:
+                yield Detection(region.label - 1, region.weight / region.n_pixels, trace_outline(labels, region))
 
 
 class PublishedNetwork:
@@ -77,28 +87,36 @@ class PublishedNetwork:
         self.name = name
         self.path = f"{model_folder}/{folders.plain_name(name)}"
 
-    def publish(self, network: bytes, labels: dict[int, str]) -> None:
-        """Store an ONNX file and the label of each class id, in the order of the network's channels."""
-        classes = [{"class_id": class_id, "food_item": label} for class_id, label in labels.items()]
+    def publish(self, network: bytes, labels: Sequence[str], reach: int) -> None:
+        """Store an ONNX file with the label of each class id and the network's reach."""
         self.write("network.onnx", network)
-        self.write("classes.json", json.dumps(classes).encode())
+        self.write("network.json", json.dumps({"labels": list(labels), "reach": reach}).encode())
+
+    def publish_from(self, networks: DataFrame) -> None:
+        """Store the network that has this name in a table of networks."""
+        fitting = of_model(networks, self.name).where(F.length("content") <= MAX_NETWORK_BYTES)
+        stored = fitting.select("content", "labels", "reach").first()
+        if stored is None:
+            raise ModelUnavailable(f"There is no network {self.name!r} of at most {MAX_NETWORK_BYTES:,} bytes")
+        self.publish(*stored)
 
-    def labels(self) -> dict[int, str]:
-        """The label of each class id, in the order of the network's channels."""
-        return {entry["class_id"]: entry["food_item"] for entry in json.loads(self.read("classes.json"))}
+    def labels(self) -> list[str]:
+        """The label of each class id."""
+        return json.loads(self.read("network.json"))["labels"]
 
     def class_names(self) -> DataFrame:
         """The network's rows for the ``class_names`` table."""
-        rows = [{"model_name": self.name, "class_id": key, "food_item": label} for key, label in self.labels().items()]
+        rows = [{"model_name": self.name, "class_id": i, "food_item": label} for i, label in enumerate(self.labels())]
         return small_frame(self.spark, rows, CLASS_NAMES)
 
-    def model(self) -> Model:
-        """The network as a model for any of the photo jobs."""
-        network = self.read("network.onnx")
+    def model(self, min_region_pixels: int = 1) -> Model:
+        """The network as a model for any of the photo jobs. Raise ``min_region_pixels`` to ignore specks."""
+        network, facts = self.read("network.onnx"), json.loads(self.read("network.json"))
         if len(network) > MAX_NETWORK_BYTES:
             raise ModelUnavailable(f"{self.name!r} is too large to broadcast; give a Model that loads it itself")
         shared = self.spark.sparkContext.broadcast(network)
-        return Model(self.name, partial(NetworkSegmenter, shared, list(self.labels())))
+        load = partial(NetworkSegmenter, shared, len(facts["labels"]), facts["reach"], min_region_pixels)
+        return Model(self.name, load)
 
     def write(self, file_name: str, content: bytes) -> None:
         """Store one of the network's files."""

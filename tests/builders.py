@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mealspark.sources.inputs import INPUT_SCHEMAS, input_path
 from mealspark.sources.tables import small_frame
-from mealspark.vision import png
+from mealspark.vision.pictures import encode_png
 
 NAN = float("nan")
 RICE, EGG, MYSTERY = (200, 40, 40), (40, 200, 40), (40, 40, 200)
@@ -52,7 +52,7 @@ def picture(*patches: tuple[tuple[int, int, int], int, int, int, int]) -> bytes:
     pixels = np.full((16, 24, 3), 255, np.uint8)
     for colour, x, y, width, height in patches:
         pixels[y : y + height, x : x + width] = colour
-    return png.encode(pixels)
+    return encode_png(pixels)
 
 
 def _records(name: str, rows: Iterable[tuple | dict]) -> list[dict]:

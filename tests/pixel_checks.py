@@ -5,7 +5,18 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tests.builders import rectangle, write_files
+from mealspark.vision.decoding import decode_photos
+from tests.builders import rectangle, table, write_files
+
+
+def decode_with_library(spark: SparkSession, files: dict) -> dict:
+    """The RGB pixels of each file that the library can read, under the file's key."""
+    keys = list(files)
+    photos = table(spark, "photos", [{"image_path": str(i), "content": files[key]} for i, key in enumerate(keys)])
+    return {
+        keys[int(row.image_path)]: np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, row.channels)
+        for row in decode_photos(photos).where("decoded").collect()
+    }
 
 
 def decode_with_jvm(spark: SparkSession, folder: Path, files: dict) -> dict:

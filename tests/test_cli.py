@@ -28,7 +28,8 @@ def root(tmp_path) -> str:
 def test_from_a_photo_folder_to_the_dashboard_and_back_to_empty(run, root, tmp_path):
     log, target = tmp_path / "log", tmp_path / "results"
     assert "no result table" in run("clear", target=target)
-    run("sample-log", photo_root=root, log=log, end_time="2025-06-30 12:00:00", count=25)
+    add_file(root, "meal_log", [(f"IMG_{number}",) for number in range(25)])
+    run("trial-log", tables=root, photo_root=root, log=log)
     run("process-photos", log=log, photo_root=root, tables=root, target=target, overlays=tmp_path / "overlays")
     assert "|meals|25|" in run("show-dashboard", target=target).replace(" ", "")
     assert run("show-gallery", target=target, shown=20).count("IMG_") == 5
@@ -37,13 +38,15 @@ def test_from_a_photo_folder_to_the_dashboard_and_back_to_empty(run, root, tmp_p
     assert "|meals|0|" in run("show-dashboard", target=target).replace(" ", "")
 
 
-def test_following_the_log_segments_only_the_photos_of_new_files(spark, run, root):
+def test_following_the_log_segments_a_reused_photo_once_and_can_be_compacted(spark, run, root):
     folders = {name: f"{root}/{name}" for name in ("log", "target", "overlays", "state")}
     for count in (4, 1):
-        run("sample-log", photo_root=root, log=folders["log"], end_time="2025-06-30 12:00:00", count=count)
+        add_file(f"{root}/{count}", "meal_log", [("IMG_1",)] * count)
+        run("trial-log", tables=f"{root}/{count}", photo_root=root, log=folders["log"])
         run("follow-photos", photo_root=root, tables=root, **folders)
+    assert " 1 after" in run("compact", target=folders["target"])
     assert_rows(spark.read.parquet(folders["target"]).groupBy("food_item").count(), [("egg", 3), ("Rice", 2)])
-    assert spark.read.parquet(folders["overlays"]).count() == 3
+    assert spark.read.parquet(folders["overlays"]).count() == 2
 
 
 def test_packed_photos_can_be_segmented_with_any_model(spark, run, root):

@@ -1,6 +1,7 @@
 """The learned models, measured on held-out data and against brute force."""
 
 import numpy as np
+import onnxruntime
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from mealspark.errors import ModelUnavailable
 from mealspark.jobs.photos import store_detections
 from mealspark.learning.calibration import rising_rates
+from mealspark.learning.diet_cells import fit_cells
 from mealspark.learning.diet_types import ENERGY_SOURCES, cluster_diets
 from mealspark.learning.food_classifier import train_and_classify
 from mealspark.learning.forecast import forecast_calories
@@ -21,10 +23,12 @@ from mealspark.plans import learning
 from mealspark.plans import sql_parts as sql
 from mealspark.plans.diaries import DAILY_INTAKE_SQL
 from mealspark.plans.models import REGIONS
+from mealspark.plans.photos import segment_with_trained_network
 from mealspark.sources.inputs import read_input, read_inputs
 from mealspark.vision.networks import PublishedNetwork
-from tests.builders import EGG, RICE, lookups, picture, rectangle, table
+from tests.builders import EGG, RICE, lookups, picture, rectangle, sample_rows, table
 from tests.comparison import assert_matches_sql, assert_rows, duck
+from tests.pixel_checks import decode_with_jvm, flood_regions
 
 
 def eaten(spark, diets: dict[str | None, list[str | None]], time_text: str = "2025-03-03 12:00:00"):
@@ -84,11 +88,27 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, large_data_d
     assert spark.read.parquet(str(tmp_path)).first() == hits and hits[0] > 1.2 * hits[1]
 
 
-def test_foods_too_rare_for_the_model_still_fill_the_list(spark):
+def test_a_user_gets_all_unlogged_foods_if_there_are_few(spark):
     diets = {"all": list("aaaabbbccd"), "most": list("ab"), "one": ["A"], None: ["e"], "none": [None]}
     history = eaten(spark, diets).union(eaten(spark, {"newcomer": ["f"]}, "2025-04-01 12:00:00"))
-    suggestions = Recommender(history, modelled_foods=2).suggestions().drop("score")
-    assert_rows(suggestions, [("most", 1, "c"), ("most", 2, "d"), ("one", 1, "b"), ("one", 2, "c"), ("one", 3, "d")])
+    suggestions = Recommender(history).suggestions(foods_per_pass=3).select("user_id", "food_key")
+    assert_rows(suggestions, [("most", "c"), ("most", "d"), ("one", "b"), ("one", "c"), ("one", "d")])
+
+
+def test_a_food_rarer_than_thousands_of_others_is_learned(spark):
+    diets = {"glutton": [f"common {i}" for i in range(2100)] * 21, "newcomer": ["tofu", "miso"]}
+    diets |= {f"fan {i}": ["tofu", "miso", "natto"] for i in range(20)}
+    best = Recommender(eaten(spark, diets), held_out_days=0).suggestions(count=1, foods_per_pass=1024)
+    assert_rows(best.where("user_id = 'newcomer'").select("food_key"), [("natto",)])
+
+
+def test_cells_multiply_with_the_users_and_stay_small(spark):
+    def entry(food: int):
+        return F.struct(F.lit(food).cast("long").alias("food"), (F.pmod(F.xxhash64("id", F.lit(food)), F.lit(50)) + 1))
+
+    diets = spark.range(48_000).select(F.array(*map(entry, range(6))).alias("diet"))
+    sizes = np.bincount(fit_cells(diets, 48_000, n_cells=1500).homes(diets.toArrow()["diet"]))
+    assert len(sizes) >= 1500 and sizes.max() < 4 * 32
 
 
 @pytest.mark.parametrize("block_users", [25, 2048])
@@ -198,7 +218,10 @@ def test_a_trained_network_finds_the_foods_on_held_out_photos(spark, data_dir, t
 
     network = PublishedNetwork(spark, str(tmp_path), "trained")
     photos, hand_labels = read_inputs(spark, data_dir, "photos", "hand_labels")
-    detections = store_detections(photos, network.class_names(), f"{tmp_path}/detections", network.model())
+    model = network.model(min_region_pixels=8)
+    detections = store_detections(photos, network.class_names(), f"{tmp_path}/detections", model)
+    with_specks = segment_with_trained_network(spark, data_dir, str(tmp_path), "trained")
+    assert detections.select("image_path", "polygon").exceptAll(with_specks.select("image_path", "polygon")).isEmpty()
     cases = confusion_matrix(detections, network.class_names(), hand_labels.where("fold = 'valid'")).toPandas()
     correct = cases.n_cases[cases.true_food == cases.predicted_food].sum()
     assert correct > 0.8 * cases.n_cases[cases.true_food.notna()].sum()
@@ -220,23 +243,44 @@ def test_training_stops_early_and_fine_tuning_keeps_the_old_classes(spark, tmp_p
     contradicting = labelled(spark, ("train", egg, [("egg", region)]), ("valid", egg, []), ("train", b"", []))
     curve = train_network(*contradicting, tuned, TrainingPlan(max_epochs=50, patience=2), base)
     assert_rows(curve.select("epoch", "published"), [(0, True), (1, False), (2, False)])
-    assert tuned.labels() == {0: "rice", 1: "egg"}
+    assert_rows(curve.select("valid_pixels").distinct(), [(24 * 16,)])
+    assert tuned.labels() == ["rice", "egg"]
 
 
-def test_a_large_photo_is_scaled_down_for_the_network_and_its_outlines_back_up(spark, tmp_path):
+@pytest.mark.parametrize("width", [640, 641, 4000])
+def test_the_same_foods_are_found_at_any_size_down_to_one_pixel(spark, tmp_path, width):
     network = PublishedNetwork(spark, str(tmp_path), "red")
-    red_is_food = np.array([[0, 0, 0], [20, 0, 0]])[..., None, None], np.array([0, -10])
-    network.publish(convolutions_to_onnx([red_is_food]), {7: "beetroot"})
-    pixels = np.zeros((1000, 2000, 3), np.uint8)
-    pixels[100:300, 400:1000, 0] = 255
-    [found] = network.model().segmenter().segment(pixels)
-    assert found == (7, pytest.approx(1, abs=1e-3), [[3200, 800], [8000, 800], [8000, 2400], [3200, 2400]])
+    red_is_food = np.array([[20 / 255, 0, 0], [0, 0, 0]])[..., None, None], np.array([-10, 0])
+    network.publish(convolutions_to_onnx([red_is_food]), ["beetroot"], reach=0)
+    pixels = np.zeros((400, width, 3), np.uint8)
+    pixels[100:300, 200:600, 0] = pixels[399, 639, 0] = 255
+    assert list(network.model().segmenter().segment(pixels)) == [
+        (0, pytest.approx(1, abs=1e-3), [(200, 100), (600, 100), (600, 300), (200, 300)]),
+        (0, pytest.approx(1, abs=1e-3), [(639, 399), (640, 399), (640, 400), (639, 400)]),
+    ]
+
+
+@pytest.mark.parametrize("name", ["net_1", "net_2"])
+def test_tiles_give_what_a_stored_network_sees_in_the_whole_picture(spark, small_data_dir, tmp_path, name):
+    files = {row["image_path"]: row["content"] for row in sample_rows(small_data_dir, "camera_photos")}
+    pixels = np.hstack([photo[::4, ::4][:150] for photo in decode_with_jvm(spark, tmp_path / "files", files).values()])
+    pixels = np.vstack([pixels] * 2)
+    [stored] = [row for row in sample_rows(small_data_dir, "networks") if row["model_name"] == name]
+    whole = {"pixels": pixels.transpose(2, 0, 1)[None].astype(np.float32)}
+    [[probabilities]] = onnxruntime.InferenceSession(stored["content"]).run(None, whole)
+    regions = flood_regions((probabilities.argmax(axis=2) + 1) % probabilities.shape[2])
+    expected = [(label - 1, np.mean([probabilities[*at, label - 1] for at in places])) for label, places in regions]
+
+    network = PublishedNetwork(spark, str(tmp_path), name)
+    network.publish_from(read_input(spark, small_data_dir, "networks"))
+    found = [detection[:2] for detection in network.model().segmenter().segment(pixels)]
+    assert len(found) == len(expected) > 5 and np.allclose(found, expected, atol=1e-4)
 
 
 def test_a_missing_or_corrupt_network_fails_the_job(spark, tmp_path):
     network = PublishedNetwork(spark, str(tmp_path), "best_1")
     with pytest.raises(ModelUnavailable, match="has no network.onnx"):
         network.model()
-    network.publish(b"made-up bytes that are no network", {0: "rice"})
+    network.publish(b"made-up bytes that are no network", ["rice"], reach=0)
     with pytest.raises(ModelUnavailable, match="will not load"):
         store_detections(table(spark, "photos", []), lookups(spark)[0], f"{tmp_path}/out", network.model())

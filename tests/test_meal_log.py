@@ -1,12 +1,13 @@
 """The CSV meal log, the upload intake and the trial log. The broken lines are made up for the tests."""
 
 import csv
+import gzip
 
 import pytest
 
 from mealspark.jobs.ingest import screen_log_folder, take_in_uploads
+from mealspark.operators.uploads import assign_photos
 from mealspark.sources.meal_log import read_meal_log, write_meal_log
-from mealspark.sources.sample_log import assign_photos, generate_meals
 from tests.builders import NAN, at, table, write_files
 from tests.comparison import assert_rows
 from tests.odd_rows import SKIPPED_TIME
@@ -35,10 +36,40 @@ def test_files_are_headed_and_replacing_leaves_no_earlier_rows(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("infer_types", [False, True])
-def test_a_file_with_windows_line_ends_is_read(spark, tmp_path, infer_types):
+def test_a_file_with_windows_line_ends_is_read(spark, tmp_path):
     write_files(tmp_path, {"log.csv": f"{HEADER}\r\nIMG_1,USER_1,2025-06-02 12:00:00,a – b.png,27.1\r\n".encode()})
-    assert_rows(read_meal_log(spark, str(tmp_path), infer_types), [("IMG_1", "USER_1", NOON, "a – b.png", 27.1)])
+    assert_rows(read_meal_log(spark, str(tmp_path)), [("IMG_1", "USER_1", NOON, "a – b.png", 27.1)])
+
+
+def test_columns_are_read_by_their_names(spark, tmp_path):
+    reordered = '\ufeffuser_id,"image_id",note,plate_diameter_cm,image_path,timestamp'
+    files = {
+        "día 1+2%.csv": f"{reordered}\nu,1,ignored,26,a.png,2025-06-02 12:00:00\n{HEADER}\n2,v,,b.png,".encode(),
+        "packed.csv.gz": gzip.compress(f"{HEADER}\n3,w,,c.png,24\n".encode()),
+    }
+    expected = [("1", "u", NOON, "a.png", 26.0), ("2", "v", None, "b.png", None), ("3", "w", None, "c.png", 24.0)]
+    assert_rows(read_meal_log(spark, write_files(tmp_path, files)), expected)
+
+
+def test_a_malformed_record_is_quarantined_and_costs_no_other(spark, tmp_path):
+    lines = {
+        '1,"unclosed,,a.png,26': "bad_fields",
+        "2,u,,a.png,26": None,
+        '3,"two\n\nlines",,a.png,26': None,
+        '4,u,,a.png,"12,5"': "bad_plate",
+        "5,u,,a.png,40 cm": "bad_plate",
+        HEADER: None,
+        "6,u,2025-04-31 08:00:00,a.png,26": "bad_time",
+        '7,u,,a.png,"26': "bad_fields",
+        "8,u,,a.png,26": None,
+    }
+    log = write_files(tmp_path / "log", {"a.csv": "\r\n".join([HEADER, *lines]).encode(), "b.csv": b"9,u,,a.png,26"})
+    meals = read_meal_log(spark, log, f"{tmp_path}/bad")
+    assert_rows(meals.select("image_id", "user_id"), [("2", "u"), ("3", "two\n\nlines"), ("8", "u")])
+    refused = [("a.csv", reason, line) for line, reason in lines.items() if reason]
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad").drop("load_id"), [*refused, ("b.csv", "no_header", "9,u,,a.png,26")])
+    with pytest.raises(ValueError, match="malformed record"):
+        read_meal_log(spark, log)
 
 
 def test_bad_lines_are_set_aside_with_the_first_reason(spark, tmp_path):
@@ -70,9 +101,12 @@ def test_bad_lines_are_set_aside_with_the_first_reason(spark, tmp_path):
 def test_uploads_are_stored_and_logged_once_however_often_they_come(spark, tmp_path):
     first = [(1, None, NOON, "a.PNG", b"one", None)] * 2 + [(2, "u", NOON, "b.gif", b"two", 26.0)]
     log, rejected = f"{tmp_path}/log", f"{tmp_path}/rejected"
-    for uploads in (first, [*first, (3, "u", NOON, "c.jpg", b"", 10.0)]):
+    stem, written_at = "IMG_20250602_120000", set()
+    for uploads in (first, [*first, (3, "u", NOON, "c.jpg", b"", 10.0)], first):
         take_in_uploads(table(spark, "uploads", uploads), str(tmp_path), log, rejected)
-    stem = "IMG_20250602_120000"
+        written_at.add((tmp_path / f"data/images/{stem}_1.jpg").stat().st_mtime_ns)
+    assert len(written_at) == 1 and spark.read.parquet(f"{log}/_index/ids").count() == 2
+    assert (tmp_path / "rejected/_files/2").read_bytes() == b"two"
     assert {path.name: path.read_bytes() for path in (tmp_path / "data/images").iterdir()} == {
         f"{stem}_1.jpg": b"one",
         f"{stem}_3.jpg": b"",
@@ -95,11 +129,8 @@ def test_nothing_is_logged_if_the_photos_cannot_be_stored(spark, tmp_path):
     assert not list(tmp_path.glob("log/*.csv"))
 
 
-def test_a_trial_log_without_photos_cycles_through_placeholders(spark):
-    log = assign_photos(generate_meals(spark, 100_001, "2025-06-02 12:00:00"), table(spark, "photos", []))
-    first, last = log.where("image_id IN ('IMG_00010', 'IMG_100001')").orderBy("image_id").collect()
-    assert (first.user_id, first.image_path) == ("USER_110", "data/images/sample_food_10.jpg")
-    assert (last.user_id, last.image_path) == ("USER_101", "data/images/sample_food_1.jpg")
-    extent = log.selectExpr("min(meal_time)", "max(meal_time)", "min(plate_diameter_cm)", "max(plate_diameter_cm)")
-    earliest, latest, *plates = extent.first()
-    assert at("2025-05-03 12:00:00") <= earliest < latest <= NOON and plates == [24.0, 28.0]
+def test_a_trial_log_deals_out_the_photos_by_time(spark):
+    meals = table(spark, "meal_log", [(str(hour), "u", NOON.replace(hour=hour), "own.png") for hour in (9, 7, 8)])
+    dealt = assign_photos(meals, table(spark, "photos", [("b.png",), ("a.png",)]))
+    assert_rows(dealt.select("image_id", "image_path"), [("7", "a.png"), ("8", "b.png"), ("9", "a.png")])
+    assert_rows(assign_photos(meals, table(spark, "photos", [])).select("image_path"), [(None,)] * 3)

@@ -1,6 +1,7 @@
 """The jobs that look at pixels, against the JVM's decoders and a plain flood fill."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,15 +17,14 @@ from mealspark.plans.uploads import UPLOAD_VERDICTS_SQL
 from mealspark.schemas import DISPLAY_COLUMNS
 from mealspark.sources.inputs import read_input, read_inputs
 from mealspark.sources.meal_log import write_meal_log
-from mealspark.sources.photo_files import list_files, read_files, read_photo_folder
-from mealspark.vision.decoding import decode_photos
+from mealspark.sources.photo_files import list_files, read_files, read_photo_folder, store_files
 from mealspark.vision.overlays import annotate_photos
-from mealspark.vision.pictures import decode_picture
+from mealspark.vision.pictures import encode_png
 from mealspark.vision.segmentation import photo_statuses
 from mealspark.vision.segmenters import Detection, Model
 from tests.builders import EGG, RICE, add_file, lookups, picture, rectangle, sample_rows, table, write_files
 from tests.comparison import assert_matches_sql, assert_rows, duck
-from tests.pixel_checks import colour_key_detections, decode_with_jvm, inside
+from tests.pixel_checks import colour_key_detections, decode_with_jvm, decode_with_library, inside
 
 
 @pytest.fixture(scope="module")
@@ -68,10 +68,9 @@ def test_decoding(spark, data_dir, files, pictures):
 
 
 def test_later_jobs_get_the_pixels(spark):
-    content = picture((RICE, 1, 2, 3, 4))
-    row = decode_photos(photo_table(spark, {"a.txt": content})).first()
-    pixels = np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, row.channels)
-    assert np.array_equal(pixels, decode_picture(content))
+    expected = np.full((16, 24, 3), 255)
+    expected[2:6, 1:4] = RICE
+    assert np.array_equal(decode_with_library(spark, {0: picture((RICE, 1, 2, 3, 4))})[0], expected)
 
 
 def test_segmentation(spark, data_dir, detections):
@@ -138,10 +137,24 @@ def test_the_batch_job_from_files_to_results(spark, data_dir, photo_root, pictur
     assert export_overlays(spark.read.parquet(f"{tmp_path}/o"), f"{tmp_path}/site") == len(readable)
     base_names = Counter(path.rpartition("/")[2] for path in readable)
     assert max(base_names.values()) > 1
+    overlays = {}
     for path in readable:
         name = path.rpartition("/")[2]
-        overlay = tmp_path / "site/data/annotated" / (f"annotated_{name}" if base_names[name] == 1 else path)
-        assert decode_picture(overlay.read_bytes()).shape == pictures[path].shape
+        overlay = "data/annotated/" + (f"annotated_{name}" if base_names[name] == 1 else path)
+        overlays[path] = Path(photo_root, overlay).read_bytes()
+        assert overlays[path] == (tmp_path / "site" / overlay).read_bytes()
+    shapes = {path: pixels.shape for path, pixels in decode_with_library(spark, overlays).items()}
+    assert shapes == {path: pictures[path].shape for path in readable}
+
+
+def test_a_photo_of_67_megapixels_is_weighed_in_its_own_pixels(spark, tmp_path):
+    pixels = np.full((8200, 8200, 3), 255, np.uint8)
+    pixels[2000:2100, :100], pixels[8100:, 7900:] = RICE, EGG
+    root = write_files(tmp_path, {"huge.png": encode_png(pixels)})
+    write_meal_log(table(spark, "meal_log", [("1", "u", None, "huge.png", 25.0)]), f"{root}/log")
+    results = process_photos(f"{root}/log", root, *lookups(spark), f"{root}/results", f"{root}/overlays", frame_scale=1)
+    # A pixel is 0.05 cm wide, so the foods cover 25 and 75 square centimetres, 2 cm high, at 0.8 and 0.6 g each.
+    assert_rows(results.read().select("food_item", "estimated_weight_g"), [("Rice", 40.0), ("egg", 90.0)])
 
 
 def test_ad_hoc_analysis(spark, data_dir, files, photo_root, detections, tmp_path):
@@ -227,6 +240,12 @@ def test_listing_goes_by_name_alone(spark, tmp_path):
     assert read_photo_folder(spark, f"{root}/missing").isEmpty()
 
 
+def test_a_name_too_long_for_the_file_system_is_stored_listed_and_read(spark, tmp_path):
+    files = {f"data/images/{'昼' * 190}.png": b"long", f"data/images/{'昼' * 189}.png": b"as long"}
+    assert store_files(photo_table(spark, files), str(tmp_path)).count() == 2
+    assert_rows(read_photo_folder(spark, str(tmp_path)).select("image_path", "content"), files.items())
+
+
 def test_a_logged_path_cannot_reach_outside_the_root_or_fail_the_job(spark, tmp_path):
     write_files(tmp_path, {"outside.png": b"private", "root/a/b.png": b"photo"})
     bad = ["../outside.png", f"{tmp_path}/outside.png", "a", "a//b.png", "a/b.png/c", "a/b.png ", "", "a\0", "x" * 5000]

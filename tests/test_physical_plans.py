@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealspark.distributed.joins import rows_with_keys
+from mealspark.jobs.photos import pack_photos
 from mealspark.operators import audits, diaries, gallery
 from mealspark.operators.items import estimate_items
 from mealspark.operators.model_evaluation import match_regions
 from mealspark.plans import audits as audit_queries
-from mealspark.plans import processing, uploads
-from mealspark.sources.inputs import read_input
+from mealspark.plans import photos, processing, uploads
+from mealspark.sources.inputs import input_path, read_input
 from mealspark.streaming.matching import match_photos
 from mealspark.vision.decoding import compare_plate_scales
 from mealspark.vision.overlays import annotate_photos
+from tests.builders import sample_rows, table, write_files
+from tests.comparison import assert_rows
 
 # For each join: how to run it, its input tables, and the column of the first in which one value is made hot.
 JOINS = {
@@ -55,20 +59,37 @@ def test_a_meal_lookup_is_pushed_to_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [audit_queries.unused_photo_files, audit_queries.audit_meal_log, uploads.validate_uploads]
+    "query",
+    [audit_queries.unused_photo_files, audit_queries.audit_meal_log, uploads.validate_uploads, photos.isolate_failures],
 )
 def test_photo_bytes_stay_out_of_shuffles(spark, data_dir, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_shuffles_no_content(query(spark, data_dir))
 
 
-def test_photos_bucketed_by_path_are_annotated_where_they_lie(spark, small_data_dir, configure):
+def test_packed_photos_are_annotated_where_they_lie(spark, small_data_dir, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    writer = read_input(spark, small_data_dir, "photos").write
-    writer.bucketBy(2 * spark.sparkContext.defaultParallelism, "image_path").saveAsTable("bucketed_photos")
-    configure({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
+    files = {row["image_path"]: row["content"] for row in sample_rows(small_data_dir, "photos")}
+    root = write_files(tmp_path / "día 1", files)
+    pack_photos(spark, root, "data", input_path(root, "photos"))
+    # A later session knows the table only from its folder.
+    for known in spark.catalog.listTables(pattern="bucketed_*"):
+        spark.sql(f"DROP TABLE {known.name}")
     detections = read_input(spark, small_data_dir, "detections")
-    assert_shuffles_no_content(annotate_photos(spark.table("bucketed_photos"), detections, "best_1"))
+    overlays = annotate_photos(read_input(spark, root, "photos"), detections, "best_1")
+    assert_shuffles_no_content(overlays)
+    assert_rows(overlays, annotate_photos(read_input(spark, small_data_dir, "photos"), detections, "best_1"))
+
+
+def test_a_gallery_page_and_its_count_share_one_scan(spark, data_dir):
+    assert "ReusedExchange" in final_plan(gallery.gallery_page(read_input(spark, data_dir, "nutrition_history")))
+
+
+def test_a_few_keys_are_looked_up_by_a_filter_on_the_files(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    meals = read_input(spark, data_dir, "meal_log")
+    plan = final_plan(rows_with_keys(meals, table(spark, "photos", [("a.png",), ("b.png",)]), "image_path"))
+    assert re.search(r"PushedFilters: .*In\(image_path", plan) and "Join" not in plan
 
 
 @pytest.mark.parametrize("report", [gallery.meal_gallery, diaries.diet_quality_ranking])

@@ -59,7 +59,6 @@ QUERIES = [
     (uploads.validate_uploads, uploads.UPLOAD_VERDICTS_SQL),
     (uploads.upload_identity, uploads.UPLOAD_IDENTITIES_SQL),
     (uploads.resubmitted_uploads, uploads.RESUBMISSIONS_SQL),
-    (uploads.generate_meal_log, uploads.GENERATED_MEALS_SQL),
     (uploads.assign_images, uploads.TRIAL_LOG_SQL),
     (payloads.explode_items, payloads.DELIVERED_OBJECTS_SQL),
     (payloads.flatten_items, payloads.DELIVERED_RESULT_ROWS_SQL),

@@ -5,7 +5,7 @@ import pytest
 from mealspark.errors import InvalidCatalogue, ModelUnavailable
 from mealspark.jobs.corrections import merge_corrections
 from mealspark.jobs.maintenance import clean_reruns, migrate_history, restate_history, update_catalogue
-from mealspark.jobs.meals import process_log, switch_model
+from mealspark.jobs.meals import checked_items, process_log, switch_model
 from mealspark.operators import gallery
 from mealspark.schemas import DISPLAY_COLUMNS, HISTORY
 from mealspark.sources.inputs import read_input, read_inputs
@@ -98,6 +98,17 @@ def test_corrections_win_in_any_order_of_arrival(spark, meals, inputs, target):
     assert merge(("2025-06-02 14:00:00", "rice.png")) == ["egg", "mystery"]
 
 
+def test_one_correction_leaves_the_other_data_files_untouched(spark, inputs, target):
+    logged = table(spark, "meal_log", [(str(number), None, NOON, "rice.png", 26.0) for number in range(200)])
+    items = ResultTable(spark, target).of_model("best_1")
+    items.append(checked_items(logged, *inputs, "best_1").repartition(10))
+    before = set(items.file_sizes())
+    correction = table(spark, "meal_log", [("7", None, at("2025-06-02 13:00:00"), "egg.png", 26.0)])
+    merged = merge_corrections(correction, *inputs, target).read()
+    assert_rows(merged.groupBy("food_item").count(), [("Rice", 199), ("egg", 1)])
+    assert len(before) == 10 and len(before - set(items.file_sizes())) == 1
+
+
 def test_the_gallery_pages_through_a_result_table_by_time(spark, meals, inputs, target):
     items = gallery.in_stored_order(process_log(meals, *inputs, target).read())
     page = gallery.gallery_page(items, shown=1, page_size=1)

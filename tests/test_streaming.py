@@ -8,18 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from mealspark.distributed.workspace import shared_folder
 from mealspark.plans import streams
 from mealspark.plans.processing import MEAL_LOG_ITEMS_SQL
-from mealspark.sources.inputs import read_inputs, stream_input
+from mealspark.sources.inputs import input_path, read_inputs, stream_input
+from mealspark.sources.loads import LoadTable
 from mealspark.sources.meal_log import write_meal_log
 from mealspark.sources.results import ResultTable
-from mealspark.sources.tables import LoadTable, PartitionedTable
+from mealspark.sources.tables import PartitionedTable
+from mealspark.streaming import alerts, matching, sessions
 from mealspark.streaming.alerts import alert_table, follow_calorie_alerts
+from mealspark.streaming.ledger import Ledger
 from mealspark.streaming.matching import follow_photo_matches, match_table
-from mealspark.streaming.results import follow_meal_log, follow_uploads, outcome_table
+from mealspark.streaming.results import follow_meal_log, follow_meal_photos, follow_uploads, outcome_table
 from mealspark.streaming.sessions import follow_sessions, session_table
 from mealspark.streaming.totals import follow_food_totals, follow_hourly_logging, food_totals_table, hourly_table
-from tests.builders import RICE, add_file, at, lookups, picture, sample_rows, table
+from tests.builders import RICE, add_file, at, lookups, picture, rectangle, sample_rows, table, write_files
 from tests.comparison import assert_matches_sql, assert_rows
 
 STREAMS = {
@@ -69,23 +73,94 @@ def test_late_rows_and_crashes_change_nothing(spark, small_data_dir, tmp_path, f
     assert_matches_sql(stored(spark, f"{tmp_path}/t").read(), sql, small_data_dir)
 
 
-def test_only_new_log_files_are_processed_and_a_replay_adds_nothing(spark, small_data_dir, tmp_path):
+def test_only_new_files_are_processed_and_a_replay_adds_nothing(spark, small_data_dir, tmp_path):
     log, target = f"{tmp_path}/log", f"{tmp_path}/results"
-    inputs = read_inputs(spark, small_data_dir, "detections", "class_names", "food_catalogue")
+    inputs = read_inputs(spark, small_data_dir, "class_names", "food_catalogue")
+
+    def deliver(number: int) -> None:
+        write_meal_log(table(spark, "meal_log", instalment(small_data_dir, "meal_log", number, of=2)), log)
+        add_file(tmp_path, "detections", instalment(small_data_dir, "detections", number, of=2))
 
     def start() -> StreamingQuery:
-        return follow_meal_log(log, *inputs, target, f"{tmp_path}/state")
+        return follow_meal_log(log, input_path(str(tmp_path), "detections"), *inputs, target, f"{tmp_path}/state")
 
-    write_meal_log(table(spark, "meal_log", instalment(small_data_dir, "meal_log", 0, of=2)), log)
+    deliver(0)
     start().awaitTermination()
     first_files = set(Path(target).rglob("*.parquet"))
-    write_meal_log(table(spark, "meal_log", instalment(small_data_dir, "meal_log", 1, of=2)), log)
-    crash_after(LoadTable, "append", start)
+    deliver(1)
+    add_file(tmp_path, "detections", instalment(small_data_dir, "detections", 0, of=4))
+    crash_after(Ledger, "record", start)
     start().awaitTermination()
     assert first_files < set(Path(target).rglob("*.parquet"))
     assert_matches_sql(ResultTable(spark, target).read(), MEAL_LOG_ITEMS_SQL, small_data_dir)
 
 
+def test_a_running_stream_sees_detections_that_come_before_or_after_their_meal(spark, tmp_path):
+    def log(name: str) -> None:
+        write_meal_log(table(spark, "meal_log", [(name, "u", None, f"{name}.png")]), f"{tmp_path}/log")
+
+    def detect(*names: str) -> None:
+        add_file(tmp_path, "detections", [("best_1", f"{name}.png", 0, 0, 0.9, rectangle(0, 0, 9, 9)) for name in names])
+
+    log("early")
+    detect("other")
+    sources = f"{tmp_path}/log", input_path(str(tmp_path), "detections")
+    query = follow_meal_log(*sources, *lookups(spark), f"{tmp_path}/t", f"{tmp_path}/s", interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        detect("early", "late")
+        query.processAllAvailable()
+        log("late")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(ResultTable(spark, f"{tmp_path}/t").read().select("image_id"), [("early",), ("late",)])
+
+
+def test_a_meal_waits_for_its_photo_even_if_no_further_log_file_comes(spark, tmp_path):
+    root, rice = str(tmp_path), picture((RICE, 0, 0, 9, 9))
+    lines = "image_id,user_id,timestamp,image_path,plate_diameter_cm\nA,u,,a.png,\nB,u,,b.png,\nC,u,,b.png,9 cm\n"
+
+    def start() -> StreamingQuery:
+        return follow_meal_photos(f"{root}/log", root, *lookups(spark), f"{root}/t", f"{root}/overlays", f"{root}/s")
+
+    write_files(tmp_path, {"log/1.csv": lines.encode(), "b.png": rice})
+    start().awaitTermination()
+    write_files(tmp_path, {"a.png": rice})
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    crash_after(ResultTable, "append", start)
+    start().awaitTermination()
+    results = ResultTable(spark, f"{root}/t")
+    assert_rows(results.read().select("image_id"), [("A",), ("B",)])
+    assert all((tmp_path / row.image_path).is_file() for row in results.read().collect())
+    assert_rows(spark.read.parquet(results.quarantine).select("reject_reason"), [("bad_plate",)])
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+@pytest.mark.parametrize(
+    ("stream", "module", "step"),
+    [("sessions", sessions, "_merge"), ("alerts", alerts, "_at_risk"), ("matches", matching, "match_photos")],
+    ids=["sessions", "alerts", "matches"],
+)
+def test_one_late_row_is_worked_on_without_the_other_users(spark, small_data_dir, tmp_path, monkeypatch, stream, module, step):
+    follow, inputs, *_ = STREAMS[stream]
+    late = {"row_id": -1, "user_id": "newcomer", "image_path": "new.png", "calories": 1.0}
+    late |= {"meal_time": at("2025-06-03 12:00:00"), "time_text": "2025-04-01 12:00:00"}
+
+    def run() -> None:
+        sources = (stream_input(spark, str(tmp_path), name) for name in inputs)
+        follow(*sources, f"{tmp_path}/t", f"{tmp_path}/s").awaitTermination()
+
+    for name in inputs:
+        add_file(tmp_path, name, sample_rows(small_data_dir, name))
+    run()
+    add_file(tmp_path, inputs[0], [late])
+    original, n_rows = getattr(module, step), []
+    monkeypatch.setattr(module, step, lambda rows, *others: n_rows.append(rows.count()) or original(rows, *others))
+    run()
+    assert n_rows == [1]
+
+
 def test_an_upload_counts_once_across_restarts_and_bad_ones_do_not_stop_the_stream(spark, tmp_path):
     def upload(upload_id: int, file_name: str, content: bytes | None) -> tuple:
         return upload_id, None, at("2025-06-02 12:00:00"), file_name, content, 25.0

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mealspark.jobs.compaction import compact
 from mealspark.operators.dashboard import headline_metrics
 from mealspark.schemas import DATE, LONG, record
 from mealspark.sources import folders
+from mealspark.sources.loads import LoadTable
 from mealspark.sources.results import read_results
-from mealspark.sources.tables import LoadTable, PartitionedTable, save_table, small_frame
+from mealspark.sources.tables import PartitionedTable, save_table, small_frame
 from tests.comparison import assert_rows
 
 BY_DAY = record(id=LONG, amount=LONG, day=DATE)
@@ -45,14 +47,60 @@ def test_appending_missing_rows_skips_stored_keys(spark, loads):
     assert_rows(loads.read(), [(0,), (1,), (2,)])
 
 
-def test_a_failed_write_leaves_no_part_of_its_batch(spark, loads):
+@pytest.mark.parametrize("write", [LoadTable.append, LoadTable.replace])
+def test_a_failed_write_leaves_the_old_rows_and_no_part_of_its_batch(spark, loads, write):
     loads.append(spark.range(1))
     last_task_fails = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")).alias("id")
     with pytest.raises(PySparkException):
-        loads.append(spark.range(100, numPartitions=50).select(last_task_fails))
+        write(loads, spark.range(100, numPartitions=50).select(last_task_fails))
     assert_rows(loads.read(), [(0,)])
 
 
+def test_a_replacement_may_read_the_table_and_frees_the_names_of_its_loads(spark, loads):
+    loads.append(spark.range(3), "monday")
+    loads.replace(loads.read().where("id > 1"))
+    loads.append(spark.range(1), "monday")
+    assert_rows(spark.read.parquet(loads.path).select("id"), [(0,), (2,)])
+
+
+def test_compaction_merges_small_files_once_and_a_replay_adds_nothing(spark, loads):
+    large = spark.range(5000, numPartitions=1).select(F.xxhash64("id").alias("id"))
+    loads.append(large.union(spark.range(1)), "mixed")
+    for number in (1, 2):
+        loads.append(spark.range(number, number + 1), f"batch-{number}")
+    rows, sizes = loads.read().collect(), loads.file_sizes()
+    assert compact(loads, target_bytes=50_000) == (len(sizes), 2)
+    compacted = loads.file_sizes()
+    assert max(sizes, key=sizes.get) in compacted and len(loads.read().inputFiles()) == 2
+    assert compact(loads, target_bytes=50_000) == (2, 2) and loads.file_sizes() == compacted
+
+    loads.append(spark.range(3, 4), "batch-3")
+    assert compact(loads, target_bytes=50_000)[1] == 2
+    for number in (1, 3):
+        loads.append(spark.range(number, number + 1), f"batch-{number}")
+    assert_rows(spark.read.parquet(loads.path).select("id"), [*rows, (3,)])
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2])
+def test_a_compaction_that_dies_at_any_step_leaves_every_row_readable_once(spark, loads, monkeypatch, n_moves):
+    for number in range(3):
+        loads.append(spark.range(number, number + 1))
+    move, allowed = folders.move, iter(range(n_moves))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(folders, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        compact(loads)
+    assert_rows(loads.read(), [(0,), (1,), (2,)])
+    loads.append(spark.range(3, 4))
+    assert_rows(spark.read.parquet(loads.path).select("id"), [(0,), (1,), (2,), (3,)])
+
+
+def test_files_are_not_exchanged_for_fewer_rows(spark, loads):
+    loads.append(spark.range(2))
+    with pytest.raises(RuntimeError, match="1 rows were written for 2"):
+        loads.swap(loads.file_sizes(), spark.range(1), "compacted", same_count=True)
+    assert_rows(loads.read(), [(0,), (1,)])
+
+
 def test_clearing_keeps_the_schema_and_creates_nothing(spark, loads, tmp_path):
     assert not loads.clear() and not list(tmp_path.iterdir())
     loads.append(spark.range(3))
