@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -31,6 +32,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings within the block. Those that the session has made itself stand."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather what :func:`materialize` writes within the block in one new folder, and delete that folder after it."""
@@ -50,15 +64,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as Parquet into the shared folder and read them back.
+def _table_path(spark: SparkSession, purpose: str) -> str:
+    return f"{scratch}/{purpose}-{uuid.uuid4().hex}" if (scratch := _scratch.get()) else new_folder(spark, purpose)
+
+
+def materialize(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet, with the writer's ``options``, into the shared folder and read them back.
 
     Unlike after a checkpoint, later steps read only the columns they need, and Spark knows the true size:
     it broadcasts the table in a join if that is under its threshold, and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = f"{scratch}/{purpose}-{uuid.uuid4().hex}" if (scratch := _scratch.get()) else new_folder(spark, purpose)
-    rows.write.parquet(path)
+    path = _table_path(rows.sparkSession, purpose)
+    rows.write.options(**options or {}).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialise what a job of many steps returns, and keep nothing else of it on disk.
+
+    Each step's shuffle files go when the step ends, and the intermediate tables once the outcome is stored.
+    """
+    path = _table_path(spark, purpose)
+    with scratch_scope(spark), session_defaults(spark, _PROMPT_CLEANUP):
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

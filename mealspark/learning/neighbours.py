@@ -77,7 +77,7 @@ def _top(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _probes_needed(diets: DataFrame, sample: pa.Table, cells: Broadcast, count: int, recall: float) -> tuple[int, int]:
-    """In how many groups and cells the sampled users must look to find the share ``recall`` of their true neighbours."""
+    """In how many groups and cells the sampled users must look to find the share ``recall`` of their neighbours."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -52,7 +52,8 @@ class Recommender:
         if self._n_foods:
             users, foods = self._fit()
             for first in range(1, self._n_foods + 1, foods_per_pass):
-                passes.append(_best_of(users, foods.where(F.col("id").between(first, first + foods_per_pass - 1)), count))
+                in_pass = F.col("id").between(first, first + foods_per_pass - 1)
+                passes.append(_best_of(users, foods.where(in_pass), count))
         return self._ranked(reduce(DataFrame.union, passes), count)
 
     def hits(self, suggestions: DataFrame, count: int = 5) -> DataFrame:
@@ -66,15 +67,16 @@ class Recommender:
     def _fit(self) -> tuple[DataFrame, DataFrame]:
         """The users and the foods, each with its factors as ``features``."""
         n_blocks = 1 + self._users.count() // _USERS_PER_BLOCK
-        logged = self._users.select(F.col("id").alias("user"), F.explode("logged").alias("item"), F.lit(1).alias("rating"))
+        logged = self._users.select(F.col("id").alias("user"), F.explode("logged").alias("item"))
         learner = ALS(implicitPrefs=True, numUserBlocks=n_blocks, numItemBlocks=n_blocks, seed=0, **_FACTORISATION)
-        model = learner.fit(logged)
+        model = learner.fit(logged.withColumn("rating", F.lit(1)))
         return self._users.join(model.userFactors, "id"), model.itemFactors
 
     def _most_logged(self, count: int) -> DataFrame:
         """Each user's most popular unlogged foods."""
         enough = F.sequence(F.lit(1).cast("long"), F.least(F.size("logged") + count, F.lit(self._n_foods)))
-        return self._users.select("user_id", F.explode(F.slice(F.array_except(enough, "logged"), 1, count)).alias("food_no"))
+        unlogged = F.slice(F.array_except(enough, "logged"), 1, count)
+        return self._users.select("user_id", F.explode(unlogged).alias("food_no"))
 
     def _ranked(self, scored: DataFrame, count: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "food_no"))

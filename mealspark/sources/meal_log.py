@@ -101,13 +101,15 @@ def set_aside(screened: DataFrame, quarantine: str, load_id: str | None = None)
     return screened.where(F.col("reject_reason").isNull()).select(*MEAL_LOG.names)
 
 
-def read_meal_log(spark: SparkSession, folder: str, quarantine: str | None = None, load_id: str | None = None) -> DataFrame:
+def read_meal_log(
+    spark: SparkSession, folder: str, quarantine: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """The log's rows. Malformed records go to the ``quarantine`` table; without one, they are an error."""
     screened = materialize(screen_files(log_files(spark, folder)), "meal-log")
     if quarantine:
         return set_aside(screened, quarantine, load_id)
     if refused := screened.where(F.col("reject_reason").isNotNull()).first():
-        raise ValueError(f"{refused.file_name} has a malformed record ({refused.reject_reason}): {refused.raw_line:.200}")
+        raise ValueError(f"{refused.file_name}: malformed record ({refused.reject_reason}): {refused.raw_line:.99}")
     return screened.select(*MEAL_LOG.names)
 
 

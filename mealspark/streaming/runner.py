@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mealspark.distributed.python_tasks import map_batches
-from mealspark.distributed.workspace import scratch_scope
+from mealspark.distributed.workspace import scratch_scope, session_defaults
 from mealspark.sources import folders
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
+# State that can outgrow the heap.
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -62,7 +62,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _state_on_disk(spark):
+    with session_defaults(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{state_folder}/progress").start()
 
 
@@ -78,16 +78,3 @@ def _stream_id(spark: SparkSession, state_folder: str) -> str:
     if not folders.read_bytes(spark, path):
         folders.write_bytes(spark, path, uuid.uuid4().hex.encode())
     return folders.read_bytes(spark, path).decode()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with state that can outgrow the heap. Settings that the session has made itself stand."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -67,7 +67,8 @@ def test_a_malformed_record_is_quarantined_and_costs_no_other(spark, tmp_path):
     meals = read_meal_log(spark, log, f"{tmp_path}/bad")
     assert_rows(meals.select("image_id", "user_id"), [("2", "u"), ("3", "two\n\nlines"), ("8", "u")])
     refused = [("a.csv", reason, line) for line, reason in lines.items() if reason]
-    assert_rows(spark.read.parquet(f"{tmp_path}/bad").drop("load_id"), [*refused, ("b.csv", "no_header", "9,u,,a.png,26")])
+    refused.append(("b.csv", "no_header", "9,u,,a.png,26"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad").drop("load_id"), refused)
     with pytest.raises(ValueError, match="malformed record"):
         read_meal_log(spark, log)
 

@@ -100,7 +100,8 @@ def test_a_running_stream_sees_detections_that_come_before_or_after_their_meal(s
         write_meal_log(table(spark, "meal_log", [(name, "u", None, f"{name}.png")]), f"{tmp_path}/log")
 
     def detect(*names: str) -> None:
-        add_file(tmp_path, "detections", [("best_1", f"{name}.png", 0, 0, 0.9, rectangle(0, 0, 9, 9)) for name in names])
+        rows = [("best_1", f"{name}.png", 0, 0, 0.9, rectangle(0, 0, 9, 9)) for name in names]
+        add_file(tmp_path, "detections", rows)
 
     log("early")
     detect("other")
@@ -142,7 +143,9 @@ def test_a_meal_waits_for_its_photo_even_if_no_further_log_file_comes(spark, tmp
     [("sessions", sessions, "_merge"), ("alerts", alerts, "_at_risk"), ("matches", matching, "match_photos")],
     ids=["sessions", "alerts", "matches"],
 )
-def test_one_late_row_is_worked_on_without_the_other_users(spark, small_data_dir, tmp_path, monkeypatch, stream, module, step):
+def test_one_late_row_is_worked_on_without_the_other_users(
+    spark, small_data_dir, tmp_path, monkeypatch, stream, module, step
+):
     follow, inputs, *_ = STREAMS[stream]
     late = {"row_id": -1, "user_id": "newcomer", "image_path": "new.png", "calories": 1.0}
     late |= {"meal_time": at("2025-06-03 12:00:00"), "time_text": "2025-04-01 12:00:00"}

@@ -29,7 +29,8 @@ def test_food_pairs(run):
     plates = [["Rice", "egg", "egg"], ["rice", "egg", "ham"], ["rice", "EGG", "ham"], ["rice"], ["ham"], [None]]
     rows = [(str(meal), food) for meal, plate in enumerate(plates) for food in plate] + [(None, "egg")]
     # Of five meals, three have egg, four rice and three both. Ham meets each of them only twice.
-    assert_rows(run(foods.food_pairs, nutrition_history=stored("image_id food_item", rows)), [("egg", "rice", 3, 3, 4, 1.25)])
+    pairs = run(foods.food_pairs, nutrition_history=stored("image_id food_item", rows))
+    assert_rows(pairs, [("egg", "rice", 3, 3, 4, 1.25)])
 
 
 def test_portion_outliers(run):
@@ -49,7 +50,8 @@ def test_logging_streaks(run):
 
 def test_rolling_intake(run):
     eaten = [(1, 100.0, 10.0), (1, 200.0, None), (7, 500.0, 2.0), (8, None, None), (21, 50.0, 1.0)]
-    rows = [("u", f"2025-03-{day:02d} 12:00:00", *amounts) for day, *amounts in eaten] + [("u", "2025-02-30 12:00:00", 9.0)]
+    rows = [("u", f"2025-03-{day:02d} 12:00:00", *amounts) for day, *amounts in eaten]
+    rows.append(("u", "2025-02-30 12:00:00", 9.0))
     expected = [(1, 1, 300.0, 10.0, None), (7, 2, 400.0, 6.0, None), (8, 2, 250.0, 1.0, 300.0), (21, 1, 50.0, 1.0, 0.0)]
     assert_rows(
         run(diaries.user_rolling_intake, nutrition_history=stored("user_id time_text calories sugars_g", rows)),
@@ -62,7 +64,7 @@ def test_confusion_matrix(run):
     regions = [{"food_item": food, "polygon": rectangle(100 * i, 0, 10, 10)} for i, food in enumerate(drawn)]
     # Exact; a worse copy of it; the wrong food on exactly half; under half; exact but not confident.
     found = [(0, 0.9, 0, 10), (0, 0.99, 0, 9), (1, 0.9, 100, 5), (1, 0.9, 200, 4), (1, 0.25, 200, 10)]
-    detections = [("best_1", "p", i, c, score, rectangle(x, 0, width, 10)) for i, (c, score, x, width) in enumerate(found)]
+    detections = [("best_1", "p", i, c, score, rectangle(x, 0, w, 10)) for i, (c, score, x, w) in enumerate(found)]
     tables = {"detections": detections, "class_names": CLASSES[:2], "hand_labels": [("p", "train", regions)]}
     cases = [("rice", "rice"), (None, "rice"), ("rice", "egg"), (None, "egg"), ("egg", None)]
     assert_rows(run(models.model_confusion_matrix, **tables), [("best_1", *case, 1) for case in cases])
