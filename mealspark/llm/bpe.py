@@ -7,6 +7,7 @@ lately by one walk over their trie, and gathers the texts' ids from the words' i
 import json
 import os
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import count, pairwise
 from pathlib import Path
@@ -17,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from mealspark.distributed.python_tasks import ship_package
 from mealspark.llm import text_arrays
 from mealspark.llm.pretokenizer import pretokenize
 from mealspark.llm.word_trie import TrieEncoder
@@ -27,9 +27,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Larger blocks repeat more of their words.
 BLOCK_BYTES = 4 * 2**20
-# A worker remembers the ids of this many words, if they are no longer than this many bytes.
-_REMEMBERED_WORDS = 2**20
-_REMEMBERED_LENGTH = 32
+# A worker remembers the words that it has encoded, and starts afresh once they and their ids take this much room.
+_REMEMBERED_BYTES = 48 * 2**20
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -51,6 +50,25 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE is supported: no normaliser, prefix space, dropout or word marks")
 
 
+def _packed(encoded: Iterable[tuple[bytes, list[int]]]) -> tuple[pa.Array, pa.Array]:
+    """The words, and each word's ids as a run of 32-bit integers."""
+    words, ids, ends = [], array("i"), [0]
+    for word, tokens in encoded:
+        words.append(word)
+        ids.fromlist(tokens)
+        ends.append(len(ids))
+    buffers = [None, pa.py_buffer(np.array(ends, np.int32) * ids.itemsize), pa.py_buffer(ids)]
+    return pa.array(words, pa.binary()), pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """The place of each distinct word among many others, or -1. Only the few are put in a hash table."""
+    found = pc.index_in(among, words)
+    places = np.full(len(words), -1)
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return places
+
+
 class BytePairCodec:
     """Encodes and decodes Arrow arrays within one process. ``spec`` is the content of a tokenizer's JSON file."""
 
@@ -63,7 +81,7 @@ class BytePairCodec:
         self._ids = {raw[token]: number for token, number in spec["model"]["vocab"].items()}
         self._merges = [(raw[left], raw[right]) for left, right in merges]
         self.n_ids = max([*self._ids.values(), *self.added_ids.values()]) + 1
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._word_ids = _packed([])
 
     @cached_property
     def _encoder(self) -> TrieEncoder:
@@ -76,24 +94,22 @@ class BytePairCodec:
         tokens |= {number: token.encode() for token, number in self.added_ids.items()}
         return pa.array([tokens.get(number, b"") for number in range(self.n_ids + 1)], pa.large_binary())
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each distinct word, packed as 32-bit integers."""
-        if not 0 < len(self._known) <= _REMEMBERED_WORDS:
-            self._known = {token.encode(): array("i", [number]).tobytes() for token, number in self.added_ids.items()}
-        spellings = words.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
-        is_new = packed.is_null()
-        fresh = dict.fromkeys(spellings[is_new.to_numpy(zero_copy_only=False)])
-        for word, tokens in self._encoder.encode(list(fresh)):
-            fresh[word] = ids = array("i", tokens).tobytes()
-            if len(word) <= _REMEMBERED_LENGTH:
-                self._known[word] = ids
-        return pc.replace_with_mask(packed, is_new, pa.array(list(fresh.values()), pa.large_binary()))
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the known ones, after encoding and adding those that are new."""
+        if not len(self._words) or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._word_ids = _packed((token.encode(), [i]) for token, i in self.added_ids.items())
+        places = _places(words, self._words)
+        new_words = words.filter(places < 0)
+        encoded, ids = _packed(self._encoder.encode(new_words.to_numpy(zero_copy_only=False)))
+        places[places < 0] = len(self._words) + _places(new_words, encoded)
+        self._words, self._word_ids = pa.concat_arrays([self._words, encoded]), pa.concat_arrays([self._word_ids, ids])
+        return places
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = pretokenize(texts, self.added_ids)
-        packed, word_offsets = text_arrays.joined_bytes(self._encode_words(words.distinct).take(words.codes))
+        places = self._learn(words.distinct)
+        packed, word_offsets = text_arrays.joined_bytes(self._word_ids.take(places).take(words.codes))
         ids = np.frombuffer(packed, np.int32)
         return text_arrays.as_lists(word_offsets[words.offsets] // ids.itemsize, ids)
 
@@ -122,7 +138,7 @@ class Tokenizer:
         if content is None:
             raise FileNotFoundError(path)
         codec = BytePairCodec(json.loads(content))
-        ship_package(spark)
+        text_arrays.prepare_session(spark)
         self.n_ids, self.added_ids = codec.n_ids, codec.added_ids
         self.codec = spark.sparkContext.broadcast(codec)
 
@@ -134,6 +150,16 @@ class Tokenizer:
         codec = self.codec
         return text_arrays.map_texts(text, lambda texts: codec.value.encode(texts), "array<int>", BLOCK_BYTES)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``token_ids`` and the text ``decoded`` from them, for the price of one encoding."""
+        codec = self.codec
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            token_ids = codec.value.encode(texts)
+            return pa.StructArray.from_arrays([token_ids, codec.value.decode(token_ids)], ["token_ids", "decoded"])
+
+        return text_arrays.map_texts(text, both_ways, "struct<token_ids: array<int>, decoded: string>", BLOCK_BYTES)
+
     def decode(self, token_ids: Column | str) -> Column:
         """The text of the ids, special tokens included.
 

@@ -84,6 +84,6 @@ def pretokenize(texts: pa.Array, reserved: Collection[str] = ()) -> Pieces:
     data, byte_offsets = joined_bytes(texts)
     byte_starts = np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)
     byte_starts[byte_starts.copy()] = starts
-    cuts = np.flatnonzero(byte_starts)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+    cuts = np.flatnonzero(byte_starts).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
     return Pieces(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, byte_offsets))

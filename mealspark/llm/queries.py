@@ -131,12 +131,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's ``token_ids``, after their number and digests of them and of the text that they decode to."""
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

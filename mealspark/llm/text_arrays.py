@@ -17,6 +17,7 @@ from mealspark.distributed.python_tasks import ship_package
 
 # Working arrays are some tens of times as large as the text they describe.
 BLOCK_BYTES = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7_500_000
 
 
 class Pieces(NamedTuple):
@@ -27,6 +28,16 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has chosen their size.
+
+    A task holds a whole batch and its results, and token ids or shingles take more room than their text.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as tasks receive it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -36,7 +47,7 @@ def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """The column that ``compute`` makes of a text column, one value per text. It gets the texts block by block."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def by_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts, block_bytes)])

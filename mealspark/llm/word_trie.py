@@ -7,7 +7,8 @@ state of a trie node: it is found once, however many words share the prefix, and
 the word's length.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 # The branch under which a node holds the word that ends at it.
 _END = -1
@@ -33,6 +34,19 @@ def _build_trie(words: Iterable[bytes]) -> dict:
     return root
 
 
+class _Memo(dict):
+    """A function's results, each worked out when it is first looked up."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
 class TrieEncoder:
     """Encodes words with the given token ids and merges, the most urgent merge first."""
 
@@ -47,9 +61,9 @@ class TrieEncoder:
                 self._origins.setdefault(ids[left + right], (rank, *halves))
         self._ids = {token: number for token, number in ids.items() if number in self._origins}
         self._lengths = {number: len(token) for token, number in self._ids.items()}
-        # For each beginning of a token, the tokens that it ends in. They are listed when first needed.
-        self._endings = dict.fromkeys(token[:n] for token in self._ids for n in range(1, len(token) + 1))
-        self._fits_after: dict[int, dict[int | None, bool]] = {}
+        self._beginnings = {token[:n] for token in self._ids for n in range(1, len(token) + 1)}
+        self._fits_after = _Memo(lambda token: _Memo(partial(self._may_follow, token)))
+        self._tails = _Memo(self._describe_tail)
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge crosses the border of two tokens before rank ``until``. Undoes their merges, latest first."""
@@ -64,11 +78,19 @@ class TrieEncoder:
                 return True
         return False
 
-    def _list_endings(self, tail: bytes) -> list[tuple[int, int, dict[int | None, bool]]]:
-        """The tokens that ``tail`` ends in, longest first: each with its length and what it is known to fit after."""
+    def _may_follow(self, token: int, before: int | None) -> bool:
+        return before is None or self._stay_apart(before, token, self._never)
+
+    def _describe_tail(self, tail: bytes) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
+        """Where each next byte leads, and the tokens that ``tail`` ends in, with their lengths and what they fit after."""
         tokens = [self._ids[tail[start:]] for start in range(len(tail)) if tail[start:] in self._ids]
-        self._endings[tail] = [(t, self._lengths[t], self._fits_after.setdefault(t, {})) for t in tokens]
-        return self._endings[tail]
+        return _Memo(partial(self._extend_tail, tail)), [(t, self._lengths[t], self._fits_after[t]) for t in tokens]
+
+    def _extend_tail(self, tail: bytes, byte: int) -> tuple:
+        tail += _BYTES[byte]
+        while tail not in self._beginnings:
+            tail = tail[1:]
+        return self._tails[tail]
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each of the distinct words with its token ids, in depth-first order.
@@ -78,28 +100,23 @@ class TrieEncoder:
         if sum(map(len, self._fits_after.values())) > _REMEMBERED_PAIRS:
             for known in self._fits_after.values():
                 known.clear()
-        endings, lengths, last_tokens = self._endings, self._lengths, [None]
-        path = [(iter(_build_trie(words).items()), b"")]
+        lengths, last_tokens = self._lengths, [None]
+        path = [(iter(_build_trie(words).items()), self._tails[b""][0])]
         while path:
-            (branches, parent_tail), depth = path[-1], len(path)
+            (branches, parent_tails), depth = path[-1], len(path)
             for byte, child in branches:
                 del last_tokens[depth:]
-                tail, is_word = parent_tail, type(child) is bytes
+                next_tails, is_word = parent_tails, type(child) is bytes
                 for step in child[depth - 1 :] if is_word else (byte,):
-                    tail += _BYTES[step]
-                    while tail not in endings:
-                        tail = tail[1:]
-                    for token, length, fits_after in endings[tail] or self._list_endings(tail):
-                        before = last_tokens[-length]
-                        if before not in fits_after:
-                            fits_after[before] = before is None or self._stay_apart(before, token, self._never)
-                        if fits_after[before]:
+                    next_tails, endings = next_tails[step]
+                    for token, length, fits_after in endings:
+                        if fits_after[last_tokens[-length]]:
                             break
                     else:
                         raise ValueError("The merges are not in an order that BPE training can produce")
                     last_tokens.append(token)
                 if not is_word:
-                    path.append((iter(child.items()), tail))
+                    path.append((iter(child.items()), next_tails))
                     break
                 tokens, end = [], len(child)
                 while end:
