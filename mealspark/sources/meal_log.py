@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.times import TIME_FORMAT, parse_time
-from mealspark.schemas import MEAL_LOG, STRING, record
+from mealspark.schemas import MEAL_LOG, STRING, TIME, record
 from mealspark.sources.inputs import MAX_BYTES_PER_BATCH
 from mealspark.sources.loads import LoadTable
 from mealspark.sources.log_records import FIELD, HEADER, read_records
@@ -113,6 +113,17 @@ def read_meal_log(
     return screened.select(*MEAL_LOG.names)
 
 
+def infer_meal_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log's rows with column types taken from the data, for a look at unfamiliar files. Nothing is screened.
+
+    All files must have the same header.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    # Inference would take the wall-clock times for instants in the session's zone.
+    schema = reader.csv(folder, inferSchema=True).withColumn("timestamp", F.lit(None).cast(TIME)).schema
+    return reader.schema(schema).csv(folder).select(*HEADER).toDF(*MEAL_LOG.names)
+
+
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files in ``folder``, unparsed, as ``file_name`` and ``line_text``."""
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -7,7 +7,7 @@ import pytest
 
 from mealspark.jobs.ingest import screen_log_folder, take_in_uploads
 from mealspark.operators.uploads import assign_photos
-from mealspark.sources.meal_log import read_meal_log, write_meal_log
+from mealspark.sources.meal_log import infer_meal_log, read_meal_log, write_meal_log
 from tests.builders import NAN, at, table, write_files
 from tests.comparison import assert_rows
 from tests.odd_rows import SKIPPED_TIME
@@ -36,9 +36,10 @@ def test_files_are_headed_and_replacing_leaves_no_earlier_rows(spark, tmp_path):
     ]
 
 
-def test_a_file_with_windows_line_ends_is_read(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_meal_log, infer_meal_log])
+def test_a_file_with_windows_line_ends_is_read(spark, tmp_path, read):
     write_files(tmp_path, {"log.csv": f"{HEADER}\r\nIMG_1,USER_1,2025-06-02 12:00:00,a – b.png,27.1\r\n".encode()})
-    assert_rows(read_meal_log(spark, str(tmp_path)), [("IMG_1", "USER_1", NOON, "a – b.png", 27.1)])
+    assert_rows(read(spark, str(tmp_path)), [("IMG_1", "USER_1", NOON, "a – b.png", 27.1)])
 
 
 def test_columns_are_read_by_their_names(spark, tmp_path):
