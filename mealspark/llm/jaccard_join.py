@@ -13,6 +13,7 @@ shingle first compares its members with one pivot each; that connects a family o
 pairs from different groups are then left, and all of those are tried, block by block.
 """
 
+import operator
 from functools import reduce
 from math import inf
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mealspark.distributed.components import connected_components
 from mealspark.distributed.joins import attach
-from mealspark.distributed.workspace import materialize
+from mealspark.distributed.workspace import materialize, store_outcome
 from mealspark.llm.groups import with_group_minimum
 from mealspark.llm.shingles import Similarity
 
@@ -124,7 +125,7 @@ def _verified_links(meetings: DataFrame, sets: DataFrame, similarity: Similarity
     pairs = meetings.where((F.col("group") != F.col("other_group")) & within_reach).select("node", "other_node")
     prefixes = [name for name in sets.columns if name.startswith("prefix_")]
     agreements = [similarity.prefixes_agree(F.col(name), F.col(f"other_{name}"), F.least(*sizes)) for name in prefixes]
-    candidates = passing(pairs.distinct(), prefixes, reduce(lambda a, b: a & b, agreements, F.lit(True)))
+    candidates = passing(pairs.distinct(), prefixes, reduce(operator.and_, agreements, F.lit(True)))
     n_shared = F.size(F.array_intersect("shingles", "other_shingles"))
     return passing(candidates, ["shingles"], similarity.reached_by(n_shared, *sizes))
 
@@ -176,9 +177,9 @@ def jaccard_groups(
     rows with a null id take part like any other; a group has a null ``component_id`` only if all its ids are null.
     No rows give no rows, and other columns are ignored. ``extra_orders`` changes the work but never the result.
     """
-    return _group_rows(docs, similarity, extra_orders).select(
-        "identity.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
-    )
+    rows = store_outcome(docs.sparkSession, lambda: _group_rows(docs, similarity, extra_orders), "text-groups")
+    component_id = F.col("first.doc_id").alias("component_id")
+    return rows.select("identity.doc_id", F.col("size").alias("n_shingles"), component_id)
 
 
 def drop_near_duplicates(
@@ -188,9 +189,13 @@ def drop_near_duplicates(
 
     If that row is repeated, one copy stays. Rows without words are in no group and all stay.
     """
-    rows = _group_rows(docs, similarity, extra_orders).where(F.col("size") > 0)
-    counted = rows.groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first")).count()
-    surplus = materialize(counted.where(~F.col("is_first") | (F.col("count") > 1)), "surplus")
+
+    def find_surplus() -> DataFrame:
+        rows = _group_rows(docs, similarity, extra_orders).where(F.col("size") > 0)
+        counted = rows.groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first")).count()
+        return counted.where(~F.col("is_first") | (F.col("count") > 1))
+
+    surplus = store_outcome(docs.sparkSession, find_surplus, "surplus")
     whole_rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
     kept = whole_rows.join(_broadcast_if_small(surplus), "identity", "left_anti")
     repeated_firsts = surplus.where("is_first")
