@@ -30,7 +30,7 @@ _BOUNDARY = ord(" ")
 # N-grams are hashed for this many characters at once, however long a text is.
 _WINDOW = 2**16
 # A task hands its counts to Spark once it holds this many.
-_HELD_COUNTS = 2**20
+_HELD_COUNTS = 2**21
 
 
 @dataclass(frozen=True)
@@ -122,26 +122,33 @@ class ToxicityModel:
         return text_arrays.map_texts(text, self._probabilities, "double")
 
 
+def _tally(keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add occurrences to the counts of some ascending keys."""
+    new_keys, new_counts = np.unique(more_keys, return_counts=True)
+    places = np.searchsorted(keys, new_keys)
+    known = np.append(keys, -1)[places] == new_keys
+    counts[places[known]] += new_counts[known]
+    return np.insert(keys, places[~known], new_keys[~known]), np.insert(counts, places[~known], new_counts[~known])
+
+
 def _count_ngrams(sample: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    """For each n-gram, how many texts have it and how many of those are toxic."""
-    names = ["ngram", "n_texts", "n_toxic"]
+    """For each n-gram, how many texts have it and how many of those are toxic. Tasks count n-gram and label as one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = nothing = pa.table([np.empty(0, np.int64)] * 3, names)
+        held = nothing = np.empty((2, 0), np.int64)
         for batch in batches:
             for block in (batch[rows] for rows in text_arrays.blocks(batch["text"])):
                 rows, hashes = _once_per_row(_ngrams(block["text"], sizes))
-                seen = pa.table([hashes, np.ones_like(rows), block["label"].to_numpy().astype(np.int64)[rows]], names)
-                groups = pa.concat_tables([held, seen]).group_by("ngram", use_threads=False)
-                sums = groups.aggregate([("n_texts", "sum"), ("n_toxic", "sum")])
-                held = sums.select(["ngram", "n_texts_sum", "n_toxic_sum"]).rename_columns(names)
-                if len(held) >= _HELD_COUNTS:
-                    yield from held.to_batches(2**16)
+                held = _tally(*held, 2 * hashes + block["label"].to_numpy()[rows])
+                if len(held[0]) >= _HELD_COUNTS:
+                    yield from pa.table([*held], ["key", "n"]).to_batches(2**16)
                     held = nothing
-        yield from held.to_batches(2**16)
+        yield from pa.table([*held], ["key", "n"]).to_batches(2**16)
 
-    counts = map_batches(sample, count, StructType.fromDDL("ngram long, n_texts long, n_toxic long"))
-    return counts.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in names[1:]))
+    text_arrays.prepare_session(sample.sparkSession)
+    counts = map_batches(sample, count, StructType.fromDDL("key long, n long"))
+    by_ngram = counts.groupBy(F.shiftright("key", 1).alias("ngram"))
+    return by_ngram.agg(F.sum("n").alias("n_texts"), F.sum(F.col("key") % 2 * F.col("n")).alias("n_toxic"))
 
 
 def _select_features(sample: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings) -> NgramFeatures:
@@ -183,7 +190,8 @@ def _training_vectors(sample: DataFrame, features: NgramFeatures) -> DataFrame:
     vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(len(features.hashes)).alias("size"), "entries.*")
     path = new_folder(sample.sparkSession, "ngram-vectors")
     sample.select("label", entries.alias("entries")).select("label", vector.alias("features")).write.parquet(path)
-    return sample.sparkSession.read.schema(StructType().add("label", "integer").add("features", VectorUDT())).parquet(path)
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return sample.sparkSession.read.schema(schema).parquet(path)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:

@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 from mealspark.llm.text_arrays import whole_text
 
 
+def hash_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
+    """At most ``max_rows`` rows: those with the least hash of the keys, which is added as ``draw``.
+
+    Rows whose hash is far too great to make it are dropped where they lie, so the sort does not grow with the table.
+    """
+    share = (1.2 * max_rows + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64(*keys) / 2.0**64 + 0.5)
+    return drawn.where(F.col("draw") <= share).orderBy("draw").limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The distinct (``text``, ``label``) of at most ``max_rows`` labelled ids, chosen by a hash of the id.
+    """The distinct (``text``, ``label``) of at most ``max_rows`` labelled ids, chosen by a hash.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null id, or a label other than 0 or 1, are ignored.
     Only the chosen labels are broadcast, so the corpus is scanned once and only the sample is shuffled.
     Copies of a text count once, so that a much repeated document cannot dominate a model.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    chosen = usable.select("doc_id", F.col("label").cast("int")).orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    chosen = hash_sample(usable.select("doc_id", F.col("label").cast("int")), max_rows, "doc_id", "label")
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.select(whole_text("text").alias("text"), "label").distinct()
 
