@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealspark.llm.pii_spans import KINDS, TRIGGER, Span, iban_remainder, luhn_remainder
-from mealspark.llm.text_arrays import map_texts
+from mealspark.llm.text_arrays import map_texts, whole_text
+from mealspark.llm.training import hash_sample
 
 N_PASSAGES = 2000
 
@@ -33,32 +34,35 @@ _ALPHABETS = {
     "x": "0123456789abcdef",
     "a": string.ascii_letters + string.digits,
 }
-# For each kind: its formats, and words that may introduce it.
 _PERSONAL = {
-    "email": (
-        ["{l5}.{l6}@{l7}.com", "{l4}{d2}@{l5}{d1}.{l7}.org", "{l6} [at] {l5} [dot] com", "{l7}(at){l6}.de",
-         "{l5} @ {l8}.net", "{l3}é{l3}@{l4}ü{l2}.fr", "{l4}.{l4}(at){l5}(dot){l2}"],
-        ["Email:", "contact", "write to", "correo"],
-    ),
-    "ip": (
-        ["2001:{x3}:{x4}:{x4}:{x4}:{x4}:{x3}:{x4}", "2a0{d1}:{x4}::{x4}:{x2}", "fe80::{x4}:{x4}:{x4}:{x3}", "2001:{x3}::{d1}"],
-        ["IP", "client", "host address"],
-    ),
-    "card": (
-        ["4{d15}", "5{d15}", "4{d3} {d4} {d4} {d4}", "5{d3}-{d4}-{d4}-{d4}", "4{d3}.{d4}.{d4}.{d4}", "37{d2} {d6} {d5}"],
-        ["card number", "Visa", "Karte:", "tarjeta"],
-    ),
-    "phone": (
-        ["+1 ({d3}) {d3}-{d4}", "({n1}{d2}) {d3}-{d4}", "{n1}{d2}-{d3}-{d4}", "{n1}{d2}.{d3}.{d4}", "+{n2} {d2} {d4} {d4}",
-         "0{n1} {d2} {d2} {d2} {d2}", "0{n1}{d2} {d7}", "+{n2}{d9}", "0{n2} {d4} {d4}"],
-        ["phone:", "Tel.", "call", "mobile", "Fax"],
-    ),
-    "ssn": (["{s1}{d2}-{d1}{n1}-{d3}{n1}", "5{d2}-{d1}{n1}-{d3}{n1}", "0{n2}-{n2}-{d3}{n1}"], ["SSN", "social security no."]),
-    "iban": (
-        ["DE00{d18}", "DE00 {d4} {d4} {d4} {d4} {d2}", "GB00 {u4} {d4} {d4} {d4} {d2}", "ES00{d20}", "FR00{d23}"],
-        ["IBAN", "account", "Konto:"],
-    ),
-    "secret": (["sk_{l4}_{a23}{d1}", "ghp_{a35}{d1}", "AKIA{u15}{d1}"], ["token =", "api_key:", "password", "Bearer", "secret ="]),
+    "email": [
+        "{l5}.{l6}@{l7}.com", "{l4}{d2}@{l5}{d1}.{l7}.org", "{l6} [at] {l5} [dot] com", "{l7}(at){l6}.de",
+        "{l5} @ {l8}.net", "{l3}é{l3}@{l4}ü{l2}.fr", "{l4}.{l4}(at){l5}(dot){l2}",
+    ],
+    "ip": [
+        "2001:{x3}:{x4}:{x4}:{x4}:{x4}:{x3}:{x4}", "2a0{d1}:{x4}::{x4}:{x2}", "fe80::{x4}:{x4}:{x4}:{x3}",
+        "2001:{x3}::{d1}",
+    ],
+    "card": [
+        "4{d15}", "5{d15}", "4{d3} {d4} {d4} {d4}", "5{d3}-{d4}-{d4}-{d4}", "4{d3}.{d4}.{d4}.{d4}", "37{d2} {d6} {d5}",
+    ],
+    "phone": [
+        "+1 ({d3}) {d3}-{d4}", "({n1}{d2}) {d3}-{d4}", "{n1}{d2}-{d3}-{d4}", "{n1}{d2}.{d3}.{d4}",
+        "+{n2} {d2} {d4} {d4}", "0{n1} {d2} {d2} {d2} {d2}", "0{n1}{d2} {d7}", "+{n2}{d9}", "0{n2} {d4} {d4}",
+    ],
+    "ssn": ["{s1}{d2}-{d1}{n1}-{d3}{n1}", "5{d2}-{d1}{n1}-{d3}{n1}", "0{n2}-{n2}-{d3}{n1}"],
+    "iban": ["DE00{d18}", "DE00 {d4} {d4} {d4} {d4} {d2}", "GB00 {u4} {d4} {d4} {d4} {d2}", "ES00{d20}", "FR00{d23}"],
+    "secret": ["sk_{l4}_{a23}{d1}", "ghp_{a35}{d1}", "AKIA{u15}{d1}"],
+}
+# Words that may introduce a value of each kind.
+_INTRODUCTIONS = {
+    "email": ["Email:", "contact", "write to", "correo"],
+    "ip": ["IP", "client", "host address"],
+    "card": ["card number", "Visa", "Karte:", "tarjeta"],
+    "phone": ["phone:", "Tel.", "call", "mobile", "Fax"],
+    "ssn": ["SSN", "social security no."],
+    "iban": ["IBAN", "account", "Konto:"],
+    "secret": ["token =", "api_key:", "password", "Bearer", "secret ="],
 }
 # Formats that are personal only after such a word.
 _AMBIGUOUS = {
@@ -66,14 +70,16 @@ _AMBIGUOUS = {
     "ssn": ["{s1}{d3}{n1}{d3}{n1}"],
     "secret": ["{x32}", "{x40}", "{x64}", "{a23}{d1}", "{a39}{d1}"],
 }
+# Look-alikes: dates, amounts, book and version numbers, rows of figures, serials, identifiers and handles.
 _HARMLESS = [
     "20{s1}{d1}-0{n1}-{s1}{d1}", "{s1}{d1}.0{n1}.19{d2}", "20{s1}{d1}-0{n1}-{s1}{d1} 1{d1}:{s1}{d1}:{s1}{d1}",
-    "19{d2}-20{d2}", "{n1} {d3} {d3}", "{n2}.{d3}.{d3}", "{n1}.{d8}", "{n1}{d5}.{d2}", "978-{d1}-{d3}-{d5}-{d1}", "978{d10}",
-    "{n1}.{d2}.{d4}.{d3}", "{d2} {d2} {d1} {d3} {d2} {d2}", "{d1} {d1} {d2} {d2} {d2} {d3} {d3}", "19{d2} 19{d2} 20{d2} 20{d2}",
-    "{d7}", "{d8}", "{d12}", "1{d12}", "{d5}-{d4}", "{x8}-{x4}-{x4}-{x4}-{x12}", "{l6}_{l8}_{d2}", "{l5}/{l7}/{d4}/{l6}",
-    "{l5}@{d1}.{d2}.{d1}", "{l6} @{l7}", "{d2} @ {d1}.{d2}", "{l4}@{l6}", "{l3}::{l5}{d1}", "AB{d2}{u12}", "{d3}.{n3}.9{d2}.{d2}",
+    "19{d2}-20{d2}", "{n1} {d3} {d3}", "{n2}.{d3}.{d3}", "{n1}.{d8}", "{n1}{d5}.{d2}", "978-{d1}-{d3}-{d5}-{d1}",
+    "978{d10}", "{n1}.{d2}.{d4}.{d3}", "{d2} {d2} {d1} {d3} {d2} {d2}", "{d1} {d1} {d2} {d2} {d2} {d3} {d3}",
+    "19{d2} 19{d2} 20{d2} 20{d2}", "{d7}", "{d8}", "{d12}", "1{d12}", "{d5}-{d4}", "{x8}-{x4}-{x4}-{x4}-{x12}",
+    "{l6}_{l8}_{d2}", "{l5}/{l7}/{d4}/{l6}", "{l5}@{d1}.{d2}.{d1}", "{l6} @{l7}", "{d2} @ {d1}.{d2}", "{l4}@{l6}",
+    "{l3}::{l5}{d1}", "AB{d2}{u12}", "{d3}.{n3}.9{d2}.{d2}",
 ]
-_HARMLESS_WORDS = ["order", "Invoice no.", "ISBN", "version", "commit", "checksum", "serial", "ref", "total", "tracking"]
+_HARMLESS_WORDS = ["order", "Invoice", "ISBN", "version", "commit", "checksum", "serial", "ref", "total", "tracking"]
 # What stands directly before and after a value.
 _SURROUNDINGS = [("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("", "\n"), ("1{d11} ", ""), ("", " 1{d11}")]
 
@@ -89,7 +95,7 @@ def _with_check_digit(number: str, error: int = 0) -> str:
 def _personal_value(random: Random) -> tuple[str, str, str]:
     """A kind, an introduction that may be empty, and a value."""
     kind = random.choice(KINDS)
-    forms, words = _PERSONAL[kind]
+    forms, words = _PERSONAL[kind], _INTRODUCTIONS[kind]
     form = random.choice(forms + _AMBIGUOUS.get(kind, []))
     value = _fill(form, random)
     if kind == "card":
@@ -128,10 +134,9 @@ def planted_examples(docs: DataFrame, n_passages: int = N_PASSAGES) -> DataFrame
 
     A small corpus lends its passages several times, and an empty one gives values without surroundings.
     """
-    draw = F.xxhash64("doc_id", "text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_LENGTH, F.lit(1))).cast("int")
-    drawn = docs.where(F.col("text") != "").select(draw.alias("draw"), F.substring("text", start, _PASSAGE_LENGTH))
-    passages = [passage for _, passage in drawn.orderBy("draw").take(n_passages)] or [""]
+    start = 1 + F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - _PASSAGE_LENGTH, F.lit(1)))
+    excerpts = docs.select("doc_id", whole_text(F.substring("text", start, _PASSAGE_LENGTH)).alias("passage"))
+    passages = [row.passage for row in hash_sample(excerpts, n_passages, "doc_id").collect()] or [""]
 
     def plant(seeds: pa.Array) -> pa.Array:
         examples = [plant_values(passages[int(seed) % len(passages)], Random(seed)) for seed in seeds.to_pylist()]

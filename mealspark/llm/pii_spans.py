@@ -47,8 +47,11 @@ _CUES = {
     "iban": re.compile(r"iban|account|konto|compte|cuenta"),
     "secret": re.compile(r"token|key|secret|passw|bearer|auth"),
 }
-_HARMLESS_CUE = re.compile(r"order|invoice|isbn|version|commit|\bsha|md5|checksum|serial|\bref|total|track|sku|[$€£] ?$")
-_DATE = re.compile(r"(?:19|20)\d\d[-.][01]\d[-.][0-3]\d|[0-3]?\d[-.][01]?\d[-.](?:19|20)\d\d|(?:19|20)\d\d-(?:19|20)\d\d")
+_HARMLESS_CUE = re.compile(
+    r"order|invoice|isbn|version|commit|\bsha|md5|checksum|serial|\bref|total|track|sku|[$€£] ?$"
+)
+_YEAR = r"(?:19|20)\d\d"
+_DATE = re.compile(rf"{_YEAR}[-.][01]\d[-.][0-3]\d|[0-3]?\d[-.][01]?\d[-.]{_YEAR}|{_YEAR}-{_YEAR}")
 _MAIL_ENDING = re.compile(rf"{_DOT}[^\W\d_]{{2,}}$")
 _SSN = re.compile(r"(?!000|666|9)\d{3}([- ]?)(?!00)\d\d\1(?!0000)\d{4}")
 _NOT_DIGIT, _RUN = re.compile(r"[^0-9]"), re.compile(r"[^\W_]+")
