@@ -1,28 +1,35 @@
 """Near duplicates among embeddings, found by joining on spherical-cap filters and verified by exact cosines.
 
-Equal vectors become one node. Each node is list-decoded to the filters that it passes, and the members of a filter
-are compared by a matrix product. A crowded filter is cut into blocks, and each two blocks are a tile of their own.
-A tile returns counts and a spanning forest instead of pairs; a pair counts only in the first filter that it shares.
+Equal vectors become one node, and each node is list-decoded to the filters that it passes. The members of a filter
+meet twice. First they bring only a 32-byte sketch, which tells most of them that nothing there is close. Only the
+others then bring their vectors, to be compared by a matrix product.
+
+A crowded filter is cut into blocks, and each two blocks are a tile of their own. A tile returns counts and a spanning
+forest instead of pairs, and a pair counts only in the first filter that it shares.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mealspark.distributed.components import connected_components, local_components
 from mealspark.distributed.joins import attach
 from mealspark.distributed.python_tasks import ship_package
-from mealspark.distributed.workspace import collect_small, materialize
+from mealspark.distributed.workspace import collect_small, materialize, store_outcome
 from mealspark.llm.cap_filters import CapFilters, design_filters
 from mealspark.llm.groups import with_group_minimum
-from mealspark.llm.text_arrays import as_lists
+from mealspark.llm.text_arrays import as_lists, joined_bytes
 
 _MAX_DIMENSIONS = 1024
 _ROWS_PER_PRODUCT = 256
+_SKETCH_BITS = 256
+# Sketches may differ by this many standard deviations more than expected, which loses under one pair in 10,000.
+_SKETCH_MARGIN = 4
 
 
 @dataclass(frozen=True)
@@ -56,54 +63,82 @@ def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _list_filters(vectors: pa.ListArray, designs: dict[int, CapFilters]) -> pa.Array:
-    """The ascending numbers of the filters that each vector passes, among those for its dimension."""
+def _describe(vectors: pa.ListArray, designs: dict[int, tuple[CapFilters, np.ndarray]]) -> pa.Array:
+    """Each vector's ascending ``filters``, among those for its dimension, and its side of each random plane."""
     dimensions = pc.list_value_length(vectors).to_numpy()
-    found = [np.empty((2, 0), np.int64)]
-    for dimension, design in designs.items():
+    found, sides = [np.empty((2, 0), np.int64)], np.zeros((len(vectors), _SKETCH_BITS), bool)
+    for dimension, (design, planes) in designs.items():
         places = np.flatnonzero(dimensions == dimension)
         for first in range(0, len(places), _ROWS_PER_PRODUCT):
             chunk = places[first : first + _ROWS_PER_PRODUCT]
             matrix, norms = _matrix(vectors.take(chunk))
             rows, filters = design.decode(matrix / norms[:, None])
             found.append(np.stack([chunk[rows], filters]))
+            sides[chunk] = matrix @ planes > 0
     rows, filters = np.concatenate(found, axis=1)
     order = np.argsort(rows, kind="stable")
-    return as_lists(np.searchsorted(rows[order], np.arange(len(vectors) + 1)), filters[order])
+    passed = as_lists(np.searchsorted(rows[order], np.arange(len(vectors) + 1)), filters[order])
+    sketches = pa.array(map(bytes, np.packbits(sides, axis=1)), pa.binary())
+    return pa.StructArray.from_arrays([passed, sketches], ["filters", "sketch"])
+
 
+def _filters_and_sketches(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    def design(dimension: int, n: int) -> tuple[CapFilters, np.ndarray]:
+        filters = design_filters(dimension, n, search.min_cosine, search.recall, search.vectors_per_filter, search.seed)
+        return filters, np.random.default_rng([search.seed, dimension]).normal(size=(dimension, _SKETCH_BITS))
 
-def _with_filters(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     sizes = nodes.groupBy("dimension").count().where(F.col("count") > 1)
-    designs = {
-        dimension: design_filters(dimension, n, search.min_cosine, search.recall, search.vectors_per_filter, search.seed)
-        for dimension, n in collect_small(sizes, _MAX_DIMENSIONS, "different vector lengths")
-    }
+    designs = {row.dimension: design(*row) for row in collect_small(sizes, _MAX_DIMENSIONS, "different vector lengths")}
 
-    def passed_filters(vectors: pa.Array) -> pa.Array:
-        return _list_filters(vectors, designs)
+    @F.arrow_udf("struct<filters: array<long>, sketch: binary>")
+    def describe(vectors: pa.Array) -> pa.Array:
+        return _describe(vectors, designs)
 
-    return nodes.withColumn("filters", F.arrow_udf(passed_filters, "array<long>")("vector"))
+    return nodes.select("node", "dimension", describe("vector").alias("own")).select("node", "dimension", "own.*")
 
 
-def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """A row per node, filter and tile. The tile is named by its blocks, ``low`` and ``high``; mostly both are 0."""
+def _tiles(nodes: DataFrame, block_size: int, *columns: Column | str) -> GroupedData:
+    """The members of each tile of each filter. A tile is named by its blocks, ``low`` and ``high``, mostly both 0."""
     members = nodes.select("*", F.posexplode("filters").alias("n_earlier", "filter"))
     sizes = members.groupBy("dimension", "filter").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     crowded = materialize(sizes.where(F.col("n_blocks") > 1), "crowded-filters")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    n_blocks, tile = F.coalesce("n_blocks", F.lit(1)), ("dimension", "filter", "low", "high")
     return (
         attach(members, crowded, ["dimension", "filter"])
         .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .select(
-            *("dimension", "filter", "block", "node", "copies", "vector"),
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            F.slice("filters", 1, F.col("n_earlier")).alias("earlier"),
-        )
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*tile, "block", "node", *columns)
+        .groupBy(*tile)
     )
 
 
+def _close_pairs(tile: pa.Table, matrix: np.ndarray, norms: np.ndarray, min_cosine: float) -> Iterator[tuple]:
+    """Each close pair of a tile once, in portions: some rows, other rows, and a matrix of which of them are close."""
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    for first in range(0, len(lows), _ROWS_PER_PRODUCT):
+        left, right = lows[first : first + _ROWS_PER_PRODUCT], highs[first:] if low[0] == high[0] else highs
+        close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
+        if low[0] == high[0]:
+            close &= left[:, None] < right
+        if (rows := close.any(axis=1)).any():
+            columns = close.any(axis=0)
+            yield left[rows], right[columns], close[rows].compress(columns, axis=1)
+
+
+def _screen_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """The members whose sketch is like another's. A plane parts two vectors with probability angle / pi."""
+    parted = np.arccos(min_cosine) / np.pi
+    tolerated = parted + _SKETCH_MARGIN * np.sqrt(parted * (1 - parted) / _SKETCH_BITS) + 1 / _SKETCH_BITS
+    bits = np.unpackbits(np.frombuffer(joined_bytes(tile["sketch"].combine_chunks())[0], np.uint8))
+    signs = bits.reshape(len(tile), -1).astype(np.float32) * 2 - 1
+    promising = np.zeros(len(tile), bool)
+    for left, right, _ in _close_pairs(tile, signs, np.full(len(tile), _SKETCH_BITS**0.5, "f4"), 1 - 2 * tolerated):
+        promising[left] = promising[right] = True
+    return tile.select(["node", "filter"]).filter(promising)
+
+
 def _share_a_filter(lists: pa.ListArray, other_lists: pa.ListArray) -> np.ndarray:
     """For each list and each other list, whether they have an element in common."""
     common = np.intersect1d(lists.flatten().to_numpy(), other_lists.flatten().to_numpy())
@@ -120,22 +155,11 @@ def _share_a_filter(lists: pa.ListArray, other_lists: pa.ListArray) -> np.ndarra
 
 def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each node with links that are first seen here: how many rows they reach, and one node of its tree."""
-    node, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-    matrix, norms = _matrix(tile["vector"].combine_chunks())
-    earlier = tile["earlier"].combine_chunks()
-    lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    node, copies, earlier = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["earlier"].combine_chunks()
     places = np.arange(len(tile))
     n_links, roots = np.zeros(len(tile), np.int64), places
-    for first in range(0, len(lows), _ROWS_PER_PRODUCT):
-        left = lows[first : first + _ROWS_PER_PRODUCT]
-        close = matrix[left] @ matrix[highs].T / np.outer(norms[left], norms[highs]) >= min_cosine
-        if low[0] == high[0]:
-            close &= left[:, None] < highs
-        if not close.any():
-            continue
-        rows, columns = close.any(axis=1), close.any(axis=0)
-        left, right = left[rows], highs[columns]
-        new = close[rows][:, columns] & ~_share_a_filter(earlier.take(left), earlier.take(right))
+    for left, right, close in _close_pairs(tile, *_matrix(tile["vector"].combine_chunks()), min_cosine):
+        new = close & ~_share_a_filter(earlier.take(left), earlier.take(right))
         n_links[left] += new @ copies[right]
         n_links[right] += copies[left] @ new
         i, j = np.nonzero(new)
@@ -143,36 +167,53 @@ def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": node, "other": node[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
-    """For each row of (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+def _find_links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """What all tiles return: ``node``, ``other`` and ``n_links``."""
 
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links lead to, and the
-    row with that id is ``kept``. No pair below the threshold links, and equal vectors always do.
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, search.min_cosine)
 
-    A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors of
-    different lengths do not link. Repeated rows link with each other and get equal results. A row with a null id
-    links like any other and is kept only if its whole group lacks ids. No rows give no rows; other columns are ignored.
-    """
-    ship_package(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, search.min_cosine)
+
+    sketched = materialize(_filters_and_sketches(nodes, search), "sketches")
+    promising = _tiles(sketched, search.block_size, "sketch").applyInArrow(screen, "node long, filter long")
+    filters = promising.groupBy("node").agg(F.sort_array(F.collect_set("filter")).alias("filters"))
+    candidates = nodes.join(materialize(filters, "promising-filters"), "node")
+    earlier = F.slice("filters", 1, F.col("n_earlier")).alias("earlier")
+    tiles = _tiles(candidates, search.block_size, "copies", "vector", earlier)
+    return tiles.applyInArrow(link, "node long, other long, n_links long")
+
+
+def _group_rows(rows: DataFrame, search: CosineSearch) -> DataFrame:
     nodes = rows.where(_has_direction(F.col("vector"))).groupBy("vector")
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("vector")})
     nodes = materialize(nodes, "distinct-vectors")
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, search.min_cosine)
-
-    tiles = _tiles(materialize(_with_filters(nodes, search), "filtered-vectors"), search.block_size)
-    found = tiles.groupBy("dimension", "filter", "low", "high").applyInArrow(link, "node long, other long, n_links long")
-    found = materialize(found, "vector-links")
-    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_near"))
-    components = materialize(connected_components(found), "vector-groups")
+    links = materialize(_find_links(nodes, search), "vector-links")
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
+    components = materialize(connected_components(links), "components")
     results = with_group_minimum(nodes, components, "first_id", "least_id").join(degrees, "node", "left")
+    linked = results.withColumn("n_links", F.coalesce("n_near", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
     component_id = F.coalesce("least_id", "vec_id")
-    return attach(rows, results, ["vector"]).select(
+    return attach(rows, linked, ["vector"]).select(
         "vec_id",
-        (F.coalesce("n_near", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
     )
+
+
+def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
+    """For each row of (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links lead to, and the
+    row with that id is ``kept``. No pair below the threshold links, and equal vectors always do.
+
+    A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors of
+    different lengths do not link. Repeated rows link with each other and get equal results. A row with a null id
+    links like any other and is kept only if its whole group lacks ids. No rows give no rows; other columns are ignored.
+    """
+    ship_package(embeddings.sparkSession)
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    return store_outcome(rows.sparkSession, lambda: _group_rows(rows, search), "vector-groups")
