@@ -72,7 +72,8 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     summed = running_totals(keys, ["source"], ["key"], {"so_far": F.col("size")})
     words_left = F.col("remainder") - (F.col("so_far") - F.col("size"))
     at_cut = attach(summed, budgets, ["source"]).where((words_left >= 0) & (words_left < F.col("size")))
-    cuts = at_cut.select("source", F.col("key").alias("cut_key"), F.floor(words_left / F.col("copies")).alias("cut_words"))
+    cut_words = F.floor(words_left / F.col("copies")).alias("cut_words")
+    cuts = at_cut.select("source", F.col("key").alias("cut_key"), cut_words)
     return materialize(attach(budgets, cuts, ["source"]), "cuts")
 
 

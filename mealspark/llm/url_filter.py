@@ -44,6 +44,10 @@ class MinedRule(NamedTuple):
     confidence: float
     support: int
 
+    def precedence(self) -> tuple:
+        """Sorts the more confident rule first, then the better supported, then the shorter."""
+        return -self.confidence, -self.support, len(self.tokens), sorted(self.tokens), self.verdict
+
 
 @dataclass(frozen=True)
 class MiningSettings:
@@ -98,7 +102,7 @@ class RuleIndex:
         self.rules: list[MinedRule] = []
         self._postings: dict[str, list[int]] = defaultdict(list)
         filed = set()
-        for rule in sorted(rules, key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict)):
+        for rule in sorted(rules, key=MinedRule.precedence):
             parts = (frozenset(part) for n in range(len(rule.tokens)) for part in combinations(rule.tokens, n + 1))
             if filed.isdisjoint(parts):
                 rarest = min(sorted(rule.tokens), key=lambda token: (token_counts or {}).get(token, 0))
@@ -155,7 +159,7 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     Rows with a null in either column are ignored, and repeated rows count once. Too few rows give no rules.
     """
     verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict")
-    examples = materialize(labelled.select("url", "blocked").dropna().select("url", verdict).distinct(), "labelled-urls")
+    examples = materialize(labelled.select("url", "blocked").dropna().select("url", verdict).distinct(), "url-labels")
     n_urls, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
     min_count = max(settings.min_count, settings.min_support * n_urls, 1)
     if n_urls < min_count:

@@ -66,7 +66,7 @@ class TrieEncoder:
         self._tails = _Memo(self._describe_tail)
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Whether no merge crosses the border of two tokens before rank ``until``. Undoes their merges, latest first."""
+        """Whether no merge joins two tokens' ends before rank ``until``. Undoes their own merges, latest first."""
         while self._ranks.get((left, right), self._never) >= until:
             (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
             if left_rank > right_rank:
@@ -82,7 +82,7 @@ class TrieEncoder:
         return before is None or self._stay_apart(before, token, self._never)
 
     def _describe_tail(self, tail: bytes) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
-        """Where each next byte leads, and the tokens that ``tail`` ends in, with their lengths and what they fit after."""
+        """Where each next byte leads, and the tokens that ``tail`` ends in with their lengths and fits."""
         tokens = [self._ids[tail[start:]] for start in range(len(tail)) if tail[start:] in self._ids]
         return _Memo(partial(self._extend_tail, tail)), [(t, self._lengths[t], self._fits_after[t]) for t in tokens]
 

@@ -74,8 +74,8 @@ def test_any_texts_are_encoded_as_by_the_library_and_come_back(codec, library, t
 def test_every_character_is_a_letter_number_or_space_as_for_the_library(library):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"a{c}\n1{c}\n!{c}\n" for c in characters[i : i + 64]) for i in range(0, len(characters), 64)]
-    offsets = pretokenize(pa.array(texts)).offsets.tolist()
-    assert [b - a for a, b in pairwise(offsets)] == [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
+    n_words = [stop - start for start, stop in pairwise(pretokenize(pa.array(texts)).offsets)]
+    assert n_words == [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
 
 
 @settings(max_examples=300, deadline=None)

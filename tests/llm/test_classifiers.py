@@ -7,7 +7,6 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from mealspark.llm import queries
 from mealspark.llm.additive_model import BoostingSettings, fit_additive_model

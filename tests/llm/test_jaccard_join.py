@@ -39,7 +39,7 @@ def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
 
 
 def families(random: Random) -> list[str]:
-    """Near copies on both sides of any threshold: stars with and without their original, chains, and a shared footer."""
+    """Near copies on both sides of any threshold: stars with and without their original, chains, a footer."""
     texts, footer = [], prose(random, 60)
     for n_words in (12, 40, 120, 300):
         original, lost, link = (prose(random, n_words) for _ in range(3))

@@ -13,6 +13,7 @@ from tests.builders import sample_rows
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_text, prose, with_clashing_columns, words_of
 
+SOURCED = "doc_id long, text string, source string"
 WEIGHTS = "source string, weight double"
 
 
@@ -38,16 +39,18 @@ def assert_meets_targets(plan, rows: list[tuple]) -> None:
     assert len(by_id) == len(rows) and all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     for doc_id, text, source in rows:
         row = by_id[doc_id]
-        assert (row.size, row.source_size, row.target) == (len(words_of(text)), sizes[source], pytest.approx(targets[source]))
+        assert (row.size, row.source_size) == (len(words_of(text)), sizes[source])
+        assert row.target == pytest.approx(targets[source])
         epochs = round(row.target) // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
 
 
 def test_the_sample_corpus_meets_its_targets_without_python(spark, data_dir, monkeypatch):
     plans, materialize = [], mixing.materialize
-    monkeypatch.setattr(mixing, "materialize", lambda rows, name: plans.append(plan_text(rows)) or materialize(rows, name))
+    monkeypatch.setattr(mixing, "materialize", lambda *given: plans.append(plan_text(given[0])) or materialize(*given))
     plan = source_mix(spark, data_dir)
-    assert_meets_targets(plan, [(row["doc_id"], row["text"], row["source"]) for row in sample_rows(data_dir, "documents")])
+    docs = sample_rows(data_dir, "documents")
+    assert_meets_targets(plan, [(doc["doc_id"], doc["text"], doc["source"]) for doc in docs])
     assert not any(word in text for text in [*plans, plan_text(plan)] for word in ("Python", "Arrow", "Pandas"))
 
 
@@ -56,7 +59,7 @@ def test_the_mix_holds_the_planned_words_whatever_the_partitions(spark, configur
     sources = ["hot"] * 20 + ["B", "a", "\uff5e", "🥣", None, ""]
     rows = [(i, " \n".join(prose(random, random.randint(1, 40))), random.choice(sources)) for i in range(300)]
     rows += [(300 + i, text, "odd") for i, text in enumerate(ODD_TEXTS[:-1])] + [(-1, None, "wordless")]
-    docs = frame(spark, "doc_id long, text string, source string", rows)
+    docs = frame(spark, SOURCED, rows)
     docs = with_clashing_columns(docs, "key", "size", "row", "use", "epochs")
     weights = cyclic_weights(docs, [5, 2, 1])
     plan = plan_mix(docs, weights)
@@ -73,11 +76,12 @@ def test_the_mix_holds_the_planned_words_whatever_the_partitions(spark, configur
 
 
 def test_worked_targets_with_a_cap_repeats_and_missing_weights(spark):
-    rows = [(1, "a b", "small"), (None, "w " * 30, "large"), (3, "w " * 8, "unweighted"), *[(4, "w " * 10, "copies")] * 2]
+    rows = [(1, "a b", "small"), (None, "w " * 30, "large"), (3, "w " * 8, "unweighted")]
+    rows += [(4, "w " * 10, "copies")] * 2
     weights = frame(spark, WEIGHTS, [("small", 10.0), ("large", 1.0), ("large", 2.0), ("copies", 1.0), ("absent", 9.0)])
     # Of 60 words, the small source can give 6. The other 54 are shared two to one.
     expected = [(1, 2, 2, 6.0, 6), (None, 30, 30, 36.0, 36), (3, 8, 8, 0.0, 0), *[(4, 10, 20, 18.0, 9)] * 2]
-    assert_rows(plan_mix(frame(spark, "doc_id long, text string, source string", rows), weights).drop("source"), expected)
+    assert_rows(plan_mix(frame(spark, SOURCED, rows), weights).drop("source"), expected)
 
 
 def test_a_budget_beyond_all_caps_takes_every_epoch(spark):

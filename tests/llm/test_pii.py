@@ -34,7 +34,9 @@ def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, found) for kind, pattern in PLAIN_PATTERNS.items() for found in re.finditer(pattern, text))
     return [(kind, *found.span()) for kind, found in matches if passes(kind, found[0])]
@@ -91,8 +93,9 @@ def test_newly_planted_values_are_found_precisely(spark, detector):
     texts, spans = zip(*(plant_values(" ".join(prose(random, 40)), random) for _ in range(400)))
     rows = documents(spark, texts).select("doc_id", detector.find("text")).collect()
     found = {(doc_id, *span[:3]) for doc_id, own in rows for span in own if not span.base}
-    base = {(doc_id, place) for doc_id, own in rows for span in own if span.base for place in range(span.start, span.end)}
-    due = {(i, *span) for i, own in enumerate(spans) for span in own if all((i, p) not in base for p in range(*span[1:]))}
+    base = {(i, place) for i, own in rows for span in own if span.base for place in range(span.start, span.end)}
+    planted = [(i, span) for i, own in enumerate(spans) for span in own]
+    due = {(i, *span) for i, span in planted if all((i, place) not in base for place in range(span.start, span.end))}
     assert len(found & due) > 0.93 * len(found) and len(found & due) > 0.93 * len(due)
 
 

@@ -49,7 +49,8 @@ def test_the_order_looks_random_depends_on_the_key_and_reaches_huge_sizes():
 def test_shards_hold_the_whole_stream_at_fixed_strides_and_reading_resumes_anywhere(spark, tmp_path):
     texts = ODD_TEXTS + [" ".join(prose(Random(i), i)) for i in range(100)]
     docs, folder = with_clashing_columns(documents(spark, texts), "slot", "tokens", "part"), tmp_path / "día 1"
-    layout = write_token_shards(docs, Tokenizer(spark), str(folder), "key", sequence_length=100, sequences_per_shard=800)
+    sizes = {"sequence_length": 100, "sequences_per_shard": 800}
+    layout = write_token_shards(docs, Tokenizer(spark), str(folder), "key", **sizes)
     sequences = token_stream(texts, 100)
     in_order = sequences[layout.order.inverse(np.arange(len(sequences)))]
     files = shard_bytes(folder)
@@ -63,7 +64,8 @@ def test_shards_hold_the_whole_stream_at_fixed_strides_and_reading_resumes_anywh
 
 
 def test_an_interrupted_folder_is_written_again_but_a_finished_one_is_refused(spark, tmp_path, monkeypatch):
-    docs, tokenizer, write_ranges = documents(spark, ["one two three"] * 9), Tokenizer(spark), token_shards._write_ranges
+    docs, tokenizer = documents(spark, ["one two three"] * 9), Tokenizer(spark)
+    write_ranges = token_shards._write_ranges
 
     def write() -> None:
         write_token_shards(docs, tokenizer, str(tmp_path), "key", sequence_length=4, sequences_per_shard=5, n_waves=2)
@@ -81,7 +83,8 @@ def test_an_interrupted_folder_is_written_again_but_a_finished_one_is_refused(sp
 
 def test_the_sample_corpus(spark, small_data_dir, tmp_path):
     rows = training_shards(spark, small_data_dir, str(tmp_path)).collect()
-    sequences, files = token_stream([row["text"] for row in sample_rows(small_data_dir, "documents")], 2048), shard_bytes(tmp_path)
+    sequences = token_stream([row["text"] for row in sample_rows(small_data_dir, "documents")], 2048)
+    files = shard_bytes(tmp_path)
     assert sorted(row.sequence_no for row in rows) == sorted(row.slot for row in rows) == list(range(len(sequences)))
     assert sum(row.n_tokens for row in rows) == read_layout(spark, str(tmp_path)).n_tokens
     for row in rows:

@@ -42,7 +42,8 @@ def test_hosts_paths_and_the_longest_listed_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in cases] * 2), "host", "verdict", "tokens")
+    pages = frame(spark, "url string", [(url,) for url in cases] * 2)
+    pages = with_clashing_columns(pages, "host", "verdict", "tokens")
     judged = judge_urls(pages, URL_LIST, RuleIndex())
     expected = [(url, *parts, "untouched") for url, parts in cases.items()] * 2
     assert_rows(judged.select("url", "host", "path", "rule", "verdict", "tokens"), expected)
@@ -58,8 +59,11 @@ def test_mined_rules_decide_as_all_rules_would_and_hold_on_new_urls(spark):
     counts = Counter()
     for tokens, blocked in examples.select(url_tokens("url"), "blocked").collect():
         counts.update((frozenset(part), blocked) for n in range(len(tokens)) for part in combinations(tokens, n + 1))
-    confidences = {part: n / (n + counts[part, not blocked]) for (part, blocked), n in counts.items() if n >= 10
-                   and n >= 4 * counts[part, not blocked]}
+    confidences = {
+        part: n / (n + counts[part, not blocked])
+        for (part, blocked), n in counts.items()
+        if n >= max(10, 4 * counts[part, not blocked])
+    }
     judged = judge_urls(frame(spark, LABELLED, labelled_urls(Random(1), 200)), [], mined)
     for row in judged.withColumn("tokens", url_tokens("url")).collect():
         assert row.confidence == pytest.approx(max(c for part, c in confidences.items() if part <= set(row.tokens)))
@@ -72,8 +76,8 @@ def test_a_site_with_very_many_shared_tokens_gives_few_rules(spark):
     rows += [(f"http://good.example/{i}", False) for i in range(40)]
     mined = mine_url_rules(frame(spark, LABELLED, rows))
     assert len(mined.rules) <= MiningSettings().tokens_per_url + 1 and mined.best_rule(["host:example"]) is None
-    assert_rows(judge_urls(frame(spark, LABELLED, rows), [], mined).select("blocked", "verdict").distinct(),
-                [(True, "block"), (False, "allow")])
+    judged = judge_urls(frame(spark, LABELLED, rows), [], mined)
+    assert_rows(judged.select("blocked", "verdict").distinct(), [(True, "block"), (False, "allow")])
 
 
 def test_too_few_labels_give_no_rules(spark):
