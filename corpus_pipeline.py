@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 of the corpus's tables; only the toxicity stage reads it, for its labelled examples.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from mealspark.llm.pii_examples import planted_examples
 from mealspark.llm.queries import SOURCE_WEIGHT_CYCLE, corpus_toxicity_model, read_corpus, round_trip_digests
 from mealspark.llm.shingles import Similarity
 from mealspark.llm.toxicity import drop_toxic
+from mealspark.session import build_session
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the Parquet table of token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
