@@ -1,9 +1,34 @@
-"""What the duplicate finders share: naming the groups that their links form."""
+"""What the duplicate finders share: finding and naming the groups that their links form."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealspark.distributed.components import connected_components, local_components
 from mealspark.distributed.joins import attach
+from mealspark.distributed.python_tasks import map_batches
+from mealspark.distributed.workspace import materialize
+
+_LINKS_PER_TASK = 1_000_000
+
+
+def stored_components(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` in a stored table of links (``node``, ``other``).
+
+    First each task turns its own million links into stars. That keeps what is connected, and leaves the distributed
+    passes that follow fewer links and shorter chains.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+        nodes, places = np.unique(ends, return_inverse=True)
+        yield pa.record_batch({"node": nodes, "other": nodes[local_components(len(nodes), *places.reshape(2, -1))]})
+
+    shares = links.select("node", "other").repartition(1 + links.count() // _LINKS_PER_TASK)
+    return materialize(connected_components(map_batches(shares, contract, shares.schema)), "components")
 
 
 def with_group_minimum(nodes: DataFrame, components: DataFrame, column: str, name: str) -> DataFrame:

@@ -20,10 +20,9 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealspark.distributed.components import connected_components
 from mealspark.distributed.joins import attach
 from mealspark.distributed.workspace import materialize, store_outcome
-from mealspark.llm.groups import with_group_minimum
+from mealspark.llm.groups import stored_components, with_group_minimum
 from mealspark.llm.shingles import Similarity
 
 EXTRA_ORDERS = 2
@@ -50,17 +49,19 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keys})
 
 
-def _linkable(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The nodes that pass the hash order's filter. Counting is all it takes, so frequent shingles cost nothing."""
+def _linkable(nodes: DataFrame, held: DataFrame, spare: Column) -> DataFrame:
+    """The nodes of which at most ``spare`` shingles are ``held`` by no other.
+
+    Counting is all it takes, so frequent shingles cost nothing.
+    """
     isolated = (
-        summaries.select("row_no", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("node"))
-        .where(F.col("n_rows") == 1)
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+        .where(F.col("n_holders") == 1)
         .groupBy("node")
         .agg(F.count("*").alias("n_unshared"))
     )
-    return nodes.join(isolated, "node", "left").where(F.coalesce("n_unshared", F.lit(0)) <= F.col("spare"))
+    return nodes.join(isolated, "node", "left").where(F.coalesce("n_unshared", F.lit(0)) <= spare).drop("n_unshared")
 
 
 def _rarest_first_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,12 +144,22 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         meetings = _meet_pivots(entries) if crowded else _meet_outsiders(entries)
         links = materialize(_verified_links(meetings, sets, similarity), "similar-sets")
         if not links.isEmpty():
-            components = materialize(connected_components(links.union(components).toDF("node", "other")), "groups")
+            components = stored_components(links.union(components).toDF("node", "other"))
         if not crowded:
             return components
         n_pairs_before = n_pairs
 
 
+def _whole_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, extra_orders: int) -> DataFrame:
+    """The shingles and further prefixes of those nodes whose rarest-first prefix is not all their own."""
+    own_texts = texts.join(_broadcast_if_small(nodes), "identity").dropDuplicates(["node"])
+    sets = own_texts.select("node", "size", similarity.details("text", extra_orders).alias("set"))
+    sets = materialize(sets.select("node", "size", "set.*"), "sets")
+    held, size = sets.select("node", F.explode("shingles").alias("shingle")), F.col("size")
+    linkable = _linkable(sets.select("node", "size"), held, size - F.ceil(size * similarity.percent / 100))
+    return sets.join(_broadcast_if_small(materialize(linkable.select("node"), "linkable")), "node", "left_semi")
+
+
 def _group_rows(docs: DataFrame, similarity: Similarity, extra_orders: int) -> DataFrame:
     """For each row, its ``identity``, the ``size`` of its set, and the ``first`` identity in its group."""
     texts = docs.select(_identity().alias("identity"), "text")
@@ -158,10 +169,9 @@ def _group_rows(docs: DataFrame, similarity: Similarity, extra_orders: int) -> D
     nodes = first_rows.agg(F.min(F.struct("identity", F.col("row_no").alias("node"))).alias("row"))
     nodes = materialize(nodes.select("digest", "size", "spare", "row.*"), "distinct-sets")
 
-    linkable = materialize(_linkable(nodes, summaries).select("identity", "node", "size"), "linkable")
-    sets = texts.join(_broadcast_if_small(linkable), "identity").dropDuplicates(["node"])
-    sets = sets.select("node", "size", similarity.details("text", extra_orders).alias("set"))
-    components = _components(materialize(sets.select("node", "size", "set.*"), "sets"), similarity)
+    in_prefixes = summaries.select(F.col("row_no").alias("node"), F.explode("prefix").alias("shingle"))
+    linkable = materialize(_linkable(nodes, in_prefixes, F.col("spare")).select("identity", "node", "size"), "linkable")
+    components = _components(_whole_sets(texts, linkable, similarity, extra_orders), similarity)
 
     firsts = with_group_minimum(nodes, components, "identity", "first").select("digest", "first")
     rows = attach(summaries, firsts, ["digest"])
