@@ -13,13 +13,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealspark.distributed.python_tasks import map_batches
-from mealspark.distributed.workspace import new_folder
+from mealspark.distributed.workspace import materialize, scratch_scope
 from mealspark.llm import text_arrays
 from mealspark.llm.bpe import BLOCK_BYTES, Tokenizer
 from mealspark.llm.feistel import FeistelPermutation
@@ -27,6 +26,8 @@ from mealspark.sources import folders
 
 MANIFEST_FILE = "manifest.json"
 _READ_BYTES = 4 * 2**20
+# A run of tokens takes megabytes, so Parquet's pages and row groups must be closed after few of them.
+_RUN_STORAGE = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 * 2**20)}
 
 
 @dataclass(frozen=True)
@@ -82,12 +83,7 @@ def _store_runs(docs: DataFrame, tokenizer: Tokenizer, token_type: str, separato
 
     texts = docs.select(text_arrays.whole_text("text").alias("text"))
     runs = map_batches(texts, encode, StructType.fromDDL("position long, n_bytes long, tokens binary"))
-    runs = runs.withColumn("part", F.spark_partition_id())
-    path = new_folder(docs.sparkSession, "token-runs")
-    # Rows are over a megabyte each, so pages and row groups must be closed after few of them.
-    small_groups = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 * 2**20)}
-    runs.write.options(compression="zstd", **small_groups).parquet(path)
-    return docs.sparkSession.read.schema(runs.schema).parquet(path)
+    return materialize(runs.withColumn("part", F.spark_partition_id()), "token-runs", _RUN_STORAGE)
 
 
 def _cut_into_slots(runs: DataFrame, part_starts: dict[int, int], layout: ShardLayout, shards: range) -> DataFrame:
@@ -122,7 +118,7 @@ def _write_ranges(pieces: DataFrame, folder_uri: str, layout: ShardLayout, shard
         first = next(batches, None)
         if first is None:
             return
-        file_system, folder = FileSystem.from_uri(folder_uri)
+        file_system, folder = folders.open_storage(folder_uri)
         file_system.create_dir(folder)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
         with file_system.open_output_stream(unfinished) as file:
@@ -164,16 +160,17 @@ def write_token_shards(
     if folders.exists(spark, f"{folder}/{MANIFEST_FILE}"):
         raise FileExistsError(f"{folder} already holds finished shards")
     token_type, separator_id = "<u2" if tokenizer.n_ids <= 2**16 else "<u4", tokenizer.added_ids[separator]
-    runs = _store_runs(docs, tokenizer, token_type, separator_id)
-    # One number per input partition is all that is collected.
-    part_sizes = dict(sorted(runs.groupBy("part").agg(F.sum("n_bytes")).collect()))
-    *starts, n_bytes = text_arrays.offsets_of(list(part_sizes.values())).tolist()
-    n_tokens = n_bytes // np.dtype(token_type).itemsize
-    layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, token_type, separator_id, key)
-    written = 0
-    for first, stop in pairwise(sorted({layout.n_shards * wave // n_waves for wave in range(n_waves + 1)})):
-        pieces = _cut_into_slots(runs, dict(zip(part_sizes, starts)), layout, range(first, stop))
-        written += _write_ranges(pieces, folders.qualify(spark, folder), layout, range(first, stop))
+    with scratch_scope(spark):
+        runs = _store_runs(docs, tokenizer, token_type, separator_id)
+        # One number per input partition is all that is collected.
+        part_sizes = dict(sorted(runs.groupBy("part").agg(F.sum("n_bytes")).collect()))
+        *starts, n_bytes = text_arrays.offsets_of(list(part_sizes.values())).tolist()
+        n_tokens = n_bytes // np.dtype(token_type).itemsize
+        layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, token_type, separator_id, key)
+        written = 0
+        for first, stop in pairwise(sorted({layout.n_shards * wave // n_waves for wave in range(n_waves + 1)})):
+            pieces = _cut_into_slots(runs, dict(zip(part_sizes, starts)), layout, range(first, stop))
+            written += _write_ranges(pieces, folders.qualify(spark, folder), layout, range(first, stop))
     if written != layout.n_sequences * layout.stride:
         raise OSError(f"{written:,} bytes were written for {layout.n_sequences:,} sequences")
     folders.write_bytes(spark, f"{folder}/{MANIFEST_FILE}", json.dumps(asdict(layout), indent=2).encode())
@@ -190,7 +187,7 @@ def read_layout(spark: SparkSession, folder: str) -> ShardLayout:
 
 def read_slots(folder_uri: str, layout: ShardLayout, start: int, stop: int) -> Iterator[np.ndarray]:
     """The sequences from slot ``start`` up to ``stop``, as matrices of a few megabytes. A trainer can call this."""
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = folders.open_storage(folder_uri)
     stop = min(stop, layout.n_sequences)
     while start < stop:
         shard, place = divmod(start, layout.sequences_per_shard)
@@ -204,6 +201,7 @@ def read_slots(folder_uri: str, layout: ShardLayout, start: int, stop: int) -> I
 def read_token_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """The sequences from ``first_slot`` on, a task per shard: ``slot``, ``sequence_no`` and ``token_ids``."""
     layout, folder_uri = read_layout(spark, folder), folders.qualify(spark, folder)
+    schema = StructType.fromDDL("slot long, sequence_no long, token_ids array<int>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
@@ -212,8 +210,8 @@ def read_token_shards(spark: SparkSession, folder: str, first_slot: int = 0) ->
                 slots = start + np.arange(len(matrix))
                 offsets = np.arange(len(matrix) + 1) * layout.sequence_length
                 token_ids = text_arrays.as_lists(offsets, matrix.ravel().astype(np.int32))
-                yield pa.record_batch({"slot": slots, "sequence_no": layout.order.inverse(slots), "token_ids": token_ids})
+                yield pa.record_batch([slots, layout.order.inverse(slots), token_ids], schema.names)
                 start += len(matrix)
 
     shards = spark.range(0, layout.n_shards, numPartitions=max(1, layout.n_shards))
-    return map_batches(shards, read, StructType.fromDDL("slot long, sequence_no long, token_ids array<int>"))
+    return map_batches(shards, read, schema)
