@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the folder
 of the corpus's tables; only the toxicity stage reads it, for its labelled examples.
+
+Every stage reads whole texts and turns no rows into no rows. All but the last pass further columns through
+unchanged, whatever their names.
 """
 
 import argparse
@@ -26,12 +29,15 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
+    """Drop the documents that are at least as likely toxic as not. A null text is judged as an empty one."""
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of texts linked by sharing 80 percent of their five-word shingles."""
+    """Keep the least id of each group of texts linked by sharing 80 percent of their five-word shingles.
+
+    Of a repeated row one copy stays, a null id loses to any other, and rows without words all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
@@ -42,12 +48,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its share of the words. Repeats keep their id; rows without words go."""
+    """Repeat or thin out each source to its share of the words.
+
+    Repeats keep their id, null is a source like any other, and rows without words go.
+    """
     return _with_text(mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)), F.col("text"))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row of the mix, its ``token_ids``, their number, and digests of them and of the decoded text."""
+    """For each row of the mix, its ``token_ids``, their number, and digests of them and of the decoded text.
+
+    Repeated rows are all encoded, and a null text is an empty one.
+    """
     return round_trip_digests(docs, Tokenizer(spark))
 
 
