@@ -2,7 +2,7 @@
 
 A load is written aside and then renamed into place. A load that takes over from older files names them in a note
 that appears together with it, and from then on reads skip those files. They are moved to ``_retired`` and not
-deleted, since a running query may still need to be repeated on them; give that folder a retention rule.
+deleted, so a mistaken rebuild can be undone by hand; give that folder a retention rule.
 """
 
 import json
@@ -10,6 +10,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -37,7 +38,7 @@ def _relative(path: Column | str) -> Column:
 
 
 class LoadTable(PartitionedTable):
-    """Each load is one partition and appears whole or not at all. Only appends may run at the same time."""
+    """Each load is one partition and appears whole or not at all. Appends may run beside any one other change."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, path, StructType([*schema, StructField(LOAD_COLUMN, STRING)]), LOAD_COLUMN)
@@ -72,6 +73,8 @@ class LoadTable(PartitionedTable):
             before, after = self.read_files(files).count(), self._read_paths([staged]).count()
             if before != after:
                 raise RuntimeError(f"{after:,} rows were written for {before:,}; {self.path} is left as it was")
+        if files and not self.file_sizes().keys() >= set(files):
+            raise RuntimeError(f"Another job has replaced some of the files; {self.path} is left as that job left it")
         self._commit(staged, purpose, files, self._noted(_ABSORBED_LOADS) | set(map(load_of, files)))
 
     def clear(self) -> bool:
@@ -156,5 +159,11 @@ class LoadTable(PartitionedTable):
                 folders.write_bytes(self.spark, note, b"")
 
     def _retire(self, path: str, batch: str) -> None:
-        if folders.exists(self.spark, f"{self.path}/{path}"):
-            folders.move(self.spark, f"{self.path}/{path}", f"{self.path}/_retired/{batch}/{path}")
+        source = f"{self.path}/{path}"
+        try:
+            if folders.exists(self.spark, source):
+                folders.move(self.spark, source, f"{self.path}/_retired/{batch}/{path}")
+        except (OSError, Py4JJavaError):
+            # An append that runs at the same time helps to finish a swap, and may have been quicker.
+            if folders.exists(self.spark, source):
+                raise

@@ -101,6 +101,15 @@ def test_files_are_not_exchanged_for_fewer_rows(spark, loads):
     assert_rows(loads.read(), [(0,), (1,)])
 
 
+def test_files_that_a_replay_has_replaced_meanwhile_are_not_exchanged(spark, loads):
+    loads.append(spark.range(2), "monday")
+    listed = loads.file_sizes()
+    loads.append(spark.range(2), "monday")
+    with pytest.raises(RuntimeError, match="Another job"):
+        loads.swap(listed, spark.range(2), "corrected")
+    assert_rows(loads.read(), [(0,), (1,)])
+
+
 def test_clearing_keeps_the_schema_and_creates_nothing(spark, loads, tmp_path):
     assert not loads.clear() and not list(tmp_path.iterdir())
     loads.append(spark.range(3))
