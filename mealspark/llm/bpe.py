@@ -26,7 +26,7 @@ from mealspark.sources import folders
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Larger blocks repeat more of their words.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 # A worker remembers the words that it has encoded, and starts afresh once they and their ids take this much room.
 _REMEMBERED_BYTES = 48 * 2**20
 
@@ -103,6 +103,7 @@ class BytePairCodec:
         encoded, ids = _packed(self._encoder.encode(new_words.to_numpy(zero_copy_only=False)))
         places[places < 0] = len(self._words) + _places(new_words, encoded)
         self._words, self._word_ids = pa.concat_arrays([self._words, encoded]), pa.concat_arrays([self._word_ids, ids])
+        pa.default_memory_pool().release_unused()
         return places
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -17,7 +17,7 @@ from mealspark.distributed.python_tasks import ship_package
 
 # Working arrays are some tens of times as large as the text they describe.
 BLOCK_BYTES = 2**20
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7_500_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_900_000
 
 
 class Pieces(NamedTuple):
@@ -50,6 +50,8 @@ def map_texts(
     prepare_session(SparkSession.active())
 
     def by_blocks(texts: pa.Array) -> pa.Array:
+        # Arrow's allocator would otherwise hold on to what earlier batches and jobs have freed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts, block_bytes)])
 
     return F.arrow_udf(by_blocks, returns)(whole_text(text))

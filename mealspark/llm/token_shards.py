@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 from mealspark.distributed.python_tasks import map_batches
 from mealspark.distributed.workspace import materialize, scratch_scope
 from mealspark.llm import text_arrays
-from mealspark.llm.bpe import BLOCK_BYTES, Tokenizer
+from mealspark.llm.bpe import Tokenizer
 from mealspark.llm.feistel import FeistelPermutation
 from mealspark.sources import folders
 
 MANIFEST_FILE = "manifest.json"
 _READ_BYTES = 4 * 2**20
+_TEXT_BYTES_PER_RUN = 4 * 2**20
 # A run of tokens takes megabytes, so Parquet's pages and row groups must be closed after few of them.
 _RUN_STORAGE = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 * 2**20)}
 
@@ -75,7 +76,7 @@ def _store_runs(docs: DataFrame, tokenizer: Tokenizer, token_type: str, separato
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0
         for batch in batches:
-            for rows in text_arrays.blocks(batch["text"], BLOCK_BYTES):
+            for rows in text_arrays.blocks(batch["text"], _TEXT_BYTES_PER_RUN):
                 ids = codec.value.encode(batch["text"][rows])
                 run = np.insert(ids.values.to_numpy().astype(token_type), ids.offsets.to_numpy()[1:], separator_id)
                 yield pa.record_batch({"position": [position], "n_bytes": [run.nbytes], "tokens": [run.tobytes()]})
