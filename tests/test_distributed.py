@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from mealspark.distributed.box_grid import explode_nearby_cells, home_cell
 from mealspark.distributed.components import connected_components
 from mealspark.distributed.ordering import number_rows, running_totals
-from mealspark.distributed.workspace import collect_small, materialize, new_folder, shared_folder
+from mealspark.distributed.workspace import collect_small, materialize, new_folder, shared_folder, store_outcome
 from mealspark.functions.geometry import bounding_box, box_overlap
 from mealspark.schemas import LONG, POLYGON, STRING, record
 from mealspark.sources.tables import small_frame
@@ -98,3 +99,11 @@ def test_a_table_that_should_be_small_is_never_cut(spark):
     assert len(collect_small(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
         collect_small(spark.range(3), 2, "rows")
+
+
+def test_a_job_of_many_steps_leaves_only_its_outcome_in_the_shared_folder(spark):
+    earlier, folder = materialize(spark.range(4), "input"), Path(shared_folder(spark))
+    before, settings = set(folder.iterdir()), spark.conf.getAll
+    outcome = store_outcome(spark, lambda: materialize(earlier.where("id > 0"), "step").where("id < 3"), "outcome")
+    assert_rows(outcome, [(1,), (2,)])
+    assert len(set(folder.iterdir()) ^ before) == 1 and spark.conf.getAll == settings

@@ -116,6 +116,8 @@ def test_a_running_stream_sees_detections_that_come_before_or_after_their_meal(s
     finally:
         query.stop()
     assert_rows(ResultTable(spark, f"{tmp_path}/t").read().select("image_id"), [("early",), ("late",)])
+    from_detections = [source for batch in query.recentProgress for source in batch.sources[1:]]
+    assert sum(source.numInputRows for source in from_detections) == 3
 
 
 def test_a_meal_waits_for_its_photo_even_if_no_further_log_file_comes(spark, tmp_path):
