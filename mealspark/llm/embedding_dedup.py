@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from mealspark.distributed.components import connected_components, local_components
+from mealspark.distributed.components import local_components
 from mealspark.distributed.joins import attach
 from mealspark.distributed.python_tasks import ship_package
 from mealspark.distributed.workspace import collect_small, materialize, store_outcome
 from mealspark.llm.cap_filters import CapFilters, design_filters
-from mealspark.llm.groups import with_group_minimum
+from mealspark.llm.groups import stored_components, with_group_minimum
 from mealspark.llm.text_arrays import as_lists, joined_bytes
 
 _MAX_DIMENSIONS = 1024
@@ -192,8 +192,7 @@ def _group_rows(rows: DataFrame, search: CosineSearch) -> DataFrame:
     nodes = materialize(nodes, "distinct-vectors")
     links = materialize(_find_links(nodes, search), "vector-links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
-    components = materialize(connected_components(links), "components")
-    results = with_group_minimum(nodes, components, "first_id", "least_id").join(degrees, "node", "left")
+    results = with_group_minimum(nodes, stored_components(links), "first_id", "least_id").join(degrees, "node", "left")
     linked = results.withColumn("n_links", F.coalesce("n_near", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
     component_id = F.coalesce("least_id", "vec_id")
     return attach(rows, linked, ["vector"]).select(
