@@ -1,7 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. An n-gram's feature
-is its log-count ratio if the text has it and 0 if not, so an insult weighs the same in a line and in a book.
+is its log-count ratio times 1 + log(occurrences), and 0 if the text lacks it. Length plays no part, so an insult weighs
+the same in a line and in a book; repeats tell a stem that a text dwells on from one that it has by chance.
 N-grams lie within one lower-cased word and may include the boundary on either side of it.
 """
 
@@ -99,9 +100,14 @@ class NgramFeatures:
         known = self.hashes[features] == hashes[likely]
         return rows[likely[known]], features[known]
 
-    def present_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted pairs of (row number, feature number) for which the text has the n-gram."""
-        return _once_per_row(self._look_up(*portion) for portion in _ngrams(texts, self.sizes))
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as a sparse matrix: sorted triples of (row number, feature number, value)."""
+        found = (self._look_up(*portion) for portion in _ngrams(texts, self.sizes))
+        tallies = [np.unique(rows << _HASH_BITS | features, return_counts=True) for rows, features in found]
+        pairs, counts = np.hstack([np.empty((2, 0), np.int64), *tallies])
+        pairs, places = np.unique(pairs, return_inverse=True)
+        rows, features = np.divmod(pairs, 2**_HASH_BITS)
+        return rows, features, self.ratios[features] * (1 + np.log(np.bincount(places, counts)))
 
 
 @dataclass(frozen=True)
@@ -113,8 +119,8 @@ class ToxicityModel:
     intercept: float
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        rows, found = self.features.present_in(texts)
-        evidence = np.bincount(rows, self.weights[found] * self.features.ratios[found], len(texts))
+        rows, found, values = self.features.measure(texts)
+        evidence = np.bincount(rows, self.weights[found] * values, len(texts))
         return pa.array(sigmoid(self.intercept + evidence))
 
     def score(self, text: Column | str) -> Column:
@@ -181,9 +187,9 @@ def _training_vectors(sample: DataFrame, features: NgramFeatures) -> DataFrame:
     """The sample as MLlib's sparse vectors. They are stored in that type's layout, since the fit rereads them."""
 
     def scaled(texts: pa.Array) -> pa.Array:
-        rows, found = features.present_in(texts)
+        rows, found, values = features.measure(texts)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        parts = [text_arrays.as_lists(offsets, values) for values in (found.astype(np.int32), features.ratios[found])]
+        parts = [text_arrays.as_lists(offsets, part) for part in (found.astype(np.int32), values)]
         return pa.StructArray.from_arrays(parts, ["indices", "values"])
 
     entries = text_arrays.map_texts("text", scaled, "struct<indices: array<int>, values: array<double>>")

@@ -31,7 +31,7 @@ def insult_model(spark):
 
 @pytest.mark.parametrize(
     ("query", "column", "fold", "n_folds", "threshold", "accuracy"),
-    [(queries.toxicity_scores, "toxic", 0, 5, 0.5, 0.93), (queries.quality_scores, "quality", 2, 4, 0.7, 0.98)],
+    [(queries.toxicity_scores, "toxic", 0, 5, 0.5, 0.95), (queries.quality_scores, "quality", 2, 4, 0.7, 0.98)],
     ids=["toxicity", "quality"],
 )
 def test_held_out_documents_are_classed_well(spark, large_data_dir, query, column, fold, n_folds, threshold, accuracy):
@@ -66,8 +66,9 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     texts = [f"zzz {i}" for i in range(30)] + [f"ok {i}" for i in range(30, 120)]
     labels = frame(spark, LABELS, [(i, int(i < 30)) for i in range(120)])
     features = fit_toxicity(documents(spark, texts), labels, ToxicitySettings(ngram_sizes=(5,))).features
-    _, found = features.present_in(pa.array(["ZZZ zzz"]))
-    assert features.ratios[found] == pytest.approx([np.log(((30 + 0.25) / 30) / (0.75 / 90))])
+    rows, _, values = features.measure(pa.array(["zzz", "", "ZZZ zzz", "zzz " * 50_000]))
+    assert rows.tolist() == [0, 2, 3]
+    assert values == pytest.approx(np.log(((30 + 0.25) / 30) / (0.75 / 90)) * (1 + np.log([1, 2, 50_000])))
 
 
 def test_an_insult_counts_at_the_very_end_of_a_long_text(spark, insult_model):
