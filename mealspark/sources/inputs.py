@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from mealspark import schemas
 from mealspark.sources import folders
-from mealspark.sources.tables import ready_to_overwrite
+from mealspark.sources.tables import replace_content
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -44,10 +44,15 @@ def save_bucketed(rows: DataFrame, path: str, column: str, n_buckets: int) -> No
 
     Each task writes a file for each bucket that it holds, so the rows should be partitioned by that column already.
     """
-    writer = ready_to_overwrite(rows, path, lambda name: name.startswith("part-")).write.mode("overwrite")
-    location = folders.qualify(rows.sparkSession, path)
-    writer.bucketBy(n_buckets, column).option("path", unquote(location)).saveAsTable(_table_name(location, n_buckets))
-    folders.write_bytes(rows.sparkSession, f"{path}/{_BUCKETS_NOTE}", json.dumps([column, n_buckets]).encode())
+    spark, table = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+
+    def write(folder: str) -> None:
+        rows.write.bucketBy(n_buckets, column).saveAsTable(table, path=unquote(folders.qualify(spark, folder)))
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {table}")
+
+    replace_content(spark, path, write)
+    folders.write_bytes(spark, f"{path}/{_BUCKETS_NOTE}", json.dumps([column, n_buckets]).encode())
 
 
 def _table_name(location: str, n_buckets: int) -> str:

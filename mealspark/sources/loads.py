@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from mealspark.distributed.workspace import collect_small
 from mealspark.schemas import STRING
 from mealspark.sources import folders
-from mealspark.sources.tables import PartitionedTable, empty_frame
+from mealspark.sources.tables import RETIRED_FOLDER, STAGING_FOLDER, PartitionedTable, empty_frame
 
 LOAD_COLUMN = "load_id"
 
@@ -78,13 +78,11 @@ class LoadTable(PartitionedTable):
         self._commit(staged, purpose, files, self._noted(_ABSORBED_LOADS) | set(map(load_of, files)))
 
     def clear(self) -> bool:
-        """Delete all rows and keep the schema. False if there is no table, which is then not created."""
+        """Retire all rows and keep the schema. False if there is no table, which is then not created."""
         if not self.exists():
             return False
-        nothing = empty_frame(self.spark, self.schema)
-        super().replace(nothing)
         # An empty load keeps the columns and types visible to readers that do not declare them.
-        self.append(nothing)
+        self.replace(empty_frame(self.spark, self.row_schema))
         return True
 
     def file_sizes(self) -> dict[str, int]:
@@ -125,7 +123,7 @@ class LoadTable(PartitionedTable):
         return self.spark.read.schema(self.row_schema).parquet(*paths).select(*self.row_schema.names)
 
     def _stage(self, rows: DataFrame) -> str:
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        staged = f"{self.path}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
         rows.to(self.row_schema).write.parquet(staged)
         return staged
 
@@ -162,7 +160,7 @@ class LoadTable(PartitionedTable):
         source = f"{self.path}/{path}"
         try:
             if folders.exists(self.spark, source):
-                folders.move(self.spark, source, f"{self.path}/_retired/{batch}/{path}")
+                folders.move(self.spark, source, f"{self.path}/{RETIRED_FOLDER}/{batch}/{path}")
         except (OSError, Py4JJavaError):
             # An append that runs at the same time helps to finish a swap, and may have been quicker.
             if folders.exists(self.spark, source):

@@ -9,7 +9,7 @@ from mealspark.schemas import MEAL_LOG, STRING, TIME, record
 from mealspark.sources.inputs import MAX_BYTES_PER_BATCH
 from mealspark.sources.loads import LoadTable
 from mealspark.sources.log_records import FIELD, HEADER, read_records
-from mealspark.sources.tables import ready_to_overwrite
+from mealspark.sources.tables import replace_content
 
 REJECTED_RECORDS = record(file_name=STRING, reject_reason=STRING, raw_line=STRING)
 
@@ -32,11 +32,11 @@ _ANY_DOUBLE = r"\A(NaN|-?(Infinity|[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?))\z"
 
 def write_meal_log(meals: DataFrame, folder: str, replace: bool = False) -> None:
     """Add ``meals`` to the log as new files, or with ``replace`` make them its whole content."""
-    records = meals.to(MEAL_LOG).toDF(*HEADER)
+    writer = meals.to(MEAL_LOG).toDF(*HEADER).write.options(**_DIALECT).option("maxRecordsPerFile", _ROWS_PER_FILE)
     if replace:
-        records = ready_to_overwrite(records, folder, lambda name: name.endswith(".csv"))
-    writer = records.write.options(**_DIALECT).option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.mode("overwrite" if replace else "append").csv(folder)
+        replace_content(meals.sparkSession, folder, writer.csv, lambda name: name.endswith(".csv"))
+    else:
+        writer.mode("append").csv(folder)
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:

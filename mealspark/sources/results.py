@@ -65,10 +65,11 @@ class ResultTable:
         self.activate(model_name)
 
     def clear(self) -> bool:
-        """Delete every model's rows and keep the schema. False if there is no table."""
+        """Take out every model's rows and corrections, and keep the schema. False if there is no table."""
         models = self.models()
         for model_name in models:
             self.of_model(model_name).clear()
+            self.merged_versions(model_name).clear()
         return bool(models)
 
 

@@ -1,22 +1,26 @@
 """Stored Parquet tables: appending, replacing, clearing, and rewriting single partitions.
 
-The tables are ordinary partitioned folders that any Parquet reader can open, and every change is made with
-Spark's own save modes. A folder that holds anything other than the table is never overwritten.
+The tables are ordinary partitioned folders that any Parquet reader can open. A replacement is written aside first,
+and a folder that holds anything other than the table is never replaced.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mealspark.distributed.workspace import collect_small, materialize
+from mealspark.distributed.workspace import collect_small
 from mealspark.sources import folders
 
+# Within a table: where new files are written before they count, and where replaced ones are kept.
+STAGING_FOLDER, RETIRED_FOLDER = "_staging", "_retired"
+
+_COMPLETE = "_SUCCESS"
 _MAX_PARTITIONS_PER_CHANGE = 1_000_000
 
 
@@ -38,19 +42,37 @@ def _own_names(spark: SparkSession, path: str, belongs: Callable[[str], bool]) -
     return names
 
 
-def ready_to_overwrite(rows: DataFrame, path: str, belongs: Callable[[str], bool]) -> DataFrame:
-    """Check that ``path`` holds only names that belong to the table, and detach ``rows`` from its files."""
-    if _own_names(rows.sparkSession, path, belongs):
-        inside = unquote(urlsplit(folders.qualify(rows.sparkSession, path)).path) + "/"
-        if any(inside in unquote(file) for file in rows.inputFiles()):
-            return materialize(rows, "replacement")
-    return rows
+def _is_part_file(name: str) -> bool:
+    return name.startswith("part-")
+
+
+def replace_content(
+    spark: SparkSession, path: str, write: Callable[[str], None], belongs: Callable[[str], bool] = _is_part_file
+) -> None:
+    """Make what ``write`` puts into a new folder the content of ``path``, where every name must be one that belongs.
+
+    The earlier content can be read, also by ``write``, until the new one is complete, so a failed write changes
+    nothing. It is then kept in ``_retired``. While the files are exchanged, the folder has no ``_SUCCESS`` marker.
+    """
+    if not folders.exists(spark, path):
+        write(path)
+        return
+    earlier, run = _own_names(spark, path, belongs), uuid.uuid4().hex
+    staged, retired = f"{path}/{STAGING_FOLDER}/{run}", f"{path}/{RETIRED_FOLDER}/{run}"
+    write(staged)
+
+    def marker(folder: str) -> list[str]:
+        return list(folders.child_names(spark, folder, prefix=_COMPLETE))
+
+    for name in marker(path) + earlier:
+        folders.move(spark, f"{path}/{name}", f"{retired}/{name}")
+    for name in _own_names(spark, staged, belongs) + marker(staged):
+        folders.move(spark, f"{staged}/{name}", f"{path}/{name}")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Store a job's output as an unpartitioned table, in place of an earlier run's, and read it back."""
-    ready = ready_to_overwrite(rows, path, lambda name: name.startswith("part-"))
-    ready.write.mode("overwrite").parquet(path)
+    replace_content(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,8 +114,8 @@ class PartitionedTable:
         return {value for (value,) in collect_small(values, _MAX_PARTITIONS_PER_CHANGE, "partitions")}
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(ready_to_overwrite(rows, self.path, self._is_partition), "static")
+        """Make ``rows`` the table's whole content. A failed write changes nothing."""
+        replace_content(self.spark, self.path, self._writer(rows).parquet, self._is_partition)
 
     def refuse_foreign_files(self) -> None:
         """Raise an error if the table's folder holds anything but its partitions."""
@@ -137,9 +159,8 @@ class PartitionedTable:
         """Gather each partition's rows into few files; a partition too large for one task is split."""
         return rows.hint("rebalance", self.partition_column)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._arrange(rows.to(self.schema)).write.partitionBy(self.partition_column)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._arrange(rows.to(self.schema)).write.partitionBy(self.partition_column)
 
     def _empty_partition(self, value: str) -> None:
         fields = StructType([field for field in self.schema if field.name != self.partition_column])
@@ -147,7 +168,7 @@ class PartitionedTable:
 
     def _overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         old_files = {value: self._any_file(value) for value in partitions}
-        self._write(rows, "dynamic")
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite leaves a partition alone if no row goes there, so those are emptied one by one.
         for value, old_file in old_files.items():
             if old_file and folders.exists(self.spark, f"{self._folder(value)}/{old_file}"):

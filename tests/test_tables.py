@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from mealspark.jobs.compaction import compact
 from mealspark.operators.dashboard import headline_metrics
-from mealspark.schemas import DATE, LONG, record
+from mealspark.schemas import DATE, ITEMS, LONG, MEAL_LOG, record
 from mealspark.sources import folders
+from mealspark.sources.inputs import save_bucketed
 from mealspark.sources.loads import LoadTable
-from mealspark.sources.results import read_results
+from mealspark.sources.meal_log import read_meal_log, write_meal_log
+from mealspark.sources.results import ResultTable, read_results
 from mealspark.sources.tables import PartitionedTable, save_table, small_frame
 from tests.comparison import assert_rows
 
@@ -34,6 +36,21 @@ def day_rows(spark, *rows):
     return small_frame(spark, ({"id": i, "amount": n, "day": date(2025, 6, day)} for i, n, day in rows), BY_DAY)
 
 
+def failing_rows(spark):
+    """Ids whose last task fails, after the others have written theirs."""
+    last_task_fails = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")).alias("id")
+    return spark.range(100, numPartitions=50).select(last_task_fails)
+
+
+def save_by_day(rows, path):
+    dated = rows.withColumns({"amount": F.col("id"), "day": F.lit(date(2025, 6, 1))})
+    PartitionedTable(rows.sparkSession, path, BY_DAY, "day").replace(dated)
+
+
+def save_in_buckets(rows, path):
+    save_bucketed(rows, path, "id", 2)
+
+
 def test_a_named_load_replaces_itself_and_an_unnamed_one_adds(spark, loads):
     for _ in range(2):
         loads.append(spark.range(2), "monday")
@@ -50,12 +67,34 @@ def test_appending_missing_rows_skips_stored_keys(spark, loads):
 @pytest.mark.parametrize("write", [LoadTable.append, LoadTable.replace])
 def test_a_failed_write_leaves_the_old_rows_and_no_part_of_its_batch(spark, loads, write):
     loads.append(spark.range(1))
-    last_task_fails = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")).alias("id")
     with pytest.raises(PySparkException):
-        write(loads, spark.range(100, numPartitions=50).select(last_task_fails))
+        write(loads, failing_rows(spark))
     assert_rows(loads.read(), [(0,)])
 
 
+@pytest.mark.parametrize("save", [save_table, save_by_day, save_in_buckets])
+def test_an_earlier_output_survives_a_failed_rerun_and_is_kept_aside_by_a_good_one(spark, tmp_path, save):
+    path = str(tmp_path / "día 1")
+    save(spark.range(1), path)
+    with pytest.raises(PySparkException):
+        save(failing_rows(spark), path)
+    assert_rows(spark.read.parquet(path).select("id"), [(0,)])
+    save(spark.range(5, 7), path)
+    assert_rows(spark.read.parquet(path).select("id"), [(5,), (6,)])
+    (retired,) = (tmp_path / "día 1" / "_retired").iterdir()
+    assert_rows(spark.read.parquet(str(retired)).select("id"), [(0,)])
+    assert (tmp_path / "día 1" / "_SUCCESS").exists()
+
+
+def test_a_log_survives_a_failed_replacement(spark, tmp_path):
+    meals = small_frame(spark, [{"image_id": "kept"}], MEAL_LOG)
+    write_meal_log(meals, str(tmp_path))
+    failing = failing_rows(spark).selectExpr("string(id) AS image_id")
+    with pytest.raises(PySparkException, match="disk full"):
+        write_meal_log(meals.unionByName(failing, allowMissingColumns=True), str(tmp_path), replace=True)
+    assert_rows(read_meal_log(spark, str(tmp_path)).select("image_id"), [("kept",)])
+
+
 def test_a_replacement_may_read_the_table_and_frees_the_names_of_its_loads(spark, loads):
     loads.append(spark.range(3), "monday")
     loads.replace(loads.read().where("id > 1"))
@@ -118,6 +157,15 @@ def test_clearing_keeps_the_schema_and_creates_nothing(spark, loads, tmp_path):
     assert cleared.count() == 0 and cleared.dtypes[0] == ("id", "bigint")
 
 
+def test_cleared_results_forget_their_corrections_and_can_be_recovered(spark, tmp_path):
+    results = ResultTable(spark, str(tmp_path))
+    results.append(small_frame(spark, [{"image_id": "A"}], ITEMS), "best_1")
+    results.merged_versions("best_1").append(small_frame(spark, [{"image_id": "A"}], MEAL_LOG))
+    assert results.clear() and results.read().isEmpty() and results.merged_versions("best_1").read().isEmpty()
+    (retired,) = (tmp_path / "model=best_1" / "_retired").iterdir()
+    assert_rows(spark.read.parquet(str(retired)).select("image_id"), [("A",)])
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "thesis.tex").write_text("only copy")
     for replace in (LoadTable(spark, str(tmp_path), record(id=LONG)).replace, lambda r: save_table(r, str(tmp_path))):
