@@ -37,6 +37,7 @@ _OPTION_HELP = {
     "overlays": "folder of the table of photo statuses and overlays",
     "quarantine": "folder of the table of refused rows",
     "state": "folder in which the stream remembers its progress",
+    "remember": "how long after its arrival a row is still known as a repeat, such as '30 days'; by default for good",
     "interval": "keep running and look for new files this often, e.g. '1 minute'",
     "networks": "folder of published networks; without it the model is the colour-key stand-in",
     "segmenter": "module:function that returns your own segmenter",
@@ -269,22 +270,25 @@ def follow_uploads(
     segmenter=None,
     frame_scale=FRAME_SCALE,
     interval=None,
+    remember=None,
 ):
     """Validate and segment new uploads, and store their items and outcomes."""
     model, class_names = _model_and_labels(spark, tables, model, networks, segmenter)
     inputs = stream_input(spark, tables, "uploads"), class_names, read_input(spark, tables, "food_catalogue")
-    stream = results.follow_uploads(*inputs, target, outcomes, state, model, interval, frame_scale, photo_root)
-    stream.awaitTermination()
+    options = model, interval, frame_scale, photo_root, remember
+    results.follow_uploads(*inputs, target, outcomes, state, *options).awaitTermination()
 
 
-def follow_food_totals(spark, tables, target, state, interval=None):
+def follow_food_totals(spark, tables, target, state, interval=None, remember=None):
     """Keep calories by food current from new JSON answers."""
-    totals.follow_food_totals(stream_input(spark, tables, "item_payloads"), target, state, interval).awaitTermination()
+    answers = stream_input(spark, tables, "item_payloads")
+    totals.follow_food_totals(answers, target, state, interval, remember).awaitTermination()
 
 
-def follow_hours(spark, tables, target, state, interval=None):
+def follow_hours(spark, tables, target, state, interval=None, remember=None):
     """Keep the hourly logging figures current."""
-    totals.follow_hourly_logging(stream_input(spark, tables, "meal_log"), target, state, interval).awaitTermination()
+    logged = stream_input(spark, tables, "meal_log")
+    totals.follow_hourly_logging(logged, target, state, interval, remember).awaitTermination()
 
 
 def follow_sessions(spark, tables, target, state, gap_seconds=sessions.SESSION_GAP_SECONDS, interval=None):

@@ -1,7 +1,5 @@
 """Streams that add items to the result table. Each micro-batch is one named load, which a replay replaces."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from mealspark.sources.photo_files import read_files
 from mealspark.sources.results import ResultTable
 from mealspark.sources.tables import empty_frame
 from mealspark.streaming.ledger import Ledger
-from mealspark.streaming.runner import first_arrivals, split_change_id, start_stream
+from mealspark.streaming.runner import first_arrivals, split_change_id, start_stream, with_heartbeat
 from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
@@ -87,12 +85,10 @@ class _WaitingMeals:
     def save(self, meals: DataFrame, batch_no: int) -> None:
         meals.write.mode("overwrite").parquet(f"{self.folder}/{batch_no % 2}")
 
-    def reminders(self) -> DataFrame:
-        """A stream of blank log files. If meals wait, one is added now, so that a batch runs even without news."""
-        folder = f"{self.folder}/reminders"
-        name = "_none" if self.after(0).union(self.after(1)).isEmpty() else uuid.uuid4().hex
-        folders.write_bytes(self.spark, f"{folder}/{name}", b"\n")
-        return stream_files(self.spark, folder)
+
+def _any_photo_exists(meals: DataFrame, photo_root: str) -> bool:
+    paths = meals.select("image_path").distinct()
+    return not (meals.isEmpty() or read_files(paths, photo_root).select("modified_at").dropna().isEmpty())
 
 
 def follow_meal_photos(
@@ -111,7 +107,7 @@ def follow_meal_photos(
     """The whole batch job for each new CSV file in ``log_folder``, with the same final table.
 
     A photo is segmented when it is first logged, and later meals reuse its detections. A meal whose photo is not
-    there yet waits, and is tried again with every later batch and whenever the job is started.
+    there yet waits, and is tried again at every start and after every ``interval``, also while the log is idle.
     """
     spark = catalogue.sparkSession
     model = resolve_model(model, class_names)
@@ -121,7 +117,11 @@ def follow_meal_photos(
 
     def store(batch: DataFrame, change_id: str) -> None:
         stream_id, batch_no = split_change_id(change_id)
-        meals = set_aside(batch, quarantine or results.quarantine, change_id).union(waiting.after(batch_no - 1))
+        overdue = waiting.after(batch_no - 1)
+        if batch.isEmpty() and not _any_photo_exists(overdue, photo_root):
+            waiting.save(overdue, batch_no)
+            return
+        meals = set_aside(batch, quarantine or results.quarantine, change_id).union(overdue)
         is_earlier = F.col(LOAD_COLUMN).startswith(stream_id) & (F.col(LOAD_COLUMN) != change_id)
         earlier = overlay_table(spark, overlay_target).scan().where(is_earlier).select(*findings)
         known = materialize(rows_with_keys(earlier, meals, "image_path"), "known-photos")
@@ -134,8 +134,7 @@ def follow_meal_photos(
         results.append(as_result_rows(items), model.name, change_id)
         waiting.save(meals.dropna(subset="image_path").join(found, "image_path", "left_anti"), batch_no)
 
-    files = stream_files(spark, log_folder).union(waiting.reminders())
-    return start_stream(screen_files(files), state_folder, store, interval)
+    return start_stream(with_heartbeat(screen_files(stream_files(spark, log_folder))), state_folder, store, interval)
 
 
 def outcome_table(spark: SparkSession, path: str) -> LoadTable:
@@ -154,12 +153,13 @@ def follow_uploads(
     interval: str | None = None,
     frame_scale: float = FRAME_SCALE,
     photo_root: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Validate and segment a stream of uploads; store their items, and one outcome for each ``upload_id``.
 
     Repeats are dropped before inference, which costs far more than the shuffle that finds them. The photos
     themselves are not kept; the intake job stores them under the paths that these items name. With a
-    ``photo_root``, the overlays that the items name are written there.
+    ``photo_root``, the overlays that the items name are written there. For ``remember``, see :func:`first_arrivals`.
     """
     spark = uploads.sparkSession
     model = resolve_model(model, class_names)
@@ -179,7 +179,7 @@ def follow_uploads(
         outcomes = segmented.select("upload_id", outcome).join(totals, "upload_id", "left").fillna(0)
         outcome_table(spark, outcomes_target).append(outcomes, change_id)
 
-    screened = identify_uploads(screen_uploads(first_arrivals(uploads, ["upload_id"])))
+    screened = identify_uploads(screen_uploads(first_arrivals(uploads, ["upload_id"], remember)))
     photos = screened.withColumn("content", F.when(accepted, F.col("content")))
     segmented = segment_photos(photos, model, draw=bool(photo_root), frame_scale=frame_scale)
     return start_stream(segmented, state_folder, store, interval)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mealspark.distributed.python_tasks import map_batches
@@ -21,9 +22,13 @@ _STATE_ON_DISK = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: list[str], remember: str | None = None) -> DataFrame:
     """The first row of each key, however late or often the key comes again.
 
+    By default every key stays in the state for good. With a span to ``remember``, such as "30 days", a key may be
+    forgotten that long after it arrived, and a repeat then counts as new. The span runs on the time of arrival and
+    not on any time in the rows, so no row is ever dropped for being late. A state folder must keep its choice.
+
     The state store has no map-side step, so all repeats of a hot key would meet in one task. They are
     thinned out where they are read, to one per Arrow batch.
     """
@@ -34,7 +39,17 @@ def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("position", "min")])
             yield batch.take(firsts["position_min"].combine_chunks())
 
-    return map_batches(stream, thin, stream.schema).dropDuplicates(key)
+    thinned = map_batches(stream, thin, stream.schema)
+    if remember is None:
+        return thinned.dropDuplicates(key)
+    stamped = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember)
+    return stamped.dropDuplicatesWithinWatermark(key).drop("arrived_at")
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but every trigger and every start brings a batch, an empty one if nothing has arrived."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.where(F.col("value") < 0).select(), allowMissingColumns=True)
 
 
 def start_stream(

@@ -1,4 +1,7 @@
-"""Running totals that Spark's streaming aggregations maintain."""
+"""Running totals that Spark's streaming aggregations maintain.
+
+They are exact however late a row comes. A span to ``remember`` bounds their state; see :func:`first_arrivals`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,11 @@ def food_totals_table(spark: SparkSession, path: str) -> LoadTable:
 
 
 def follow_food_totals(
-    payloads: DataFrame, target: str, state_folder: str, interval: str | None = None
+    payloads: DataFrame, target: str, state_folder: str, interval: str | None = None, remember: str | None = None
 ) -> StreamingQuery:
     """Keep items and calories per label current from a stream of JSON answers, counting each answer once."""
     table = food_totals_table(payloads.sparkSession, target)
-    answers = first_arrivals(payloads.select("payload_id", "ml_json"), ["payload_id"])
+    answers = first_arrivals(payloads.select("payload_id", "ml_json"), ["payload_id"], remember)
     totals = (
         flatten_items(explode_items(answers))
         .where(F.col("food_item").isNotNull())
@@ -44,7 +47,7 @@ def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def follow_hourly_logging(
-    meals: DataFrame, target: str, state_folder: str, interval: str | None = None
+    meals: DataFrame, target: str, state_folder: str, interval: str | None = None, remember: str | None = None
 ) -> StreamingQuery:
     """Keep exact counts of distinct log rows, users and photos per clock hour current.
 
@@ -62,7 +65,7 @@ def follow_hourly_logging(
         .where(F.col("value").isNotNull())
     )
     hours = (
-        first_arrivals(offered, offered.columns)
+        first_arrivals(offered, offered.columns, remember)
         .groupBy("hour_start")
         .agg(*(F.count_if(F.col("figure") == figure).alias(figure) for figure in offers))
         .withColumn("meal_date", F.col("hour_start").cast("date"))

@@ -1,6 +1,7 @@
 """The streams, fed in shuffled instalments with a crash in between, against one batch over all rows."""
 
 import random
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -140,6 +141,45 @@ def test_a_meal_waits_for_its_photo_even_if_no_further_log_file_comes(spark, tmp
     assert set(Path(shared_folder(spark)).iterdir()) == scratch
 
 
+def test_a_running_stream_finds_a_late_photo_while_the_log_is_idle_and_stores_nothing_meanwhile(spark, tmp_path):
+    root = str(tmp_path)
+    write_meal_log(table(spark, "meal_log", [("A", "u", None, "a.png")]), f"{root}/log")
+    targets = f"{root}/t", f"{root}/overlays", f"{root}/s"
+    query = follow_meal_photos(f"{root}/log", root, *lookups(spark), *targets, interval="100 milliseconds")
+
+    def await_batches(n: int) -> None:
+        goal, deadline = len(query.recentProgress) + n, time.monotonic() + 180
+        while len(query.recentProgress) < goal:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        await_batches(2)
+        write_files(tmp_path, {"a.part": picture((RICE, 0, 0, 9, 9))})
+        (tmp_path / "a.part").rename(tmp_path / "a.png")
+        await_batches(3)
+    finally:
+        query.stop()
+    assert_rows(ResultTable(spark, f"{root}/t").read().select("image_id"), [("A",)])
+    assert len(list(tmp_path.glob("t/model=*/load_id=*"))) == len(list(tmp_path.glob("overlays/load_id=*"))) == 2
+
+
+@pytest.mark.parametrize(("remember", "n_items"), [("1 day", 2), ("1 millisecond", 3)])
+def test_a_repeat_counts_again_only_once_its_key_is_forgotten(spark, tmp_path, remember, n_items):
+    for payload_id in (1, 2, 1):
+        add_file(tmp_path, "item_payloads", [{"payload_id": payload_id, "ml_json": '[{"food_item": "Rice"}]'}] * 2)
+        answers = stream_input(spark, str(tmp_path), "item_payloads")
+        follow_food_totals(answers, f"{tmp_path}/t", f"{tmp_path}/s", remember=remember).awaitTermination()
+    assert_rows(food_totals_table(spark, f"{tmp_path}/t").read().select("food_item", "n_items"), [("Rice", n_items)])
+
+
+def test_a_short_memory_drops_no_late_row(spark, tmp_path):
+    for moment in ("2025-06-20 12:00:00", "1999-01-01 08:00:00"):
+        add_file(tmp_path, "meal_log", [{"user_id": "u", "meal_time": at(moment)}])
+        meals = stream_input(spark, str(tmp_path), "meal_log")
+        follow_hourly_logging(meals, f"{tmp_path}/t", f"{tmp_path}/s", remember="1 millisecond").awaitTermination()
+    assert_rows(hourly_table(spark, f"{tmp_path}/t").read().select("n_meals", "n_users"), [(1, 1), (1, 1)])
+
+
 @pytest.mark.parametrize(
     ("stream", "module", "step"),
     [("sessions", sessions, "_merge"), ("alerts", alerts, "_at_risk"), ("matches", matching, "match_photos")],
