@@ -46,12 +46,12 @@ def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Gather what :func:`materialize` writes within the block in one new folder, and delete that folder after it."""
     folder = new_folder(spark, "scratch")
     token = _scratch.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scratch.reset(token)
         location = spark._jvm.org.apache.hadoop.fs.Path(folder)

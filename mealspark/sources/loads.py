@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from mealspark.distributed.workspace import collect_small
 from mealspark.schemas import STRING
 from mealspark.sources import folders
-from mealspark.sources.tables import RETIRED_FOLDER, STAGING_FOLDER, PartitionedTable, empty_frame
+from mealspark.sources.tables import RETIRED_FOLDER, PartitionedTable, empty_frame, staging_folder
 
 LOAD_COLUMN = "load_id"
 
@@ -123,7 +123,7 @@ class LoadTable(PartitionedTable):
         return self.spark.read.schema(self.row_schema).parquet(*paths).select(*self.row_schema.names)
 
     def _stage(self, rows: DataFrame) -> str:
-        staged = f"{self.path}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
+        staged = staging_folder(self.path)
         rows.to(self.row_schema).write.parquet(staged)
         return staged
 

@@ -21,6 +21,8 @@ from mealspark.sources import folders
 STAGING_FOLDER, RETIRED_FOLDER = "_staging", "_retired"
 
 _COMPLETE = "_SUCCESS"
+# A rewrite that counts but is not yet in place, the note within it, and the id of the last one that is in place.
+_PENDING_FOLDER, _CHANGE_NOTE, _LAST_CHANGE = "_pending", "_change", "_last_change"
 _MAX_PARTITIONS_PER_CHANGE = 1_000_000
 
 
@@ -34,6 +36,11 @@ def small_frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def staging_folder(path: str) -> str:
+    """An unused folder within the table at ``path`` that readers skip, and from which files can be renamed into it."""
+    return f"{path}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
+
+
 def _own_names(spark: SparkSession, path: str, belongs: Callable[[str], bool]) -> list[str]:
     names = [name for name in folders.child_names(spark, path) if not name.startswith(("_", "."))]
     foreign = [name for name in names if not belongs(name)]
@@ -57,8 +64,8 @@ def replace_content(
     if not folders.exists(spark, path):
         write(path)
         return
-    earlier, run = _own_names(spark, path, belongs), uuid.uuid4().hex
-    staged, retired = f"{path}/{STAGING_FOLDER}/{run}", f"{path}/{RETIRED_FOLDER}/{run}"
+    earlier = _own_names(spark, path, belongs)
+    staged, retired = staging_folder(path), f"{path}/{RETIRED_FOLDER}/{uuid.uuid4().hex}"
     write(staged)
 
     def marker(folder: str) -> list[str]:
@@ -79,8 +86,8 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 class PartitionedTable:
     """A table with one folder per value of a partition column.
 
-    Parquet has no transactions, so :meth:`rewrite` first saves the partitions it is about to replace. If
-    the job dies midway, the next :meth:`begin` puts them back. One writer may rewrite a table at a time.
+    :meth:`rewrite` writes new partitions aside and then exchanges folders, keeping the old ones in ``_retired``. If
+    the job dies during the exchange, the next :meth:`begin` completes it. One writer may rewrite a table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_column: str) -> None:
@@ -122,26 +129,23 @@ class PartitionedTable:
         _own_names(self.spark, self.path, self._is_partition)
 
     def begin(self, change_id: str) -> bool:
-        """Undo a rewrite that was cut short, and tell whether the change ``change_id`` is still to be made."""
-        finished = (self._read_note("finished") or b"").decode()
-        started = json.loads(self._read_note("started") or "null")
-        if started and started["change_id"] != finished:
-            saved = empty_frame(self.spark, self.schema)
-            if started["saved"]:
-                saved = self.spark.read.schema(self.schema).parquet(f"{self.path}/_undo/rows")
-            self._overwrite_partitions(saved, started["partitions"])
-            self._write_note("started", "")
-        return change_id != finished
+        """Complete a rewrite that was cut short, and tell whether the change ``change_id`` is still to be made."""
+        self._finish_rewrite()
+        return folders.read_bytes(self.spark, f"{self.path}/{_LAST_CHANGE}") != change_id.encode()
 
     def rewrite(self, change_id: str, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows``, which may be read from this table after :meth:`begin`, the content of ``partitions``."""
-        stored = self._stored_partitions() & set(partitions)
-        if stored:
-            self.scan(stored).write.mode("overwrite").parquet(f"{self.path}/_undo/rows")
-        note = {"change_id": change_id, "partitions": sorted(partitions), "saved": bool(stored)}
-        self._write_note("started", json.dumps(note))
-        self._overwrite_partitions(rows, partitions)
-        self._write_note("finished", change_id)
+        """Make ``rows``, which may be read from this table after :meth:`begin`, the content of ``partitions``.
+
+        A failed write changes nothing. A row of any other partition is an error.
+        """
+        staged = staging_folder(self.path)
+        self._writer(rows).parquet(staged)
+        if strays := self._partitions_in(staged) - set(partitions):
+            raise ValueError(f"Partition {min(strays)} is not one of those to rewrite; {self.path} is left as it was")
+        note = {"change_id": change_id, "replaced": sorted(self._partitions_in(self.path) & set(partitions))}
+        folders.write_bytes(self.spark, f"{staged}/{_CHANGE_NOTE}", json.dumps(note).encode())
+        folders.move(self.spark, staged, f"{self.path}/{_PENDING_FOLDER}")
+        self._finish_rewrite()
 
     def upsert(self, change_id: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same key, which must determine the partition."""
@@ -162,29 +166,23 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._arrange(rows.to(self.schema)).write.partitionBy(self.partition_column)
 
-    def _empty_partition(self, value: str) -> None:
-        fields = StructType([field for field in self.schema if field.name != self.partition_column])
-        empty_frame(self.spark, fields).write.mode("overwrite").parquet(self._folder(value))
-
-    def _overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        old_files = {value: self._any_file(value) for value in partitions}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite leaves a partition alone if no row goes there, so those are emptied one by one.
-        for value, old_file in old_files.items():
-            if old_file and folders.exists(self.spark, f"{self._folder(value)}/{old_file}"):
-                self._empty_partition(value)
+    def _finish_rewrite(self) -> None:
+        """Put the pending partitions in place. No step does harm when it is repeated."""
+        pending = f"{self.path}/{_PENDING_FOLDER}"
+        if not folders.exists(self.spark, pending):
+            return
+        note, old = json.loads(folders.read_bytes(self.spark, f"{pending}/{_CHANGE_NOTE}")), f"{pending}/replaced"
+        self._move_partitions(set(note["replaced"]) - self._partitions_in(old), self.path, old)
+        self._move_partitions(self._partitions_in(pending), pending, self.path)
+        folders.write_bytes(self.spark, f"{self.path}/{_LAST_CHANGE}", note["change_id"].encode())
+        folders.move(self.spark, pending, f"{self.path}/{RETIRED_FOLDER}/{uuid.uuid4().hex}")
+
+    def _move_partitions(self, partitions: Collection[str], source: str, target: str) -> None:
+        for name in (f"{self.partition_column}={value}" for value in sorted(partitions)):
+            folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_column}={value}"
 
-    def _any_file(self, value: str) -> str | None:
-        return next(folders.child_names(self.spark, self._folder(value)), None)
-
-    def _stored_partitions(self) -> set[str]:
-        return folders.partition_values(self.spark, self.path, self.partition_column)
-
-    def _read_note(self, name: str) -> bytes | None:
-        return folders.read_bytes(self.spark, f"{self.path}/_undo/{name}")
-
-    def _write_note(self, name: str, text: str) -> None:
-        folders.write_bytes(self.spark, f"{self.path}/_undo/{name}", text.encode())
+    def _partitions_in(self, folder: str) -> set[str]:
+        return folders.partition_values(self.spark, folder, self.partition_column)

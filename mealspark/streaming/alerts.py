@@ -10,8 +10,9 @@ from mealspark.functions.numbers import to_tenths
 from mealspark.functions.times import week_start
 from mealspark.operators.history import diary_rows
 from mealspark.schemas import DATE, DOUBLE, LONG, STRING, TIME, record
+from mealspark.sources import folders
 from mealspark.sources.loads import LOAD_COLUMN
-from mealspark.sources.tables import PartitionedTable
+from mealspark.sources.tables import PartitionedTable, staging_folder
 from mealspark.streaming.runner import start_stream
 
 DAILY_BUDGET = 2000.0
@@ -42,6 +43,18 @@ def _entries(items: DataFrame) -> DataFrame:
     )
 
 
+def _record(entries: DataFrame, weeks: set[str], ledger: str, change_id: str) -> DataFrame:
+    """Add a batch to the ledger and return all entries of its weeks. A replay adds only the weeks still missing."""
+    spark, staged = entries.sparkSession, staging_folder(ledger)
+    entries.hint("rebalance", "week_start").write.partitionBy("week_start").parquet(staged)
+    names = [f"week_start={week}" for week in weeks]
+    for name in names:
+        if not folders.exists(spark, load := f"{ledger}/{name}/{LOAD_COLUMN}={change_id}"):
+            folders.move(spark, f"{staged}/{name}", load)
+    reader = spark.read.schema(entries.schema).option("basePath", ledger)
+    return reader.parquet(*(f"{ledger}/{name}" for name in names)).drop(LOAD_COLUMN)
+
+
 def _at_risk(entries: DataFrame, budget: float) -> DataFrame:
     """The entries of the user days that hold enough to pass the budget. Only these need sorting."""
     days = entries.groupBy(*_USER_DAY).agg((F.sum(F.abs("tenths")) / 10 > budget).alias("at_risk")).where("at_risk")
@@ -77,14 +90,9 @@ def follow_calorie_alerts(
         weeks = table.partitions_of(batch)
         if not table.begin(change_id) or not weeks:
             return
-        load = batch.hint("rebalance", "week_start").withColumn(LOAD_COLUMN, F.lit(change_id))
-        writer = load.write.partitionBy("week_start", LOAD_COLUMN).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(ledger)
-
-        reader = spark.read.schema(load.schema).option("basePath", ledger)
-        recorded = reader.parquet(*(f"{ledger}/week_start={week}" for week in weeks))
+        recorded = _record(batch, weeks, ledger, change_id)
         touched = batch.select(*_USER_DAY).distinct()
-        at_risk = _at_risk(attach(recorded.drop(LOAD_COLUMN), touched, _USER_DAY, "left_semi"), budget)
+        at_risk = _at_risk(attach(recorded, touched, _USER_DAY, "left_semi"), budget)
         unaffected = attach(table.scan(weeks), touched, _USER_DAY, "left_anti")
         table.rewrite(change_id, weeks, unaffected.unionByName(_first_past_budget(at_risk, budget)))
 

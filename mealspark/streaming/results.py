@@ -15,15 +15,13 @@ from mealspark.operators.detections import DETECTION_KEY, confident, of_model, r
 from mealspark.operators.items import as_result_rows, estimate_items, measure_outlines, weigh_outlines
 from mealspark.operators.uploads import identify_uploads, screen_uploads
 from mealspark.schemas import DETECTIONS, DOUBLE, INT, LONG, MEAL_LOG, STRING, record
-from mealspark.sources import folders
 from mealspark.sources.inputs import stream_table
 from mealspark.sources.loads import LOAD_COLUMN, LoadTable
 from mealspark.sources.meal_log import screen_files, set_aside, stream_files
 from mealspark.sources.photo_files import read_files
 from mealspark.sources.results import ResultTable
-from mealspark.sources.tables import empty_frame
 from mealspark.streaming.ledger import Ledger
-from mealspark.streaming.runner import first_arrivals, split_change_id, start_stream, with_heartbeat
+from mealspark.streaming.runner import first_arrivals, start_stream, stream_of, with_heartbeat
 from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
@@ -69,23 +67,6 @@ def follow_meal_log(
     return start_stream(arrivals, state_folder, store, interval)
 
 
-class _WaitingMeals:
-    """The log rows whose photo has not come yet. Batches write to two folders in turn, so one can be replayed."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    def after(self, batch_no: int) -> DataFrame:
-        path = f"{self.folder}/{batch_no % 2}"
-        if not folders.exists(self.spark, path):
-            return empty_frame(self.spark, MEAL_LOG)
-        return self.spark.read.schema(MEAL_LOG).parquet(path)
-
-    def save(self, meals: DataFrame, batch_no: int) -> None:
-        meals.write.mode("overwrite").parquet(f"{self.folder}/{batch_no % 2}")
-
-
 def _any_photo_exists(meals: DataFrame, photo_root: str) -> bool:
     paths = meals.select("image_path").distinct()
     return not (meals.isEmpty() or read_files(paths, photo_root).select("modified_at").dropna().isEmpty())
@@ -112,17 +93,18 @@ def follow_meal_photos(
     spark = catalogue.sparkSession
     model = resolve_model(model, class_names)
     check_catalogue(catalogue)
-    results, waiting = ResultTable(spark, target), _WaitingMeals(spark, f"{state_folder}/waiting")
+    results, waiting = ResultTable(spark, target), LoadTable(spark, f"{state_folder}/waiting", MEAL_LOG)
     findings = "model_name", "image_path", "detections"
 
     def store(batch: DataFrame, change_id: str) -> None:
-        stream_id, batch_no = split_change_id(change_id)
-        overdue = waiting.after(batch_no - 1)
+        # The waiting meals are written last, so a batch that has changed them is complete.
+        if not waiting.begin(change_id):
+            return
+        overdue = waiting.read()
         if batch.isEmpty() and not _any_photo_exists(overdue, photo_root):
-            waiting.save(overdue, batch_no)
             return
         meals = set_aside(batch, quarantine or results.quarantine, change_id).union(overdue)
-        is_earlier = F.col(LOAD_COLUMN).startswith(stream_id) & (F.col(LOAD_COLUMN) != change_id)
+        is_earlier = F.col(LOAD_COLUMN).startswith(stream_of(change_id)) & (F.col(LOAD_COLUMN) != change_id)
         earlier = overlay_table(spark, overlay_target).scan().where(is_earlier).select(*findings)
         known = materialize(rows_with_keys(earlier, meals, "image_path"), "known-photos")
         new_paths = meals.select("image_path").dropna().distinct().join(known, "image_path", "left_anti")
@@ -132,7 +114,8 @@ def follow_meal_photos(
         found = known.unionByName(segmented.select(*findings))
         items = estimate_items(meals, explode_detections(found), class_names, catalogue)
         results.append(as_result_rows(items), model.name, change_id)
-        waiting.save(meals.dropna(subset="image_path").join(found, "image_path", "left_anti"), batch_no)
+        unmatched = meals.dropna(subset="image_path").join(found, "image_path", "left_anti")
+        waiting.rewrite(change_id, ["current"], unmatched.withColumn(LOAD_COLUMN, F.lit("current")))
 
     return start_stream(with_heartbeat(screen_files(stream_files(spark, log_folder))), state_folder, store, interval)
 

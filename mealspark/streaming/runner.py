@@ -68,12 +68,11 @@ def start_stream(
     """
     spark = stream.sparkSession
     stream_id = _stream_id(spark, state_folder)
-    current = f"{state_folder}/current_batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(current)
-        with scratch_scope(spark):
-            apply_batch(spark.read.schema(batch.schema).parquet(current), f"{stream_id}-{batch_id}")
+        with scratch_scope(spark) as scratch:
+            batch.write.parquet(f"{scratch}/batch")
+            apply_batch(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
@@ -81,10 +80,9 @@ def start_stream(
         return writer.option("checkpointLocation", f"{state_folder}/progress").start()
 
 
-def split_change_id(change_id: str) -> tuple[str, int]:
-    """The id of the stream that a batch belongs to, and the batch's number in it."""
-    stream_id, _, batch_no = change_id.rpartition("-")
-    return stream_id, int(batch_no)
+def stream_of(change_id: str) -> str:
+    """The id of the stream that a batch belongs to."""
+    return change_id.rpartition("-")[0]
 
 
 def _stream_id(spark: SparkSession, state_folder: str) -> str:

@@ -42,7 +42,11 @@ def instalment(data_dir: str, name: str, number: int, of: int) -> list[dict]:
     return rows[number::of]
 
 
-def crash_after(owner: type, method: str, start: Callable[[], StreamingQuery]) -> None:
+def data_file_names(folder: Path) -> set[str]:
+    return {file.name for file in folder.rglob("part-*.parquet")}
+
+
+def crash_after(owner: object, method: str, start: Callable[[], StreamingQuery]) -> None:
     """Run a stream that dies as soon as ``method`` has done its work, before the batch is committed."""
     original = getattr(owner, method)
 
@@ -69,11 +73,29 @@ def test_late_rows_and_crashes_change_nothing(spark, small_data_dir, tmp_path, f
     deliver(1)
     start().awaitTermination()
     deliver(2)
-    crash_after(PartitionedTable, "_overwrite_partitions", start)
+    earlier_files = data_file_names(tmp_path)
+    crash_after(PartitionedTable, "_move_partitions", start)
     start().awaitTermination()
+    assert earlier_files < data_file_names(tmp_path)
     assert_matches_sql(stored(spark, f"{tmp_path}/t").read(), sql, small_data_dir)
 
 
+def test_a_batch_that_dies_between_its_ledger_and_its_alerts_counts_once(spark, tmp_path):
+    def eat(row_id: int, calories: float) -> None:
+        item = {"row_id": row_id, "user_id": "u", "time_text": "2025-04-01 12:00:00", "calories": calories}
+        add_file(tmp_path, "nutrition_history", [item])
+
+    def start() -> StreamingQuery:
+        items = stream_input(spark, str(tmp_path), "nutrition_history")
+        return follow_calorie_alerts(items, f"{tmp_path}/t", f"{tmp_path}/s")
+
+    eat(1, 1500.0)
+    crash_after(alerts, "_record", start)
+    eat(2, 600.0)
+    start().awaitTermination()
+    assert_rows(alert_table(spark, f"{tmp_path}/t").read().select("row_id", "day_calories"), [(2, 2100.0)])
+
+
 def test_only_new_files_are_processed_and_a_replay_adds_nothing(spark, small_data_dir, tmp_path):
     log, target = f"{tmp_path}/log", f"{tmp_path}/results"
     inputs = read_inputs(spark, small_data_dir, "class_names", "food_catalogue")
@@ -133,6 +155,7 @@ def test_a_meal_waits_for_its_photo_even_if_no_further_log_file_comes(spark, tmp
     write_files(tmp_path, {"a.png": rice})
     scratch = set(Path(shared_folder(spark)).iterdir())
     crash_after(ResultTable, "append", start)
+    crash_after(PartitionedTable, "_move_partitions", start)
     start().awaitTermination()
     results = ResultTable(spark, f"{root}/t")
     assert_rows(results.read().select("image_id"), [("A",), ("B",)])
@@ -161,6 +184,7 @@ def test_a_running_stream_finds_a_late_photo_while_the_log_is_idle_and_stores_no
         query.stop()
     assert_rows(ResultTable(spark, f"{root}/t").read().select("image_id"), [("A",)])
     assert len(list(tmp_path.glob("t/model=*/load_id=*"))) == len(list(tmp_path.glob("overlays/load_id=*"))) == 2
+    assert len(list(tmp_path.glob("s/waiting/_retired/*"))) == 2
 
 
 @pytest.mark.parametrize(("remember", "n_items"), [("1 day", 2), ("1 millisecond", 3)])

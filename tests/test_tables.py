@@ -198,10 +198,25 @@ def test_a_rewrite_can_empty_a_partition(spark, days):
     assert_rows(days.scan(), [(3, 30, date(2025, 6, 1))])
 
 
-def test_a_rewrite_that_was_cut_short_is_undone(spark, days):
-    days.rewrite("second", ["2025-06-01", "2025-06-05"], day_rows(spark, (1, 11, 1), (5, 50, 5)))
-    # The job dies after the partitions were swapped and before the change was noted as finished.
-    folders.write_bytes(spark, f"{days.path}/_undo/finished", b"first")
+@pytest.mark.parametrize("n_moves", range(6))
+def test_a_rewrite_that_dies_at_any_step_counts_wholly_or_not_at_all(spark, days, monkeypatch, n_moves):
+    move, allowed = folders.move, iter(range(n_moves))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(folders, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        days.rewrite("second", ["2025-06-01", "2025-06-02", "2025-06-05"], day_rows(spark, (1, 11, 1), (5, 50, 5)))
+    assert days.begin("second") == (n_moves == 0)
+    assert_rows(days.read(), [(1, 11), (5, 50)] if n_moves else [(1, 10), (2, 20), (3, 30)])
+
+
+def test_a_rewrite_keeps_the_partitions_that_it_replaces(spark, days, tmp_path):
+    days.rewrite("second", ["2025-06-01"], day_rows(spark, (1, 11, 1)))
+    (replaced,) = tmp_path.glob("days/_retired/*/replaced")
+    assert_rows(spark.read.parquet(str(replaced)).select("id", "amount"), [(1, 10), (2, 20)])
+
+
+def test_a_rewrite_refuses_rows_of_other_partitions(spark, days):
+    with pytest.raises(ValueError, match="2025-06-02"):
+        days.rewrite("second", ["2025-06-01"], day_rows(spark, (1, 11, 1), (4, 40, 2)))
     assert days.begin("second")
     assert_rows(days.read(), [(1, 10), (2, 20), (3, 30)])
 
