@@ -31,8 +31,10 @@ except ImportError:
 
 # A network's weights are broadcast, so a larger file than this is refused.
 MAX_NETWORK_BYTES = 2**30
-# Probabilities take four bytes per class and pixel, so the network sees a picture in tiles of this many pixels a side.
-_TILE_SIDE = 256
+# Probabilities take four bytes per class and pixel, so the network sees a picture in tiles. Small ones stay in the
+# processor's cache; a network that reaches far gets larger ones, so that less of its work goes into their overlap.
+_MIN_TILE_SIDE, _MAX_TILE_SIDE = 64, 256
+_TILE_SIDE_PER_REACH = 32
 
 
 class NetworkSegmenter:
@@ -55,20 +57,22 @@ class NetworkSegmenter:
         return self.session.run(None, {self.session.get_inputs()[0].name: picture})[0][0]
 
     def _classify(self, pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pixel's class id plus 1, or 0 for no food, and that class's probability.
+        """Each pixel's class id plus 1 and that class's probability; both are 0 for no food.
 
         Tiles overlap by the network's reach, so the outcome is that of running it on the whole picture.
         """
-        labels = np.empty(pixels.shape[:2], np.min_scalar_type(self.n_labels))
-        certainty = np.empty(pixels.shape[:2], np.float32)
-        for corner in product(*(range(0, size, _TILE_SIDE) for size in labels.shape)):
-            tile = tuple(slice(start, start + _TILE_SIDE) for start in corner)
+        labels = np.zeros(pixels.shape[:2], np.min_scalar_type(self.n_labels))
+        certainty = np.zeros(pixels.shape[:2], np.float32)
+        tile_side = min(max(_MIN_TILE_SIDE, _TILE_SIDE_PER_REACH * self.reach), _MAX_TILE_SIDE)
+        for corner in product(*(range(0, size, tile_side) for size in labels.shape)):
+            tile = tuple(slice(start, start + tile_side) for start in corner)
             seen = tuple(slice(max(0, side.start - self.reach), side.stop + self.reach) for side in tile)
             inner = tuple(slice(side.start - wide.start, side.stop - wide.start) for side, wide in zip(tile, seen))
             probabilities = self._probabilities(pixels[seen])
-            best = probabilities.argmax(axis=2, keepdims=True)
-            labels[tile] = (best[inner][..., 0] + 1) % (self.n_labels + 1)
-            certainty[tile] = np.take_along_axis(probabilities, best, axis=2)[inner][..., 0]
+            best = probabilities.argmax(axis=2)[inner]
+            food = np.nonzero(best != self.n_labels)
+            labels[tile][food] = best[food] + 1
+            certainty[tile][food] = probabilities[inner][*food, best[food]]
         return labels, certainty
 
     def segment(self, pixels: np.ndarray) -> Iterable[Detection]:
