@@ -5,8 +5,8 @@ confidence become rules, and the most confident rule that a URL satisfies decide
 Classification and Association Rule Mining", 1998). Judging needs no shuffle.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -14,12 +14,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mealspark.distributed.joins import attach
-from mealspark.distributed.python_tasks import map_records, ship_package
+from mealspark.distributed.python_tasks import ship_package
 from mealspark.distributed.workspace import collect_small, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,19 +51,15 @@ class MinedRule(NamedTuple):
 class MiningSettings:
     """A rule needs the share ``min_support`` of the labelled URLs, at least ``min_count``, and ``min_confidence``.
 
-    A labelled URL proposes rules from its ``tokens_per_url`` most telling frequent tokens. FP-growth lists every
-    subset of a frequent set, so this is what bounds the model: to 2 ** (``tokens_per_url`` + 1) / ``min_support``
-    sets. Support and confidence are counted, and URLs are judged, by all their tokens.
+    Every frequent token of every labelled URL takes part. FP-growth lists all subsets of a frequent set, which can be
+    too many: more than ``max_itemsets`` sets, or ``max_rules`` rules or frequent tokens to collect, is an error.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    tokens_per_url: int = 8
-
-    @property
-    def max_itemsets(self) -> int:
-        return int(2 ** (self.tokens_per_url + 1) / self.min_support)
+    max_itemsets: int = 50_000_000
+    max_rules: int = 500_000
 
 
 def _part(url: Column | str, number: int) -> Column:
@@ -95,11 +89,18 @@ def url_tokens(url: Column | str) -> Column:
 class RuleIndex:
     """Rules by precedence, and an inverted index that files each under its rarest token.
 
-    A rule is left out if one with some of its tokens precedes it, since it could never decide.
+    A rule is left out if one with some of its tokens precedes it, since it could never decide. ``stand_ins`` maps
+    tokens to the one that stands for them in the rules, so that one rule serves for every choice among them.
     """
 
-    def __init__(self, rules: Iterable[MinedRule] = (), token_counts: dict[str, int] | None = None):
+    def __init__(
+        self,
+        rules: Iterable[MinedRule] = (),
+        token_counts: dict[str, int] | None = None,
+        stand_ins: dict[str, str] | None = None,
+    ):
         self.rules: list[MinedRule] = []
+        self.stand_ins = stand_ins or {}
         self._postings: dict[str, list[int]] = defaultdict(list)
         filed = set()
         for rule in sorted(rules, key=MinedRule.precedence):
@@ -111,46 +112,71 @@ class RuleIndex:
                 filed.add(rule.tokens)
 
     def best_rule(self, tokens: Iterable[str]) -> MinedRule | None:
-        """The first rule all of whose tokens are among these."""
-        held, best = frozenset(tokens), len(self.rules)
+        """The first rule that these tokens satisfy, spelled with them instead of their stand-ins."""
+        own = {self.stand_ins.get(token, token): token for token in sorted(tokens, reverse=True)}
+        held, best = frozenset(own), None
         for token in held:
             for number in self._postings.get(token, ()):
-                if number >= best or self.rules[number].tokens <= held:
-                    best = min(best, number)
+                rule = self.rules[number]
+                if best and (rule.confidence, rule.support) < (best.confidence, best.support):
                     break
-        return self.rules[best] if best < len(self.rules) else None
-
+                if rule.tokens <= held:
+                    spelled = rule._replace(tokens=frozenset(map(own.get, rule.tokens)))
+                    best = min(best, spelled, key=MinedRule.precedence) if best else spelled
+        return best
 
-def _baskets(examples: DataFrame, min_count: float, blocked_share: float, tokens_per_url: int) -> DataFrame:
-    """Each example's verdict and most telling frequent tokens as ``items``, and its other frequent ones as ``rest``."""
-    held = examples.select("url", "verdict", F.explode_outer(url_tokens("url")).alias("token"))
-    surprise = F.abs(F.count_if(F.col("verdict") == BLOCK) - F.count("*") * blocked_share) / F.sqrt(F.count("*"))
-    tokens = held.groupBy("token").agg(F.count("token").alias("n_urls"), surprise.alias("surprise"))
-    rated = attach(held, tokens.where(F.col("n_urls") >= min_count), ["token"])
-    frequent = F.collect_list(F.when(F.col("surprise").isNotNull(), F.struct("surprise", "token")))
-    ranked = rated.groupBy("url", "verdict").agg(F.sort_array(frequent, asc=False)["token"].alias("tokens"))
-    items = F.array_append(F.slice("tokens", 1, tokens_per_url), F.col("verdict"))
-    return ranked.select(items.alias("items"), F.array_except("tokens", items).alias("rest"))
 
+def _token_groups(examples: DataFrame, min_count: float, max_tokens: int) -> list[list[Row]]:
+    """The frequent tokens as sorted (``token``, ``n_urls``, ``n_blocked``), grouped by the examples that have them.
 
-def _count_itemsets(baskets: DataFrame, min_support: float, max_itemsets: int) -> Counter[frozenset[str]]:
-    """The sets that FP-growth finds among the ``items``, each with the number of URLs that have it in any tokens."""
-    itemsets = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
-    counts = Counter({frozenset(items): n for items, n in collect_small(itemsets, max_itemsets, "frequent sets")})
-    known = baskets.sparkSession.sparkContext.broadcast(frozenset(counts))
+    A set of examples is known by its counts and a 128-bit fingerprint, so no token's URLs are gathered in one task.
+    """
+    hashes = {f"hash{salt}": F.xxhash64(F.lit(salt), "url", "verdict") for salt in range(2)}
+    held = examples.withColumns(hashes).withColumn("token", F.explode(url_tokens("url")))
+    counts = F.count("*").alias("n_urls"), F.count_if(F.col("verdict") == BLOCK).alias("n_blocked")
+    frequent = held.groupBy("token").agg(*counts, *map(F.bit_xor, hashes)).where(F.col("n_urls") >= min_count)
+    groups = defaultdict(list)
+    for row in sorted(collect_small(frequent, max_tokens, "frequent tokens")):
+        groups[row[1:]].append(row)
+    return list(groups.values())
+
+
+def _single_token_rules(tokens: Iterable[Row], min_count: float, min_confidence: float) -> list[MinedRule]:
+    return [
+        MinedRule(frozenset([row.token]), verdict, n / row.n_urls, n)
+        for row in tokens
+        for verdict, n in ((BLOCK, row.n_blocked), (ALLOW, row.n_urls - row.n_blocked))
+        if n >= min_count and n / row.n_urls >= min_confidence
+    ]
 
-    def count_overlooked(rows: Iterator[dict]) -> Iterator[dict]:
-        overlooked = Counter()
-        for row in rows:
-            parts = [frozenset()]
-            for item in row["items"] + row["rest"]:
-                parts += [grown for part in parts if (grown := part | {item}) in known.value]
-            overlooked.update(part for part in parts if not part.isdisjoint(row["rest"]))
-        return ({"items": sorted(part), "n_urls": n} for part, n in overlooked.items())
 
-    schema = StructType.fromDDL("items array<string>, n_urls long")
-    more = map_records(baskets.where(F.size("rest") > 0), count_overlooked, schema).groupBy("items").sum()
-    return counts + Counter({frozenset(items): n for items, n in collect_small(more, max_itemsets, "frequent sets")})
+def _longer_rules(baskets: DataFrame, min_support: float, settings: MiningSettings) -> list[MinedRule]:
+    """The rules of several tokens, except those that are no more confident than a rule of one token less."""
+    found = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
+    if found.limit(settings.max_itemsets + 1).count() > settings.max_itemsets:
+        raise ValueError(f"Expected at most {settings.max_itemsets:,} frequent sets of URL tokens")
+    verdicts = F.lit([ALLOW, BLOCK])
+    tokens = F.sort_array(F.array_except("items", verdicts)).alias("tokens")
+    verdict = F.get(F.array_intersect("items", verdicts), 0).alias("verdict")
+    itemsets = materialize(found.select(tokens, verdict, "freq").where(F.size("tokens") > 0), "url-itemsets")
+    totals = itemsets.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("n_urls"))
+    rules = (
+        itemsets.where(F.col("verdict").isNotNull())
+        .join(totals, "tokens")
+        .select("tokens", "verdict", (F.col("freq") / F.col("n_urls")).alias("confidence"), "freq")
+        .where(F.col("confidence") >= settings.min_confidence)
+    )
+    parts = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    improving = (
+        rules.where(F.size("tokens") > 1)
+        .withColumn("part", parts)
+        .join(rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("to_beat")), "part", "left")
+        .groupBy(*rules.columns)
+        .agg(F.max("to_beat").alias("to_beat"))
+        .where(F.col("to_beat").isNull() | (F.col("confidence") > F.col("to_beat")))
+    )
+    collected = collect_small(improving.drop("to_beat"), settings.max_rules, "URL rules")
+    return [MinedRule(frozenset(row.tokens), row.verdict, row.confidence, row.freq) for row in collected]
 
 
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> RuleIndex:
@@ -164,17 +190,18 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     min_count = max(settings.min_count, settings.min_support * n_urls, 1)
     if n_urls < min_count:
         return RuleIndex()
-    baskets = materialize(_baskets(examples, min_count, n_blocked / n_urls, settings.tokens_per_url), "url-baskets")
-    # FP-growth rounds its share up to a count, so the share is given a hair below the exact quotient.
-    counts = _count_itemsets(baskets, min_count / n_urls * (1 - 1e-12), settings.max_itemsets)
-    rules = [
-        MinedRule(items - {verdict}, verdict, n / counts[items - {verdict}], n)
-        for items, n in counts.items()
-        for verdict in items & {ALLOW, BLOCK}
-        if len(items) > 1
-    ]
-    token_counts = {token: n for items, n in counts.items() if len(items) == 1 for token in items}
-    return RuleIndex((rule for rule in rules if rule.confidence >= settings.min_confidence), token_counts)
+    groups = _token_groups(examples, min_count, settings.max_rules)
+    merged = [group[0] for group in groups]
+    rules = _single_token_rules(merged, min_count, settings.min_confidence)
+    # A token that all URLs have adds nothing to a rule, and nothing can be added to one that has a single verdict.
+    combinable = [row.token for row in merged if 0 < row.n_blocked < row.n_urls < n_urls]
+    if len(combinable) > 1:
+        items = F.array_append(F.filter(url_tokens("url"), lambda token: token.isin(combinable)), F.col("verdict"))
+        baskets = materialize(examples.select(items.alias("items")), "url-baskets")
+        # FP-growth rounds its share up to a count, so the share is given a hair below the exact quotient.
+        rules += _longer_rules(baskets, min_count / n_urls * (1 - 1e-12), settings)
+    stand_ins = {row.token: first.token for first, *others in groups for row in others}
+    return RuleIndex(rules, {row.token: row.n_urls for row in merged}, stand_ins)
 
 
 def _longest_fit(host: Column, path: Column, rules: Sequence[ListRule]) -> Column:

@@ -25,6 +25,30 @@ def labelled_urls(random: Random, count: int) -> list[tuple[str, bool]]:
     return rows
 
 
+def assert_judged_as_by_all_rules(spark, rows: list[tuple[str, bool]], new_urls: list[str]) -> RuleIndex:
+    """Mine ``rows``, and compare each URL's rule, verdict and confidence with a count of every set of tokens."""
+
+    def subsets(tokens: list[str]) -> list[tuple[str, ...]]:
+        return [part for n in range(len(tokens)) for part in combinations(sorted(tokens), n + 1)]
+
+    examples, counts = frame(spark, LABELLED, rows), {"allow": Counter(), "block": Counter()}
+    for tokens, blocked in examples.select(url_tokens("url"), "blocked").collect():
+        counts["block" if blocked else "allow"].update(subsets(tokens))
+    rules = {
+        part: (-confidence, -n, len(part), part, verdict)
+        for verdict, supports in counts.items()
+        for part, n in supports.items()
+        if n >= 10 and (confidence := n / (counts["allow"][part] + counts["block"][part])) >= 0.8
+    }
+    mined = mine_url_rules(examples)
+    pages = frame(spark, LABELLED, rows + [(url, None) for url in new_urls]).withColumn("tokens", url_tokens("url"))
+    for row in judge_urls(pages, [], mined).collect():
+        best = min((rules[part] for part in subsets(row.tokens) if part in rules), default=None)
+        expected = (" ".join(best[3]), best[4], -best[0]) if best else (None, "allow", None)
+        assert (row.mined_rule, row.verdict, row.confidence) == expected, row.url
+    return mined
+
+
 def test_hosts_paths_and_the_longest_listed_rule(spark):
     cases = {
         "http://Example.ORG/es/x?y#z": ("example.org", "/es/x", "example.org/es/", "block"),
@@ -75,11 +99,38 @@ def test_a_site_with_very_many_shared_tokens_gives_few_rules(spark):
     rows = [(f"http://spam.example/{deep}/{i}", True) for i in range(40)]
     rows += [(f"http://good.example/{i}", False) for i in range(40)]
     mined = mine_url_rules(frame(spark, LABELLED, rows))
-    assert len(mined.rules) <= MiningSettings().tokens_per_url + 1 and mined.best_rule(["host:example"]) is None
+    assert len(mined.rules) <= 9 and mined.best_rule(["host:example"]) is None
     judged = judge_urls(frame(spark, LABELLED, rows), [], mined)
     assert_rows(judged.select("blocked", "verdict").distinct(), [(True, "block"), (False, "allow")])
 
 
+@pytest.mark.parametrize("also_elsewhere", ["", "abcdefghi"])
+def test_a_hot_sites_template_does_not_hide_the_token_that_decides(spark, also_elsewhere):
+    site = "http://hot/a/b/c/d/e/f/g/h/i"
+    rows = [(f"{site}/casino#{i}", True) for i in range(12)] + [(f"{site}#{i}", i < 3) for i in range(288)]
+    rows += [(f"http://other/#{i}", i < 450) for i in range(600)]
+    rows += [(f"http://other/{folder}", False) for folder in also_elsewhere]
+    mined = assert_judged_as_by_all_rules(spark, rows, ["http://new/casino", "http://new/a", "http://new/i/h"])
+    assert mined.best_rule(["host:hot", "path:casino"]) == ({"path:casino"}, "block", 1.0, 12)
+
+
+def test_any_of_the_tokens_that_always_occur_together_satisfies_their_rules(spark):
+    random, rows = Random(2), []
+    for number in range(400):
+        parts = [part for part in ("a/z", "b/y", "c/m", "d", "e") if random.random() < 0.5]
+        blocked = ({"a/z", "b/y"} <= set(parts)) != (random.random() < 0.1)
+        rows.append((f"http://site/{'/'.join(parts)}#{number}", blocked))
+    rows += [(f"http://site/{equally_bad}#{i}", True) for equally_bad in ("f/x", "g/w") for i in range(60)]
+    new_urls = [f"http://new/{'/'.join(parts)}" for parts in combinations("abcdefgmwxyz", 3)]
+    assert_judged_as_by_all_rules(spark, rows, new_urls)
+
+
+@pytest.mark.parametrize("limit", [{"max_itemsets": 20}, {"max_rules": 5}])
+def test_a_model_that_is_too_large_is_an_error(spark, limit):
+    with pytest.raises(ValueError, match="Expected at most"):
+        mine_url_rules(frame(spark, LABELLED, labelled_urls(Random(0), 300)), MiningSettings(**limit))
+
+
 def test_too_few_labels_give_no_rules(spark):
     assert mine_url_rules(frame(spark, LABELLED, [("http://casino.example/", True)])).rules == []
 
