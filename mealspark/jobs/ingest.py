@@ -24,8 +24,8 @@ def _logged_ids(spark: SparkSession, log_folder: str) -> DataFrame:
     indexed = LoadTable(spark, f"{log_folder}/_index/files", record(file_name=STRING))
     files = log_files(spark, log_folder).withColumn("file_name", base_name(F.col("path")))
     new_files = materialize(files.join(indexed.read(), "file_name", "left_anti"), "new-log-files")
-    if n_new := new_files.count():
-        ids.append(screen_files(new_files.repartition(n_new)).sortWithinPartitions("image_id"))
+    if not new_files.isEmpty():
+        ids.append(screen_files(new_files).sortWithinPartitions("image_id"))
         indexed.append(new_files)
     return ids.read().join(files, "file_name", "left_semi").select("image_id")
 

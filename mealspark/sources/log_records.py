@@ -1,8 +1,9 @@
 """Cutting CSV log files into records so that a damaged one costs no other.
 
 A quoted field may hold line breaks, so Spark's CSV reader lets one unclosed quote swallow the rest of its file. It
-also binds columns by position. Here each file is streamed by one task, lines are joined only where that gives a
-well-formed record, and every record is told where its header puts the columns.
+also binds columns by position. Here every record is told where its header puts the columns. A file with one layout
+and one record per line is read in splits, by many tasks. Any other file is streamed by one task, which joins lines
+only where that gives a well-formed record.
 """
 
 import io
@@ -13,12 +14,15 @@ from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mealspark.distributed.python_tasks import map_batches
+from mealspark.distributed.workspace import materialize
 from mealspark.schemas import INT, STRING, record
 from mealspark.sources.folders import open_storage
+from mealspark.sources.tables import empty_frame, small_frame
 
 HEADER = ("image_id", "user_id", "timestamp", "image_path", "plate_diameter_cm")
 FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
@@ -26,6 +30,10 @@ FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _ENDS_WITHIN_QUOTES = re.compile(rf'(?:(?:{FIELD}),)*+"(?:[^"]++|"")*+')
 _FIELD_AND_COMMA = re.compile(rf"(?:{FIELD}),")
 _ALL_FIELDS = re.compile(rf"(?:(?:{FIELD}),)++")
+_NAME_PADDING = '"\ufeff '
+# Compressed files are unpacked from their start, and Spark's readers cannot open a name with a colon.
+_UNSPLITTABLE = re.compile(r"(\.(gz|bz2|lz4|zst)|:[^/]*)\Z")
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 # A quote that is still open after this many characters counts as unclosed.
 _LOOKAHEAD = 2**24
 _RECORDS_PER_BATCH = 8192
@@ -38,7 +46,7 @@ def _without_line_end(text: str) -> str:
 
 def _layout(line: str) -> tuple[int, ...] | None:
     """If the line is a header, its number of fields and the position of each of the log's columns."""
-    names = [field[:-1].strip('"\ufeff ') for field in _FIELD_AND_COMMA.findall(f"{line},")]
+    names = [field[:-1].strip(_NAME_PADDING) for field in _FIELD_AND_COMMA.findall(f"{line},")]
     return (len(names), *map(names.index, HEADER)) if set(HEADER) <= set(names) else None
 
 
@@ -79,11 +87,8 @@ def _read_file(path: str) -> Iterator[tuple]:
         yield from ((file_name, *fields) for fields in _split(lines))
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The records of the files at ``path``: ``file_name``, ``line``, ``n_fields`` and each ``<column>_at``.
-
-    The last two are null for a record that no header precedes.
-    """
+def _read_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of any files, each of which passes through one task."""
     row_type = pa.struct(to_arrow_schema(_RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,4 +96,62 @@ def read_records(files: DataFrame) -> DataFrame:
         for portion in batched(records, _RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
-    return map_batches(files.select("path"), read, _RECORDS)
+    files = small_frame(spark, ({"path": path} for path in paths), record(path=STRING))
+    return map_batches(files, read, _RECORDS)
+
+
+def _announced_layout(line: Column) -> Column:
+    """:func:`_layout` as a struct, which is null unless the line is a header."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    names = F.transform(fields, lambda field: F.btrim(field, F.lit(_NAME_PADDING)))
+    is_header = line.contains(HEADER[-1]) & (F.size(F.array_except(F.lit(list(HEADER)), names)) == 0)
+    places = ((F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in HEADER)
+    return F.when(is_header, F.struct(F.size(names).alias("n_fields"), *places))
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``line`` that is not blank, with its file's ``uri`` and the byte at which its split starts."""
+    literal_paths = [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+    )
+    return lines.where(F.col("line") != "")
+
+
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``layout``; null unless it starts with a header, keeps that layout, and no line ends in quotes."""
+    line, layout = F.col("line"), F.col("layout")
+    position = F.when(F.col("split_start") == 0, F.monotonically_increasing_id())
+    is_plain = (
+        (F.min(F.when(layout.isNotNull(), F.col("position"))) == F.min("position"))
+        & (F.size(F.collect_set(layout)) == 1)
+        & ~F.bool_or(line.contains('"') & line.rlike(rf"\A{_ENDS_WITHIN_QUOTES.pattern}\z"))
+    )
+    return (
+        lines.withColumns({"position": position, "layout": _announced_layout(line)})
+        .groupBy("uri")
+        .agg(F.when(is_plain, F.get(F.collect_set(layout), 0)).alias("layout"))
+        .withColumn("path", F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B"))))
+    )
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """The records of the files at ``path``: ``file_name``, ``line``, ``n_fields`` and each ``<column>_at``.
+
+    The last two are null for a record that no header precedes. The files are scanned at once for their layouts, so
+    a stream calls this on each batch.
+    """
+    spark, splittable, in_order = files.sparkSession, [], []
+    for (path,) in files.select("path").collect():
+        (in_order if _UNSPLITTABLE.search(path) else splittable).append(path)
+    records = empty_frame(spark, _RECORDS)
+    if splittable:
+        lines = _read_lines(spark, splittable)
+        layouts = materialize(_file_layouts(lines), "log-layouts")
+        in_order += [path for (path,) in layouts.where(F.col("layout").isNull()).select("path").collect()]
+        plain = layouts.where(F.col("layout").isNotNull()).withColumn("file_name", F.substring_index("path", "/", -1))
+        bodies = lines.where(_announced_layout(F.col("line")).isNull())
+        records = bodies.join(F.broadcast(plain), "uri").select("file_name", "line", "layout.*")
+    return records.unionByName(_read_in_order(spark, in_order)) if in_order else records

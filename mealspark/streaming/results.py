@@ -26,6 +26,10 @@ from mealspark.vision.segmentation import explode_detections, segment_photos
 from mealspark.vision.segmenters import Model, resolve_model
 
 
+def _logged_meals(files: DataFrame, quarantine: str, change_id: str) -> DataFrame:
+    return set_aside(materialize(screen_files(files), "meal-log"), quarantine, change_id)
+
+
 def follow_meal_log(
     log_folder: str,
     detections_path: str,
@@ -53,8 +57,9 @@ def follow_meal_log(
 
     def store(batch: DataFrame, change_id: str) -> None:
         is_outline = F.col("model_name").isNotNull()
-        meals = set_aside(batch.where(~is_outline), quarantine or results.quarantine, change_id)
-        known = past_outlines.earlier(batch, change_id)
+        meals = _logged_meals(batch.where(~is_outline), quarantine or results.quarantine, change_id)
+        shown = meals.select("image_path").union(batch.where(is_outline).select("image_path"))
+        known = past_outlines.earlier(shown, change_id)
         outlines = batch.where(is_outline).select(*measured.columns).join(known, list(DETECTION_KEY), "left_anti")
         prompt = meals.join(outlines.unionByName(known), "image_path")
         belated = past_meals.earlier(outlines, change_id).join(outlines, "image_path")
@@ -63,7 +68,7 @@ def follow_meal_log(
         past_meals.record(meals, change_id)
         past_outlines.record(outlines, change_id)
 
-    arrivals = screen_files(stream_files(spark, log_folder)).unionByName(measured, allowMissingColumns=True)
+    arrivals = stream_files(spark, log_folder).unionByName(measured, allowMissingColumns=True)
     return start_stream(arrivals, state_folder, store, interval)
 
 
@@ -103,7 +108,7 @@ def follow_meal_photos(
         overdue = waiting.read()
         if batch.isEmpty() and not _any_photo_exists(overdue, photo_root):
             return
-        meals = set_aside(batch, quarantine or results.quarantine, change_id).union(overdue)
+        meals = _logged_meals(batch, quarantine or results.quarantine, change_id).union(overdue)
         is_earlier = F.col(LOAD_COLUMN).startswith(stream_of(change_id)) & (F.col(LOAD_COLUMN) != change_id)
         earlier = overlay_table(spark, overlay_target).scan().where(is_earlier).select(*findings)
         known = materialize(rows_with_keys(earlier, meals, "image_path"), "known-photos")
@@ -117,7 +122,7 @@ def follow_meal_photos(
         unmatched = meals.dropna(subset="image_path").join(found, "image_path", "left_anti")
         waiting.rewrite(change_id, ["current"], unmatched.withColumn(LOAD_COLUMN, F.lit("current")))
 
-    return start_stream(with_heartbeat(screen_files(stream_files(spark, log_folder))), state_folder, store, interval)
+    return start_stream(with_heartbeat(stream_files(spark, log_folder)), state_folder, store, interval)
 
 
 def outcome_table(spark: SparkSession, path: str) -> LoadTable:

@@ -4,10 +4,11 @@ import csv
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealspark.jobs.ingest import screen_log_folder, take_in_uploads
 from mealspark.operators.uploads import assign_photos
-from mealspark.sources.meal_log import infer_meal_log, read_meal_log, write_meal_log
+from mealspark.sources.meal_log import infer_meal_log, log_files, read_meal_log, screen_files, write_meal_log
 from tests.builders import NAN, at, table, write_files
 from tests.comparison import assert_rows
 from tests.odd_rows import SKIPPED_TIME
@@ -52,6 +53,35 @@ def test_columns_are_read_by_their_names(spark, tmp_path):
     assert_rows(read_meal_log(spark, write_files(tmp_path, files)), expected)
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    lines = ["user_id,image_id,timestamp,image_path,plate_diameter_cm", *(f'"u, v",{i},,a.png,26' for i in range(2000))]
+    screened = screen_files(log_files(spark, write_files(tmp_path, {"log.csv": "\r\n".join(lines).encode()})))
+    rows = screened.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(row.image_id), row.user_id) for row in rows) == [(i, "u, v") for i in range(2000)]
+    assert len({row.task for row in rows}) >= 5
+
+
+def test_a_file_read_in_splits_gives_the_records_of_its_compressed_copy(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    header, other_header = f"{HEADER}\n".encode(), b"user_id,image_id,timestamp,image_path,plate_diameter_cm\n"
+    # The damaged bytes and records are made up for the test.
+    body = b'1,u\xff\xe2\x82,,a\rb.png,26\r\n\n2,plate_diameter_cm,,5" plate,\n3,"u"x,,a.png,26\n4,u,,a.png,cm\r\r\n'
+    contents = {
+        "día [1] {a,b}*+%20.csv": b"\xef\xbb\xbf" + header + body + header + body,
+        "12:00.csv": header + body,
+        "late header.csv": body + header + body,
+        "changed header.csv": header + body + other_header + body,
+        "line break.csv": header + body + b'5,"two\nlines",,a.png,26\n' + body,
+        "empty.csv": b"",
+    }
+    packed = {f"{name}.gz": gzip.compress(content) for name, content in contents.items()}
+    expected = screen_files(log_files(spark, write_files(tmp_path / "packed", packed))).collect()
+    assert len(expected) == 37
+    screened = screen_files(log_files(spark, write_files(tmp_path / "plain", contents)))
+    assert_rows(screened, [(name.removesuffix(".gz"), *values) for name, *values in expected])
+
+
 def test_a_malformed_record_is_quarantined_and_costs_no_other(spark, tmp_path):
     lines = {
         '1,"unclosed,,a.png,26': "bad_fields",
