@@ -1,5 +1,7 @@
 """The learned models, measured on held-out data and against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import onnxruntime
 import pandas as pd
@@ -16,7 +18,7 @@ from mealspark.learning.forecast import forecast_calories
 from mealspark.learning.neighbours import similar_users
 from mealspark.learning.network_training import TrainingPlan, train_network
 from mealspark.learning.onnx_export import convolutions_to_onnx
-from mealspark.learning.pixel_network import PixelNetwork
+from mealspark.learning.pixel_network import PatchScorer, PixelNetwork
 from mealspark.learning.recommendations import Recommender
 from mealspark.operators.model_evaluation import confusion_matrix
 from mealspark.plans import learning
@@ -211,6 +213,34 @@ def test_the_gradient_matches_finite_differences():
         assert (ahead - behind) / 2 == pytest.approx(gradient @ step, rel=0.02)
 
 
+@pytest.mark.parametrize("gain", [0, 1, 6], ids=["tied scores", "mild scores", "extreme scores"])
+def test_patches_in_portions_of_any_size_score_as_by_the_plain_formula(gain):
+    generator = np.random.default_rng(0)
+    network, patches = PixelNetwork(9), generator.integers(0, 256, (5000, 3, 3, 3), np.uint8)
+    labels = generator.integers(0, 9, len(patches))
+    network.randomise(generator)
+    network.weights *= gain
+    scores = (patches.reshape(len(patches), -1) / 255 - 0.5) * 4
+    for number, layer in enumerate(network.layers):
+        scores = (scores.clip(0) if number else scores) @ layer[:-1] + layer[-1]
+    odds = np.exp((scores - scores.max(axis=1, keepdims=True)).clip(-30))
+    loss = -np.log(odds[np.arange(len(labels)), labels] / odds.sum(axis=1)).sum()
+
+    scorer = PatchScorer(network)
+    for portion in np.split(np.arange(len(labels)), [1, 1, 25, 4000]):
+        scorer.add(patches[portion], labels[portion])
+    assert scorer.totals() == (len(labels), pytest.approx(loss, rel=1e-6), (scores.argmax(axis=1) == labels).sum())
+
+
+def test_many_patches_are_scored_in_a_few_megabytes():
+    network, patches, labels = PixelNetwork(137), np.zeros((50_000, 3, 3, 3), np.uint8), np.zeros(50_000, int)
+    tracemalloc.start()
+    figures = network.evaluate(patches, labels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert figures == (pytest.approx(np.log(137)), 1) and peak < 8 * 2**20
+
+
 def test_a_trained_network_finds_the_foods_on_held_out_photos(spark, data_dir, tmp_path):
     curve = learning.train_segmentation_network(spark, data_dir, str(tmp_path), "trained").collect()
     [published] = [epoch for epoch in curve if epoch.published]
