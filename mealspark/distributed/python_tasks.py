@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import AbstractContextManager
 from pathlib import Path
 
@@ -16,9 +16,13 @@ from pyspark.sql.types import StructType
 from mealspark.distributed.workspace import materialize, new_folder, session_defaults
 from mealspark.sources import folders
 
-# An output batch is handed to Spark once it holds this many rows or this many bytes of pictures.
+# An output batch is handed to Spark once it holds this many rows or about this many bytes of Python objects.
 _BATCH_ROWS = 2048
-_BATCH_BYTES = 32 * 2**20
+_BATCH_BYTES = 2 * 2**20
+# Roughly what Python needs for a value and its place in a list or dict, besides its text or bytes.
+_BYTES_PER_VALUE = 80
+# Incoming rows become Python objects in portions of about this many bytes of Arrow data.
+_PORTION_BYTES = 2**18
 
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -81,6 +85,26 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, _SMALL_BATCHES)
 
 
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        n_rows = max(1, len(batch) * _PORTION_BYTES // max(1, batch.get_total_buffer_size()))
+        for first in range(0, len(batch), n_rows):
+            yield from batch.slice(first, n_rows).to_pylist()
+
+
+def _held_bytes(values: Collection) -> int:
+    """About how much memory the values take, with all that is nested in them."""
+    held = _BYTES_PER_VALUE * len(values)
+    for value in values:
+        if isinstance(value, (bytes, str)):
+            held += len(value)
+        elif isinstance(value, dict):
+            held += _held_bytes(value.values())
+        elif isinstance(value, (list, tuple)):
+            held += _held_bytes(value)
+    return held
+
+
 def map_records(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
 ) -> DataFrame:
@@ -89,13 +113,13 @@ def map_records(
     Rows travel in Arrow batches of bounded size in both directions. Fields that ``schema`` lacks are dropped,
     and fields that a dict lacks are null.
     """
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, names = to_arrow_schema(schema), schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        for result in transform(record for batch in batches for record in batch.to_pylist()):
-            pending.append(result)
-            pending_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes))
+        for result in transform(_records(batches)):
+            pending.append({name: result.get(name) for name in names})
+            pending_bytes += _held_bytes(pending[-1].values())
             if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, pending_bytes = [], 0

@@ -15,7 +15,7 @@ from mealspark.constants import (
     MIN_PLATE_CM,
     OVERLAY_FOLDER,
 )
-from mealspark.distributed.python_tasks import spread
+from mealspark.distributed.python_tasks import small_batches, spread
 from mealspark.distributed.workspace import materialize
 from mealspark.functions.paths import annotated_path
 from mealspark.operators.catalogue import check_catalogue
@@ -67,7 +67,8 @@ def segment_and_draw(
     load_id = load_id or uuid.uuid4().hex
     segmented = segment_photos(photos.select("image_path", "content"), model, draw=True, frame_scale=frame_scale)
     table = overlay_table(photos.sparkSession, overlay_target)
-    table.append(segmented.withColumn("annotated_path", annotated_path(F.col("image_path"))), load_id)
+    with small_batches(photos.sparkSession):
+        table.append(segmented.withColumn("annotated_path", annotated_path(F.col("image_path"))), load_id)
     return table.scan([load_id])
 
 
@@ -109,4 +110,5 @@ def export_overlays(overlays: DataFrame, photo_root: str) -> int:
     shared = materialize(drawn.groupBy("annotated_path").agg(is_shared).where("is_shared"), "shared-overlay-paths")
     path = F.when(F.col("is_shared"), F.concat(F.lit(OVERLAY_FOLDER), "image_path")).otherwise(F.col("annotated_path"))
     files = drawn.join(shared, "annotated_path", "left").select(path.alias("image_path"), "content")
-    return store_files(files, photo_root).count()
+    with small_batches(overlays.sparkSession):
+        return store_files(files, photo_root).distinct().count()

@@ -24,6 +24,8 @@ from mealspark.schemas import BOOLEAN, PHOTOS, STRING, record
 from mealspark.sources import folders
 
 _FILES_PER_TASK = 2000
+# To spare writing copies, a task remembers up to this many of the paths and folders that it has made.
+_REMEMBERED_PATHS = 4096
 # File systems allow names of this many bytes. A longer one is stored as nested folders with the given ending.
 _MAX_NAME_BYTES = 255
 _CONTINUED = ".name-continues"
@@ -137,7 +139,8 @@ def store_files(rows: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its ``image_path``, and pass the row on, without content, once it is there.
 
     A file appears whole or not at all, so a retried task only writes the same files again. Rows with equal
-    paths must be copies; a task stores and passes on only the first. A row without content is only passed on.
+    paths must be copies. A task skips those whose path it still remembers, and stores and passes on the others again.
+    A row without content is only passed on.
     """
     root_uri = folders.qualify(rows.sparkSession, root)
 
@@ -152,6 +155,8 @@ def store_files(rows: DataFrame, root: str) -> DataFrame:
             if content is not None:
                 if not _is_inside_root(path):
                     raise ValueError(f"{path!r} does not lie inside the photo root")
+                if len(stored) == _REMEMBERED_PATHS:
+                    created, stored = set(), set()
                 target = _stored_path(path)
                 for folder in {"_incoming", target.rpartition("/")[0]} - created - {""}:
                     storage.create_dir(folder)

@@ -1,16 +1,19 @@
 """Ordering, components and the shared folder, against single-machine versions."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mealspark.distributed.box_grid import explode_nearby_cells, home_cell
 from mealspark.distributed.components import connected_components
 from mealspark.distributed.ordering import number_rows, running_totals
+from mealspark.distributed.python_tasks import map_records
 from mealspark.distributed.workspace import collect_small, materialize, new_folder, shared_folder, store_outcome
 from mealspark.functions.geometry import bounding_box, box_overlap
 from mealspark.schemas import LONG, POLYGON, STRING, record
@@ -82,6 +85,22 @@ def test_the_grid_misses_no_box_that_overlaps_by_half(spark):
     assert_rows(found.drop("cell"), overlapping)
 
 
+def test_a_task_holds_only_a_few_megabytes_of_nested_rows_at_a_time(spark):
+    def pass_on(rows):
+        # Arrow imports pandas at its first conversion, which is no memory held for rows.
+        pa.array([0])
+        tracemalloc.start()
+        for row in rows:
+            yield {**row, "peak": tracemalloc.get_traced_memory()[1]}
+        tracemalloc.stop()
+
+    polygon = F.array_repeat(F.struct(F.col("id").cast("double").alias("x"), F.lit(0.5).alias("y")), 500)
+    outlines = spark.range(400, numPartitions=1).withColumn("polygon", polygon)
+    passed = materialize(map_records(outlines, pass_on, record(id=LONG, polygon=POLYGON, peak=LONG)), "trial")
+    assert_rows(passed.select("id", F.col("polygon") == polygon), [(i, True) for i in range(400)])
+    assert passed.agg(F.max("peak")).first()[0] < 16 * 2**20
+
+
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "trial").startswith(f"{folder}/trial-")

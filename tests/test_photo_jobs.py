@@ -246,6 +246,14 @@ def test_a_name_too_long_for_the_file_system_is_stored_listed_and_read(spark, tm
     assert_rows(read_photo_folder(spark, str(tmp_path)).select("image_path", "content"), files.items())
 
 
+def test_overlays_that_come_again_much_later_are_counted_once(spark, tmp_path):
+    names = spark.range(4200, numPartitions=1).selectExpr("concat(id % 4150, '.png') AS image_path", "1 AS width")
+    overlays = names.selectExpr("*", "concat('drawn/', image_path) AS annotated_path", "binary(image_path) AS content")
+    assert export_overlays(overlays, str(tmp_path)) == 4150
+    written = {file.name: file.read_text() for file in (tmp_path / "drawn").iterdir()}
+    assert written == {f"{i}.png": f"{i}.png" for i in range(4150)}
+
+
 def test_a_logged_path_cannot_reach_outside_the_root_or_fail_the_job(spark, tmp_path):
     write_files(tmp_path, {"outside.png": b"private", "root/a/b.png": b"photo"})
     bad = ["../outside.png", f"{tmp_path}/outside.png", "a", "a//b.png", "a/b.png/c", "a/b.png ", "", "a\0", "x" * 5000]
